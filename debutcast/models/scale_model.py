@@ -70,7 +70,8 @@ class TrainingSet:
     def __init__(self, labelled: DataFrame):
         sold = F.col(LABEL) > 0
         self.sold = labelled.where(sold)
-        figures = ", ".join(f"array(min({value}), avg({value}), max({value}))" for value in _LOGS)
+        among_sold = [f"IF({LABEL} > 0, {value}, NULL)" for value in _LOGS]
+        figures = ", ".join(f"array(min({value}), avg({value}), max({value}))" for value in among_sold)
         levels = self.sold.select(F.explode(F.expr(_LEVELS)).alias("level")).dropna().groupBy("level").count()
         (self.sold_share, self.sold_rows, ranges), counts = side_by_side(
             labelled.sparkSession,

@@ -15,11 +15,14 @@ from debutcast.session import materialize
 def cluster_shapes(curves: DataFrame, clusters: int) -> DataFrame:
     """Per item: its ``cluster_id``, that cluster's mean shape and its squared distance from it."""
     shapes = materialize(curves.select("item_id", F.transform("units", lambda u: u / F.col("total")).alias("shape")))
-    if clusters == 1 or shapes.isEmpty():
+    # KMeans fails unless it finds as many distinct starting points as clusters. So there are
+    # no more clusters than distinct shapes, and one starting step, which finds a point, for each.
+    clusters = shapes.select("shape").distinct().limit(clusters).count()
+    if clusters < 2:
         placed = shapes.withColumn("cluster_id", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector("shape"))
-        estimator = KMeans(predictionCol="cluster_id", k=clusters, maxIter=100, tol=2e-4, seed=1)
+        estimator = KMeans(predictionCol="cluster_id", k=clusters, initSteps=clusters, maxIter=100, tol=2e-4, seed=1)
         placed = estimator.fit(points).transform(points)
 
     mean_shape = F.array(*(F.avg(F.col("shape")[age]) for age in range(HORIZON)))

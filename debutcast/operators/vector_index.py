@@ -112,23 +112,23 @@ class VectorIndex:
 
     def nearest(self, queries: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
         """The exact top ``k``: a query's own cell gives a floor that rules out most others."""
-        at_home = nearest_within(self._to_closest_cells(queries, 1), self.members, k, ["cell"])
+        at_home = nearest_within(self.to_closest_cells(queries, 1), self.members, k, ["cell"])
         # Scores that compare as equal at ``decimals`` may lie this far apart.
         margin = SLACK if decimals is None else SLACK + 10.0**-decimals
         floors = at_home.where(F.col("rank") == k).select("query_id", (F.col("score") - margin).alias("floor"))
-        routed = self._to_reachable_cells(queries.join(floors, "query_id", "left").fillna({"floor": -2.0}))
+        routed = self.to_reachable_cells(queries.join(floors, "query_id", "left").fillna({"floor": -2.0}))
         return top_k(block_winners(routed, self.members, k, ["cell"], decimals=decimals), k, merit(decimals))
 
     def count_closer(self, queries: DataFrame) -> DataFrame:
         """Per query that has any: the exact number of members ``closer`` than its ``floor``."""
-        return count_above_floor(self._to_reachable_cells(queries), self.members, ["cell"])
+        return count_above_floor(self.to_reachable_cells(queries), self.members, ["cell"])
 
     def approximate_nearest(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
         """The top ``k`` within as many close cells as it takes to find ``recall`` of the true ones.
 
         A query whose cells hold fewer than ``k`` members is searched in full.
         """
-        routed = self._to_closest_cells(queries, self.probes_for(queries, k, recall))
+        routed = self.to_closest_cells(queries, self.probes_for(queries, k, recall))
         found = materialize(nearest_within(routed, self.members, k, ["cell"]))
         short = materialize(queries.join(found.where(F.col("rank") == k), "query_id", "left_anti"))
         if short.isEmpty():
@@ -153,13 +153,17 @@ class VectorIndex:
             places.append(np.count_nonzero(closeness >= closeness[cell]))
         return int(np.quantile(places, recall, method="higher"))
 
-    def _to_closest_cells(self, queries: DataFrame, probes: int) -> DataFrame:
+    def to_closest_cells(self, queries: DataFrame, probes: int) -> DataFrame:
+        """One row per query and each ``cell`` among the ``probes`` closest to it."""
+
         def closest(cosines: np.ndarray, floors: np.ndarray, radii: np.ndarray) -> np.ndarray:
             return cosines >= np.partition(cosines, -probes, axis=1)[:, [-probes]]
 
         return self._route(queries, F.lit(0.0), closest)
 
-    def _to_reachable_cells(self, queries: DataFrame) -> DataFrame:
+    def to_reachable_cells(self, queries: DataFrame) -> DataFrame:
+        """One row per query and each ``cell`` in which a member could reach its ``floor``."""
+
         def reachable(cosines: np.ndarray, floors: np.ndarray, radii: np.ndarray) -> np.ndarray:
             return _angle(cosines) - radii <= _angle(floors)[:, None] + SLACK
 
