@@ -28,6 +28,11 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def week_index(monday: Column | str) -> Column:
+    """A number that grows by one with every week."""
+    return F.floor(F.unix_date(monday) / 7).cast("int")
+
+
 def first_monday(month_start: Column | str) -> Column:
     """The Monday that starts a month's first sales week."""
     return week_start(F.date_add(month_start, 6))

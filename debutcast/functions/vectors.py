@@ -24,9 +24,9 @@ def cosine(left: Column | str, right: Column | str) -> Column:
 
 def is_usable(vector: Column | str, dimensions: int) -> Column:
     """Whether a vector has a direction: ``dimensions`` finite numbers, not all zero."""
-    # Spark orders NaN above infinity, so one comparison rules out both.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    filled = (F.size(vector) == dimensions) & (F.size(F.array_compact(vector)) == dimensions)
+    # The search is true with a NaN and unknown with a null element, so it rules out both.
+    filled = (F.size(vector) == dimensions) & ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
     return F.coalesce(filled & (largest > 0) & (largest < float("inf")), F.lit(False))
 
 

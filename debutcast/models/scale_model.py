@@ -8,16 +8,18 @@ feature. Everything learned, fill values and encodings included, is inside the p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debutcast.functions.measures import or_zero
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 
@@ -30,9 +32,14 @@ MAX_LEVELS = 2048
 # A season sells differently at each time of year, which is told in windows of this many weeks.
 LAUNCH_WINDOW_WEEKS = 9
 
-# What each entry of ``levels`` describes.
-LEVEL_FEATURES = (*TEXT_FEATURES, "launch_abs_week")
+# How each entry of ``levels`` begins, and the feature that it describes.
+LEVEL_FEATURES = {**{name: name for name in TEXT_FEATURES}, "window": "launch_abs_week"}
 
+# Keeps predictions finite, and the spread of a range above zero.
+MAX_LOG_UNITS = 700.0
+MIN_SPREAD = 0.01
+
+_SOLD = f"{LABEL} > 0"
 _LEVELS = "array({}, concat('window=', season, '/', pmod(launch_abs_week - 1, 52) div {}))".format(
     ", ".join(f"concat('{name}=', {name})" for name in TEXT_FEATURES), LAUNCH_WINDOW_WEEKS
 )
@@ -43,11 +50,13 @@ _LOGS = [f"signum({name}) * log1p(abs(double({name})))" for name in NUMERIC_FEAT
 class Settings:
     """How strongly coefficients are pulled to zero, and how much of that pull is a lasso."""
 
-    penalty: float = 0.01
+    penalty: float
     lasso_share: float = 0.0
 
 
-CANDIDATES = (Settings(0.01), Settings(0.2), Settings(0.01, lasso_share=0.5))
+DEFAULT = Settings(0.01)
+CANDIDATES = (DEFAULT, Settings(0.2), Settings(0.01, lasso_share=0.5))
+SPREAD_SETTINGS = Settings(0.3)
 
 
 def fold() -> Column:
@@ -68,63 +77,69 @@ class TrainingSet:
     """
 
     def __init__(self, labelled: DataFrame):
-        sold = F.col(LABEL) > 0
-        self.sold = labelled.where(sold)
-        among_sold = [f"IF({LABEL} > 0, {value}, NULL)" for value in _LOGS]
-        figures = ", ".join(f"array(min({value}), avg({value}), max({value}))" for value in among_sold)
-        levels = self.sold.select(F.explode(F.expr(_LEVELS)).alias("level")).dropna().groupBy("level").count()
-        (self.sold_share, self.sold_rows, ranges), counts = side_by_side(
-            labelled.sparkSession,
-            labelled.agg(F.avg(sold.cast("double")), F.count_if(sold), F.expr(f"array({figures})")).first,
-            levels.orderBy(F.desc("count"), "level").limit(MAX_LEVELS).collect,
+        labelled = labelled.dropna(subset=LABEL)
+        among_sold = [f"IF({_SOLD}, {value}, NULL)" for value in _LOGS]
+        ranges = ", ".join(f"array(min({value}), avg({value}), max({value}))" for value in among_sold)
+        figures = labelled.selectExpr(f"avg(double({_SOLD}))", f"count_if({_SOLD})", f"array({ranges})")
+        levels = labelled.where(_SOLD).selectExpr(f"explode({_LEVELS}) AS level").dropna().groupBy("level").count()
+        (sold_share, self.sold_rows, ranges), counts = side_by_side(
+            labelled.sparkSession, figures.first, levels.orderBy(F.desc("count"), "level").limit(MAX_LEVELS).collect
         )
         self.level_counts = dict(counts) or {"": 0}
         self.means = [mean or 0.0 for _, mean, _ in ranges]
+        self._units = f"{sold_share!r}D * exp(least(log_units, {MAX_LOG_UNITS}))"
 
         # Nulls take the mean, and no value leaves the range that training has seen.
         numbers = [
             f"least(greatest(coalesce({value}, {mean or 0.0!r}D), {low or 0.0!r}D), {high or 0.0!r}D) AS log_{name}"
             for name, value, (low, mean, high) in zip(NUMERIC_FEATURES, _LOGS, ranges)
         ]
-        self.preparation = [
+        self._preparation = [
             SQLTransformer(statement=f"SELECT *, {', '.join(numbers)}, {_LEVELS} AS levels FROM __THIS__"),
             CountVectorizerModel.from_vocabulary(list(self.level_counts), "levels", "level_flags"),
             VectorAssembler(inputCols=[*(f"log_{name}" for name in NUMERIC_FEATURES), "level_flags"], outputCol="x"),
         ]
+        self.vectors = materialize(self.prepare(labelled).select("x", LABEL))
 
-    def fit(self, settings: Settings = Settings()) -> PipelineModel:
-        """A pipeline that adds ``predicted_units``; 0 throughout if nothing was ever sold."""
-        if not self.sold_rows:
-            return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS predicted_units FROM __THIS__")])
-        to_units = f"SELECT *, {self.sold_share!r}D * exp(least(log_units, 700D)) AS predicted_units FROM __THIS__"
-        return PipelineModel([*self.preparation, self.regression(settings), SQLTransformer(statement=to_units)])
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add the feature vector ``x``, and the ``log_`` columns and ``levels`` that it is made of."""
+        return PipelineModel(self._preparation).transform(rows)
 
-    def regression(self, settings: Settings = Settings()) -> LinearRegressionModel:
+    def regression(self, settings: Settings = DEFAULT) -> LinearRegressionModel:
         """The linear model that adds ``log_units`` to prepared rows."""
-        return _regress(self.prepare(self.sold), F.log(LABEL), "log_units", settings)
+        return _regress(self.vectors.where(_SOLD), F.log(LABEL), "log_units", settings)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector ``x``, and the ``log_`` columns and ``levels`` that it is made of."""
-        return PipelineModel(self.preparation).transform(rows)
+    def scoring(self, settings: Settings = DEFAULT) -> list[Transformer]:
+        """The stages that add ``predicted_units`` to prepared rows; 0 if nothing was ever sold."""
+        if not self.sold_rows:
+            return [SQLTransformer(statement="SELECT *, 0D AS predicted_units FROM __THIS__")]
+        to_units = SQLTransformer(statement=f"SELECT *, {self._units} AS predicted_units FROM __THIS__")
+        return [self.regression(settings), to_units]
+
+    def fit(self, settings: Settings = DEFAULT) -> PipelineModel:
+        """The whole pipeline, which adds ``predicted_units`` to rows of launch features."""
+        return PipelineModel([*self._preparation, *self.scoring(settings)])
 
 
 def out_of_fold_predictions(labelled: DataFrame, candidates: Sequence[Settings]) -> DataFrame:
     """Per ``candidate`` (from 1) and item: the prediction of a model that never saw its fold."""
     labelled = labelled.withColumn("fold", fold())
+    outputs = [f"units_{number}" for number in range(len(candidates))]
 
     def predict(held_out: int) -> DataFrame:
         training = TrainingSet(labelled.where(F.col("fold") != held_out))
-        unseen = labelled.where(F.col("fold") == held_out)
-        scored = [
-            training.fit(settings)
-            .transform(unseen)
-            .select(F.lit(number).alias("candidate"), "item_id", "fold", LABEL, "predicted_units")
-            for number, settings in enumerate(candidates, 1)
-        ]
-        return materialize(reduce(DataFrame.unionByName, scored))
+        unseen = training.prepare(labelled.where(F.col("fold") == held_out)).select("item_id", "fold", LABEL, "x")
+        for output, settings in zip(outputs, candidates):
+            scored = PipelineModel(training.scoring(settings)).transform(unseen)
+            unseen = scored.select(*unseen.columns, F.col("predicted_units").alias(output))
+        return materialize(unseen.drop("x"))
 
     folds = side_by_side(labelled.sparkSession, *(partial(predict, number) for number in range(FOLDS)))
-    return reduce(DataFrame.unionByName, folds)
+    return (
+        reduce(DataFrame.unionByName, folds)
+        .select("*", F.posexplode(F.array(*outputs)).alias("position", "predicted_units"))
+        .select((F.col("position") + 1).alias("candidate"), "item_id", "fold", LABEL, "predicted_units")
+    )
 
 
 def with_quantiles(rows: DataFrame, labelled: DataFrame, levels: Sequence[int] = (10, 50, 90)) -> DataFrame:
@@ -139,21 +154,20 @@ def with_quantiles(rows: DataFrame, labelled: DataFrame, levels: Sequence[int] =
 
     error = F.log(LABEL) - F.col("log_units")
     centre = training.regression()
-    spread = _regress(centre.transform(training.prepare(training.sold)), F.abs(error), "spread", Settings(0.3))
+    spread = _regress(centre.transform(training.vectors.where(_SOLD)), F.abs(error), "spread", SPREAD_SETTINGS)
 
-    def locate(items: DataFrame) -> DataFrame:
-        located = spread.transform(centre.transform(training.prepare(items)))
-        return located.withColumn("spread", F.greatest("spread", F.lit(0.01)))
+    def locate(prepared: DataFrame) -> DataFrame:
+        located = spread.transform(centre.transform(prepared))
+        return located.withColumn("spread", F.greatest("spread", F.lit(MIN_SPREAD)))
 
     # Items that never sold lie below all others.
     strayed = F.coalesce(error / F.col("spread"), F.lit(float("-inf")))
-    fractions = [level / 100 for level in levels]
-    cuts = locate(labelled.dropna(subset=LABEL)).agg(F.percentile_approx(strayed, fractions)).first()[0]
+    cuts = locate(training.vectors).agg(F.percentile_approx(strayed, [level / 100 for level in levels])).first()[0]
     quantiles = [
-        F.exp(F.least(F.col("log_units") + F.col("spread") * cut, F.lit(700.0))).alias(f"units_p{level}")
+        F.exp(F.least(F.col("log_units") + F.col("spread") * cut, F.lit(MAX_LOG_UNITS))).alias(f"units_p{level}")
         for level, cut in zip(levels, cuts)
     ]
-    return locate(rows).select(*rows.columns, *quantiles)
+    return locate(training.prepare(rows)).select(*rows.columns, *quantiles)
 
 
 def contributions(rows: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -164,35 +178,39 @@ def contributions(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     The fit between season and time of year is credited to the launch week.
     """
     training = TrainingSet(labelled)
+    stages = training.scoring()
     effects = dict.fromkeys((*TEXT_FEATURES, *NUMERIC_FEATURES), F.lit(0.0))
     if training.sold_rows:
-        model = training.fit()
-        slopes = model.stages[-2].coefficients.toArray().tolist()
-        for name, slope, mean in zip(NUMERIC_FEATURES, slopes, training.means):
-            effects[name] = slope * (F.col(f"log_{name}") - mean)
-        shifts = dict(zip(training.level_counts, slopes[len(NUMERIC_FEATURES) :]))
-        for position, (name, prefix) in enumerate(zip(LEVEL_FEATURES, (*TEXT_FEATURES, "window"))):
-            own = {level: shift for level, shift in shifts.items() if level.startswith(f"{prefix}=")}
-            if own:
-                usual = sum(shift * training.level_counts[level] for level, shift in own.items()) / training.sold_rows
-                table = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
-                effects[name] += F.coalesce(table[F.col("levels")[position]], F.lit(0.0)) - usual
-    else:
-        model = training.fit()
-
-    entries = [
-        F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("feature_value"), effect.alias("log_effect"))
-        for name, effect in effects.items()
-    ]
-    net_effect = F.aggregate("entries.log_effect", F.lit(0.0), lambda a, b: a + b)
-    return (
-        model.transform(rows)
-        .select("item_id", LABEL, "predicted_units", F.array(*entries).alias("entries"))
-        .withColumn("baseline_units", F.col("predicted_units") * F.exp(-net_effect))
-        .select("item_id", LABEL, "predicted_units", "baseline_units", F.inline_outer("entries"))
+        for name, effect in _effects(training, stages[0].coefficients.toArray().tolist()):
+            effects[name] += effect
+
+    scored = PipelineModel(stages).transform(training.prepare(rows))
+    values = F.array(*(F.col(name).cast("string") for name in effects))
+    explained = materialize(
+        scored.select(
+            "item_id", LABEL, "predicted_units", values.alias("values"), F.array(*effects.values()).alias("effects")
+        )
+    )
+    net_effect = F.aggregate("effects", F.lit(0.0), lambda total, effect: total + effect)
+    entries = F.inline(F.arrays_zip(F.lit(list(effects)), "values", "effects"))
+    return explained.withColumn("baseline_units", F.col("predicted_units") * F.exp(-net_effect)).select(
+        "item_id", LABEL, "predicted_units", "baseline_units", entries.alias("feature", "feature_value", "log_effect")
     )
 
 
+def _effects(training: TrainingSet, slopes: list[float]) -> Iterator[tuple[str, Column]]:
+    """Each term of the linear model less its training mean, with the feature that it belongs to."""
+    for name, slope, mean in zip(NUMERIC_FEATURES, slopes, training.means):
+        yield name, slope * (F.col(f"log_{name}") - mean)
+    shifts = dict(zip(training.level_counts, slopes[len(NUMERIC_FEATURES) :]))
+    for position, (prefix, name) in enumerate(LEVEL_FEATURES.items()):
+        own = {level: shift for level, shift in shifts.items() if level.startswith(f"{prefix}=")}
+        if own:
+            usual = sum(shift * training.level_counts[level] for level, shift in own.items()) / training.sold_rows
+            table = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
+            yield name, or_zero(table[F.col("levels")[position]]) - usual
+
+
 def _regress(prepared: DataFrame, target: Column, output: str, settings: Settings) -> LinearRegressionModel:
     estimator = LinearRegression(
         featuresCol="x",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.functions.vectors import vector_sum
-from debutcast.operators.term_vectors import term_statistics
+from debutcast.operators.term_vectors import most_frequent_terms, term_statistics
 
 DIMENSIONS = 64
 
@@ -43,7 +43,7 @@ class TextModel:
         One pass keeps most of what tells single products apart. More passes blur that in
         favour of the broad themes that let different wordings meet.
         """
-        vocabulary = term_statistics(counted).orderBy(F.desc("document_frequency"), "term").limit(MAX_TERMS).toArrow()
+        vocabulary = most_frequent_terms(term_statistics(counted), MAX_TERMS).toArrow()
         start = np.random.default_rng(0).normal(size=(dimensions, vocabulary.num_rows))
         # The small addition lets a term that is in every description still count.
         model = cls(vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy() + 0.1, start)

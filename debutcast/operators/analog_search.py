@@ -17,9 +17,9 @@ from debutcast.functions.vectors import cosine, is_usable
 from debutcast.operators.accuracy import error_measures
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import MATCH, QUERY, with_blend_ratio
-from debutcast.operators.vector_index import count_closer, mean_directions, nearest
+from debutcast.operators.vector_index import VectorIndex, count_closer, mean_directions, nearest
 from debutcast.operators.vector_scan import nearest_within
-from debutcast.session import materialize
+from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
 
 SUBCATEGORY = ("category", "subcategory")
@@ -55,9 +55,16 @@ def as_matches(found: DataFrame, *columns: Column) -> DataFrame:
     return found.select(*(F.col(name).alias(alias) for name, alias in names.items()), *columns)
 
 
-def nearest_products(new_products: DataFrame, catalog: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Each new product's ``k`` catalog products of highest cosine."""
-    return as_matches(nearest(as_queries(new_products, vectors), as_candidates(catalog, vectors), k))
+def nearest_products(
+    new_products: DataFrame, catalog: DataFrame, vectors: DataFrame, k: int, recall: float = 1.0
+) -> DataFrame:
+    """Each new product's ``k`` catalog products of highest cosine, or about ``recall`` of them."""
+    queries, candidates = side_by_side(
+        vectors.sparkSession, lambda: as_queries(new_products, vectors), lambda: as_candidates(catalog, vectors)
+    )
+    if recall == 1:
+        return as_matches(nearest(queries, candidates, k))
+    return as_matches(VectorIndex.build(candidates).approximate_nearest(queries, k, recall))
 
 
 def nearest_in_subcategory(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -69,34 +76,35 @@ def nearest_in_subcategory(queries: DataFrame, candidates: DataFrame, k: int) ->
 def nearest_under_hints(new_products: DataFrame, catalog: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """Each new product's ``k`` best catalog products among those that meet all its hard hints.
 
-    Hard hints become a join key: a catalog product is listed under its own values for each
-    combination of columns that some product's hard hints name.
+    Hard hints on category and subcategory become a join key: a catalog product is listed
+    under its own values, and under a blank for the products that leave either open. The
+    other hints are tested as the blocks are scored.
     """
     hints = F.filter(parse_hints("analog_constraint_hints"), lambda hint: hint["hint_key"].isin(*HINT_COLUMNS))
 
-    def of_kind(kind: str, part: Callable[[Column], Column]) -> Column:
-        chosen = F.filter("hints", lambda hint: hint["hint_kind"] == kind)
-        return F.sort_array(F.array_distinct(F.transform(chosen, part)))
-
-    def as_trait(hint: Column) -> Column:
-        return _trait(hint["hint_key"], hint["hint_value"])
-
-    queries = as_queries(
-        new_products.withColumn("hints", F.coalesce(hints, F.array())),
-        vectors,
-        of_kind("hard", as_trait).alias("musts"),
-        of_kind("soft", as_trait).alias("wishes"),
-        of_kind("hard", lambda hint: F.array_position(F.lit(list(HINT_COLUMNS)), hint["hint_key"]) - 1).alias("named"),
+    def traits_of(chosen: Callable[[Column], Column]) -> Column:
+        traits = F.transform(F.filter("hints", chosen), lambda hint: _trait(hint["hint_key"], hint["hint_value"]))
+        return F.array_distinct(traits)
+
+    def shelf(name: str) -> Column:
+        named = traits_of(lambda hint: (hint["hint_kind"] == "hard") & (hint["hint_key"] == name))
+        return F.coalesce(F.get(named, 0), F.lit("")).alias(name)
+
+    wanted = [
+        *map(shelf, SUBCATEGORY),
+        traits_of(lambda hint: hint["hint_kind"] == "hard").alias("musts"),
+        traits_of(lambda hint: hint["hint_kind"] == "soft").alias("wishes"),
+    ]
+    own_traits = F.array(*(_trait(F.lit(name), F.col(name)) for name in HINT_COLUMNS))
+    queries, candidates = side_by_side(
+        vectors.sparkSession,
+        lambda: as_queries(new_products.withColumn("hints", F.coalesce(hints, F.array())), vectors, *wanted),
+        lambda: as_candidates(catalog, vectors, own_traits.alias("traits")),
     )
-    traits = F.array(*(_trait(F.lit(name), F.col(name)) for name in HINT_COLUMNS))
-    # Seven columns have at most 128 combinations.
-    combinations = queries.agg(F.collect_set("named")).scalar()
-    candidates = (
-        as_candidates(catalog, vectors, traits.alias("traits"), combinations.alias("named"))
-        .withColumn("named", F.explode("named"))
-        .withColumn("musts", F.transform("named", lambda position: F.col("traits")[position]))
-    )
-    found = nearest_within(queries.drop("named"), candidates.drop("named"), k, ["musts"], _soft_hint_bonus)
+    for name in SUBCATEGORY:
+        own_value = F.col("traits")[HINT_COLUMNS.index(name)]
+        candidates = candidates.withColumn(name, F.explode(F.array(own_value, F.lit(""))))
+    found = nearest_within(queries, candidates, k, SUBCATEGORY, _hint_bonus)
     return as_matches(found, F.round(F.col("bonus") / SOFT_HINT_BONUS).cast("int").alias("soft_hits"))
 
 
@@ -105,8 +113,11 @@ def closest_cluster(
 ) -> DataFrame:
     """The like-cluster whose mean direction is closest to each new product."""
     members = catalog.select("product_id", F.col("like_cluster").alias("candidate_id")).dropna()
-    centres = materialize(mean_directions(members.join(vectors, "product_id"), "candidate_id", dimensions))
-    queries = as_queries(new_products, vectors, "intended_like_cluster")
+    queries, centres = side_by_side(
+        vectors.sparkSession,
+        lambda: as_queries(new_products, vectors, "intended_like_cluster"),
+        lambda: materialize(mean_directions(members.join(vectors, "product_id"), "candidate_id", dimensions)),
+    )
     return (
         nearest(queries.drop("intended_like_cluster"), centres, 1, COSINE_DECIMALS)
         .join(queries.drop("vector"), "query_id")
@@ -172,20 +183,24 @@ def _trait(column: Column, value: Column) -> Column:
     return F.concat(column, F.lit("="), F.lower(F.trim(value)))
 
 
-def _soft_hint_bonus(queries: pa.Table, candidates: pa.Table) -> Callable[[slice], np.ndarray]:
-    wishes = queries["wishes"].combine_chunks()
-    known = pc.unique(wishes.flatten())
-    unwished = len(known)
-    traits = pc.index_in(pc.list_flatten(candidates["traits"]), known).fill_null(unwished).to_numpy()
-    columns = [column for column in traits.reshape(candidates.num_rows, -1).T if (column != unwished).any()]
+def _hint_bonus(queries: pa.Table, candidates: pa.Table) -> Callable[[slice], np.ndarray]:
+    musts, wishes = queries["musts"].combine_chunks(), queries["wishes"].combine_chunks()
+    hinted = pc.unique(pa.concat_arrays([musts.flatten(), wishes.flatten()]))
+    numbers = pc.index_in(pc.list_flatten(candidates["traits"]), hinted).fill_null(-1).to_numpy()
+    traits = np.ascontiguousarray(numbers.reshape(candidates.num_rows, -1).T)
+
+    def hits(wanted: pa.Array) -> np.ndarray:
+        """How many of each query's traits every candidate has."""
+        found = np.zeros((len(wanted), candidates.num_rows), dtype=np.uint8)
+        wanting, trait = pc.list_parent_indices(wanted).to_numpy(), pc.index_in(wanted.flatten(), hinted).to_numpy()
+        for number in np.unique(trait):
+            found[wanting[trait == number]] += (traits == number).any(axis=0)
+        return found
 
     def gains(chunk: slice) -> np.ndarray:
-        own = wishes[chunk]
-        wished = np.zeros((unwished + 1, len(own)), dtype=np.uint8)
-        wisher = np.repeat(np.arange(len(own)), pc.list_value_length(own).to_numpy())
-        wished[pc.index_in(own.flatten(), known).to_numpy(), wisher] = 1
-        hits = sum((wished[column] for column in columns), np.zeros((candidates.num_rows, len(own)), dtype=np.uint8))
-        return SOFT_HINT_BONUS * np.ascontiguousarray(hits.T)
+        bonus = SOFT_HINT_BONUS * hits(wishes[chunk])
+        bonus[hits(musts[chunk]) < pc.list_value_length(musts[chunk]).to_numpy()[:, None]] = -np.inf
+        return bonus
 
     return gains
 

@@ -1,13 +1,12 @@
-"""The two ways in which similarity searches bring queries and candidates together.
+"""Scoring queries against candidates in bounded blocks, inside tasks.
 
-``candidate_pairs`` joins through an index and suits queries with few partners.
-``compare_blocks`` scores bounded blocks against each other inside tasks and lets only the
-winners out, so it suits any number of partners. Neither emits all pairs of a group.
+Only each query's winners leave a task, so pairs never become rows or cross a shuffle.
 Queries are identified by ``query_id`` and candidates by ``candidate_id``.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -16,35 +15,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debutcast.operators.joins import lookup
-from debutcast.session import materialize
+from debutcast.session import materialize, side_by_side
 
-# The rows of one side that a task holds at a time.
-BLOCK_ROWS = 8192
+# The scores that a task holds at a time.
+SCORES_PER_CHUNK = 1 << 21
 
-# The scores that a task holds at a time; few enough to stay in the processor's cache.
-SCORES_PER_CHUNK = 1 << 19
+# A search is split further to occupy idle cores, down to this share of a pair of full blocks.
+SMALLEST_TASK = 1 / 32
+
+# Beyond this many tasks, a task works through several pairs of blocks in turn.
+MAX_TASKS = 100_000
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def compare_blocks(
-    queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: str, within: Sequence[str] = ()
+    queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: str, block_rows: int, within: Sequence[str] = ()
 ) -> DataFrame:
     """Run ``kernel`` on each block of queries and block of candidates that agree on ``within``.
 
-    Groups are counted first and hashed into as many blocks as their size calls for, so a
-    huge group becomes many equal tasks. Both inputs are read twice and should be stored.
+    Groups are counted first and hashed into blocks of about ``block_rows`` rows, so a huge
+    group becomes many equal tasks. Both inputs are read twice and should be stored.
     """
-    within = list(within)
+    within, tasks = list(within), None
     if within:
-        sizes = _block_count(queries, within, "query").join(_block_count(candidates, within, "candidate"), within)
-        queries, candidates = lookup(queries, sizes, within), lookup(candidates, sizes, within)
+        counts = _block_counts(queries, "query", within, block_rows)
+        counts = materialize(counts.join(_block_counts(candidates, "candidate", within, block_rows), within))
+        queries, candidates = lookup(queries, counts, within), lookup(candidates, counts, within)
     else:
-        counts = {
-            "query_blocks": F.lit(queries.count() // BLOCK_ROWS + 1),
-            "candidate_blocks": F.lit(candidates.count() // BLOCK_ROWS + 1),
-        }
-        queries, candidates = queries.withColumns(counts), candidates.withColumns(counts)
+        across, down = _grid(queries, candidates, block_rows)
+        grid = {"query_blocks": F.lit(across), "candidate_blocks": F.lit(down)}
+        queries, candidates = queries.withColumns(grid), candidates.withColumns(grid)
+        # Blocks are small in bytes but long in work, so adaptive execution must not merge their
+        # partitions. Spare ones keep two pairs of blocks from hashing into the same task.
+        tasks = min(4 * (across * down - 1) + 1, MAX_TASKS)
 
     def blocks(rows: DataFrame, own: str, other: str):
         placed = (
@@ -54,35 +58,22 @@ def compare_blocks(
         )
         # Spark confuses columns that both sides of a cogroup take from one table, unless renamed.
         renamed = placed.toDF(*(f"{own}:{name}" for name in placed.columns))
-        return renamed.groupBy(*(f"{own}:{name}" for name in (*within, "query_block", "candidate_block")))
+        key = [f"{own}:{name}" for name in (*within, "query_block", "candidate_block")]
+        return (renamed.repartition(tasks, *key) if tasks else renamed).groupBy(*key)
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
             return pa.table({})
-        return kernel(*(side.rename_columns([name.split(":")[1] for name in side.column_names]) for side in (left, right)))
+        return kernel(_without_side(left), _without_side(right))
 
     pairs_of_blocks = blocks(queries, "query", "candidate").cogroup(blocks(candidates, "candidate", "query"))
     return pairs_of_blocks.applyInArrow(run, schema)
 
 
-def candidate_pairs(
-    probes: DataFrame, postings: DataFrame, key: Sequence[str], budget: int
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct pairs that share an index ``key``, and the ids of the queries left out.
-
-    A query whose probes would hit more than ``budget`` postings gets no pairs here. The
-    caller passes those queries to ``compare_blocks``, so that no result is lost.
-    """
-    key = list(key)
-    postings = materialize(lookup(postings, probes.select(key).distinct(), key, "left_semi"))
-    hits = materialize(lookup(probes, postings.groupBy(key).count(), key))
-    crowded = hits.groupBy("query_id").agg(F.sum("count").alias("load")).where(F.col("load") > budget).drop("load")
-    pairs = lookup(lookup(hits, crowded, "query_id", "left_anti"), postings, key)
-    return pairs.select("query_id", "candidate_id").distinct(), crowded
-
-
 def top_k(pairs: DataFrame, k: int, merit: Column) -> DataFrame:
     """Each query's ``k`` pairs of highest merit, with their ``rank``; ties go to the smaller id."""
+    if k < 1:
+        raise ValueError("the number of matches must be at least 1")
     best_first = Window.partitionBy("query_id").orderBy(merit.desc(), "candidate_id")
     return pairs.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
@@ -93,13 +84,25 @@ def row_chunks(rows: int, columns: int) -> Iterator[slice]:
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
 
 
+def contenders(merits: np.ndarray, k: int, slack: float, floors: np.ndarray | float) -> np.ndarray:
+    """The columns in which some row reaches its floor and comes within ``slack`` of its ``k`` best.
+
+    The k-th highest among the peaks of a row's stretches is a lower bound of its k-th highest
+    merit, and takes one pass to find.
+    """
+    starts = np.arange(0, merits.shape[1], max(1, merits.shape[1] // (8 * k)))
+    peaks = np.sort(np.maximum.reduceat(merits, starts, axis=1), axis=1)
+    cuts = np.maximum(peaks[:, -min(k, len(starts))] - slack, floors).astype(merits.dtype)
+    return np.flatnonzero((merits >= cuts[:, None]).any(axis=0))
+
+
 def best_cells(merits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and columns of each row's ``k`` highest finite merits, the leftmost among ties.
 
     Overwrites those cells.
     """
     every_row = np.arange(len(merits))
-    rows, columns = [], []
+    rows, columns = [every_row[:0]], [every_row[:0]]
     for _ in range(min(k, merits.shape[1])):
         best = merits.argmax(axis=1)
         found = np.isfinite(merits[every_row, best])
@@ -116,5 +119,18 @@ def pair_table(queries: pa.Table, candidates: pa.Table, parts: list[tuple[np.nda
     return pa.table({**ids, **dict(zip(names, values))})
 
 
-def _block_count(rows: DataFrame, within: list[str], side: str) -> DataFrame:
-    return rows.groupBy(within).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(f"{side}_blocks"))
+def _without_side(block: pa.Table) -> pa.Table:
+    return block.rename_columns([name.partition(":")[2] for name in block.column_names])
+
+
+def _block_counts(rows: DataFrame, side: str, within: list[str], block_rows: int) -> DataFrame:
+    return rows.groupBy(within).agg(F.ceil(F.count("*") / block_rows).cast("int").alias(f"{side}_blocks"))
+
+
+def _grid(queries: DataFrame, candidates: DataFrame, block_rows: int) -> tuple[int, int]:
+    """The number of query blocks and of candidate blocks for a search without groups."""
+    query_rows, candidate_rows = side_by_side(queries.sparkSession, queries.count, candidates.count)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, query_rows * candidate_rows / (SMALLEST_TASK * block_rows**2))
+    across = query_rows // block_rows + 1
+    return across, max(candidate_rows // block_rows + 1, math.ceil(tasks / across))

@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
         followed = lookup(leaders, components.toDF("leader", "component"), "leader", "left")
-        components = materialize(followed.select("node", F.coalesce("component", "leader").alias("component")))
+        components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
 
 

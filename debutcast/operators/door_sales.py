@@ -1,12 +1,14 @@
 """Weekly reports of single shops ("doors"), the largest table.
 
-One best seller can hold a large part of the reports. Copies are therefore dropped by
-``report_id``, which spreads evenly, and reports are summed up to weeks before anything is
-keyed by item. After that an item, or an item in one door, has one row per calendar week.
+Everything here is first worked out item by item, through ``per_key``: the reports of ordinary
+items are shuffled once, while those of best sellers, which can be a large part of the table,
+are reduced step by step over all tasks. Windows only ever see one row per calendar week.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,14 +18,14 @@ from debutcast.functions.calendar import (
     period_first_day,
     period_index,
     period_number,
+    week_index,
     week_start,
 )
 from debutcast.functions.measures import is_true, or_zero, over_positive, total
 from debutcast.operators.actuals import first_steps, with_total
-from debutcast.operators.joins import lookup
-
-# The quantile sketch is off by at most one position in this many.
-QUANTILE_ACCURACY = 1000
+from debutcast.operators.joins import lookup, per_key
+from debutcast.operators.ordering import value_at, value_positions
+from debutcast.session import materialize
 
 
 def sales_reports(door_sales: DataFrame) -> DataFrame:
@@ -40,30 +42,19 @@ def sales_reports(door_sales: DataFrame) -> DataFrame:
     )
 
 
-def weekly_units(door_sales: DataFrame, *key: str) -> DataFrame:
-    """Per ``key`` and week: the units, and whether any report had a promotion or a stock-out."""
-    return (
-        sales_reports(door_sales)
-        .select("report_id", *key, "week", "units", "on_promo", "out_of_stock")
-        .distinct()
-        .groupBy(*key, "week")
-        .agg(
-            F.sum("units").alias("units"),
-            F.bool_or("on_promo").alias("on_promo"),
-            F.bool_or("out_of_stock").alias("out_of_stock"),
-        )
-    )
+def weekly_curves(door_sales: DataFrame, items: DataFrame, weeks: int) -> DataFrame:
+    """Launch curves by week, of those ``items`` that lasted ``weeks`` weeks and have a positive total."""
 
+    def curves_of(reports: DataFrame) -> DataFrame:
+        by_week = _distinct(reports, "week", "units").groupBy("item_id", "week").agg(F.sum("units").alias("units"))
+        return first_steps(by_week, week_index("week"), weeks, units=F.col("units"))
 
-def weekly_curves(door_sales: DataFrame, weeks: int) -> DataFrame:
-    """Launch curves by week, of items that lasted ``weeks`` weeks and have a positive total."""
-    week_number = F.floor(F.unix_date("week") / 7)
     curves = (
-        first_steps(weekly_units(door_sales, "item_id"), week_number, weeks, units=F.col("units"))
+        _per_item(lookup(door_sales, materialize(items), "item_id", "left_semi"), curves_of)
         .where(F.col("last_step") - F.col("first_step") >= weeks - 1)
-        .withColumn("units", F.array(*(F.expr(f"coalesce(units[{week}], 0)") for week in range(weeks))))
+        .withColumn("units", F.transform("units", or_zero))
     )
-    return with_total(curves, weeks).where(F.col("total") > 0)
+    return with_total(materialize(curves), weeks).where(F.col("total") > 0)
 
 
 def first_months(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -93,41 +84,51 @@ def first_periods(door_sales: DataFrame) -> DataFrame:
 
 
 def door_rate_quantiles(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Low, median and high weekly units in one door, by subcategory and week since launch."""
+    """Low, median and high weekly units in one door, by subcategory and week since launch.
+
+    Weekly units take few distinct values, so counting each value is cheaper than a quantile
+    sketch, and exact.
+    """
     launches = sales_reports(door_sales).groupBy("item_id").agg(F.min("week").alias("first_week"))
-    items = launches.join(_subcategories(catalog), "item_id")
-    week_no = (F.datediff("week", "first_week") / 7).cast("int")
-    levels = {"units_p10": 0.1, "units_p50": 0.5, "units_p90": 0.9}
-    return (
-        lookup(weekly_units(door_sales, "item_id", "door_id"), items, "item_id")
-        .groupBy("category", "subcategory", week_no.alias("week_no"))
-        .agg(
-            F.count("*").alias("observations"),
-            F.percentile_approx("units", list(levels.values()), QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .withColumns({name: F.col("quantiles")[position] for position, name in enumerate(levels)})
-        .drop("quantiles")
+    items = materialize(launches.join(_subcategories(catalog), "item_id"))
+    week_no = (F.datediff("week", "first_week") / 7).cast("int").alias("week_no")
+    observations = lookup(_per_item(door_sales, _door_weeks), items, "item_id").select(
+        "category", "subcategory", week_no, "units"
     )
+    groups = observations.columns[:3]
+    quantiles = [
+        value_at("units", F.ceil(F.col("group_size") * level / 100) - 1).alias(f"units_p{level}")
+        for level in (10, 50, 90)
+    ]
+    positions = value_positions(observations, groups, "units")
+    return positions.groupBy(groups).agg(F.sum("copies").alias("observations"), *quantiles)
 
 
 def promotion_lift(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per subcategory: units in promoted weeks over what plain weeks in the same door predict."""
     promoted, units = F.col("on_promo"), F.col("units")
-    doors = (
-        weekly_units(door_sales, "item_id", "door_id")
-        .where(~F.col("out_of_stock"))
-        .groupBy("item_id", "door_id")
-        .agg(
-            F.count_if(promoted).alias("promo_door_weeks"),
-            F.sum(F.when(promoted, units)).alias("promo_units"),
-            (F.count_if(promoted) * F.avg(F.when(~promoted, units))).alias("baseline_units"),
+    sums = [F.sum(name).alias(name) for name in ("promo_door_weeks", "promo_units", "baseline_units")]
+
+    def promotions_of(reports: DataFrame) -> DataFrame:
+        return (
+            _door_weeks(reports, "on_promo", "out_of_stock")
+            .where(~F.col("out_of_stock"))
+            .groupBy("item_id", "door_id")
+            .agg(
+                F.count_if(promoted).alias("promo_door_weeks"),
+                F.sum(F.when(promoted, units)).alias("promo_units"),
+                (F.count_if(promoted) * F.avg(F.when(~promoted, units))).alias("baseline_units"),
+            )
+            .dropna(subset=["promo_units", "baseline_units"])
+            .groupBy("item_id")
+            .agg(*sums)
         )
-        .dropna(subset=["promo_units", "baseline_units"])
-    )
+
     return (
-        lookup(doors, _subcategories(catalog), "item_id")
+        _per_item(door_sales, promotions_of)
+        .join(_subcategories(catalog), "item_id")
         .groupBy("category", "subcategory")
-        .agg(*(F.sum(name).alias(name) for name in ("promo_door_weeks", "promo_units", "baseline_units")))
+        .agg(*sums)
         .withColumn("lift", over_positive(F.col("promo_units"), F.col("baseline_units")))
     )
 
@@ -137,34 +138,64 @@ def lost_units(door_sales: DataFrame) -> DataFrame:
     out_of_stock, units = F.col("out_of_stock"), F.col("units")
     in_stock_units = F.when(~out_of_stock, units)
     shortfall = F.when(out_of_stock & (F.col("baseline") > units), F.col("baseline") - units)
-    return (
-        weekly_units(door_sales, "item_id", "door_id")
-        .withColumn("baseline", F.avg(in_stock_units).over(Window.partitionBy("item_id", "door_id")))
-        .groupBy("item_id")
-        .agg(
-            F.count("*").alias("door_weeks"),
-            F.count_if(out_of_stock).alias("oos_door_weeks"),
-            F.sum(units).alias("units_sold"),
-            total(in_stock_units).alias("in_stock_units"),
-            total(shortfall).alias("lost_units"),
+
+    def losses_of(reports: DataFrame) -> DataFrame:
+        return (
+            _door_weeks(reports, "out_of_stock")
+            .withColumn("baseline", F.avg(in_stock_units).over(Window.partitionBy("door_id", "item_id")))
+            .groupBy("item_id")
+            .agg(
+                F.count("*").alias("door_weeks"),
+                F.count_if(out_of_stock).alias("oos_door_weeks"),
+                F.sum(units).alias("units_sold"),
+                total(in_stock_units).alias("in_stock_units"),
+                total(shortfall).alias("lost_units"),
+            )
         )
+
+    return _per_item(door_sales, losses_of)
+
+
+def _per_item(door_sales: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return per_key(sales_reports(door_sales), "item_id", summarize)
+
+
+def _distinct(reports: DataFrame, *columns: str) -> DataFrame:
+    """Each report once, with its item and these columns."""
+    return reports.select("report_id", "item_id", *columns).distinct()
+
+
+def _door_weeks(reports: DataFrame, *flags: str) -> DataFrame:
+    """Per item, door and week: the units, and for each flag whether any report had it."""
+    return (
+        _distinct(reports, "door_id", "week", "units", *flags)
+        .groupBy("item_id", "door_id", "week")
+        .agg(F.sum("units").alias("units"), *(F.bool_or(flag).alias(flag) for flag in flags))
     )
 
 
 def _first_buckets(door_sales: DataFrame, bucket: Column) -> DataFrame:
-    return (
-        weekly_units(door_sales, "item_id")
-        .withColumn("bucket", bucket)
-        .withColumn("position", F.dense_rank().over(Window.partitionBy("item_id").orderBy("bucket")))
-        .where(F.col("position") <= HORIZON)
-        .groupBy("item_id", "bucket", "position")
-        .agg(
-            F.min("week").alias("first_week"),
-            F.sum("units").alias("units"),
-            F.count_if("on_promo").alias("promo_weeks"),
-            F.count_if("out_of_stock").alias("oos_weeks"),
+    # A month or period has at most five weeks, so eight bits tell them apart.
+    week_bit = F.call_function("shiftleft", F.lit(1), F.pmod(week_index("week"), 8))
+
+    def weeks_with(flag: str) -> Column:
+        return F.bit_count(F.bit_or(F.when(F.col(flag), week_bit).otherwise(0))).cast("bigint")
+
+    def buckets_of(reports: DataFrame) -> DataFrame:
+        return (
+            _distinct(reports, "week", "units", "on_promo", "out_of_stock")
+            .groupBy("item_id", bucket.alias("bucket"))
+            .agg(
+                F.min("week").alias("first_week"),
+                F.sum("units").alias("units"),
+                weeks_with("on_promo").alias("promo_weeks"),
+                weeks_with("out_of_stock").alias("oos_weeks"),
+            )
+            .withColumn("position", F.row_number().over(Window.partitionBy("item_id").orderBy("bucket")))
+            .where(F.col("position") <= HORIZON)
         )
-    )
+
+    return _per_item(door_sales, buckets_of)
 
 
 def _subcategories(catalog: DataFrame) -> DataFrame:

@@ -1,12 +1,24 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large part of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debutcast.session import materialize
+
+# Frequent keys are found from this share of the rows. It decides only how the work is
+# divided, never which rows are in a result.
+SAMPLED_SHARE = 1 / 256
+
+# No key with fewer rows than this is worth a path of its own.
+FREQUENT_ROWS = 100_000
+
+# The rows of one key that a task pairs with that key's rows on the other side of a join.
+SHARD_ROWS = 2048
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``table`` with few rows per key.
@@ -31,3 +43,52 @@ def with_group_values(rows: DataFrame, key: str | Sequence[str], *aggregates: Co
     and looks the results up, so a group may be of any size.
     """
     return lookup(rows, rows.groupBy(key).agg(*aggregates), key)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> DataFrame:
+    """The inner join on a ``key`` that may be frequent on both sides.
+
+    Adaptive execution judges a task by the bytes it reads and would overlook the pairs that
+    such a key makes. Its right rows are therefore dealt into shards by ``right_id``, and its
+    left rows are repeated for every shard.
+    """
+    shards = F.ceil(F.count("*") / SAMPLED_SHARE / SHARD_ROWS).cast("int").alias("_shards")
+    frequent = materialize(_sampled(right, key).groupBy(key).agg(shards).where(F.col("_shards") > 1))
+
+    def dealt(rows: DataFrame, shard: Column) -> DataFrame:
+        sized = lookup(rows, frequent, key, "left").fillna({"_shards": 1})
+        return sized.withColumn("_shard", shard).drop("_shards")
+
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+    own_shard = F.pmod(F.xxhash64(right_id), "_shards").cast("int")
+    return dealt(left, every_shard).join(dealt(right, own_shard), [key, "_shard"]).drop("_shard")
+
+
+def per_key(rows: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarize``, a chain of groupings that all include ``key``, with a single shuffle.
+
+    Partitioning by the key once serves the whole chain, but would put a frequent key into one
+    task. Such keys are left to Spark's own plan, which shuffles for each grouping and combines
+    rows before it does.
+    """
+    frequent = frequent_values(rows, key)
+    if not frequent:
+        return summarize(rows.repartition(key))
+    is_frequent = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
+    return summarize(rows.where(~is_frequent).repartition(key)).unionByName(summarize(rows.where(is_frequent)))
+
+
+def frequent_values(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` that would fill half of an average shuffle partition on their own.
+
+    There are at most twice as many as partitions.
+    """
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = _sampled(rows, key).rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    enough = counts.where(F.col("rows") >= FREQUENT_ROWS * SAMPLED_SHARE)
+    largest = enough.orderBy(F.desc("is_total"), F.desc("rows")).limit(most + 1).collect()
+    return [group[key] for group in largest[1:] if group["rows"] * most > largest[0]["rows"]]
+
+
+def _sampled(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(key).sample(SAMPLED_SHARE, seed=0)

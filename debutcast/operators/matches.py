@@ -23,6 +23,11 @@ def positive_matches(matches: DataFrame) -> DataFrame:
     return matches.where(F.col(SIMILARITY) > 0).select(QUERY, MATCH, SIMILARITY).distinct()
 
 
+def matched_items(matches: DataFrame) -> DataFrame:
+    """The ``item_id`` of every product that carries weight in some blend."""
+    return matches.where(F.col(SIMILARITY) > 0).select(F.col(MATCH).alias("item_id")).distinct()
+
+
 def analogs(matches: DataFrame, items: DataFrame) -> DataFrame:
     """The weighted matches whose product is among ``items``, with that item's columns."""
     return lookup(positive_matches(matches).withColumnRenamed(MATCH, "item_id"), items, "item_id")
@@ -32,7 +37,7 @@ def blend_lookup(matches: DataFrame, new_products: DataFrame, catalog: DataFrame
     """Found matches with both texts, their token overlap as ``ai_similarity``, and blend ratios."""
     queries = new_products.select(F.col("new_product_id").alias(QUERY), F.col("description").alias("query_description"))
     products = catalog.select(F.col("product_id").alias(MATCH), "title", "description")
-    scored = lookup(lookup(matches, queries, QUERY), products, MATCH).select(
+    scored = lookup(lookup(matches, products, MATCH), queries, QUERY).select(
         QUERY,
         MATCH,
         "title",
@@ -112,7 +117,7 @@ def families(matches: DataFrame, min_similarity: float) -> DataFrame:
     ends = links.unpivot([], [QUERY, MATCH], "side", "node")
     products = ends.groupBy("node").agg(F.bool_or(F.col("side") == QUERY).alias("is_new"))
     return with_group_values(
-        products.join(connected_components(links), "node"),
+        materialize(products.join(connected_components(links), "node")),
         "component",
         F.min("node").alias("family_id"),
         F.count("*").alias("family_size"),

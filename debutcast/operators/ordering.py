@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debutcast.operators.joins import lookup
@@ -39,24 +39,26 @@ def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str], val
 def value_positions(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Per group and distinct value: its ``copies``, the rows ``below`` it and the ``group_size``.
 
-    Rows with a null key or value are left out.
+    Rows with a null value are left out; a null key is a group like any other.
     """
-    counts = rows.dropna(subset=[*key, value]).groupBy(*key, value).agg(F.count("*").alias("copies"))
+    counts = rows.dropna(subset=value).groupBy(*key, value).agg(F.count("*").alias("copies"))
     sliced = _sliced(counts, [*key, value])
-    slices = Window.partitionBy(*key)
+    sliced = sliced.withColumn("_group", F.struct("_slice", *key))
+    slices = Window.partitionBy(*(f"_group.{name}" for name in key))
+    before = F.sum("_rows").over(slices.orderBy("_group._slice")) - F.col("_rows")
     offsets = (
-        sliced.groupBy("_slice", *key)
+        sliced.groupBy("_group")
         .agg(F.sum("copies").alias("_rows"))
-        .select(
-            "_slice",
-            *key,
-            (F.sum("_rows").over(slices.orderBy("_slice")) - F.col("_rows")).alias("_offset"),
-            F.sum("_rows").over(slices).alias("group_size"),
-        )
+        .select("_group", before.alias("_offset"), F.sum("_rows").over(slices).alias("group_size"))
     )
-    up_to_here = F.sum("copies").over(Window.partitionBy("_slice", *key).orderBy(value))
-    below = F.col("_offset") + up_to_here - F.col("copies")
-    return sliced.join(offsets, ["_slice", *key]).select(*key, value, "copies", below.alias("below"), "group_size")
+    below = F.col("_offset") + F.sum("copies").over(Window.partitionBy("_group").orderBy(value)) - F.col("copies")
+    return sliced.join(offsets, "_group").select(*key, value, "copies", below.alias("below"), "group_size")
+
+
+def value_at(value: str, position: Column) -> Column:
+    """Aggregate over ``value_positions``: the value at this place in its group, counted from 0."""
+    holds = (F.col("below") <= position) & (position < F.col("below") + F.col("copies"))
+    return F.max(F.when(holds, F.col(value)))
 
 
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -69,12 +71,8 @@ def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
 
 def order_statistics(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Per group: the ``count``, ``low``, ``high``, ``mean`` and exact ``median`` of its values."""
-    number, size = F.col(value), F.col("group_size")
-
-    def value_at(position):
-        holds = (F.col("below") <= position) & (position < F.col("below") + F.col("copies"))
-        return F.max(F.when(holds, number.cast("double")))
-
+    size = F.col("group_size")
+    lower, upper = (value_at(value, F.floor(middle)).cast("double") for middle in ((size - 1) / 2, size / 2))
     return (
         value_positions(rows, key, value)
         .groupBy(*key)
@@ -82,8 +80,8 @@ def order_statistics(rows: DataFrame, key: Sequence[str], value: str) -> DataFra
             F.sum("copies").alias("count"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
-            (F.sum(number.cast("double") * F.col("copies")) / F.sum("copies")).alias("mean"),
-            ((value_at(F.floor((size - 1) / 2)) + value_at(F.floor(size / 2))) / 2).alias("median"),
+            (F.sum(F.col(value).cast("double") * F.col("copies")) / F.sum("copies")).alias("mean"),
+            ((lower + upper) / 2).alias("median"),
         )
     )
 

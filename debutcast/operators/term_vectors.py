@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.measures import or_zero
@@ -10,6 +15,10 @@ from debutcast.functions.text import tokens
 from debutcast.operators.joins import lookup
 from debutcast.session import materialize
 
+# The most frequent terms are broadcast, at most this many of at most this length: under 15 MB.
+COMMON_TERMS = 1 << 18
+COMMON_TERM_LENGTH = 40
+
 
 def count_terms(products: DataFrame, id_column: str) -> DataFrame:
     """One stored row per product: ``product_id``, its ascending ``terms`` and their ``counts``.
@@ -32,22 +41,86 @@ def count_terms(products: DataFrame, id_column: str) -> DataFrame:
 
 def term_statistics(counted: DataFrame) -> DataFrame:
     """Per term: its ``document_frequency`` among the ``documents`` with any term, and its ``idf``."""
-    documents = counted.where(F.size("terms") > 0).count()
+    documents = counted.agg(F.count_if(F.size("counts") > 0)).scalar()
     return (
         counted.select(F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("document_frequency"))
-        .withColumn("documents", F.lit(documents).cast("bigint"))
+        .withColumn("documents", documents)
         .withColumn("idf", F.log((F.col("documents") + 1) / (F.col("document_frequency") + 1)))
     )
 
 
-def term_weights(counted: DataFrame, statistics: DataFrame) -> DataFrame:
-    """One row per product and known term, with its statistics, ``term_count`` and ``weight``.
+def most_frequent_terms(statistics: DataFrame, limit: int) -> DataFrame:
+    """The statistics of at most ``limit`` terms, none of them longer than ``COMMON_TERM_LENGTH``."""
+    short = statistics.where(F.length("term") <= COMMON_TERM_LENGTH)
+    return short.orderBy(F.desc("document_frequency"), "term").limit(limit)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Stored term ``statistics``, and the ``common`` terms among them as a local table.
 
-    A product's weights have length 1, or are all 0 if its terms occur in every document.
+    Common terms make up nearly all of any text and are its skewed keys. They are looked up
+    inside the row, so only the few others are ever joined.
     """
-    entries = counted.select("product_id", F.inline(F.arrays_zip("terms", "counts")).alias("term", "term_count"))
-    raw = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("product_id")))
-    return lookup(entries, statistics, "term").withColumn("weight", or_zero(F.try_divide(raw, length)))
+
+    statistics: DataFrame
+    common: pa.Table
+    is_all_common: bool
+
+    @classmethod
+    def of(cls, statistics: DataFrame) -> Vocabulary:
+        """The vocabulary of a stored table from ``term_statistics``."""
+        common = most_frequent_terms(statistics, COMMON_TERMS).select("term", "idf").toArrow()
+        return cls(statistics, common, common.num_rows == statistics.count())
+
+    def weigh(self, counted: DataFrame) -> DataFrame:
+        """Add ``weights`` and ``tails``, in the order of ``terms``.
+
+        A product's weights have length 1, or are all 0; unknown terms weigh nothing. A term's
+        tail is the length of the weights of that term and all more frequent ones.
+        """
+        shared = counted.sparkSession.sparkContext.broadcast(self.common)
+
+        @F.arrow_udf("weights array<double>, tails array<double>")
+        def weighed(terms: pa.Array, counts: pa.Array, rare: pa.Array) -> pa.Array:
+            offsets = np.append(0, pc.list_value_length(terms).to_numpy().cumsum()).astype(np.int32)
+            known = pc.index_in(terms.flatten(), shared.value["term"])
+            idf = shared.value["idf"].take(known).fill_null(0).to_numpy().copy()
+            places = offsets[pc.list_parent_indices(rare).to_numpy()] + rare.flatten().field("place").to_numpy()
+            idf[places] = rare.flatten().field("idf").to_numpy()
+            arrays = _weights_and_tails(offsets, counts.flatten().to_numpy(), idf)
+            lists = [pa.ListArray.from_arrays(offsets, values) for values in arrays]
+            return pa.StructArray.from_arrays(lists, ["weights", "tails"])
+
+        vectors = self._with_rare_terms(counted).withColumn("vector", weighed("terms", "counts", "rare"))
+        return vectors.select(*counted.columns, "vector.*")
+
+    def _with_rare_terms(self, counted: DataFrame) -> DataFrame:
+        """Add ``rare``: the place and idf of each known term that is not common."""
+        nothing = F.array().cast("array<struct<place: int, idf: double>>")
+        if self.is_all_common:
+            return counted.withColumn("rare", nothing)
+        common = F.broadcast(most_frequent_terms(self.statistics, COMMON_TERMS).select("term"))
+        entries = counted.select("product_id", F.posexplode("terms").alias("place", "term"))
+        rare = (
+            lookup(entries.join(common, "term", "left_anti"), self.statistics, "term")
+            .groupBy("product_id")
+            .agg(F.collect_list(F.struct("place", "idf")).alias("rare"))
+        )
+        return counted.join(rare, "product_id", "left").withColumn("rare", F.coalesce("rare", nothing))
+
+
+def _weights_and_tails(offsets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.diff(offsets)
+    row, raw = np.repeat(np.arange(len(sizes)), sizes), counts * idf
+    lengths = np.sqrt(np.bincount(row, raw * raw))
+    weights = raw / np.where(lengths > 0, lengths, 1)[row]
+
+    # Equally frequent terms keep their alphabetical order, so all products agree on one order.
+    frequent_first = np.lexsort((idf, row))
+    running = np.append(0, np.cumsum(weights[frequent_first] ** 2))
+    tails = np.empty(len(weights))
+    tails[frequent_first] = np.sqrt(running[1:] - running[offsets[row]])
+    return weights, tails

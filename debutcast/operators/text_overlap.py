@@ -1,11 +1,14 @@
 """Pairs of descriptions whose token sets overlap strongly, found by MinHash banding.
 
-See Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets", chapter 3.
+See Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets", chapter 3. Texts that meet
+in a bucket by chance are told apart inside the join by a bitmap of their tokens, which never
+rejects a true pair (Sandes, Teodoro and Melo, "Bitmap filter", 2017).
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,54 +17,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.text import jaccard, token_set
-from debutcast.operators.blocks import candidate_pairs, compare_blocks, pair_table
-from debutcast.operators.joins import lookup
-from debutcast.operators.text_search import SCANNED_PER_JOINED_PAIR, block_products
-from debutcast.session import materialize
+from debutcast.operators.joins import lookup, salted_join
+from debutcast.session import materialize, side_by_side
 
 # The chance of missing a pair right at the threshold; closer pairs are missed less often.
 MISS_RATE = 0.02
 
 # The overlap of unrelated descriptions from one template, which bands are sized to keep apart.
-BACKGROUND_OVERLAP = 0.2
+BACKGROUND_OVERLAP = 0.25
+
+# Comparing the bitmaps of this many chance pairs costs as much as shuffling one more band.
+CHANCE_PAIRS_PER_BAND = 50
 MAX_BANDS = 256
 
-# Any query may hit this many postings before it counts as crowded.
-MIN_BUDGET = 4096
+BITMAP_WORDS = 4
 
 
 def overlapping_texts(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """Nearly all pairs of a Jaccard similarity of at least ``threshold``, with it as ``score``.
 
     Each side has its id column and ``description``. Equal token sets are searched once and
-    always find each other. A query that lands in crowded buckets is scanned exactly instead.
+    always find each other.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    query_owners, query_sets = _distinct_sets(queries, "query_id")
-    candidate_owners, candidate_sets = _distinct_sets(candidates, "candidate_id")
-    catalog_size = candidate_sets.count()
-
-    buckets = F.explode(_buckets(*band_layout(threshold, min(query_sets.count(), catalog_size)))).alias("bucket")
-    banded, crowded = candidate_pairs(
-        materialize(query_sets.select("query_id", buckets)),
-        candidate_sets.select("candidate_id", buckets),
-        ["bucket"],
-        max(MIN_BUDGET, catalog_size // SCANNED_PER_JOINED_PAIR),
+    layout = band_layout(threshold, min(queries.count(), candidates.count()))
+    (query_owners, query_sets), (candidate_owners, candidate_sets) = side_by_side(
+        queries.sparkSession,
+        partial(_distinct_sets, queries, "query", layout),
+        partial(_distinct_sets, candidates, "candidate", layout),
     )
-    left_out = materialize(query_sets.join(crowded, "query_id", "left_semi"))
-    pairs = banded if left_out.isEmpty() else banded.unionByName(_scan(left_out, candidate_sets, threshold))
 
-    pairs = lookup(pairs, candidate_sets.withColumnRenamed("tokens", "theirs"), "candidate_id")
-    scored = lookup(pairs, query_sets, "query_id").withColumn("score", jaccard("tokens", "theirs"))
-    close = scored.where(F.col("score") >= threshold)
-    products = lookup(lookup(close, query_owners, "query_id"), candidate_owners, "candidate_id")
-    return products.select("query_id_owner", "candidate_id_owner", "score").toDF("query_id", "candidate_id", "score")
+    # Each differing bit stands for a token that only one of the two sets has.
+    differing = sum(F.bit_count(F.expr(f"query_bits{word} ^ candidate_bits{word}")) for word in range(BITMAP_WORDS))
+    allowed = (F.col("query_size") + F.col("candidate_size")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    met = salted_join(_postings(query_sets, "query"), _postings(candidate_sets, "candidate"), "bucket", "candidate_set")
+    pairs = met.where(differing <= allowed).select("query_set", "candidate_set").distinct()
+
+    pairs = lookup(pairs, candidate_sets.select("candidate_set", F.col("text").alias("theirs")), "candidate_set")
+    pairs = lookup(pairs, query_sets.select("query_set", "text"), "query_set")
+    scored = pairs.select("query_set", "candidate_set", jaccard(_words("text"), _words("theirs")).alias("score"))
+    close = materialize(scored).where(F.col("score") >= threshold)
+    products = lookup(lookup(close, query_owners, "query_set"), candidate_owners, "candidate_set")
+    return products.select("query_id", "candidate_id", "score")
 
 
 def band_layout(threshold: float, texts: int) -> tuple[int, int]:
     """Bands, and hashes per band: more hashes for more texts, so chance pairs stay rare."""
-    wanted = math.log(texts + 1) / -math.log(BACKGROUND_OVERLAP)
+    wanted = math.log(texts / CHANCE_PAIRS_PER_BAND + 1) / -math.log(BACKGROUND_OVERLAP)
     for hashes in range(max(math.ceil(wanted), 1), 0, -1):
         agree = threshold**hashes
         bands = 1 if agree == 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-agree))
@@ -70,52 +73,43 @@ def band_layout(threshold: float, texts: int) -> tuple[int, int]:
     return bands, hashes
 
 
-def _distinct_sets(products: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
-    """Which product has which token set, and each set once, with its digest as its id."""
+def _distinct_sets(products: DataFrame, side: str, layout: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Which product has which token set, and each set once with its ``buckets`` and ``bits``."""
     joined = F.array_join(token_set("description"), " ")
-    texts = materialize(products.select(F.col(id_column).alias(f"{id_column}_owner"), joined.alias("text")))
-    texts = texts.where(F.col("text") != "")
-    digest = F.unhex(F.md5("text")).alias(id_column)
-    sets = texts.select("text").distinct().select(digest, F.split("text", " ").alias("tokens"))
-    return texts.select(digest, f"{id_column}_owner"), materialize(sets)
+    texts = materialize(products.select(f"{side}_id", joined.alias("text"))).where(F.col("text") != "")
+    digest = F.unhex(F.md5("text")).alias(f"{side}_set")
+    sets = texts.select("text").distinct().select(digest, "text", _sketch("text", *layout).alias("sketch"))
+    return texts.select(digest, f"{side}_id"), materialize(sets.select(f"{side}_set", "text", "sketch.*"))
+
+
+def _postings(sets: DataFrame, side: str) -> DataFrame:
+    bits = [F.col("bits")[word].alias(f"{side}_bits{word}") for word in range(BITMAP_WORDS)]
+    described = sets.select(f"{side}_set", F.col("size").alias(f"{side}_size"), *bits, "buckets")
+    return described.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def _token_hashes() -> Column:
-    return F.transform("tokens", lambda token: F.xxhash64(token))
+def _words(text: str) -> Column:
+    return F.split(text, " ")
 
 
-def _buckets(bands: int, hashes: int) -> Column:
+def _sketch(text: str, bands: int, hashes: int) -> Column:
+    """A token set's ``size``, its bucket in every band and the words of its bitmap."""
     multipliers = np.random.default_rng(0).integers(1 << 32, size=(bands, hashes), dtype=np.uint32) | 1
 
-    @F.arrow_udf("array<bigint>")
-    def band_keys(token_hashes: pa.Array) -> pa.Array:
-        values = pc.list_flatten(token_hashes).to_numpy().astype(np.uint32)
-        sizes = pc.list_value_length(token_hashes).to_numpy()
-        starts = sizes.cumsum() - sizes
-        keys = np.zeros((bands, len(sizes)), dtype=np.int64)
-        for key, band in zip(keys, multipliers):
+    def as_lists(lines: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(lines.shape[1] + 1, dtype=np.int32) * len(lines), lines.T.ravel())
+
+    @F.arrow_udf("size int, buckets array<bigint>, bits array<bigint>")
+    def sketch(token_hashes: pa.Array) -> pa.Array:
+        values, sizes = pc.list_flatten(token_hashes).to_numpy(), pc.list_value_length(token_hashes).to_numpy()
+        starts, low_halves = sizes.cumsum() - sizes, values.astype(np.uint32)
+        buckets = np.zeros((bands, len(sizes)), dtype=np.int64)
+        for bucket, band in zip(buckets, multipliers):
             for multiplier in band:
-                key *= multiplier
-                key += np.minimum.reduceat(values * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * bands, keys.T.ravel())
-
-    return band_keys(_token_hashes())
-
-
-def _scan(query_sets: DataFrame, candidate_sets: DataFrame, threshold: float) -> DataFrame:
-    def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        query_sizes = pc.list_value_length(query_block["terms"]).to_numpy()
-        candidate_sizes = pc.list_value_length(candidate_block["terms"]).to_numpy()
-        parts = []
-        for chunk, shared in block_products(query_block, candidate_block):
-            rows, columns = np.nonzero(shared / (query_sizes[chunk, None] + candidate_sizes - shared) >= threshold)
-            parts.append((rows + chunk.start, columns))
-        return pair_table(query_block, candidate_block, parts)
-
-    terms = _token_hashes().alias("terms")
-    return compare_blocks(
-        query_sets.select("query_id", terms),
-        candidate_sets.select("candidate_id", terms),
-        kernel,
-        "query_id binary, candidate_id binary",
-    )
+                bucket += np.minimum.reduceat(low_halves * multiplier, starts)
+                bucket *= multiplier
+        word_of, bit_of = np.divmod((values >> 32) % (64 * BITMAP_WORDS), 64)
+        bits = [np.bitwise_xor.reduceat((word_of == word) << bit_of, starts) for word in range(BITMAP_WORDS)]
+        return pa.StructArray.from_arrays([sizes, as_lists(buckets), as_lists(np.array(bits))], ["size", "buckets", "bits"])
+
+    return sketch(F.transform(_words(text), lambda token: F.xxhash64(token)))

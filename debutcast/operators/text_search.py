@@ -11,6 +11,7 @@ Queries without a useful floor are scanned against the catalog block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,29 +19,36 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from debutcast.operators.blocks import best_cells, candidate_pairs, compare_blocks, pair_table, row_chunks, top_k
+from debutcast.operators.blocks import best_cells, compare_blocks, contenders, pair_table, row_chunks, top_k
 from debutcast.operators.joins import lookup
-from debutcast.operators.term_vectors import term_statistics, term_weights
-from debutcast.session import materialize
+from debutcast.operators.term_vectors import Vocabulary, term_statistics
+from debutcast.session import materialize, side_by_side
 
 # Scores that agree to this many decimals tie.
 DECIMALS = 9
 
-# Below this many pairs, scanning is over before the postings could be joined.
-PAIRS_WORTH_AN_INDEX = 2 * 10**9
+# Below this many pairs, a scan is over before the postings could be joined.
+PAIRS_WORTH_AN_INDEX = 4 * 10**9
 
-# Scoring one joined pair costs about as much as scanning this many.
-SCANNED_PER_JOINED_PAIR = 500
+# Following one posting costs about as much as scanning this many pairs.
+SCANNED_PER_JOINED_PAIR = 1000
 
-# A floor comes from the query's few rarest terms and the strongest postings of each.
-SEED_TERMS = 4
+# A floor comes from the query's rarest terms, those with a tail of at least this length, and
+# the strongest postings of each.
+SEED_TAIL = 0.75
 SEED_POSTINGS = 8
 
-# Tails are indexed in this many steps between 0 and 1.
+# Tails are indexed in this many steps between 0 and 1, with this much room for rounding.
 TAIL_LEVELS = 64
+TAIL_SLACK = 1e-4
 
-# Within a block, this many of the most frequent terms are multiplied as a dense matrix.
-DENSE_TERMS = 192
+# The texts of one side that a task of the scan holds at a time.
+BLOCK_ROWS = 8192
+
+# The scan multiplies a term as a dense column if this share of a block's pairs have it in
+# common, up to a number of terms; the others go through their postings.
+DENSE_SHARE = 1 / 500
+DENSE_TERMS = 768
 
 
 def nearest_texts(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -48,85 +56,72 @@ def nearest_texts(queries: DataFrame, candidates: DataFrame, k: int) -> DataFram
 
     Both sides come from ``count_terms``; term weights are learned from the candidates.
     """
-    statistics = materialize(term_statistics(candidates).withColumn("term_id", F.monotonically_increasing_id()))
-    queries, candidates = _vectors(queries, statistics, "query_id"), _vectors(candidates, statistics, "candidate_id")
+    vocabulary = Vocabulary.of(materialize(term_statistics(candidates)))
+    queries, candidates = side_by_side(
+        queries.sparkSession,
+        partial(_vectors, queries, vocabulary, "query_id"),
+        partial(_vectors, candidates, vocabulary, "candidate_id"),
+    )
     catalog_size = candidates.count()
     if queries.count() * catalog_size < PAIRS_WORTH_AN_INDEX:
         return _best(_scan(queries, candidates, k), k)
 
     floors = materialize(_floors(queries, candidates, k))
-    budget = catalog_size // SCANNED_PER_JOINED_PAIR
-    pairs, crowded = candidate_pairs(_probes(queries, floors), _postings(candidates), ["term", "level"], budget)
+    pairs, crowded = _reachable_pairs(queries, candidates, floors, catalog_size // SCANNED_PER_JOINED_PAIR)
     unanswered = materialize(queries.join(floors.join(crowded, "query_id", "left_anti"), "query_id", "left_anti"))
     return _best(_score(pairs, queries, candidates).unionByName(_scan(unanswered, candidates, k)), k)
 
 
-def block_products(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """The dot products of two blocks of sparse vectors, a run of query rows at a time.
+def _vectors(counted: DataFrame, vocabulary: Vocabulary, id_column: str) -> DataFrame:
+    """One stored row per product with any term: ``terms``, ``weights`` and ``tails``."""
+    weighed = vocabulary.weigh(counted.where(F.size("terms") > 0))
+    return materialize(weighed.select(F.col("product_id").alias(id_column), "terms", "weights", "tails"))
 
-    Vectors are distinct whole-number ``terms`` with ``weights``, which are 1 if absent.
-    """
-    query_row, query_term, query_weight = _entries(queries)
-    candidate_row, candidate_term, candidate_weight = _entries(candidates)
-    by_term = np.argsort(candidate_term)
-    candidate_row, candidate_weight = candidate_row[by_term], candidate_weight[by_term]
-    terms, starts, lengths = np.unique(candidate_term[by_term], return_index=True, return_counts=True)
-    place = np.searchsorted(terms, query_term).clip(max=len(terms) - 1)
-    known = terms[place] == query_term
-
-    frequent = np.argsort(-lengths)[:DENSE_TERMS]
-    dense_candidates = np.zeros((len(frequent), candidates.num_rows))
-    for line, start, length in zip(dense_candidates, starts[frequent], lengths[frequent]):
-        line[candidate_row[start : start + length]] = candidate_weight[start : start + length]
-    column = np.full(len(terms), -1)
-    column[frequent] = np.arange(len(frequent))
-    dense = known & (column[place] >= 0)
-    dense_queries = np.zeros((queries.num_rows, len(frequent)))
-    dense_queries[query_row[dense], column[place[dense]]] = query_weight[dense]
 
-    rare = np.flatnonzero(known & ~dense)
-    rare_of_query = np.split(rare, np.searchsorted(query_row[rare], np.arange(1, queries.num_rows)))
-    for chunk in row_chunks(queries.num_rows, candidates.num_rows):
-        products = dense_queries[chunk] @ dense_candidates
-        for line, entries in zip(products, rare_of_query[chunk]):
-            first, count = starts[place[entries]], lengths[place[entries]]
-            postings = np.repeat(first - count.cumsum() + count, count) + np.arange(count.sum())
-            gains = np.repeat(query_weight[entries], count) * candidate_weight[postings]
-            np.add.at(line, candidate_row[postings], gains)
-        yield chunk, products
+def _entries(vectors: DataFrame) -> DataFrame:
+    """One row per term that weighs anything, with its ``weight`` and an upper bound of its ``tail``."""
+    entries = F.inline(F.arrays_zip("terms", "weights", "tails")).alias("term", "weight", "tail")
+    exploded = vectors.select("*", entries).drop("terms", "weights", "tails")
+    return exploded.where(F.col("weight") > 0).withColumn("tail", F.col("tail") + TAIL_SLACK)
 
 
-def _entries(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["terms"]).to_numpy())
-    weights = pc.list_flatten(block["weights"]).to_numpy() if "weights" in block.column_names else np.ones(len(rows))
-    return rows, pc.list_flatten(block["terms"]).to_numpy(), weights
-
-
-def _vectors(counted: DataFrame, statistics: DataFrame, id_column: str) -> DataFrame:
-    """One stored row per non-zero vector: ``terms`` from rare to frequent, ``weights`` and ``tails``."""
-    rarity = ["document_frequency", "term_id"]
-    from_here_on = Window.partitionBy("product_id").orderBy(*map(F.desc, rarity))
-    return materialize(
-        term_weights(counted, statistics.where(F.col("idf") > 0))
-        .withColumn("tail", F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(from_here_on)))
-        .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*rarity, "weight", "tail"))).alias("entries"))
-        .select("product_id", "entries.term_id", "entries.weight", "entries.tail")
-        .toDF(id_column, "terms", "weights", "tails")
+def _floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """A score that ``k`` candidates reach, for the queries whose rarest terms find that many."""
+    is_seed = F.col("tail") >= SEED_TAIL
+    strongest_first = Window.partitionBy("term").orderBy(F.desc("weight"), "candidate_id")
+    strongest = (
+        _entries(candidates)
+        .where(is_seed)
+        .withColumn("place", F.row_number().over(strongest_first))
+        .where(F.col("place") <= max(k, SEED_POSTINGS))
+        .select("term", "candidate_id")
     )
+    seeds = lookup(_entries(queries).where(is_seed), strongest, "term")
+    ranked = _best(_score(seeds.select("query_id", "candidate_id").distinct(), queries, candidates), k)
+    return ranked.where(F.col("rank") == k).select("query_id", (F.col("score") - 2 * 10.0**-DECIMALS).alias("floor"))
 
 
-def _scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        candidate_block = candidate_block.sort_by("candidate_id")
-        parts = []
-        for chunk, scores in block_products(query_block, candidate_block):
-            rows, columns = best_cells(scores.round(DECIMALS), k)
-            parts.append((rows + chunk.start, columns, scores[rows, columns]))
-        return pair_table(query_block, candidate_block, parts, "score")
+def _reachable_pairs(
+    queries: DataFrame, candidates: DataFrame, floors: DataFrame, budget: int
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that can reach their query's floor, and the ids of the queries left out.
 
-    schema = "query_id string, candidate_id string, score double"
-    return compare_blocks(queries.drop("tails"), candidates.drop("tails"), kernel, schema)
+    A query that would follow more than ``budget`` postings is left out, to be scanned instead.
+    """
+    key = ["term", "level"]
+    lowest = F.greatest(F.ceil(F.col("floor") / F.col("tail") * TAIL_LEVELS), F.lit(1))
+    probes = (
+        _entries(queries.join(floors, "query_id"))
+        .where(F.col("tail") >= F.col("floor"))
+        .select("query_id", "term", F.explode(F.sequence(lowest, F.lit(TAIL_LEVELS))).alias("level"))
+    )
+    level = F.least(F.ceil(F.col("tail") * TAIL_LEVELS), F.lit(TAIL_LEVELS))
+    postings = _entries(candidates).select("candidate_id", "term", level.alias("level"))
+
+    hits = materialize(lookup(probes, postings.groupBy(key).count(), key))
+    crowded = hits.groupBy("query_id").agg(F.sum("count").alias("load")).where(F.col("load") > budget).drop("load")
+    followed = materialize(lookup(hits, crowded, "query_id", "left_anti").drop("count"))
+    return lookup(followed, postings, key).select("query_id", "candidate_id").distinct(), crowded
 
 
 def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -134,40 +129,65 @@ def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataF
     pairs = lookup(pairs, candidates.select("candidate_id", vector.alias("candidate")), "candidate_id")
     pairs = lookup(pairs, queries.select("query_id", vector.alias("query")), "query_id")
     products = F.array_compact(F.map_values(F.map_zip_with("query", "candidate", lambda _, a, b: a * b)))
-    return pairs.select("query_id", "candidate_id", F.aggregate(products, F.lit(0.0), lambda a, b: a + b).alias("score"))
+    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return pairs.select("query_id", "candidate_id", score.alias("score"))
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, k, F.when(F.col("score") > 0, F.round("score", DECIMALS))).where(F.col("score") > 0)
 
 
-def _floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """A score that ``k`` candidates reach, for the queries whose rarest terms find that many."""
-    rarest = F.inline(F.arrays_zip(F.slice("terms", 1, SEED_TERMS), F.slice("weights", 1, SEED_TERMS)))
-    strongest_first = Window.partitionBy("term").orderBy(F.desc("weight"), "candidate_id")
-    strongest = (
-        candidates.select("candidate_id", rarest.alias("term", "weight"))
-        .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= max(k, SEED_POSTINGS))
-        .select("term", "candidate_id")
-    )
-    seeds = lookup(queries.select("query_id", rarest.alias("term", "weight")), strongest, "term")
-    ranked = _best(_score(seeds.select("query_id", "candidate_id").distinct(), queries, candidates), k)
-    return ranked.where(F.col("rank") == k).select("query_id", (F.col("score") - 2 * 10.0**-DECIMALS).alias("floor"))
+def _scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
+        candidate_block = candidate_block.sort_by("candidate_id")
+        parts = []
+        for chunk, scores in _block_products(query_block, candidate_block):
+            close = contenders(scores, k, 2 * 10.0**-DECIMALS, np.finfo(float).tiny)
+            scores = scores[:, close]
+            rows, places = best_cells(np.where(scores > 0, scores.round(DECIMALS), -np.inf), k)
+            parts.append((rows + chunk.start, close[places], scores[rows, places]))
+        return pair_table(query_block, candidate_block, parts, "score")
 
+    schema = "query_id string, candidate_id string, score double"
+    return compare_blocks(queries.drop("tails"), candidates.drop("tails"), kernel, schema, BLOCK_ROWS)
 
-def _postings(candidates: DataFrame) -> DataFrame:
-    entries = candidates.select("candidate_id", F.inline(F.arrays_zip("terms", "tails")).alias("term", "tail"))
-    level = F.least(F.ceil(F.col("tail") * TAIL_LEVELS), F.lit(TAIL_LEVELS))
-    return entries.select("candidate_id", "term", level.alias("level"))
 
+def _block_products(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """The dot products of two blocks of sparse vectors, a run of query rows at a time."""
+    terms = pc.unique(pc.list_flatten(queries["terms"]))
+    query_row, query_term, query_weight = _numbered_entries(queries, terms)
+    candidate_row, candidate_term, candidate_weight = _numbered_entries(candidates, terms)
+    postings = np.bincount(candidate_term, minlength=len(terms))
+    shares = np.bincount(query_term) * postings / (queries.num_rows * candidates.num_rows)
+    frequent = np.argsort(-shares)[: min(DENSE_TERMS, np.count_nonzero(shares >= DENSE_SHARE))]
+    column = np.full(len(terms), -1)
+    column[frequent] = np.arange(len(frequent))
 
-def _probes(queries: DataFrame, floors: DataFrame) -> DataFrame:
-    """Per query: the terms, and the levels of a candidate's tail there, that can reach its floor."""
-    lowest = F.greatest(F.ceil(F.col("floor") / F.col("tail") * TAIL_LEVELS), F.lit(1))
-    return (
-        queries.join(floors, "query_id")
-        .select("query_id", "floor", F.inline(F.arrays_zip("terms", "tails")).alias("term", "tail"))
-        .where(F.col("tail") >= F.col("floor"))
-        .select("query_id", "term", F.explode(F.sequence(lowest, F.lit(TAIL_LEVELS))).alias("level"))
-    )
+    def dense(size: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        matrix, chosen = np.zeros((size, len(frequent))), column[term] >= 0
+        matrix[row[chosen], column[term[chosen]]] = weight[chosen]
+        return matrix
+
+    left = dense(queries.num_rows, query_row, query_term, query_weight)
+    right = dense(candidates.num_rows, candidate_row, candidate_term, candidate_weight)
+    by_term, starts = np.argsort(candidate_term), postings.cumsum() - postings
+    rare = np.flatnonzero(column[query_term] < 0)
+    for chunk in row_chunks(queries.num_rows, candidates.num_rows):
+        products = left[chunk] @ right.T
+        entries = rare[slice(*np.searchsorted(query_row[rare], [chunk.start, chunk.stop]))]
+        # Long texts can share many rare terms, so their postings are followed in portions too.
+        for portion in np.array_split(entries, postings[query_term[entries]].sum() // products.size + 1):
+            first, count = starts[query_term[portion]], postings[query_term[portion]]
+            theirs = by_term[np.repeat(first - count.cumsum() + count, count) + np.arange(count.sum())]
+            ours = np.repeat(portion, count)
+            cells = (query_row[ours] - chunk.start) * candidates.num_rows + candidate_row[theirs]
+            np.add.at(products.ravel(), cells, query_weight[ours] * candidate_weight[theirs])
+        yield chunk, products
+
+
+def _numbered_entries(block: pa.Table, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the number among ``terms`` and the weight of each entry that is among them."""
+    rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["terms"]).to_numpy())
+    numbers = pc.index_in(pc.list_flatten(block["terms"]), terms).fill_null(-1).to_numpy()
+    known = numbers >= 0
+    return rows[known], numbers[known], pc.list_flatten(block["weights"]).to_numpy()[known]

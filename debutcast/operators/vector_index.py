@@ -1,13 +1,14 @@
 """An index of vectors by direction, for searches that skip most of a large catalog.
 
 Spherical k-means divides the vectors into cells. An approximate search reads each query's
-closest cells. An exact search also reads every other cell that the triangle inequality
-cannot rule out: no member is closer to a query than the angle between the query and the
-cell's centre, less the cell's radius.
+closest cells. An exact search also reads all that the triangle inequality cannot rule out: no
+member is closer to a query than the query's angle to the centre less the member's own. A few
+outliers would make every cell reachable, so for this each cell is cut into rings ("zones").
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -18,22 +19,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.functions.vectors import norm, vector_sum
-from debutcast.operators.blocks import row_chunks, top_k
-from debutcast.operators.vector_scan import block_winners, count_above_floor, merit, nearest_within, unit_rows
-from debutcast.session import materialize
+from debutcast.operators.blocks import row_chunks
+from debutcast.operators.vector_scan import NO_FLOOR, count_above_floor, nearest_within, unit_rows
+from debutcast.session import materialize, side_by_side
 from debutcast.sources.tables import Warehouse
 
 # Centres are collected and broadcast, so their number has a bound: 17 MB at 32 dimensions.
 MAX_CELLS = 65_536
 TRAINING_PASSES = 2
 
-# Below this many pairs, scanning is over before an index could be built.
-PAIRS_WORTH_AN_INDEX = 2 * 10**10
+# Below this many pairs, a scan is over before an index could be built and queries routed.
+PAIRS_WORTH_AN_INDEX = 10**11
 
-# An exact search sends a query to many cells; this size pays for sending it.
-EXACT_CELL_ROWS = 4096
+# An exact search sends a query to many zones; cells of this size pay for sending it.
+EXACT_CELL_ROWS = 16_384
 
-# Room for floating-point error in angles and cosines, on the side of reading more cells.
+# The shares of all members that lie inside the first ring, and inside the second, of three.
+RING_SHARES = (0.6, 0.9)
+
+# Room for floating-point error in angles and cosines, on the side of reading more zones.
 SLACK = 1e-6
 
 # An approximate search tunes itself on this many of its queries.
@@ -64,39 +68,31 @@ def mean_directions(vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` (cell, candidate_id, vector), with each cell's unit centre and angular radius."""
+    """``members`` (candidate_id, vector, cell, angle to its centre) and the cells' unit ``centres``."""
 
     members: DataFrame
     centres: np.ndarray
-    radii: np.ndarray
 
     @classmethod
-    def build(cls, candidates: DataFrame, cells: int) -> VectorIndex:
-        """Divide stored candidates into at most ``cells`` cells."""
-        spark = candidates.sparkSession
+    def build(cls, candidates: DataFrame, cells: int | None = None) -> VectorIndex:
+        """Divide stored candidates into at most ``cells`` cells, by default the root of their number."""
+        spark, cells = candidates.sparkSession, cells or math.isqrt(candidates.count())
         seeds = candidates.orderBy(F.xxhash64("candidate_id")).limit(min(max(cells, 1), MAX_CELLS)).toArrow()
         if not seeds.num_rows:
-            return cls(candidates.withColumn("cell", F.lit(0)), np.empty((0, 0)), np.empty(0))
+            return cls(candidates.withColumns({"cell": F.lit(0), "angle": F.lit(0.0)}), np.empty((0, 0)))
 
         centres = unit_rows(seeds["vector"])
         for _ in range(TRAINING_PASSES):
-            placed = candidates.withColumn("cell", _closest_centre(spark, centres)["cell"])
-            moved = mean_directions(placed, "cell", centres.shape[1]).toArrow()
-            centres = unit_rows(moved.sort_by("cell")["vector"]) if moved.num_rows else centres
-
+            centres = _moved_centres(candidates, centres)
         placed = candidates.withColumn("home", _closest_centre(spark, centres))
-        members = materialize(placed.select("candidate_id", "vector", "home.*"))
-        widest = members.groupBy("cell").agg(F.max("angle").alias("radius")).toArrow()
-        radii = np.zeros(len(centres))
-        radii[widest["cell"].to_numpy()] = widest["radius"].to_numpy()
-        return cls(members.drop("angle"), centres, radii)
+        return cls(materialize(placed.select("candidate_id", "vector", "home.*")), centres)
 
     def save(self, tables: Warehouse, name: str, source: str) -> VectorIndex:
         """Store the index as ``NAME_members`` and ``NAME_cells``; ``source`` tells what it indexes."""
         label = f"{source}_{uuid.uuid4().hex}"
-        cells = pa.table({"cell": np.arange(len(self.radii)), "centre": self.centres.tolist(), "radius": self.radii})
-        rows = tables.spark.createDataFrame(cells, "cell int, centre array<double>, radius double")
-        tables.table(f"{name}_cells").overwrite(rows, label)
+        cells = pa.table({"cell": np.arange(len(self.centres)), "centre": self.centres.tolist()})
+        rows = tables.spark.createDataFrame(cells, "cell int, centre array<double>")
+        tables.table(f"{name}_cells").overwrite(rows.coalesce(1), label)
         return replace(self, members=tables.table(f"{name}_members").overwrite(self.members, label))
 
     @classmethod
@@ -107,39 +103,40 @@ class VectorIndex:
         if not label or not label.startswith(f"{source}_") or label != stored_cells.label():
             return None
         cells = stored_cells.read().toArrow().sort_by("cell")
-        centres = unit_rows(cells["centre"]) if cells.num_rows else np.empty((0, 0))
-        return cls(members.read(), centres, cells["radius"].to_numpy())
+        return cls(members.read(), unit_rows(cells["centre"]) if cells.num_rows else np.empty((0, 0)))
 
     def nearest(self, queries: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
-        """The exact top ``k``: a query's own cell gives a floor that rules out most others."""
-        at_home = nearest_within(self.to_closest_cells(queries, 1), self.members, k, ["cell"])
+        """The exact top ``k``: a query's own cell gives a floor that rules out most zones."""
+        at_home = self._nearest_in_closest_cells(queries, k, 1)
         # Scores that compare as equal at ``decimals`` may lie this far apart.
         margin = SLACK if decimals is None else SLACK + 10.0**-decimals
         floors = at_home.where(F.col("rank") == k).select("query_id", (F.col("score") - margin).alias("floor"))
-        routed = self.to_reachable_cells(queries.join(floors, "query_id", "left").fillna({"floor": -2.0}))
-        return top_k(block_winners(routed, self.members, k, ["cell"], decimals=decimals), k, merit(decimals))
+        floored = queries.join(floors, "query_id", "left").fillna({"floor": NO_FLOOR})
+        return nearest_within(*self.reachable_zones(floored), k, ["zone"], decimals=decimals)
 
     def count_closer(self, queries: DataFrame) -> DataFrame:
         """Per query that has any: the exact number of members ``closer`` than its ``floor``."""
-        return count_above_floor(self.to_reachable_cells(queries), self.members, ["cell"])
+        return count_above_floor(*self.reachable_zones(queries), ["zone"])
 
     def approximate_nearest(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
         """The top ``k`` within as many close cells as it takes to find ``recall`` of the true ones.
 
         A query whose cells hold fewer than ``k`` members is searched in full.
         """
-        routed = self.to_closest_cells(queries, self.probes_for(queries, k, recall))
-        found = materialize(nearest_within(routed, self.members, k, ["cell"]))
-        short = materialize(queries.join(found.where(F.col("rank") == k), "query_id", "left_anti"))
+        if not 0 <= recall <= 1:
+            raise ValueError("the recall must lie between 0 and 1")
+        found = materialize(self._nearest_in_closest_cells(queries, k, self.probes_for(queries, k, recall)))
+        short = queries.join(found.where(F.col("rank") == k), "query_id", "left_anti")
         if short.isEmpty():
             return found
-        return found.join(short, "query_id", "left_anti").unionByName(nearest_within(short, self.members, k))
+        short = materialize(short)
+        return found.join(short, "query_id", "left_anti").unionByName(nearest_within(short, self._vectors(), k))
 
     def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """How many cells a query must read, measured by an exact search for a few queries."""
         trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES))
         truth = (
-            nearest_within(trial, self.members, k)
+            materialize(nearest_within(trial, self._vectors(), k))
             .join(self.members.select("candidate_id", "cell"), "candidate_id")
             .join(trial, "query_id")
             .select("vector", "cell")
@@ -153,49 +150,63 @@ class VectorIndex:
             places.append(np.count_nonzero(closeness >= closeness[cell]))
         return int(np.quantile(places, recall, method="higher"))
 
-    def to_closest_cells(self, queries: DataFrame, probes: int) -> DataFrame:
-        """One row per query and each ``cell`` among the ``probes`` closest to it."""
+    def reachable_zones(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each query once per ``zone`` in which a member could reach its ``floor``, and the members."""
+        rings = len(RING_SHARES) + 1
+        edges = self.members.approxQuantile("angle", list(RING_SHARES), 0.01)
+        zone = sum(((F.col("angle") > edge).cast("int") for edge in edges), F.col("cell") * rings)
+        widest = self.members.groupBy(zone.alias("zone")).agg(F.max("angle").alias("radius")).toArrow()
+        radii = np.full((len(self.centres), rings), -np.inf)
+        radii.flat[widest["zone"].to_numpy()] = widest["radius"].to_numpy()
 
-        def closest(cosines: np.ndarray, floors: np.ndarray, radii: np.ndarray) -> np.ndarray:
-            return cosines >= np.partition(cosines, -probes, axis=1)[:, [-probes]]
+        def reachable(cosines: np.ndarray, floors: np.ndarray) -> np.ndarray:
+            return (_angle(cosines) - _angle(floors)[:, None] - SLACK)[:, :, None] <= radii
 
-        return self._route(queries, F.lit(0.0), closest)
+        return self._route(queries, F.col("floor"), reachable, "zone"), self._vectors(zone.alias("zone"))
 
-    def to_reachable_cells(self, queries: DataFrame) -> DataFrame:
-        """One row per query and each ``cell`` in which a member could reach its ``floor``."""
+    def _nearest_in_closest_cells(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+        def closest(cosines: np.ndarray, _: np.ndarray) -> np.ndarray:
+            return cosines >= np.partition(cosines, -probes, axis=1)[:, [-probes]]
 
-        def reachable(cosines: np.ndarray, floors: np.ndarray, radii: np.ndarray) -> np.ndarray:
-            return _angle(cosines) - radii <= _angle(floors)[:, None] + SLACK
+        routed = self._route(queries, F.lit(NO_FLOOR), closest, "cell")
+        return nearest_within(routed, self._vectors("cell"), k, ["cell"])
 
-        return self._route(queries, F.col("floor"), reachable)
+    def _vectors(self, *columns: Column | str) -> DataFrame:
+        return self.members.select("candidate_id", "vector", *columns)
 
-    def _route(self, queries: DataFrame, floor: Column, choose: Callable[..., np.ndarray]) -> DataFrame:
-        """One row per query and ``cell`` that ``choose`` marks, given its cosines to all centres."""
+    def _route(self, queries: DataFrame, floor: Column, choose: Callable[..., np.ndarray], place: str) -> DataFrame:
+        """One row per query and ``place`` that ``choose`` marks, given its cosines to all centres."""
         if not len(self.centres):
-            return queries.withColumn("cell", F.lit(0))
-        shared = queries.sparkSession.sparkContext.broadcast((self.centres, self.radii))
+            return queries.withColumn(place, F.lit(0))
+        shared = queries.sparkSession.sparkContext.broadcast(self.centres)
 
         @F.arrow_udf("array<int>")
-        def chosen_cells(vectors: pa.Array, floors: pa.Array) -> pa.Array:
-            centres, radii = shared.value
-            rows, limits = unit_rows(vectors), floors.to_numpy()
-            cells = []
+        def chosen(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            rows, limits, centres = unit_rows(vectors), floors.to_numpy(), shared.value
+            places = []
             for chunk in row_chunks(len(rows), len(centres)):
-                cells.extend(map(np.flatnonzero, choose(rows[chunk] @ centres.T, limits[chunk], radii)))
-            return pa.array(cells).cast(pa.list_(pa.int32()))
+                places.extend(map(np.flatnonzero, choose(rows[chunk] @ centres.T, limits[chunk])))
+            return pa.array(places).cast(pa.list_(pa.int32()))
 
-        routes = materialize(queries.withColumn("cell", chosen_cells("vector", floor)))
-        return routes.withColumn("cell", F.explode("cell"))
+        routes = materialize(queries.withColumn(place, chosen("vector", floor)))
+        return routes.withColumn(place, F.explode(place))
 
 
 def _index_if_worthwhile(queries: DataFrame, candidates: DataFrame) -> VectorIndex | None:
-    size = candidates.count()
+    size, searches = side_by_side(queries.sparkSession, candidates.count, queries.count)
     cells = min(size // EXACT_CELL_ROWS + 1, MAX_CELLS)
     # Building compares every candidate with every centre in each pass.
-    pairs_saved = size * (queries.count() - 2 * (TRAINING_PASSES + 1) * cells)
+    pairs_saved = size * (searches - (TRAINING_PASSES + 1) * cells)
     return VectorIndex.build(candidates, cells) if pairs_saved >= PAIRS_WORTH_AN_INDEX else None
 
 
+def _moved_centres(candidates: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One step of k-means: the mean direction of the vectors closest to each centre."""
+    placed = candidates.withColumn("cell", _closest_centre(candidates.sparkSession, centres)["cell"])
+    moved = mean_directions(placed, "cell", centres.shape[1]).toArrow()
+    return unit_rows(moved.sort_by("cell")["vector"]) if moved.num_rows else centres
+
+
 def _closest_centre(spark: SparkSession, centres: np.ndarray) -> Column:
     shared = spark.sparkContext.broadcast(centres)
 

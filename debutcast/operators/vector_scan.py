@@ -1,6 +1,7 @@
 """Exact cosine search among the vectors of a group, block by block.
 
-Both sides carry a column ``vector`` of equal length, finite and not all zero.
+Both sides carry a column ``vector`` of equal length, finite and not all zero. Blocks are
+multiplied in single precision to rule out nearly all pairs; the rest are decided in double.
 """
 
 from __future__ import annotations
@@ -10,10 +11,16 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.operators.blocks import best_cells, compare_blocks, pair_table, row_chunks, top_k
+from debutcast.operators.blocks import best_cells, compare_blocks, contenders, pair_table, row_chunks, top_k
+
+# The vectors of one side that a task holds at a time.
+BLOCK_ROWS = 32_768
+
+# A floor that every cosine reaches.
+NO_FLOOR = -2.0
 
 # Given two blocks, returns a function from a run of query rows to what each pair gains on
 # top of its cosine. Minus infinity rules a pair out.
@@ -30,70 +37,63 @@ def nearest_within(
 ) -> DataFrame:
     """Each query's ``k`` best candidates of its group: ids, ``score``, ``bonus`` and ``rank``.
 
-    ``score`` is the cosine. Pairs rank by it, compared at ``decimals`` if given, plus their bonus.
+    ``score`` is the cosine. Pairs rank by it, compared at ``decimals`` if given, plus their
+    bonus. Queries with a column ``floor`` may lose the candidates that rank below it.
     """
-    return top_k(block_winners(queries, candidates, k, within, bonus, decimals), k, merit(decimals))
-
-
-def merit(decimals: int | None) -> Column:
-    """What the pairs of ``block_winners`` are ranked by."""
-    return (F.col("score") if decimals is None else F.round("score", decimals)) + F.col("bonus")
-
-
-def block_winners(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    within: Sequence[str] = (),
-    bonus: Bonus | None = None,
-    decimals: int | None = None,
-) -> DataFrame:
-    """Each query's ``k`` best candidates in every block; none below its ``floor``, if it has one."""
-    if k < 1:
-        raise ValueError("the number of matches must be at least 1")
 
     def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         candidate_block = candidate_block.sort_by("candidate_id")
         left, right = unit_rows(query_block["vector"]), unit_rows(candidate_block["vector"])
-        copies, originals = _copies(right)
+        rough_left, rough_right = left.astype(np.float32), right.T.astype(np.float32)
+        slack = _rough_slack(left) + (0 if decimals is None else 10.0**-decimals)
+        floors = _floors(query_block) - slack
         gains_of = bonus(query_block, candidate_block) if bonus else None
-        floors = query_block["floor"].to_numpy() if "floor" in query_block.column_names else None
+
         parts = []
         for chunk in row_chunks(len(left), len(right)):
-            merits = left[chunk] @ right.T
-            # A matrix product's last digit depends on a vector's position, and equal vectors
-            # must tie. So copies take their original's score, and winners are scored again.
-            merits[:, copies] = merits[:, originals]
-            if decimals is not None:
-                merits = merits.round(decimals)
+            rough = rough_left[chunk] @ rough_right
             if gains_of:
                 gains = gains_of(chunk)
-                merits += gains
-            rows, columns = best_cells(merits, k)
-            gained = gains[rows, columns] if gains_of else np.zeros(len(rows))
-            rows += chunk.start
-            scores = (left[rows] * right[columns]).sum(axis=1)
-            keep = slice(None) if floors is None else scores >= floors[rows]
-            parts.append((rows[keep], columns[keep], scores[keep], gained[keep]))
+                rough += gains
+            close = contenders(rough, k, slack, floors[chunk])
+            gains = gains[:, close] if gains_of else np.zeros((len(rough), len(close)))
+            cosines = _tying_products(left[chunk], right[close])
+            merits = (cosines if decimals is None else cosines.round(decimals)) + gains
+            merits[merits < floors[chunk, None]] = -np.inf
+            rows, places = best_cells(merits, k)
+            # Winners are scored again one by one, so that equal vectors tie across blocks too.
+            scores = (left[chunk][rows] * right[close[places]]).sum(axis=1)
+            parts.append((rows + chunk.start, close[places], scores, gains[rows, places]))
         return pair_table(query_block, candidate_block, parts, "score", "bonus")
 
     schema = "query_id string, candidate_id string, score double, bonus double"
-    return compare_blocks(queries, candidates, kernel, schema, within)
+    winners = compare_blocks(queries, candidates, kernel, schema, BLOCK_ROWS, within)
+    score = F.col("score") if decimals is None else F.round("score", decimals)
+    return top_k(winners, k, score + F.col("bonus"))
 
 
 def count_above_floor(queries: DataFrame, candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Per query that has any: the number of candidates ``closer`` than its cosine ``floor``."""
 
     def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        left, right = unit_rows(query_block["vector"]), unit_rows(candidate_block["vector"])
-        floors = query_block["floor"].to_numpy()
+        left, floors = unit_rows(query_block["vector"]), _floors(query_block)
+        right, copy_of = _distinct_rows(unit_rows(candidate_block["vector"]))
+        rough_left, rough_right = left.astype(np.float32), right.T.astype(np.float32)
+        copies, slack = np.bincount(copy_of), _rough_slack(left)
+
         closer = np.zeros(len(left), dtype=np.int64)
         for chunk in row_chunks(len(left), len(right)):
-            closer[chunk] = [np.count_nonzero(row) for row in left[chunk] @ right.T > floors[chunk, None]]
+            rough, limits = rough_left[chunk] @ rough_right, floors[chunk]
+            cells = np.flatnonzero(rough > (limits - slack).astype(np.float32)[:, None])
+            rows, columns = np.divmod(cells, len(right))
+            cosines = rough.ravel()[cells].astype(np.float64)
+            unsure = np.flatnonzero(cosines <= limits[rows] + slack)
+            cosines[unsure] = (left[chunk][rows[unsure]] * right[columns[unsure]]).sum(axis=1)
+            closer[chunk] = np.bincount(rows, copies[columns] * (cosines > limits[rows]), len(limits))
         return pa.table({"query_id": query_block["query_id"], "closer": closer}).filter(closer > 0)
 
     schema = f"query_id {queries.schema['query_id'].dataType.simpleString()}, closer bigint"
-    counts = compare_blocks(queries, candidates, kernel, schema, within)
+    counts = compare_blocks(queries, candidates, kernel, schema, BLOCK_ROWS, within)
     return counts.groupBy("query_id").agg(F.sum("closer").alias("closer"))
 
 
@@ -103,9 +103,23 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _copies(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that repeat an earlier row, and the rows that they repeat."""
+def _floors(queries: pa.Table) -> np.ndarray:
+    return queries["floor"].to_numpy() if "floor" in queries.column_names else np.full(queries.num_rows, NO_FLOOR)
+
+
+def _rough_slack(vectors: np.ndarray) -> float:
+    """More than twice what single precision can lose in a product of two unit vectors."""
+    return 2 * (vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
+
+
+def _tying_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All dot products. A matrix product's last digit depends on position, so copies share one."""
+    distinct, copy_of = _distinct_rows(right)
+    return (left @ distinct.T)[:, copy_of]
+
+
+def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and for each row the number of the distinct row that it equals."""
     as_bytes = matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
-    _, first, group = np.unique(as_bytes, return_index=True, return_inverse=True)
-    copies = np.flatnonzero(first[group] != np.arange(len(matrix)))
-    return copies, first[group[copies]]
+    _, first, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return matrix[first], copy_of

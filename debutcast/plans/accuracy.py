@@ -51,6 +51,6 @@ def backtest_analog_count(
 ) -> DataFrame:
     """Forecast past launches from earlier ones only, to choose how many analogs to blend."""
     inputs = Warehouse(spark, data_dir)
-    vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
+    vectors = usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
     curves = monthly_curves(inputs.read("monthly_actuals"))
     return backtest(inputs.read("product_catalog"), vectors, curves, max_analogs)

@@ -10,9 +10,10 @@ from debutcast.models.text_model import TextModel
 from debutcast.operators.analog_search import as_matches
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import MATCH, QUERY, SIMILARITY
-from debutcast.operators.term_vectors import count_terms, term_statistics, term_weights
+from debutcast.operators.term_vectors import Vocabulary, count_terms, term_statistics
 from debutcast.operators.text_overlap import overlapping_texts
 from debutcast.operators.text_search import nearest_texts
+from debutcast.session import side_by_side
 from debutcast.sources.tables import Warehouse
 
 
@@ -22,10 +23,11 @@ def catalog_term_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     ``term_statistics`` is stored too, so that new text can be weighted in the same way.
     """
     outputs = Warehouse(spark, out_dir)
-    catalog = count_terms(Warehouse(spark, data_dir).read("product_catalog"), "product_id")
-    statistics = outputs.write("term_statistics", term_statistics(catalog))
-    vectors = term_weights(catalog, statistics).select("product_id", "term", F.col("term_count").cast("bigint"), "weight")
-    return outputs.write("catalog_term_vectors", vectors)
+    catalog = count_terms(Warehouse(spark, data_dir).read_spread("product_catalog"), "product_id")
+    vocabulary = Vocabulary.of(outputs.write("term_statistics", term_statistics(catalog)))
+    entries = F.inline(F.arrays_zip("terms", "counts", "weights")).alias("term", "term_count", "weight")
+    vectors = vocabulary.weigh(catalog).select("product_id", entries)
+    return outputs.write("catalog_term_vectors", vectors.withColumn("term_count", F.col("term_count").cast("bigint")))
 
 
 def learn_description_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,8 +53,8 @@ def nearest_analogs_by_text(spark: SparkSession, data_dir: str, *, matches: int
 def similar_descriptions_approximate(spark: SparkSession, data_dir: str, *, threshold: float = 0.6) -> DataFrame:
     """Find nearly all catalog products that share at least ``threshold`` of a new product's tokens."""
     inputs = Warehouse(spark, data_dir)
-    queries = inputs.read("new_products").withColumnRenamed("new_product_id", "query_id")
-    candidates = inputs.read("product_catalog").withColumnRenamed("product_id", "candidate_id")
+    queries = inputs.read_spread("new_products").withColumnRenamed("new_product_id", "query_id")
+    candidates = inputs.read_spread("product_catalog").withColumnRenamed("product_id", "candidate_id")
     return overlapping_texts(queries, candidates, threshold).toDF(QUERY, MATCH, SIMILARITY)
 
 
@@ -76,8 +78,9 @@ def semantic_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _counted_terms(inputs: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return (
-        count_terms(inputs.read("new_products"), "new_product_id"),
-        count_terms(inputs.read("product_catalog"), "product_id"),
+def _counted_terms(inputs: Warehouse) -> list[DataFrame]:
+    return side_by_side(
+        inputs.spark,
+        lambda: count_terms(inputs.read_spread("new_products"), "new_product_id"),
+        lambda: count_terms(inputs.read_spread("product_catalog"), "product_id"),
     )

@@ -29,16 +29,20 @@ def forecast_end_to_end_resumable(
     out_dir: str | None = None,
     *,
     matches: int = 3,
+    recall: float = 1.0,
     dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
-    """Match by embeddings, check, blend and forecast in one run that resumes after a stop."""
+    """Match by embeddings, check, blend and forecast in one run that resumes after a stop.
+
+    The search is exact unless a ``recall`` below 1 trades some true matches for speed.
+    """
     inputs = Warehouse(spark, data_dir)
 
     def search() -> DataFrame:
-        vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
-        return nearest_products(inputs.read("new_products"), inputs.read("product_catalog"), vectors, matches)
+        vectors = usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
+        return nearest_products(inputs.read("new_products"), inputs.read("product_catalog"), vectors, matches, recall)
 
-    method = inputs.fingerprint(["product_embeddings"], matches, dimensions)
+    method = inputs.fingerprint(["product_embeddings"], matches, recall, dimensions)
     return _run_stages(inputs, Warehouse(spark, out_dir), search, method)
 
 

@@ -9,7 +9,8 @@ from debutcast.models.scale_model import TrainingSet, with_quantiles
 from debutcast.operators import forecasts
 from debutcast.operators.actuals import monthly_curves, period_curves
 from debutcast.operators.matches import QUERY
-from debutcast.operators.signatures import blend_curves
+from debutcast.operators.signatures import AGE, blend_curves
+from debutcast.session import materialize, side_by_side
 from debutcast.sources.csv_files import CsvTable
 from debutcast.sources.schemas import SCHEMAS
 from debutcast.sources.tables import Warehouse
@@ -21,11 +22,17 @@ def forecast_new_products(spark: SparkSession, data_dir: str, out_dir: str | Non
     Trains the scale model on all labelled items and overwrites ``new_product_forecasts``.
     """
     inputs = Warehouse(spark, data_dir)
-    features, new_products = inputs.read("scale_features"), inputs.read("new_products")
-    scored = TrainingSet(features).fit().transform(_launch_plans(features, new_products))
-    scales = scored.select(F.col("item_id").alias(QUERY), F.col("predicted_units").alias("scale_units"))
-    signatures = _signatures(inputs).drop("scale_units").join(scales, QUERY)
-    return Warehouse(spark, out_dir).write("new_product_forecasts", forecasts.monthly_forecast(signatures, new_products))
+    features, new_products = inputs.read_spread("scale_features"), inputs.read("new_products")
+    model, shapes = side_by_side(
+        spark,
+        lambda: TrainingSet(features).fit(),
+        lambda: materialize(_signatures(inputs).select(QUERY, AGE, "shape_share")),
+    )
+    scales = model.transform(_launch_plans(features, new_products)).select(
+        F.col("item_id").alias(QUERY), F.col("predicted_units").alias("scale_units")
+    )
+    forecast = forecasts.monthly_forecast(shapes.join(scales, QUERY), new_products)
+    return Warehouse(spark, out_dir).write("new_product_forecasts", forecast)
 
 
 def forecast_monthly_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +42,7 @@ def forecast_monthly_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     analogs' shape. A month in which the analogs had net returns counts as 0.
     """
     inputs = Warehouse(spark, data_dir)
-    features, new_products = inputs.read("scale_features"), inputs.read("new_products")
+    features, new_products = inputs.read_spread("scale_features"), inputs.read("new_products")
     ranges = with_quantiles(_launch_plans(features, new_products), features)
     return forecasts.range_forecast(_signatures(inputs), ranges, new_products)
 

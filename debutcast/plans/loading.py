@@ -31,7 +31,7 @@ def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     Overwrites the three tables and their ``NAME_quarantine``, and adds what this load changed
     in the catalog to ``product_catalog_changes``.
     """
-    records, outputs = Warehouse(spark, data_dir).read("csv_records"), Warehouse(spark, out_dir)
+    records, outputs = Warehouse(spark, data_dir).read_spread("csv_records"), Warehouse(spark, out_dir)
 
     def load(feed: str, control: str) -> DataFrame:
         return audits.load_report(feed, *_load(outputs, feed, check_feed(records, feed)), F.expr(control))
@@ -42,7 +42,7 @@ def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def load_new_products_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivered new-product sheets into ``new_products``, their free text unchanged."""
-    checked = check_feed(Warehouse(spark, data_dir).read("csv_records"), "new_products")
+    checked = check_feed(Warehouse(spark, data_dir).read_spread("csv_records"), "new_products")
     loaded, _ = _load(Warehouse(spark, out_dir), "new_products", checked)
     return loaded
 
@@ -55,7 +55,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def quarantine_csv_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every delivered record that cannot be loaded in ``csv_quarantine``, with the reason."""
-    records = Warehouse(spark, data_dir).read("csv_records")
+    records = Warehouse(spark, data_dir).read_spread("csv_records")
     return Warehouse(spark, out_dir).write("csv_quarantine", all_rejected(records))
 
 
@@ -100,13 +100,16 @@ def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.integrity(tables, inputs.read("product_catalog"), inputs.read("new_products"))
 
 
-def _load(outputs: Warehouse, name: str, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _load(outputs: Warehouse, name: str, checked: DataFrame) -> list[DataFrame]:
     """Store the accepted and the rejected records, parsing them once, and return both."""
     checked = materialize(checked.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text"))))
-    quarantine = outputs.write(f"{name}_quarantine", rejected(checked))
-    if name == "product_catalog":
-        _log_catalog_changes(outputs, accepted(checked))
-    return outputs.write(name, accepted(checked)), quarantine
+
+    def store() -> DataFrame:
+        if name == "product_catalog":
+            _log_catalog_changes(outputs, accepted(checked))
+        return outputs.write(name, accepted(checked))
+
+    return side_by_side(outputs.spark, store, lambda: outputs.write(f"{name}_quarantine", rejected(checked)))
 
 
 def _log_catalog_changes(outputs: Warehouse, incoming: DataFrame) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from debutcast.operators.matches import (
     with_blend_ratios,
 )
 from debutcast.operators.vector_index import VectorIndex
+from debutcast.session import side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
 from debutcast.sources.tables import Warehouse
 
@@ -31,17 +30,23 @@ def create_blend_ratios(
     out_dir: str | None = None,
     *,
     matches: int = 3,
+    recall: float = 1.0,
     dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
     """Match each new product to its nearest catalog products and weigh them by their descriptions.
 
-    Overwrites ``lookup_blend_ratios``, and ``new_products`` with the products that were matched.
+    Overwrites ``lookup_blend_ratios``, and ``new_products`` with the products as delivered. The
+    search is exact unless a ``recall`` below 1 trades some true matches for speed.
     """
-    new_products, catalog, vectors = _products_and_vectors(Warehouse(spark, data_dir), dimensions)
-    found = analog_search.nearest_products(new_products, catalog, vectors, matches)
-    outputs = Warehouse(spark, out_dir)
-    outputs.write("new_products", new_products)
-    return outputs.write("lookup_blend_ratios", blend_lookup(found, new_products, catalog))
+    inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
+    new_products, catalog, vectors = _products_and_vectors(inputs, dimensions)
+
+    def store_ratios() -> DataFrame:
+        found = analog_search.nearest_products(new_products, catalog, vectors, matches, recall)
+        return outputs.write("lookup_blend_ratios", blend_lookup(found, new_products, catalog))
+
+    ratios, _ = side_by_side(spark, store_ratios, lambda: outputs.write("new_products", new_products))
+    return ratios
 
 
 def nearest_analogs_approximate(
@@ -61,11 +66,15 @@ def nearest_analogs_approximate(
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     new_products, catalog, vectors = _products_and_vectors(inputs, dimensions)
     source = inputs.fingerprint(["product_catalog", "product_embeddings"], dimensions)
-    index = VectorIndex.load(outputs, "catalog_index", source)
-    if index is None:
-        candidates = analog_search.as_candidates(catalog, vectors)
-        index = VectorIndex.build(candidates, math.isqrt(candidates.count())).save(outputs, "catalog_index", source)
-    found = index.approximate_nearest(analog_search.as_queries(new_products, vectors), matches, recall)
+
+    def stored_index() -> VectorIndex:
+        index = VectorIndex.load(outputs, "catalog_index", source)
+        if index is not None:
+            return index
+        return VectorIndex.build(analog_search.as_candidates(catalog, vectors)).save(outputs, "catalog_index", source)
+
+    index, queries = side_by_side(spark, stored_index, lambda: analog_search.as_queries(new_products, vectors))
+    found = index.approximate_nearest(queries, matches, recall)
     return analog_search.as_matches(found).select(QUERY, "match_rank", MATCH, "match_score")
 
 
@@ -116,7 +125,7 @@ def match_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_rank_audit(spark: SparkSession, data_dir: str, *, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
     """Audit delivered matches: where each ranks among all catalog products by the stored vectors."""
     inputs = Warehouse(spark, data_dir)
-    vectors = analog_search.usable_vectors(inputs.read("product_embeddings"), dimensions)
+    vectors = analog_search.usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
     ranks = analog_search.true_ranks(inputs.read("analog_matches"), inputs.read("product_catalog"), vectors)
     return ranks.withColumn("in_top_three", F.col("true_rank") <= 3)
 
@@ -133,5 +142,5 @@ def analog_families(spark: SparkSession, data_dir: str, *, min_similarity: float
 
 
 def _products_and_vectors(inputs: Warehouse, dimensions: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    vectors = analog_search.usable_vectors(inputs.read("product_embeddings"), dimensions)
+    vectors = analog_search.usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
     return inputs.read("new_products"), inputs.read("product_catalog"), vectors

@@ -10,7 +10,7 @@ from debutcast.models.lever_regression import lever_coefficients
 from debutcast.models.scale_model import CANDIDATES, TrainingSet, data_split
 from debutcast.operators import scale
 from debutcast.operators.accuracy import error_measures
-from debutcast.session import materialize
+from debutcast.session import materialize, side_by_side
 from debutcast.sources.saved_models import SavedModel
 from debutcast.sources.schemas import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from debutcast.sources.tables import Warehouse
@@ -71,14 +71,16 @@ def scale_model_cross_validation(spark: SparkSession, data_dir: str, out_dir: st
     """
     outputs = Warehouse(spark, out_dir)
     labelled = Warehouse(spark, data_dir).read("scale_features").dropna(subset=LABEL)
-    predictions = scale_model.out_of_fold_predictions(labelled, CANDIDATES)
-    settings = F.lit([repr(candidate) for candidate in CANDIDATES])[F.col("candidate") - 1]
-    errors = outputs.write("scale_fold_errors", _errors(predictions, "candidate", "fold").withColumn("settings", settings))
+    predictions, everything = side_by_side(
+        spark, lambda: scale_model.out_of_fold_predictions(labelled, CANDIDATES), lambda: TrainingSet(labelled)
+    )
+    settings = F.lit([repr(candidate) for candidate in CANDIDATES])[F.col("candidate") - 1].alias("settings")
+    errors = outputs.write("scale_fold_errors", _errors(predictions, "candidate", "fold").select("*", settings))
 
     missed = errors.groupBy("candidate").agg(F.sum(F.col("mae") * F.col("pair_count")).alias("units"))
     best = missed.orderBy("units", "candidate").first()
     chosen = best["candidate"] if best else 1
-    SavedModel(outputs, "scale_model").save(TrainingSet(labelled).fit(CANDIDATES[chosen - 1]))
+    SavedModel(outputs, "scale_model").save(everything.fit(CANDIDATES[chosen - 1]))
     return predictions.withColumn("chosen", F.col("candidate") == chosen)
 
 
@@ -101,7 +103,7 @@ def explain_scale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     the prediction from ``baseline_units``. In rows of scope ``overall``, ``importance`` is the
     mean size of that effect over the labelled items. ``importance_rank`` 1 is the strongest.
     """
-    features = Warehouse(spark, data_dir).read("scale_features")
+    features = Warehouse(spark, data_dir).read_spread("scale_features")
     effects = scale_model.contributions(features, features).withColumn("importance", F.abs("log_effect"))
     labelled = F.col(LABEL).isNotNull()
     overall = effects.where(labelled).groupBy("feature").agg(F.avg("importance").alias("importance"))
@@ -124,7 +126,7 @@ def explain_scale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read("scale_features").withColumn("data_split", data_split())
+    return Warehouse(spark, data_dir).read_spread("scale_features").withColumn("data_split", data_split())
 
 
 def _training_rows(items: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from debutcast.operators import signatures
 from debutcast.operators.actuals import monthly_curves
 from debutcast.operators.door_sales import weekly_curves
 from debutcast.operators.joins import lookup
-from debutcast.operators.matches import MATCH, QUERY, category_check, with_blend_ratio
+from debutcast.operators.matches import QUERY, category_check, matched_items, with_blend_ratio
 from debutcast.operators.signatures import AGE
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import TIMESTAMP
@@ -72,9 +72,9 @@ def stockout_free_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_shape_signatures(spark: SparkSession, data_dir: str, *, weeks: int = 26) -> DataFrame:
     """Blend weekly signatures from door reports, free of the distortion of a short first month."""
     inputs = Warehouse(spark, data_dir)
-    curves = weekly_curves(inputs.read("weekly_door_sales"), weeks)
-    blended = signatures.blend_curves(inputs.read("analog_matches"), curves, "week_no")
-    return blended.select(QUERY, "week_no", "shape_share")
+    matches = inputs.read("analog_matches")
+    curves = weekly_curves(inputs.read("weekly_door_sales"), matched_items(matches), weeks)
+    return signatures.blend_curves(matches, curves, "week_no").select(QUERY, "week_no", "shape_share")
 
 
 def signatures_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +105,15 @@ def refresh_signatures_incrementally(
         blended = signatures.blend_curves(some_matches, monthly_curves(some_actuals))
         return blended.select(QUERY, AGE, "shape_share", F.lit(refreshed).alias("refreshed"))
 
-    if not stored.exists():
-        stored.overwrite(blend(matches, actuals.where(~is_recent), refreshed=False))
-    affected = materialize(signatures.affected_products(matches, actuals.where(is_recent)))
+    def start() -> None:
+        if not stored.exists():
+            stored.overwrite(blend(matches, actuals.where(~is_recent), refreshed=False))
+
+    _, affected = side_by_side(
+        spark, start, lambda: materialize(signatures.affected_products(matches, actuals.where(is_recent)))
+    )
     their_matches = lookup(matches, affected, QUERY, "left_semi")
-    their_items = their_matches.select(F.col(MATCH).alias("item_id")).distinct()
-    their_actuals = lookup(actuals, their_items, "item_id", "left_semi")
+    their_actuals = lookup(actuals, matched_items(their_matches), "item_id", "left_semi")
     stored.merge(blend(their_matches, their_actuals, refreshed=True), touched=affected)
     return stored.read()
 

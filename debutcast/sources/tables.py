@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from debutcast.session import fresh_folder
+from debutcast.session import fresh_folder, locate
 from debutcast.sources.schemas import BOOLEAN, INT, SCHEMAS
 
 # A merge stores only its own rows. After this many the table is written whole again.
@@ -25,6 +25,9 @@ MERGES_BETWEEN_REWRITES = 8
 # A cluster may have switched the marker off, so every write asks for it.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# A delivery is spread in parts of at least the smaller size, unless a scan gives each core the larger.
+SMALLEST_PART_BYTES, SCAN_PART_BYTES = 64 << 10, 128 << 20
+
 _VERSION_FOLDER = re.compile(r"v(\d+)-(full|merge)(?:-(\w+))?")
 _MERGE_FIELDS = [StructField("_version", INT), StructField("_removed", BOOLEAN)]
 
@@ -144,7 +147,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else fresh_folder(spark)
+        self.root = str(root).rstrip("/") if root else fresh_folder(spark, "tables")
 
     def path(self, name: str) -> str:
         """Where the table, model or file set of this name lies."""
@@ -157,7 +160,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The delivered table if there is one, else the stored one, with all declared columns."""
         delivered = self.path(f"{name}.parquet")
-        file_system, path = _locate(self.spark, delivered)
+        file_system, path = locate(self.spark, delivered)
         if file_system.exists(path):
             reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
             return reader.parquet(delivered)
@@ -165,6 +168,22 @@ class Warehouse:
         missing = [field for field in SCHEMAS.get(name, []) if field.name not in rows.columns]
         return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in missing))
 
+    def read_spread(self, name: str) -> DataFrame:
+        """As ``read``, for costly work on each row of a table whose first column is unique.
+
+        A delivery of a few moderate files would keep only as many cores busy, so its rows are
+        dealt out to all of them first. Larger tables are read as they lie.
+        """
+        rows = self.read(name)
+        file_system, path = locate(self.spark, self.path(f"{name}.parquet"))
+        if not file_system.exists(path):
+            return rows
+        delivery, cores = file_system.getContentSummary(path), self.spark.sparkContext.defaultParallelism
+        parts = min(cores, delivery.getLength() // SMALLEST_PART_BYTES)
+        if parts <= delivery.getFileCount() or delivery.getLength() >= cores * SCAN_PART_BYTES:
+            return rows
+        return rows.repartition(parts, rows.columns[0])
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a stored table and return its rows."""
         return self.table(name).overwrite(rows)
@@ -182,18 +201,13 @@ class Warehouse:
         state: list[object] = list(settings)
         for name in names:
             state.append(self.table(name).versions()[-1:])
-            file_system, path = _locate(self.spark, self.path(f"{name}.parquet"))
+            file_system, path = locate(self.spark, self.path(f"{name}.parquet"))
             if file_system.exists(path):
                 size = file_system.getContentSummary(path).getLength()
                 state.append((self.root, size, file_system.getFileStatus(path).getModificationTime()))
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _matching(spark: SparkSession, folder: str, pattern: str) -> list:
-    file_system, path = _locate(spark, f"{folder}/{pattern}")
+    file_system, path = locate(spark, f"{folder}/{pattern}")
     return list(file_system.globStatus(path) or [])

@@ -28,7 +28,8 @@ def stream_catalog_index_sync(
     index = outputs.table("catalog_search_index", ["product_id"])
     applied = outputs.table("catalog_search_index_applied_edits", ["product_id"])
     if not index.exists():
-        index.overwrite(_index_entries(inputs.read("product_catalog").withColumn("edit_id", F.lit(None).cast(BIGINT))))
+        unedited = inputs.read_spread("product_catalog").withColumn("edit_id", F.lit(None).cast(BIGINT))
+        index.overwrite(_index_entries(unedited))
 
     edits = inputs.stream("catalog_edits", files_per_batch).select(
         "product_id", "edited_at", "edit_id", "is_delete", "title", "description"
@@ -53,7 +54,7 @@ def stream_new_product_matches(
     replaces its earlier matches instead of doubling them.
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
-    vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
+    vectors = usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
     candidates = as_candidates(inputs.read("product_catalog"), vectors, *SUBCATEGORY)
     stored = outputs.table("submitted_blend_ratios", [QUERY])
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from debutcast.operators import blocks
+from debutcast.operators import blocks, joins, term_vectors, text_search, vector_scan
 from debutcast.session import SHARED_FOLDER_SETTING, build_session
 from tests.awkward_tables import awkward_tables
 from tests.helpers import deliver
@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Thousands of tiny queries end before the optimising compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -49,7 +50,7 @@ def configure(spark):
 
 @pytest.fixture
 def many_tasks(configure, monkeypatch):
-    """Make small data behave like large: many partitions, batches and blocks, and no broadcasts."""
+    """Make small data behave like large: many partitions, blocks and frequent keys, and no broadcasts."""
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -57,8 +58,13 @@ def many_tasks(configure, monkeypatch):
             "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
         }
     )
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 16)
     monkeypatch.setattr(blocks, "SCORES_PER_CHUNK", 100)
+    monkeypatch.setattr(vector_scan, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(text_search, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(term_vectors, "COMMON_TERMS", 6)
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(joins, "FREQUENT_ROWS", 20)
+    monkeypatch.setattr(joins, "SHARD_ROWS", 4)
 
 
 @pytest.fixture(scope="session")

@@ -53,8 +53,8 @@ def test_banding_finds_nearly_all_overlaps_and_nothing_else(spark, request, tabl
     assert all(pair in found for pair, score in expected.items() if score == 1)
 
 
-def test_crowded_buckets_are_scanned_without_loss(spark, awkward_dir, many_tasks, monkeypatch):
-    monkeypatch.setattr(text_overlap, "MIN_BUDGET", 0)
+def test_splitting_frequent_buckets_loses_no_pair(spark, awkward_dir, many_tasks, monkeypatch):
+    monkeypatch.setattr(text_overlap, "MISS_RATE", 1e-9)
     found = tuples(descriptions.similar_descriptions_approximate(spark, awkward_dir, threshold=0.4))
     assert found == sorted((*pair, score) for pair, score in overlaps(awkward_dir, 0.4).items())
 

@@ -56,8 +56,10 @@ def test_index_counts_exactly_while_skipping_most_cells(spark, clustered):
     index = VectorIndex.build(frame(spark, "candidate_id", clustered[1]), cells=40)
     queries = frame(spark, "query_id", clustered[0]).withColumn("floor", F.lit(0.95))
     closer = (cosines(*clustered) > 0.95).sum(axis=1)
-    assert tuples(index.count_closer(queries)) == [(f"{query:04d}", count) for query, count in enumerate(closer) if count]
-    assert index.to_reachable_cells(queries).count() < 0.3 * len(closer) * len(index.centres)
+    expected = [(f"{query:04d}", count) for query, count in enumerate(closer) if count]
+    assert tuples(index.count_closer(queries)) == expected
+    routes, members = index.reachable_zones(queries)
+    assert routes.count() < 0.3 * len(closer) * members.select("zone").distinct().count()
 
 
 @pytest.mark.parametrize("job", ["create_blend_ratios", "suggest_like_cluster", "match_rank_audit"])
