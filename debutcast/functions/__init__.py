@@ -1 +1 @@
-"""Column expressions: calendars, text, vectors and measures. None of them shuffles."""
+"""Work on single rows: calendars, text, vectors and measures. None of it shuffles."""

@@ -11,12 +11,18 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit("[a-z0-9]+"), 0)
 
 
+def has_tokens(text: Column | str) -> Column:
+    """Whether the text has any token; null for null text."""
+    # Beyond ASCII, only the dotted capital I and the kelvin sign have a lower case within a-z.
+    return F.rlike(text, F.lit("[a-zA-Z0-9\u0130\u212a]"))
+
+
 def token_set(text: Column | str) -> Column:
-    """The text's distinct tokens in ascending order."""
-    return F.sort_array(F.array_distinct(tokens(text)))
+    """The text's distinct tokens."""
+    return F.array_distinct(tokens(text))
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
-    """Shared tokens over all distinct tokens of two arrays; 0 if either is empty."""
+    """Shared tokens over all tokens of two arrays without repeats; 0 if either is empty."""
     shared = F.size(F.array_intersect(left, right))
-    return shared / F.greatest(F.size(F.array_union(left, right)), F.lit(1))
+    return shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1))

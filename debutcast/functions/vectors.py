@@ -1,7 +1,10 @@
-"""Dense vectors held as array columns. All arithmetic is in double precision."""
+"""Dense vectors, as array columns and as matrices inside tasks. All arithmetic is in double precision."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +37,19 @@ def vector_sum(vector: str, dimensions: int, divisor: str = "1") -> Column:
     """Aggregate: the element-wise sum of the column ``vector`` over the column ``divisor``."""
     sums = ", ".join(f"sum({vector}[{i}] / {divisor})" for i in range(dimensions))
     return F.expr(f"array({sums})")
+
+
+def unit_length(matrix: np.ndarray) -> np.ndarray:
+    """The matrix with every row scaled to length 1, unless it is all zeros."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors as a matrix whose rows have length 1."""
+    return unit_length(pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1))
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of vectors."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.calendar import HORIZON
+from debutcast.functions.measures import weighted_mean
 from debutcast.functions.vectors import vector_sum
 from debutcast.operators.actuals import with_total
 from debutcast.operators.joins import lookup
+from debutcast.operators.matches import QUERY, SIMILARITY, analogs
 
 MONTHS = 12
 MAX_STEPS = 200
@@ -74,6 +76,36 @@ def fitted_months(launches: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
+def retimed_signatures(
+    matches: DataFrame, launches: DataFrame, factors: DataFrame, new_products: DataFrame
+) -> DataFrame:
+    """Blend each analog as it would have sold had it launched in the new product's month.
+
+    Each of its months is divided by its own calendar factor and multiplied by that of the month it
+    moves to. A month stays as it is if the analog's season has never sold in either of the two.
+    ``unadjusted_share`` is the blend of the same analogs as they did sell.
+    """
+
+    def moved(units: Column, age: Column) -> Column:
+        own, target = (F.col("calendar_factors")[(F.col(first) + age) % MONTHS] for first in ("cohort", "planned"))
+        return units * F.when((own > 0) & (target > 0), target / own).otherwise(1.0)
+
+    planned = new_products.select("new_product_id", F.month("planned_launch_date") - 1).toDF(QUERY, "planned")
+    age, weight = F.col("normalized_month"), F.col(SIMILARITY)
+    return (
+        lookup(lookup(analogs(matches, launches), factors, "season"), planned.dropna(), QUERY)
+        .withColumn("moved", F.transform("units", moved))
+        .withColumn("moved_total", F.aggregate("moved", F.lit(0.0), lambda total, units: total + units))
+        .select("*", F.posexplode("moved").alias("normalized_month", "moved_units"))
+        .groupBy(F.col(QUERY).alias("new_product_id"), age)
+        .agg(
+            weighted_mean(F.col("moved_units") / F.col("moved_total"), weight).alias("shape_share"),
+            weighted_mean(F.col("units")[age] / F.col("total"), weight).alias("unadjusted_share"),
+            F.count("*").alias("analog_count"),
+        )
+    )
+
+
 def _solve(cohorts: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Age and calendar factors for a cohort-by-age table, by Newton's method on their logarithms.
 

@@ -4,7 +4,7 @@ Each term gets a dense vector from the leading directions of the catalog's TF-ID
 terms that occur in the same kinds of description point the same way. A text's vector is the
 weighted sum of its terms' vectors. The directions come from randomised subspace iteration
 (Halko, Martinsson and Tropp, 2011): each pass reads the catalog once and shuffles only one
-partial sum per term and partition.
+partial sum per term and task.
 """
 
 from __future__ import annotations
@@ -18,8 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debutcast.functions.vectors import vector_sum
+from debutcast.functions.term_counts import count_terms
+from debutcast.functions.text import has_tokens
+from debutcast.functions.vectors import as_lists, unit_length, vector_sum
 from debutcast.operators.term_vectors import most_frequent_terms, term_statistics
+from debutcast.session import shuffle_partitions
 
 DIMENSIONS = 64
 
@@ -37,41 +40,40 @@ class TextModel:
     axes: np.ndarray
 
     @classmethod
-    def fit(cls, counted: DataFrame, dimensions: int = DIMENSIONS, passes: int = 1) -> TextModel:
-        """Learn from the output of ``count_terms``.
+    def fit(cls, products: DataFrame, dimensions: int = DIMENSIONS, passes: int = 1) -> TextModel:
+        """Learn from the products' ``description``.
 
         One pass keeps most of what tells single products apart. More passes blur that in
         favour of the broad themes that let different wordings meet.
         """
-        vocabulary = most_frequent_terms(term_statistics(counted), MAX_TERMS).toArrow()
+        vocabulary = most_frequent_terms(term_statistics(products), MAX_TERMS)
         start = np.random.default_rng(0).normal(size=(dimensions, vocabulary.num_rows))
         # The small addition lets a term that is in every description still count.
         model = cls(vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy() + 0.1, start)
         for _ in range(passes if vocabulary.num_rows else 0):
-            model = model._refined(counted)
+            model = model._refined(products)
         return model
 
-    def embed(self, counted: DataFrame) -> DataFrame:
-        """Replace ``terms`` and ``counts`` with ``embedding``.
+    def embed(self, products: DataFrame) -> DataFrame:
+        """Replace ``description`` with ``embedding``.
 
         It has length 1, is all zeros if no term is known, and is null without terms.
         """
-        shared = counted.sparkSession.sparkContext.broadcast((self.terms, self.rarity, self.axes))
+        shared = products.sparkSession.sparkContext.broadcast((self.terms, self.rarity, self.axes))
 
         @F.arrow_udf("array<double>")
-        def embedding(terms: pa.Array, counts: pa.Array) -> pa.Array:
+        def embedding(texts: pa.Array) -> pa.Array:
             known, rarity, axes = shared.value
-            row, term, weight = _weighted_entries(terms, counts, known, rarity)
-            vectors = np.stack([np.bincount(row, weight * axis[term], len(terms)) for axis in axes], axis=1)
-            lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-            return _as_lists(vectors / np.where(lengths > 0, lengths, 1))
+            row, term, weight = _weighted_entries(texts, known, rarity)
+            vectors = np.stack([np.bincount(row, weight * axis[term], len(texts)) for axis in axes], axis=1)
+            return as_lists(unit_length(vectors))
 
-        vector = F.when(F.size("terms") > 0, embedding("terms", "counts"))
-        return counted.withColumn("embedding", vector).drop("terms", "counts")
+        vector = F.when(has_tokens("description"), embedding("description"))
+        return products.withColumn("embedding", vector).drop("description")
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """The model as a table with one row per term."""
-        table = pa.table({"term": self.terms, "rarity": self.rarity, "vector": _as_lists(self.axes.T)})
+        table = pa.table({"term": self.terms, "rarity": self.rarity, "vector": as_lists(self.axes.T)})
         return spark.createDataFrame(table)
 
     @classmethod
@@ -81,22 +83,25 @@ class TextModel:
         axes = pc.list_flatten(table["vector"]).to_numpy().reshape(table.num_rows, dimensions).T
         return cls(table["term"].combine_chunks(), table["rarity"].to_numpy(), np.ascontiguousarray(axes))
 
-    def _refined(self, counted: DataFrame) -> TextModel:
+    def _refined(self, products: DataFrame) -> TextModel:
         """Multiply the axes by the terms' co-occurrence matrix, and make them orthonormal again."""
-        shared = counted.sparkSession.sparkContext.broadcast((self.terms, self.rarity, self.axes))
+        spark = products.sparkSession
+        shared = spark.sparkContext.broadcast((self.terms, self.rarity, self.axes))
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known, rarity, axes = shared.value
             sums = np.zeros_like(axes)
             for batch in batches:
-                row, term, weight = _weighted_entries(batch["terms"], batch["counts"], known, rarity)
+                row, term, weight = _weighted_entries(batch["description"], known, rarity)
                 for summed, axis in zip(sums, axes):
                     summed += np.bincount(term, weight * np.bincount(row, weight * axis[term])[row], len(axis))
             seen = np.flatnonzero(sums.any(axis=0))
-            yield pa.record_batch({"term": seen, "vector": _as_lists(sums.T[seen])})
+            yield pa.record_batch({"term": seen, "vector": as_lists(sums.T[seen])})
 
+        # A task's sums are as large as the model however little it reads, so tasks are kept few.
         sums = (
-            counted.select("terms", "counts")
+            products.select("description")
+            .coalesce(shuffle_partitions(spark))
             .mapInArrow(partial_sums, "term bigint, vector array<double>")
             .groupBy("term")
             .agg(vector_sum("vector", len(self.axes)).alias("vector"))
@@ -104,23 +109,17 @@ class TextModel:
         )
         product = np.zeros(self.axes.T.shape)
         product[sums["term"].to_numpy()] = pc.list_flatten(sums["vector"]).to_numpy().reshape(sums.num_rows, -1)
-        directions, strengths, _ = np.linalg.svd(product, full_matrices=False)
+        strengths, mixes = np.linalg.eigh(product.T @ product)
         # A tiny catalog spans fewer directions than the model has; the others stay zero.
-        spanned = directions.T[strengths > 1e-10 * strengths[0]]
-        return replace(self, axes=np.pad(spanned, ((0, len(self.axes) - len(spanned)), (0, 0))))
+        lengths = np.sqrt(np.where(strengths > 1e-12 * strengths[-1], strengths, np.inf))
+        return replace(self, axes=(mixes / lengths).T @ product.T)
 
 
-def _weighted_entries(
-    terms: pa.Array, counts: pa.Array, known: pa.Array, rarity: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _weighted_entries(texts: pa.Array, known: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, term number and weight of each known term; a row's weights have length 1."""
-    term = pc.index_in(terms.flatten(), known).fill_null(-1).to_numpy().astype(np.intp)
-    row = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy())
+    counted = count_terms(texts)
+    term = counted.numbers_among(known).astype(np.intp)
     found = term >= 0
-    row, term = row[found], term[found]
-    weight = (1 + np.log(counts.flatten().to_numpy()[found])) * rarity[term]
+    row, term = counted.row[found], term[found]
+    weight = (1 + np.log(counted.count[found])) * rarity[term]
     return row, term, weight / np.sqrt(np.bincount(row, weight * weight))[row]
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

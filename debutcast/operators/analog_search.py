@@ -1,4 +1,4 @@
-"""Finding analogs by their embeddings: plainly, under hints, by cluster, and in hindsight."""
+"""Finding analogs by their embeddings: plainly, under hints and by cluster."""
 
 from __future__ import annotations
 
@@ -10,15 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.functions.calendar import HORIZON
 from debutcast.functions.hints import parse_hints
 from debutcast.functions.measures import is_true, or_zero
 from debutcast.functions.vectors import cosine, is_usable
-from debutcast.operators.accuracy import error_measures
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import MATCH, QUERY, with_blend_ratio
-from debutcast.operators.vector_index import VectorIndex, count_closer, mean_directions, nearest
-from debutcast.operators.vector_scan import nearest_within
+from debutcast.operators.vector_index import count_closer, mean_directions, nearest
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
 
@@ -62,18 +59,18 @@ def nearest_products(
     queries, candidates = side_by_side(
         vectors.sparkSession, lambda: as_queries(new_products, vectors), lambda: as_candidates(catalog, vectors)
     )
-    if recall == 1:
-        return as_matches(nearest(queries, candidates, k))
-    return as_matches(VectorIndex.build(candidates).approximate_nearest(queries, k, recall))
+    return as_matches(nearest(queries, candidates, k, recall=recall))
 
 
 def nearest_in_subcategory(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` closest candidates of its subcategory and positive cosine, with blend ratios."""
-    found = as_matches(nearest_within(queries, candidates, k, SUBCATEGORY)).drop("match_rank")
+    found = as_matches(nearest(queries, candidates, k, SUBCATEGORY)).drop("match_rank")
     return with_blend_ratio(materialize(found.where(F.col("match_score") > 0)), "match_score")
 
 
-def nearest_under_hints(new_products: DataFrame, catalog: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+def nearest_under_hints(
+    new_products: DataFrame, catalog: DataFrame, vectors: DataFrame, k: int, recall: float = 1.0
+) -> DataFrame:
     """Each new product's ``k`` best catalog products among those that meet all its hard hints.
 
     Hard hints on category and subcategory become a join key: a catalog product is listed
@@ -104,7 +101,7 @@ def nearest_under_hints(new_products: DataFrame, catalog: DataFrame, vectors: Da
     for name in SUBCATEGORY:
         own_value = F.col("traits")[HINT_COLUMNS.index(name)]
         candidates = candidates.withColumn(name, F.explode(F.array(own_value, F.lit(""))))
-    found = nearest_within(queries, candidates, k, SUBCATEGORY, _hint_bonus)
+    found = nearest(queries, candidates, k, SUBCATEGORY, _hint_bonus, recall=recall)
     return as_matches(found, F.round(F.col("bonus") / SOFT_HINT_BONUS).cast("int").alias("soft_hits"))
 
 
@@ -119,7 +116,7 @@ def closest_cluster(
         lambda: materialize(mean_directions(members.join(vectors, "product_id"), "candidate_id", dimensions)),
     )
     return (
-        nearest(queries.drop("intended_like_cluster"), centres, 1, COSINE_DECIMALS)
+        nearest(queries.drop("intended_like_cluster"), centres, 1, decimals=COSINE_DECIMALS)
         .join(queries.drop("vector"), "query_id")
         .select("query_id", "candidate_id", "score", is_true(F.col("candidate_id") == F.col("intended_like_cluster")))
         .toDF("new_product_id", "suggested_cluster", "cluster_score", "as_intended")
@@ -142,42 +139,6 @@ def true_ranks(matches: DataFrame, catalog: DataFrame, vectors: DataFrame) -> Da
     )
 
 
-def backtest(catalog: DataFrame, vectors: DataFrame, curves: DataFrame, max_analogs: int) -> DataFrame:
-    """The error of forecasting past launches from their 1 to ``max_analogs`` nearest forerunners.
-
-    A forerunner is of the same subcategory and had finished its six months at the launch.
-    Only items with ``max_analogs`` forerunners are tested, so all counts see the same items.
-    """
-    launched = catalog.join(curves.withColumnRenamed("item_id", "product_id"), "product_id")
-    items = as_candidates(launched, vectors, *SUBCATEGORY, "first_step", "units")
-    candidates = items.drop("units")
-    queries = candidates.toDF("query_id", *candidates.columns[1:])
-    found = nearest_within(queries, candidates, max_analogs, SUBCATEGORY, _forerunners_only)
-
-    sales = items.select("candidate_id", "units")
-    counts = F.explode(F.lit(list(range(1, max_analogs + 1)))).alias("analog_count")
-    summed = F.aggregate(
-        F.slice("analogs", 1, F.col("analog_count")), F.lit(0.0), lambda sum_, analog: sum_ + analog["units"][F.col("age")]
-    )
-    months = (
-        lookup(found, sales, "candidate_id")
-        .groupBy("query_id")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "units"))).alias("analogs"))
-        .where(F.size("analogs") == max_analogs)
-        .join(sales.toDF("query_id", "own_units"), "query_id")
-        .select("analogs", F.posexplode("own_units").alias("age", "actual"))
-        .select("*", counts)
-        .select("analog_count", "age", "actual", (summed / F.col("analog_count")).alias("forecast"))
-    )
-    # Blank rows count for nothing, but give each count its row even if no item is tested.
-    blanks = catalog.sparkSession.range(1, numPartitions=1).select(counts)
-    return (
-        months.unionByName(blanks, allowMissingColumns=True)
-        .groupBy("analog_count")
-        .agg(F.count_if(F.col("age") == 0).alias("item_count"), *error_measures("wape", "bias"))
-    )
-
-
 def _trait(column: Column, value: Column) -> Column:
     """``column=value`` without regard to case or outer spaces; null if the value is."""
     return F.concat(column, F.lit("="), F.lower(F.trim(value)))
@@ -203,8 +164,3 @@ def _hint_bonus(queries: pa.Table, candidates: pa.Table) -> Callable[[slice], np
         return bonus
 
     return gains
-
-
-def _forerunners_only(queries: pa.Table, candidates: pa.Table) -> Callable[[slice], np.ndarray]:
-    launched, finished = queries["first_step"].to_numpy(), candidates["first_step"].to_numpy() + HORIZON
-    return lambda chunk: np.where(finished <= launched[chunk, None], 0.0, -np.inf)

@@ -9,12 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.measures import total
+from debutcast.sources.schemas import ROW_KEYS
 
 
 def integrity(tables: Mapping[str, DataFrame], catalog: DataFrame, new_products: DataFrame) -> DataFrame:
-    """Per table keyed by ``item_id``: repeated rows, unknown ids and catalog products without rows."""
+    """Per table of ``ROW_KEYS``: repeated rows, unknown ids and catalog products without rows.
+
+    Only the key columns are read and shuffled.
+    """
     items = [
-        rows.groupBy(rows.columns)
+        rows.groupBy("item_id", *ROW_KEYS[name])
         .agg(F.count("*").alias("_copies"))
         .groupBy("item_id")
         .agg(F.sum("_copies").alias("rows"), F.count("*").alias("distinct_rows"))

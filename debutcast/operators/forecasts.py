@@ -74,6 +74,26 @@ def period_forecast(matches: DataFrame, curves: DataFrame, new_products: DataFra
     )
 
 
+def weekly_forecast(shapes: DataFrame, scales: DataFrame, new_products: DataFrame) -> DataFrame:
+    """Spread each product's ``scale_units`` over the weeks from its launch, each in its month and period."""
+    monday = F.date_add(week_start("planned_launch_date"), F.col("week_no") * 7)
+    period = period_index(monday)
+    launches = new_products.select(PRODUCT, "planned_launch_date").join(scales.select(PRODUCT, "scale_units"), PRODUCT)
+    return (
+        shapes.select(F.col(QUERY).alias(PRODUCT), "week_no", "shape_share")
+        .join(launches.dropna(), PRODUCT)
+        .select(
+            PRODUCT,
+            "week_no",
+            monday.alias("week_start"),
+            F.trunc(monday, "month").alias("month_start"),
+            period_number(period).alias("fiscal_period"),
+            period_first_day(period).alias("period_start"),
+            (F.col("shape_share") * F.col("scale_units")).alias("weekly_units_p50"),
+        )
+    )
+
+
 def with_historical_items(forecast: DataFrame, new_products: DataFrame, existing: DataFrame) -> DataFrame:
     """The dated forecasts of new products (``NEW``) beside the ``HIST`` rows of ``existing``."""
     launched = new_products.where(F.col("planned_launch_date").isNotNull()).select(PRODUCT, "title")

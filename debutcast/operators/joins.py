@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.session import materialize
+from debutcast.session import materialize, shuffle_partitions
 
 # Frequent keys are found from this share of the rows. It decides only how the work is
 # divided, never which rows are in a result.
@@ -83,7 +83,7 @@ def frequent_values(rows: DataFrame, key: str) -> list:
 
     There are at most twice as many as partitions.
     """
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 2 * shuffle_partitions(rows.sparkSession)
     counts = _sampled(rows, key).rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
     enough = counts.where(F.col("rows") >= FREQUENT_ROWS * SAMPLED_SHARE)
     largest = enough.orderBy(F.desc("is_total"), F.desc("rows")).limit(most + 1).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.measures import or_zero, total
-from debutcast.functions.text import jaccard, tokens
+from debutcast.functions.text import jaccard, token_set
 from debutcast.operators.components import connected_components
 from debutcast.operators.joins import lookup, with_group_values
 from debutcast.operators.ordering import with_descending_rank
@@ -44,7 +44,7 @@ def blend_lookup(matches: DataFrame, new_products: DataFrame, catalog: DataFrame
         "description",
         "query_description",
         "match_score",
-        jaccard(tokens("description"), tokens("query_description")).alias(SIMILARITY),
+        jaccard(token_set("description"), token_set("query_description")).alias(SIMILARITY),
     )
     return with_blend_ratios(materialize(scored))
 

@@ -1,120 +1,112 @@
-"""TF-IDF vectors of product descriptions. The vocabulary stays a table, of any size."""
+"""TF-IDF vectors of the column ``description``. The vocabulary stays a table, of any size."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.functions.measures import or_zero
-from debutcast.functions.text import tokens
+from debutcast.functions.term_counts import TermCounts, count_terms
+from debutcast.functions.text import has_tokens
 from debutcast.operators.joins import lookup
-from debutcast.session import materialize
 
 # The most frequent terms are broadcast, at most this many of at most this length: under 15 MB.
 COMMON_TERMS = 1 << 18
 COMMON_TERM_LENGTH = 40
 
 
-def count_terms(products: DataFrame, id_column: str) -> DataFrame:
-    """One stored row per product: ``product_id``, its ascending ``terms`` and their ``counts``.
-
-    Terms are counted inside the row, from where their runs end in the sorted tokens, which
-    saves shuffling one row per token.
-    """
-    words, ends = F.col("words"), F.col("ends")
-    run_ends = F.transform(words, lambda word, at: F.when(~word.eqNullSafe(F.get(words, at + 1)), at + 1))
-    return materialize(
-        products.select(F.col(id_column).alias("product_id"), F.sort_array(tokens("description")).alias("words"))
-        .withColumn("ends", F.array_compact(run_ends))
-        .select(
-            "product_id",
-            F.transform(ends, lambda end: words[end - 1]).alias("terms"),
-            F.transform(ends, lambda end, at: end - or_zero(F.get(ends, at - 1))).alias("counts"),
-        )
-    )
+def term_statistics(products: DataFrame) -> DataFrame:
+    """Per term: its ``document_frequency`` among the ``documents`` with any term, and its ``idf``."""
 
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = count_terms(batch["description"])
+            yield pa.record_batch({"term": counted.terms, "texts": np.bincount(counted.term)})
 
-def term_statistics(counted: DataFrame) -> DataFrame:
-    """Per term: its ``document_frequency`` among the ``documents`` with any term, and its ``idf``."""
-    documents = counted.agg(F.count_if(F.size("counts") > 0)).scalar()
     return (
-        counted.select(F.explode("terms").alias("term"))
+        products.select("description")
+        .mapInArrow(frequencies, "term string, texts bigint")
         .groupBy("term")
-        .agg(F.count("*").alias("document_frequency"))
-        .withColumn("documents", documents)
+        .agg(F.sum("texts").alias("document_frequency"))
+        .withColumn("documents", products.agg(F.count_if(has_tokens("description"))).scalar())
         .withColumn("idf", F.log((F.col("documents") + 1) / (F.col("document_frequency") + 1)))
     )
 
 
-def most_frequent_terms(statistics: DataFrame, limit: int) -> DataFrame:
-    """The statistics of at most ``limit`` terms, none of them longer than ``COMMON_TERM_LENGTH``."""
+def most_frequent_terms(statistics: DataFrame, limit: int) -> pa.Table:
+    """``term`` and ``idf`` of at most ``limit`` terms, none of them longer than ``COMMON_TERM_LENGTH``."""
     short = statistics.where(F.length("term") <= COMMON_TERM_LENGTH)
-    return short.orderBy(F.desc("document_frequency"), "term").limit(limit)
+    return short.orderBy(F.desc("document_frequency"), "term").limit(limit).select("term", "idf").toArrow()
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Stored term ``statistics``, and the ``common`` terms among them as a local table.
+    """Stored term ``statistics``, and the ``common`` terms among them as a broadcast table.
 
     Common terms make up nearly all of any text and are its skewed keys. They are looked up
     inside the row, so only the few others are ever joined.
     """
 
     statistics: DataFrame
-    common: pa.Table
+    common: Broadcast[pa.Table]
     is_all_common: bool
 
     @classmethod
     def of(cls, statistics: DataFrame) -> Vocabulary:
         """The vocabulary of a stored table from ``term_statistics``."""
-        common = most_frequent_terms(statistics, COMMON_TERMS).select("term", "idf").toArrow()
-        return cls(statistics, common, common.num_rows == statistics.count())
+        common = most_frequent_terms(statistics, COMMON_TERMS)
+        shared = statistics.sparkSession.sparkContext.broadcast(common)
+        return cls(statistics, shared, common.num_rows == statistics.count())
 
-    def weigh(self, counted: DataFrame) -> DataFrame:
-        """Add ``weights`` and ``tails``, in the order of ``terms``.
+    def weigh(self, products: DataFrame, id_column: str) -> DataFrame:
+        """Per product: its id, its ascending ``terms`` and their ``counts``, ``weights`` and ``tails``.
 
         A product's weights have length 1, or are all 0; unknown terms weigh nothing. A term's
         tail is the length of the weights of that term and all more frequent ones.
         """
-        shared = counted.sparkSession.sparkContext.broadcast(self.common)
-
-        @F.arrow_udf("weights array<double>, tails array<double>")
-        def weighed(terms: pa.Array, counts: pa.Array, rare: pa.Array) -> pa.Array:
-            offsets = np.append(0, pc.list_value_length(terms).to_numpy().cumsum()).astype(np.int32)
-            known = pc.index_in(terms.flatten(), shared.value["term"])
-            idf = shared.value["idf"].take(known).fill_null(0).to_numpy().copy()
-            places = offsets[pc.list_parent_indices(rare).to_numpy()] + rare.flatten().field("place").to_numpy()
-            idf[places] = rare.flatten().field("idf").to_numpy()
-            arrays = _weights_and_tails(offsets, counts.flatten().to_numpy(), idf)
-            lists = [pa.ListArray.from_arrays(offsets, values) for values in arrays]
-            return pa.StructArray.from_arrays(lists, ["weights", "tails"])
-
-        vectors = self._with_rare_terms(counted).withColumn("vector", weighed("terms", "counts", "rare"))
-        return vectors.select(*counted.columns, "vector.*")
-
-    def _with_rare_terms(self, counted: DataFrame) -> DataFrame:
-        """Add ``rare``: the place and idf of each known term that is not common."""
-        nothing = F.array().cast("array<struct<place: int, idf: double>>")
+        common = self.common
+
+        @F.arrow_udf("terms array<string>, counts array<bigint>, weights array<double>, tails array<double>")
+        def weighed(texts: pa.Array, rare: pa.Array) -> pa.Array:
+            counted = count_terms(texts)
+            known = pa.concat_tables([common.value, pa.table(rare.flatten())], promote_options="default")
+            idf = np.append(known["idf"].to_numpy(), 0.0)[counted.numbers_among(known["term"])]
+            entries = counted.terms.take(counted.term), counted.count, *_weights_and_tails(counted, idf)
+            return pa.StructArray.from_arrays(map(counted.per_text, entries), ["terms", "counts", "weights", "tails"])
+
+        texts = self._with_rare_terms(products.select(F.col(id_column).alias("id"), "description"))
+        vectors = texts.select(F.col("id").alias(id_column), weighed("description", "rare").alias("vector"))
+        return vectors.select(id_column, "vector.*")
+
+    def _with_rare_terms(self, texts: DataFrame) -> DataFrame:
+        """Add ``rare``: each known term of the description that is not common, with its idf."""
+        common, nothing = self.common, F.array().cast("array<struct<term: string, idf: double>>")
         if self.is_all_common:
-            return counted.withColumn("rare", nothing)
-        common = F.broadcast(most_frequent_terms(self.statistics, COMMON_TERMS).select("term"))
-        entries = counted.select("product_id", F.posexplode("terms").alias("place", "term"))
+            return texts.withColumn("rare", nothing)
+
+        def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counted = count_terms(batch["description"])
+                missed = counted.numbers_among(common.value["term"]) < 0
+                yield pa.record_batch(
+                    {"id": batch["id"].take(counted.row[missed]), "term": counted.terms.take(counted.term[missed])}
+                )
+
         rare = (
-            lookup(entries.join(common, "term", "left_anti"), self.statistics, "term")
-            .groupBy("product_id")
-            .agg(F.collect_list(F.struct("place", "idf")).alias("rare"))
+            lookup(texts.mapInArrow(uncommon, "id string, term string"), self.statistics, "term")
+            .groupBy("id")
+            .agg(F.collect_list(F.struct("term", "idf")).alias("rare"))
         )
-        return counted.join(rare, "product_id", "left").withColumn("rare", F.coalesce("rare", nothing))
+        return texts.join(rare, "id", "left").withColumn("rare", F.coalesce("rare", nothing))
 
 
-def _weights_and_tails(offsets: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.diff(offsets)
-    row, raw = np.repeat(np.arange(len(sizes)), sizes), counts * idf
+def _weights_and_tails(counted: TermCounts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    row, raw = counted.row, counted.count * idf
     lengths = np.sqrt(np.bincount(row, raw * raw))
     weights = raw / np.where(lengths > 0, lengths, 1)[row]
 
@@ -122,5 +114,5 @@ def _weights_and_tails(offsets: np.ndarray, counts: np.ndarray, idf: np.ndarray)
     frequent_first = np.lexsort((idf, row))
     running = np.append(0, np.cumsum(weights[frequent_first] ** 2))
     tails = np.empty(len(weights))
-    tails[frequent_first] = np.sqrt(running[1:] - running[offsets[row]])
+    tails[frequent_first] = np.sqrt(running[1:] - running[counted.offsets[row]])
     return weights, tails

@@ -13,10 +13,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.functions.text import jaccard, token_set
+from debutcast.functions.term_counts import count_terms
+from debutcast.functions.text import has_tokens, jaccard
+from debutcast.functions.vectors import as_lists
 from debutcast.operators.joins import lookup, salted_join
 from debutcast.session import materialize, side_by_side
 
@@ -75,8 +78,14 @@ def band_layout(threshold: float, texts: int) -> tuple[int, int]:
 
 def _distinct_sets(products: DataFrame, side: str, layout: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     """Which product has which token set, and each set once with its ``buckets`` and ``bits``."""
-    joined = F.array_join(token_set("description"), " ")
-    texts = materialize(products.select(f"{side}_id", joined.alias("text"))).where(F.col("text") != "")
+
+    @F.arrow_udf("string")
+    def sorted_tokens(texts: pa.Array) -> pa.Array:
+        counted = count_terms(texts)
+        return pc.binary_join(counted.per_text(counted.terms.take(counted.term)), " ")
+
+    described = products.where(has_tokens("description"))
+    texts = materialize(described.select(f"{side}_id", sorted_tokens("description").alias("text")))
     digest = F.unhex(F.md5("text")).alias(f"{side}_set")
     sets = texts.select("text").distinct().select(digest, "text", _sketch("text", *layout).alias("sketch"))
     return texts.select(digest, f"{side}_id"), materialize(sets.select(f"{side}_set", "text", "sketch.*"))
@@ -96,20 +105,19 @@ def _sketch(text: str, bands: int, hashes: int) -> Column:
     """A token set's ``size``, its bucket in every band and the words of its bitmap."""
     multipliers = np.random.default_rng(0).integers(1 << 32, size=(bands, hashes), dtype=np.uint32) | 1
 
-    def as_lists(lines: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(lines.shape[1] + 1, dtype=np.int32) * len(lines), lines.T.ravel())
-
     @F.arrow_udf("size int, buckets array<bigint>, bits array<bigint>")
-    def sketch(token_hashes: pa.Array) -> pa.Array:
-        values, sizes = pc.list_flatten(token_hashes).to_numpy(), pc.list_value_length(token_hashes).to_numpy()
-        starts, low_halves = sizes.cumsum() - sizes, values.astype(np.uint32)
-        buckets = np.zeros((bands, len(sizes)), dtype=np.int64)
+    def sketch(texts: pa.Array) -> pa.Array:
+        counted = count_terms(texts)
+        values = hash_array(counted.terms.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)[counted.term]
+        starts, low_halves = counted.offsets[:-1], values.astype(np.uint32)
+        buckets = np.zeros((bands, len(texts)), dtype=np.int64)
         for bucket, band in zip(buckets, multipliers):
             for multiplier in band:
                 bucket += np.minimum.reduceat(low_halves * multiplier, starts)
                 bucket *= multiplier
         word_of, bit_of = np.divmod((values >> 32) % (64 * BITMAP_WORDS), 64)
         bits = [np.bitwise_xor.reduceat((word_of == word) << bit_of, starts) for word in range(BITMAP_WORDS)]
-        return pa.StructArray.from_arrays([sizes, as_lists(buckets), as_lists(np.array(bits))], ["size", "buckets", "bits"])
+        parts = np.diff(counted.offsets), as_lists(buckets.T), as_lists(np.stack(bits, axis=1))
+        return pa.StructArray.from_arrays(parts, ["size", "buckets", "bits"])
 
-    return sketch(F.transform(_words(text), lambda token: F.xxhash64(token)))
+    return sketch(text)

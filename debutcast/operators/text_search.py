@@ -11,7 +11,6 @@ Queries without a useful floor are scanned against the catalog block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from debutcast.operators.blocks import best_cells, compare_blocks, contenders, pair_table, row_chunks, top_k
+from debutcast.operators.blocks import (
+    among_distinct,
+    best_cells,
+    compare_blocks,
+    contenders,
+    pair_table,
+    row_chunks,
+    top_k,
+)
 from debutcast.operators.joins import lookup
 from debutcast.operators.term_vectors import Vocabulary, term_statistics
-from debutcast.session import materialize, side_by_side
+from debutcast.session import materialize, materialize_all, side_by_side
 
 # Scores that agree to this many decimals tie.
 DECIMALS = 9
@@ -54,30 +61,31 @@ DENSE_TERMS = 768
 def nearest_texts(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` candidates of highest positive cosine: ids, ``score`` and ``rank``.
 
-    Both sides come from ``count_terms``; term weights are learned from the candidates.
+    Each side has its id column and ``description``. Term weights are learned from the candidates.
     """
-    vocabulary = Vocabulary.of(materialize(term_statistics(candidates)))
-    queries, candidates = side_by_side(
-        queries.sparkSession,
-        partial(_vectors, queries, vocabulary, "query_id"),
-        partial(_vectors, candidates, vocabulary, "candidate_id"),
+    spark = queries.sparkSession
+    vocabulary, searches, catalog_size = side_by_side(
+        spark, lambda: Vocabulary.of(materialize(term_statistics(candidates))), queries.count, candidates.count
     )
-    catalog_size = candidates.count()
-    if queries.count() * catalog_size < PAIRS_WORTH_AN_INDEX:
-        return _best(_scan(queries, candidates, k), k)
 
+    def vectors(*sides: DataFrame) -> list[DataFrame]:
+        return [vocabulary.weigh(rows, name).drop("counts") for rows, name in zip(sides, ("query_id", "candidate_id"))]
+
+    def search(*sides: DataFrame) -> DataFrame:
+        return _pruned_search(*materialize_all(*vectors(*sides)), k)
+
+    if searches * catalog_size < PAIRS_WORTH_AN_INDEX:
+        return _best(_scan(*vectors(queries, candidates), k), k)
+    return among_distinct(search, queries, candidates, k, "description")
+
+
+def _pruned_search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     floors = materialize(_floors(queries, candidates, k))
-    pairs, crowded = _reachable_pairs(queries, candidates, floors, catalog_size // SCANNED_PER_JOINED_PAIR)
+    pairs, crowded = _reachable_pairs(queries, candidates, floors, candidates.count() // SCANNED_PER_JOINED_PAIR)
     unanswered = materialize(queries.join(floors.join(crowded, "query_id", "left_anti"), "query_id", "left_anti"))
     return _best(_score(pairs, queries, candidates).unionByName(_scan(unanswered, candidates, k)), k)
 
 
-def _vectors(counted: DataFrame, vocabulary: Vocabulary, id_column: str) -> DataFrame:
-    """One stored row per product with any term: ``terms``, ``weights`` and ``tails``."""
-    weighed = vocabulary.weigh(counted.where(F.size("terms") > 0))
-    return materialize(weighed.select(F.col("product_id").alias(id_column), "terms", "weights", "tails"))
-
-
 def _entries(vectors: DataFrame) -> DataFrame:
     """One row per term that weighs anything, with its ``weight`` and an upper bound of its ``tail``."""
     entries = F.inline(F.arrays_zip("terms", "weights", "tails")).alias("term", "weight", "tail")

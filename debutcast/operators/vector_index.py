@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debutcast.functions.vectors import norm, vector_sum
-from debutcast.operators.blocks import row_chunks
-from debutcast.operators.vector_scan import NO_FLOOR, count_above_floor, nearest_within, unit_rows
+from debutcast.functions.vectors import norm, unit_rows, vector_sum
+from debutcast.operators.blocks import among_distinct, row_chunks
+from debutcast.operators.vector_scan import NO_FLOOR, Bonus, count_above_floor, nearest_within
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.tables import Warehouse
 
@@ -44,16 +44,35 @@ SLACK = 1e-6
 TUNING_QUERIES = 256
 
 
-def nearest(queries: DataFrame, candidates: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
-    """Each query's ``k`` candidates of highest cosine, exactly, as ``nearest_within`` gives them."""
-    index = _index_if_worthwhile(queries, candidates)
-    return index.nearest(queries, k, decimals) if index else nearest_within(queries, candidates, k, decimals=decimals)
+def nearest(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    within: Sequence[str] = (),
+    bonus: Bonus | None = None,
+    decimals: int | None = None,
+    recall: float = 1.0,
+) -> DataFrame:
+    """What ``nearest_within`` gives, by the cheapest way; a ``recall`` below 1 settles for that share of it.
+
+    An exact search within groups is scanned: rings tell kinds of product apart, as the groups already do.
+    """
+
+    def through_index(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        return VectorIndex.build(candidates, _exact_cells(candidates.count())).nearest(queries, k, decimals)
+
+    if recall != 1:
+        return VectorIndex.build(candidates).approximate_nearest(queries, k, recall, within, bonus)
+    if within or bonus or not _is_worth_an_index(queries, candidates):
+        return nearest_within(queries, candidates, k, within, bonus, decimals)
+    return among_distinct(through_index, queries, candidates, k, "vector")
 
 
 def count_closer(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per query that has any: the exact number of candidates ``closer`` than its cosine ``floor``."""
-    index = _index_if_worthwhile(queries, candidates)
-    return index.count_closer(queries) if index else count_above_floor(queries, candidates)
+    if _is_worth_an_index(queries, candidates):
+        return VectorIndex.build(candidates, _exact_cells(candidates.count())).count_closer(queries)
+    return count_above_floor(queries, candidates)
 
 
 def mean_directions(vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
@@ -68,7 +87,7 @@ def mean_directions(vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` (candidate_id, vector, cell, angle to its centre) and the cells' unit ``centres``."""
+    """The cells' unit ``centres``, and the ``members``: candidates with their ``cell`` and ``angle`` to it."""
 
     members: DataFrame
     centres: np.ndarray
@@ -85,7 +104,7 @@ class VectorIndex:
         for _ in range(TRAINING_PASSES):
             centres = _moved_centres(candidates, centres)
         placed = candidates.withColumn("home", _closest_centre(spark, centres))
-        return cls(materialize(placed.select("candidate_id", "vector", "home.*")), centres)
+        return cls(materialize(placed.select(*candidates.columns, "home.*")), centres)
 
     def save(self, tables: Warehouse, name: str, source: str) -> VectorIndex:
         """Store the index as ``NAME_members`` and ``NAME_cells``; ``source`` tells what it indexes."""
@@ -118,37 +137,27 @@ class VectorIndex:
         """Per query that has any: the exact number of members ``closer`` than its ``floor``."""
         return count_above_floor(*self.reachable_zones(queries), ["zone"])
 
-    def approximate_nearest(self, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    def approximate_nearest(
+        self, queries: DataFrame, k: int, recall: float, within: Sequence[str] = (), bonus: Bonus | None = None
+    ) -> DataFrame:
         """The top ``k`` within as many close cells as it takes to find ``recall`` of the true ones.
 
-        A query whose cells hold fewer than ``k`` members is searched in full.
+        A query whose cells hold fewer than ``k`` of its candidates is searched in full.
         """
         if not 0 <= recall <= 1:
             raise ValueError("the recall must lie between 0 and 1")
-        found = materialize(self._nearest_in_closest_cells(queries, k, self.probes_for(queries, k, recall)))
+
+        def in_full(some_queries: DataFrame) -> DataFrame:
+            return nearest_within(some_queries, self._vectors(), k, within, bonus)
+
+        trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES))
+        probes = self._probes_for(materialize(in_full(trial)).join(trial, "query_id"), recall)
+        found = materialize(self._nearest_in_closest_cells(queries, k, probes, within, bonus))
         short = queries.join(found.where(F.col("rank") == k), "query_id", "left_anti")
         if short.isEmpty():
             return found
         short = materialize(short)
-        return found.join(short, "query_id", "left_anti").unionByName(nearest_within(short, self._vectors(), k))
-
-    def probes_for(self, queries: DataFrame, k: int, recall: float) -> int:
-        """How many cells a query must read, measured by an exact search for a few queries."""
-        trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES))
-        truth = (
-            materialize(nearest_within(trial, self._vectors(), k))
-            .join(self.members.select("candidate_id", "cell"), "candidate_id")
-            .join(trial, "query_id")
-            .select("vector", "cell")
-            .toArrow()
-        )
-        if not truth.num_rows:
-            return 1
-        places = []
-        for vector, cell in zip(unit_rows(truth["vector"]), truth["cell"].to_numpy()):
-            closeness = self.centres @ vector
-            places.append(np.count_nonzero(closeness >= closeness[cell]))
-        return int(np.quantile(places, recall, method="higher"))
+        return found.join(short, "query_id", "left_anti").unionByName(in_full(short))
 
     def reachable_zones(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each query once per ``zone`` in which a member could reach its ``floor``, and the members."""
@@ -164,15 +173,30 @@ class VectorIndex:
 
         return self._route(queries, F.col("floor"), reachable, "zone"), self._vectors(zone.alias("zone"))
 
-    def _nearest_in_closest_cells(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
+    def _probes_for(self, true_matches: DataFrame, recall: float) -> int:
+        """How many cells the few queries of a trial would have had to read for their true matches."""
+        homes = self.members.select("candidate_id", "cell")
+        truth = true_matches.join(homes, "candidate_id").select("vector", "cell").toArrow()
+        if not truth.num_rows:
+            return 1
+        places = []
+        for vector, cell in zip(unit_rows(truth["vector"]), truth["cell"].to_numpy()):
+            closeness = self.centres @ vector
+            places.append(np.count_nonzero(closeness >= closeness[cell]))
+        return int(np.quantile(places, recall, method="higher"))
+
+    def _nearest_in_closest_cells(
+        self, queries: DataFrame, k: int, probes: int, within: Sequence[str] = (), bonus: Bonus | None = None
+    ) -> DataFrame:
         def closest(cosines: np.ndarray, _: np.ndarray) -> np.ndarray:
             return cosines >= np.partition(cosines, -probes, axis=1)[:, [-probes]]
 
         routed = self._route(queries, F.lit(NO_FLOOR), closest, "cell")
-        return nearest_within(routed, self._vectors("cell"), k, ["cell"])
+        return nearest_within(routed, self._vectors("cell"), k, [*within, "cell"], bonus)
 
     def _vectors(self, *columns: Column | str) -> DataFrame:
-        return self.members.select("candidate_id", "vector", *columns)
+        """The members as they were given, and these columns."""
+        return self.members.select(*(name for name in self.members.columns if name not in ("cell", "angle")), *columns)
 
     def _route(self, queries: DataFrame, floor: Column, choose: Callable[..., np.ndarray], place: str) -> DataFrame:
         """One row per query and ``place`` that ``choose`` marks, given its cosines to all centres."""
@@ -192,12 +216,14 @@ class VectorIndex:
         return routes.withColumn(place, F.explode(place))
 
 
-def _index_if_worthwhile(queries: DataFrame, candidates: DataFrame) -> VectorIndex | None:
+def _exact_cells(size: int) -> int:
+    return min(size // EXACT_CELL_ROWS + 1, MAX_CELLS)
+
+
+def _is_worth_an_index(queries: DataFrame, candidates: DataFrame) -> bool:
     size, searches = side_by_side(queries.sparkSession, candidates.count, queries.count)
-    cells = min(size // EXACT_CELL_ROWS + 1, MAX_CELLS)
     # Building compares every candidate with every centre in each pass.
-    pairs_saved = size * (searches - (TRAINING_PASSES + 1) * cells)
-    return VectorIndex.build(candidates, cells) if pairs_saved >= PAIRS_WORTH_AN_INDEX else None
+    return size * (searches - (TRAINING_PASSES + 1) * _exact_cells(size)) >= PAIRS_WORTH_AN_INDEX
 
 
 def _moved_centres(candidates: DataFrame, centres: np.ndarray) -> np.ndarray:

@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from debutcast.functions.vectors import unit_rows
 from debutcast.operators.blocks import best_cells, compare_blocks, contenders, pair_table, row_chunks, top_k
 
 # The vectors of one side that a task holds at a time.
@@ -63,7 +63,7 @@ def nearest_within(
             rows, places = best_cells(merits, k)
             # Winners are scored again one by one, so that equal vectors tie across blocks too.
             scores = (left[chunk][rows] * right[close[places]]).sum(axis=1)
-            parts.append((rows + chunk.start, close[places], scores, gains[rows, places]))
+            parts.append((rows + chunk.start, close[places], scores, gains[rows, places].astype(np.float64)))
         return pair_table(query_block, candidate_block, parts, "score", "bonus")
 
     schema = "query_id string, candidate_id string, score double, bonus double"
@@ -97,12 +97,6 @@ def count_above_floor(queries: DataFrame, candidates: DataFrame, within: Sequenc
     return counts.groupBy("query_id").agg(F.sum("closer").alias("closer"))
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of vectors as a matrix of doubles whose rows have length 1."""
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _floors(queries: pa.Table) -> np.ndarray:
     return queries["floor"].to_numpy() if "floor" in queries.column_names else np.full(queries.num_rows, NO_FLOOR)
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debutcast.operators import accuracy
+from debutcast.models.scale_model import DEFAULT, out_of_fold_predictions
+from debutcast.operators import accuracy, backtests
 from debutcast.operators.accuracy import historical
 from debutcast.operators.actuals import current_actuals, monthly_curves
-from debutcast.operators.analog_search import backtest, usable_vectors
-from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
+from debutcast.operators.analog_search import usable_vectors
+from debutcast.session import materialize, side_by_side
+from debutcast.sources.schemas import EMBEDDING_DIMENSIONS, LABEL
 from debutcast.sources.tables import Warehouse
 
 
@@ -47,10 +49,40 @@ def accuracy_by_promo_and_stockout(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def backtest_analog_count(
-    spark: SparkSession, data_dir: str, *, max_analogs: int = 5, dimensions: int = EMBEDDING_DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_analogs: int = 5,
+    recall: float = 1.0,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
-    """Forecast past launches from earlier ones only, to choose how many analogs to blend."""
+    """Forecast past launches from earlier ones only, to choose how many analogs to blend.
+
+    The search is exact unless a ``recall`` below 1 trades some true matches for speed.
+    """
+    launches = _past_launches(Warehouse(spark, data_dir), max_analogs, recall, dimensions)
+    return backtests.errors_by_analog_count(launches, max_analogs)
+
+
+def backtest_forecast_methods(
+    spark: SparkSession, data_dir: str, *, matches: int = 3, recall: float = 1.0, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
+    """Forecast past launches by each method, to choose between the analogs' scale and the learned one.
+
+    All methods see the same launches, and only earlier ones as analogs. The scale model has not seen
+    the fold of the launch that it predicts, though it has seen later launches of the other folds.
+    """
     inputs = Warehouse(spark, data_dir)
-    vectors = usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
+    labelled = inputs.read("scale_features").dropna(subset=LABEL)
+    launches, predictions = side_by_side(
+        spark,
+        lambda: materialize(_past_launches(inputs, matches, recall, dimensions)),
+        lambda: out_of_fold_predictions(labelled, [DEFAULT]),
+    )
+    return backtests.errors_by_method(launches, predictions, matches)
+
+
+def _past_launches(inputs: Warehouse, analogs: int, recall: float, dimensions: int) -> DataFrame:
+    vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
     curves = monthly_curves(inputs.read("monthly_actuals"))
-    return backtest(inputs.read("product_catalog"), vectors, curves, max_analogs)
+    return backtests.with_forerunners(inputs.read("product_catalog"), vectors, curves, analogs, recall)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.functions.vectors import cosine
+from debutcast.models.sentence_encoder import SentenceEncoder
 from debutcast.models.text_model import TextModel
 from debutcast.operators.analog_search import as_matches
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import MATCH, QUERY, SIMILARITY
-from debutcast.operators.term_vectors import Vocabulary, count_terms, term_statistics
+from debutcast.operators.term_vectors import Vocabulary, term_statistics
 from debutcast.operators.text_overlap import overlapping_texts
 from debutcast.operators.text_search import nearest_texts
 from debutcast.session import side_by_side
@@ -23,11 +24,10 @@ def catalog_term_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     ``term_statistics`` is stored too, so that new text can be weighted in the same way.
     """
     outputs = Warehouse(spark, out_dir)
-    catalog = count_terms(Warehouse(spark, data_dir).read_spread("product_catalog"), "product_id")
+    catalog = Warehouse(spark, data_dir).read_spread("product_catalog")
     vocabulary = Vocabulary.of(outputs.write("term_statistics", term_statistics(catalog)))
     entries = F.inline(F.arrays_zip("terms", "counts", "weights")).alias("term", "term_count", "weight")
-    vectors = vocabulary.weigh(catalog).select("product_id", entries)
-    return outputs.write("catalog_term_vectors", vectors.withColumn("term_count", F.col("term_count").cast("bigint")))
+    return outputs.write("catalog_term_vectors", vocabulary.weigh(catalog, "product_id").select("product_id", entries))
 
 
 def learn_description_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,52 +35,74 @@ def learn_description_embeddings(spark: SparkSession, data_dir: str, out_dir: st
 
     Stores the model in ``text_model`` and the vectors in ``description_embeddings``.
     """
-    outputs = Warehouse(spark, out_dir)
-    new_products, catalog = _counted_terms(Warehouse(spark, data_dir))
+    inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
+    new_products, catalog = _queries_and_candidates(inputs)
     model = TextModel.fit(catalog)
-    outputs.write("text_model", model.to_rows(spark))
-    products = catalog.select(F.lit("product_catalog").alias("source_table"), "*").unionByName(
-        new_products.select(F.lit("new_products").alias("source_table"), "*")
+    products = catalog.select(F.lit("product_catalog"), "*").union(new_products.select(F.lit("new_products"), "*"))
+    vectors = model.embed(products.toDF("source_table", "product_id", "description"))
+    _, embeddings = side_by_side(
+        spark,
+        lambda: outputs.write("text_model", model.to_rows(spark)),
+        lambda: outputs.write("description_embeddings", vectors),
     )
-    return outputs.write("description_embeddings", model.embed(products))
+    return embeddings
+
+
+def embed_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, encoder_dir: str | None = None
+) -> DataFrame:
+    """Store a vector for every described product in ``product_embeddings``, for the searches to read.
+
+    The vectors come from the language model in ``encoder_dir``, or without one from a model of 64
+    dimensions that is learned from the catalog. Give their length to the searches as ``dimensions``.
+    """
+    inputs = Warehouse(spark, data_dir)
+    new_products, catalog = (rows.toDF("product_id", "description") for rows in _queries_and_candidates(inputs))
+    # A product that has launched may be in both tables; the catalog has its final description.
+    products = catalog.union(new_products.join(catalog, "product_id", "left_anti")).where(F.trim("description") != "")
+    vectors = _language_model(inputs, encoder_dir, passes=1).embed(products)
+    stored = vectors.withColumn("embedding", F.col("embedding").cast("array<float>"))
+    return Warehouse(spark, out_dir).write("product_embeddings", stored)
 
 
 def nearest_analogs_by_text(spark: SparkSession, data_dir: str, *, matches: int = 3) -> DataFrame:
     """Find each new product's closest catalog products by the TF-IDF cosine of the descriptions."""
-    return as_matches(nearest_texts(*_counted_terms(Warehouse(spark, data_dir)), matches))
+    return as_matches(nearest_texts(*_queries_and_candidates(Warehouse(spark, data_dir)), matches))
 
 
 def similar_descriptions_approximate(spark: SparkSession, data_dir: str, *, threshold: float = 0.6) -> DataFrame:
     """Find nearly all catalog products that share at least ``threshold`` of a new product's tokens."""
-    inputs = Warehouse(spark, data_dir)
-    queries = inputs.read_spread("new_products").withColumnRenamed("new_product_id", "query_id")
-    candidates = inputs.read_spread("product_catalog").withColumnRenamed("product_id", "candidate_id")
+    queries, candidates = _queries_and_candidates(Warehouse(spark, data_dir))
     return overlapping_texts(queries, candidates, threshold).toDF(QUERY, MATCH, SIMILARITY)
 
 
-def semantic_pair_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_pair_similarity(spark: SparkSession, data_dir: str, *, encoder_dir: str | None = None) -> DataFrame:
     """Score each distinct match by the meaning of its two descriptions, from 0 to 1.
 
-    Meaning comes from a latent semantic model of the catalog, in which words that describe the
-    same kinds of product count as alike. The score is null if either product is unknown or
-    the model knows none of its words.
+    Meaning comes from the pretrained language model in ``encoder_dir``. Without one it comes from
+    a latent semantic model of the catalog, in which words that describe the same kinds of product
+    count as alike. Each description is read once, however many matches it is in. The score is null
+    if either product is unknown or the model can make nothing of its description.
     """
     inputs = Warehouse(spark, data_dir)
-    new_products, catalog = _counted_terms(inputs)
-    model = TextModel.fit(catalog, passes=2)
-    pairs = inputs.read("analog_matches").select(QUERY, MATCH).distinct()
-    matched = catalog.join(pairs.select(F.col(MATCH).alias("product_id")).distinct(), "product_id", "left_semi")
-    pairs = lookup(pairs, model.embed(new_products).toDF(QUERY, "query_vector"), QUERY, "left")
-    pairs = lookup(pairs, model.embed(matched).toDF(MATCH, "matched_vector"), MATCH, "left")
+    model = _language_model(inputs, encoder_dir, passes=2)
+    pairs = scored = inputs.read("analog_matches").select(QUERY, MATCH).distinct()
+    for side, products in zip((QUERY, MATCH), _queries_and_candidates(inputs)):
+        matched = products.toDF(side, "description").join(pairs.select(side).distinct(), side, "left_semi")
+        scored = lookup(scored, model.embed(matched).toDF(side, f"{side}_vector"), side, "left")
     score = F.col("semantic_similarity")
-    return pairs.select(QUERY, MATCH, cosine("query_vector", "matched_vector").alias("semantic_similarity")).withColumn(
-        "semantic_similarity", F.when(score < 0, 0.0).when(score > 1, 1.0).otherwise(score)
-    )
+    scored = scored.select(QUERY, MATCH, cosine(f"{QUERY}_vector", f"{MATCH}_vector").alias("semantic_similarity"))
+    return scored.withColumn("semantic_similarity", F.when(score < 0, 0.0).when(score > 1, 1.0).otherwise(score))
+
+
+def _language_model(inputs: Warehouse, encoder_dir: str | None, passes: int) -> SentenceEncoder | TextModel:
+    if encoder_dir:
+        return SentenceEncoder(str(encoder_dir))
+    return TextModel.fit(inputs.read_spread("product_catalog"), passes=passes)
 
 
-def _counted_terms(inputs: Warehouse) -> list[DataFrame]:
-    return side_by_side(
-        inputs.spark,
-        lambda: count_terms(inputs.read_spread("new_products"), "new_product_id"),
-        lambda: count_terms(inputs.read_spread("product_catalog"), "product_id"),
+def _queries_and_candidates(inputs: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return (
+        inputs.read_spread("new_products").select(F.col("new_product_id").alias("query_id"), "description"),
+        inputs.read_spread("product_catalog").select(F.col("product_id").alias("candidate_id"), "description"),
     )

@@ -9,7 +9,9 @@ from debutcast.models.scale_model import TrainingSet, with_quantiles
 from debutcast.operators import forecasts
 from debutcast.operators.actuals import monthly_curves, period_curves
 from debutcast.operators.matches import QUERY
+from debutcast.operators.scale import scale_from_analogs
 from debutcast.operators.signatures import AGE, blend_curves
+from debutcast.plans.signatures import weekly_shape_signatures
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.csv_files import CsvTable
 from debutcast.sources.schemas import SCHEMAS
@@ -60,6 +62,19 @@ def period_analog_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     return Warehouse(spark, out_dir).write("new_product_period_forecasts", forecast)
 
 
+def weekly_analog_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast 26 weeks per new product, from which monthly and fiscal plans add up alike.
+
+    The shape comes from the analogs' door reports, and the scale from their chain-wide six-month
+    units, as the doors are only a panel. Overwrites ``new_product_weekly_forecasts``.
+    """
+    inputs = Warehouse(spark, data_dir)
+    new_products = inputs.read("new_products")
+    scales = scale_from_analogs(new_products, inputs.read("analog_matches"), inputs.read("scale_features"))
+    forecast = forecasts.weekly_forecast(weekly_shape_signatures(spark, data_dir), scales, new_products)
+    return Warehouse(spark, out_dir).write("new_product_weekly_forecasts", forecast)
+
+
 def publish_all_item_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish analog forecasts of new products and the existing ones of historical items as CSV.
 

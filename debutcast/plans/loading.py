@@ -14,7 +14,7 @@ from debutcast.operators.changes import latest, merge_latest, snapshot_changes
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.csv_files import check_csv_files
 from debutcast.sources.csv_records import accepted, all_rejected, check_feed, rejected
-from debutcast.sources.schemas import LABEL, TIMESTAMP
+from debutcast.sources.schemas import LABEL, ROW_KEYS, TIMESTAMP
 from debutcast.sources.tables import Warehouse
 
 # What is summed over each loaded table, to be compared with the sender's own total.
@@ -88,15 +88,7 @@ def upsert_monthly_actuals(
 def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count repeated rows, unknown items and catalog products without data in each sales table."""
     inputs = Warehouse(spark, data_dir)
-    audited = (
-        "monthly_actuals",
-        "period_actuals",
-        "scale_features",
-        "monthly_forecasts",
-        "period_forecasts",
-        "weekly_door_sales",
-    )
-    tables = {name: inputs.read(name) for name in audited}
+    tables = {name: inputs.read(name) for name in ROW_KEYS}
     return audits.integrity(tables, inputs.read("product_catalog"), inputs.read("new_products"))
 
 

@@ -89,10 +89,14 @@ def parse_constraint_hints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_analogs_with_hints(
-    spark: SparkSession, data_dir: str, *, matches: int = 3, dimensions: int = EMBEDDING_DIMENSIONS
+    spark: SparkSession, data_dir: str, *, matches: int = 3, recall: float = 1.0, dimensions: int = EMBEDDING_DIMENSIONS
 ) -> DataFrame:
-    """Find each new product's best analogs that obey its hard hints, favouring its soft hints."""
-    return analog_search.nearest_under_hints(*_products_and_vectors(Warehouse(spark, data_dir), dimensions), matches)
+    """Find each new product's best analogs that obey its hard hints, favouring its soft hints.
+
+    The search is exact unless a ``recall`` below 1 trades some true matches for speed.
+    """
+    new_products, catalog, vectors = _products_and_vectors(Warehouse(spark, data_dir), dimensions)
+    return analog_search.nearest_under_hints(new_products, catalog, vectors, matches, recall)
 
 
 def suggest_like_cluster(spark: SparkSession, data_dir: str, *, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
@@ -125,7 +129,7 @@ def match_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_rank_audit(spark: SparkSession, data_dir: str, *, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
     """Audit delivered matches: where each ranks among all catalog products by the stored vectors."""
     inputs = Warehouse(spark, data_dir)
-    vectors = analog_search.usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
+    vectors = analog_search.usable_vectors(inputs.read("product_embeddings"), dimensions)
     ranks = analog_search.true_ranks(inputs.read("analog_matches"), inputs.read("product_catalog"), vectors)
     return ranks.withColumn("in_top_three", F.col("true_rank") <= 3)
 
@@ -142,5 +146,5 @@ def analog_families(spark: SparkSession, data_dir: str, *, min_similarity: float
 
 
 def _products_and_vectors(inputs: Warehouse, dimensions: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    vectors = analog_search.usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
+    vectors = analog_search.usable_vectors(inputs.read("product_embeddings"), dimensions)
     return inputs.read("new_products"), inputs.read("product_catalog"), vectors

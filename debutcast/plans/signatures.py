@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.functions.calendar import BASE_YEAR
+from debutcast.models import seasonality
 from debutcast.operators import signatures
 from debutcast.operators.actuals import monthly_curves
 from debutcast.operators.door_sales import weekly_curves
@@ -69,6 +70,18 @@ def stockout_free_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return signatures.blend_without_stockouts(inputs.read("analog_matches"), curves)
 
 
+def seasonally_adjusted_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blend signatures for each product's own launch month, so a spring launch copies no December peak.
+
+    Covers the new products with a launch date, and uses the complete analogs with a season.
+    """
+    inputs = Warehouse(spark, data_dir)
+    curves = monthly_curves(inputs.read("monthly_actuals"))
+    launches = materialize(seasonality.seasonal_launches(curves, inputs.read("scale_features")))
+    factors = seasonality.fit_factors(launches)
+    return seasonality.retimed_signatures(inputs.read("analog_matches"), launches, factors, inputs.read("new_products"))
+
+
 def weekly_shape_signatures(spark: SparkSession, data_dir: str, *, weeks: int = 26) -> DataFrame:
     """Blend weekly signatures from door reports, free of the distortion of a short first month."""
     inputs = Warehouse(spark, data_dir)

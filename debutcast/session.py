@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -23,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans tenfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Java's own case mapping finds the same tokens, and spares each executor seconds of building tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
@@ -34,6 +37,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of parts into which the session first cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -70,6 +78,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*results: DataFrame) -> list[DataFrame]:
+    """``materialize`` independent results at the same time."""
+    return side_by_side(results[0].sparkSession, *(partial(materialize, rows) for rows in results))
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and the location's path in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

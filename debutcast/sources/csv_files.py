@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from debutcast.sources.csv_records import check_fields
 from debutcast.sources.schemas import TEXT, file_schema
-from debutcast.sources.tables import MARK_SUCCESS, Table
+from debutcast.sources.tables import MARK_SUCCESS, Table, file_stream
 
 _DIALECT = {
     "header": True,
@@ -46,16 +47,23 @@ def check_csv_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     Columns are found by their heading. Those that the files lack are null, and those that
     the table lacks are left out.
     """
+    return _checked(spark.read, path, table, spark.read.options(**_DIALECT, multiLine=True).csv(path).columns)
+
+
+def check_arriving_csv_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:
+    """As ``check_csv_files``, for the stream of files that land in a folder under the table's own header."""
+    return _checked(file_stream(spark, files_per_batch), folder, table, file_schema(table).names)
+
+
+def _checked(reader: DataFrameReader | DataStreamReader, path: str, table: str, headings: list[str]) -> DataFrame:
     schema = file_schema(table)
-    options = {**_DIALECT, "multiLine": True}
-    headings = spark.read.options(**options).csv(path).columns
     sources = [name if name in headings else _OTHER_HEADINGS.get(name) for name in schema.names]
     if sources[0] not in headings:
         raise ValueError(f"{path} has no column {schema.names[0]}")
 
     as_text = StructType([StructField(name, TEXT) for name in [*headings, "raw_text"]])
-    records = spark.read.options(
-        **options, enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="raw_text"
+    records = reader.options(
+        **_DIALECT, multiLine=True, enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="raw_text"
     ).csv(path, as_text)
     fields = F.array(*(F.col(name) if name in headings else F.lit(None) for name in sources))
     rewritten = F.to_csv(F.struct(*(F.col(f"`{name}`") for name in headings)), _DIALECT)

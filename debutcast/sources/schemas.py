@@ -145,6 +145,16 @@ SCHEMAS = {
     "csv_records": _schema(record_id=BIGINT, feed=TEXT, file_name=TEXT, record_no=INT, raw_text=TEXT),
 }
 
+# The tables about items, each with the columns beside ``item_id`` that tell its rows from their copies.
+ROW_KEYS = {
+    "monthly_actuals": ("month_start", "loaded_at"),
+    "period_actuals": ("period_start",),
+    "scale_features": (),
+    "monthly_forecasts": ("month_start",),
+    "period_forecasts": ("period_start",),
+    "weekly_door_sales": ("report_id",),
+}
+
 
 def file_schema(table: str) -> StructType:
     """The columns of a table as they are delivered in files, which carry no load time."""

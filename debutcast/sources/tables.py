@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from debutcast.session import fresh_folder, locate
@@ -28,6 +29,9 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # A delivery is spread in parts of at least the smaller size, unless a scan gives each core the larger.
 SMALLEST_PART_BYTES, SCAN_PART_BYTES = 64 << 10, 128 << 20
 
+# Where no outside search has delivered matches, those of ``create_blend_ratios`` are read instead.
+STAND_INS = {"analog_matches": "lookup_blend_ratios"}
+
 _VERSION_FOLDER = re.compile(r"v(\d+)-(full|merge)(?:-(\w+))?")
 _MERGE_FIELDS = [StructField("_version", INT), StructField("_removed", BOOLEAN)]
 
@@ -164,6 +168,8 @@ class Warehouse:
         if file_system.exists(path):
             reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
             return reader.parquet(delivered)
+        if name in STAND_INS and not self.table(name).exists() and self.table(STAND_INS[name]).exists():
+            return self.read(STAND_INS[name]).select(SCHEMAS[name].names)
         rows = self.table(name).read()
         missing = [field for field in SCHEMAS.get(name, []) if field.name not in rows.columns]
         return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in missing))
@@ -190,11 +196,10 @@ class Warehouse:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A delivered table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if not _matching(self.spark, self.root, f"{name}.parquet"):
+            raise FileNotFoundError(f"no delivered table at {self.path(name)}.parquet")
         # Given as a pattern, the table may be a single file as well as a folder.
-        return reader.parquet(self.path(f"{{{name}.parquet}}"))
+        return file_stream(self.spark, files_per_batch).schema(SCHEMAS[name]).parquet(self.path(f"{{{name}.parquet}}"))
 
     def fingerprint(self, names: Sequence[str], *settings: object) -> str:
         """A short digest that changes with the files of these tables or with the settings."""
@@ -208,6 +213,11 @@ class Warehouse:
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files, which takes all that are waiting unless given a number per batch."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def _matching(spark: SparkSession, folder: str, pattern: str) -> list:
     file_system, path = locate(spark, f"{folder}/{pattern}")
     return list(file_system.globStatus(path) or [])

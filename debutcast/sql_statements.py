@@ -1,8 +1,8 @@
 """The exact results of the jobs, stated a second time in plain DuckDB SQL.
 
 Each file in ``plans/sql`` and ``streaming/sql`` is named after a job and reads the input
-tables as views. ``${NAME}`` stands for the common table expressions in
-``plans/sql/shared/NAME.sql``.
+tables as views. ``${NAME}`` stands for the text of ``NAME.sql``: another job's statement, or
+the common table expressions in ``plans/sql/shared``.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 def statements() -> dict[str, str]:
     """The complete statement of every job that has one, by the job's name."""
-    return {path.stem: _expanded(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    texts = {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE.rglob("*.sql")}
 
+    def expanded(name: str) -> str:
+        return _INCLUDE.sub(lambda included: expanded(included[1]), texts[name])
 
-def _expanded(path: Path) -> str:
-    shared = _PACKAGE / "plans" / "sql" / "shared"
-    return _INCLUDE.sub(lambda name: _expanded(shared / f"{name[1]}.sql"), path.read_text(encoding="utf-8")).strip()
+    return {path.stem: expanded(path.stem) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}

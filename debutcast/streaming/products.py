@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debutcast.functions.text import token_set
+from debutcast.functions.text import has_tokens, token_set
 from debutcast.operators.analog_search import (
     SUBCATEGORY,
     as_candidates,
@@ -54,7 +54,7 @@ def stream_new_product_matches(
     replaces its earlier matches instead of doubling them.
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
-    vectors = usable_vectors(inputs.read_spread("product_embeddings"), dimensions)
+    vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
     candidates = as_candidates(inputs.read("product_catalog"), vectors, *SUBCATEGORY)
     stored = outputs.table("submitted_blend_ratios", [QUERY])
 
@@ -71,6 +71,6 @@ def stream_new_product_matches(
 
 
 def _index_entries(products: DataFrame) -> DataFrame:
-    return products.where(F.lower("description").rlike("[a-z0-9]")).select(
-        "product_id", "title", token_set("description").alias("terms"), F.col("edit_id").alias("last_edit_id")
-    )
+    terms = F.sort_array(token_set("description")).alias("terms")
+    described = products.where(has_tokens("description"))
+    return described.select("product_id", "title", terms, F.col("edit_id").alias("last_edit_id"))

@@ -11,6 +11,7 @@ from debutcast.operators.changes import merge_latest
 from debutcast.operators.door_sales import sales_reports
 from debutcast.operators.joins import lookup
 from debutcast.session import materialize
+from debutcast.sources.csv_files import check_arriving_csv_files
 from debutcast.sources.csv_records import accepted, check_feed, rejected
 from debutcast.sources.schemas import file_schema
 from debutcast.sources.tables import Warehouse
@@ -18,14 +19,23 @@ from debutcast.streaming.running import catch_up, each_batch
 
 
 def stream_load_actuals_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Load monthly actuals as their deliveries land in ``csv_records``, each record exactly once.
+    """Load monthly actuals as their deliveries land, each record exactly once.
 
+    Deliveries land in ``csv_records``, or as plain CSV files in ``csv_dir`` if that is given.
     Appends to ``landed_actuals.parquet`` and ``landed_actuals_quarantine.parquet``.
     """
     outputs = Warehouse(spark, out_dir)
-    checked = check_feed(Warehouse(spark, data_dir).stream("csv_records", files_per_batch), "monthly_actuals")
+    if csv_dir:
+        checked = check_arriving_csv_files(spark, str(csv_dir), "monthly_actuals", files_per_batch)
+    else:
+        checked = check_feed(Warehouse(spark, data_dir).stream("csv_records", files_per_batch), "monthly_actuals")
     tables = {"landed_actuals": accepted(checked), "landed_actuals_quarantine": rejected(checked)}
     writers = {
         name: rows.writeStream.format("parquet").option("path", outputs.path(f"{name}.parquet"))
@@ -81,8 +91,8 @@ def stream_forecast_tracking(
     def track(batch: DataFrame) -> None:
         merge_latest(months, batch, ["loaded_at"])
         items = materialize(batch.select("item_id").distinct())
-        their_forecasts, their_months = (lookup(rows, items, "item_id", "left_semi") for rows in (forecasts, months.read()))
-        tracking.merge(plan_tracking(their_forecasts, their_months, tolerance), touched=items)
+        planned, sold = (lookup(rows, items, "item_id", "left_semi") for rows in (forecasts, months.read()))
+        tracking.merge(plan_tracking(planned, sold, tolerance), touched=items)
 
     catch_up(outputs, forecast_tracking=each_batch(loads, track))
     if tracking.exists():

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -35,6 +36,23 @@ def input_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def unit_vectors(folder: str, name: str, id_column: str) -> dict[str, np.ndarray]:
+    """The usable embeddings of a table's products, scaled to length 1."""
+    products = {row[id_column] for row in input_rows(folder, name)}
+    rows = [row for row in input_rows(folder, "product_embeddings") if row["product_id"] in products]
+    vectors = {row["product_id"]: np.array(row["embedding"] or [], float) for row in rows}
+    return {
+        product: vector / np.linalg.norm(vector)
+        for product, vector in vectors.items()
+        if len(vector) == 32 and np.isfinite(vector).all() and vector.any()
+    }
+
+
+def described(id_column: str, **texts: str | None) -> list[dict]:
+    """Products that have only an id and a description."""
+    return [{id_column: product, "description": text} for product, text in texts.items()]
+
+
 def launch(item_id: str, year: int, month: int, units: Iterable[int | None], **columns) -> list[dict]:
     """Monthly actuals of consecutive months."""
     return [

@@ -1,20 +1,20 @@
 """Text searches against brute force, and the text model against what it has to achieve."""
 
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from debutcast.functions.term_counts import count_terms
+from debutcast.functions.text import has_tokens, tokens
 from debutcast.models.text_model import TextModel
 from debutcast.operators import text_overlap, text_search
-from debutcast.operators.term_vectors import count_terms
 from debutcast.plans import descriptions
 from debutcast.sources.tables import Warehouse
-from tests.helpers import STATEMENTS, assert_same_rows, deliver, input_rows, match, run_sql, tuples
-
-
-def described(id_column, **texts):
-    return [{id_column: product, "description": text} for product, text in texts.items()]
+from tests.awkward_tables import ODD_TEXTS
+from tests.helpers import STATEMENTS, assert_same_rows, deliver, described, input_rows, match, run_sql, tuples
 
 
 def overlaps(data_dir, threshold):
@@ -31,6 +31,19 @@ def overlaps(data_dir, threshold):
     }
 
 
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_tasks_count_the_same_tokens_as_spark_finds(spark, configure, icu):
+    configure({"spark.sql.icu.caseMappings.enabled": icu})
+    capitals = [letter for letter in map(chr, range(0x20000)) if letter.lower() != letter]
+    texts = [*ODD_TEXTS, "b a B\x00a 2in1", *capitals, "x".join(capitals)]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select(tokens("text"), has_tokens("text"))
+    counted = count_terms(pa.array(texts))
+    terms, counts = (counted.per_text(values).to_pylist() for values in (counted.terms.take(counted.term), counted.count))
+    for (found, any_found), *ours in zip(rows.collect(), terms, counts, strict=True):
+        assert list(zip(*ours)) == sorted(Counter(found).items())
+        assert bool(any_found) == bool(found)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("join_cost", [1, 20, 10**6], ids=["mostly joined", "mixed", "all scanned"])
 def test_pruned_text_search_is_exact(spark, request, monkeypatch, tables, join_cost):
@@ -101,7 +114,7 @@ def test_vectors_of_blank_unknown_and_equal_texts(spark, tmp_path):
     assert vectors["same"] == vectors["A"]
     assert np.linalg.norm(vectors["B"]) == pytest.approx(1)
 
-    texts = count_terms(Warehouse(spark, data_dir).read("new_products"), "new_product_id")
+    texts = Warehouse(spark, data_dir).read("new_products").select("new_product_id", "description")
     assert dict(tuples(TextModel.from_rows(outputs.read("text_model")).embed(texts)))["same"] == vectors["same"]
 
 
@@ -120,3 +133,15 @@ def test_paraphrases_without_a_shared_word_count_as_similar(spark, tmp_path):
     scores = dict(rows)
     assert len(rows) == 4 and scores["blank"] is None and scores["ghost"] is None
     assert 0.8 < scores["reworded"] <= 1 and 0 <= scores["unrelated"] < 0.3
+
+
+@pytest.mark.parametrize("job", ["catalog_term_vectors", "nearest_analogs_by_text", "similar_descriptions_approximate"])
+def test_a_catalog_without_any_token_matches_nothing(spark, tmp_path, job):
+    catalog, new_products = described("product_id", A=None, B="軽い"), described("new_product_id", N="sock", M="")
+    assert getattr(descriptions, job)(spark, deliver(tmp_path, product_catalog=catalog, new_products=new_products)).isEmpty()
+
+
+def test_new_products_without_any_token_match_nothing(spark, tmp_path):
+    catalog, new_products = described("product_id", A="sock", B="boot"), described("new_product_id", N=None)
+    data_dir = deliver(tmp_path, product_catalog=catalog, new_products=new_products)
+    assert descriptions.nearest_analogs_by_text(spark, data_dir).isEmpty()

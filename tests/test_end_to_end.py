@@ -48,17 +48,34 @@ def test_only_the_stages_whose_inputs_changed_are_redone(spark, tmp_path):
     assert writes_per_stage(outputs) == [2, 2, 3, 3]
 
 
-def test_the_command_line_goes_from_csv_files_to_a_forecast(spark, tmp_path, capsys):
+@pytest.fixture
+def tables(spark, tmp_path):
+    """A folder of tables that the command line has loaded from CSV files."""
     files = {
         "product_catalog": "product_id,description\nP1,warm wool sock\nP2,light rain shell\n",
         "new_products": "new_product_id,description,planned_launch_date\nN1,wool sock,2026-03-09\n",
+        "scale_features": "item_id,launch_abs_week,units_actual_6m_target\nP1,2,210\nN1,11,\n",
         "monthly_actuals": "item_id,month_start,units_actual_month\n"
         + "".join(f"P1,2025-0{month}-01,{10 * month}\n" for month in range(1, 7)),
     }
-    tables = str(tmp_path / "tables")
+    folder = str(tmp_path / "tables")
     for table, text in files.items():
         (tmp_path / f"{table}.csv").write_text(text)
-        main(["load_csv_files", str(tmp_path / f"{table}.csv"), "--table", table, "--out-dir", tables, "--show", "0"])
+        main(["load_csv_files", str(tmp_path / f"{table}.csv"), "--table", table, "--out-dir", folder, "--show", "0"])
+    return folder
+
+
+def test_single_jobs_build_on_each_others_tables(spark, tables):
+    for job in ("embed_products", "create_blend_ratios --dimensions 64", "generate_shape_signatures", "forecast_new_products"):
+        main([*job.split(), tables, "--out-dir", tables, "--show", "0"])
+    stored = Warehouse(spark, tables)
+    shares = tuples(stored.read("product_shape_signatures"), "normalized_month", "blended_pct_of_6m_normalized")
+    assert dict(shares) == pytest.approx({age: (age + 1) / 21 for age in range(6)})
+    units = tuples(stored.read("new_product_forecasts"), "normalized_month", "monthly_units_p50")
+    assert dict(units) == pytest.approx({age: (age + 1) * 10 for age in range(6)})
+
+
+def test_the_command_line_goes_from_csv_files_to_a_forecast(spark, tables, capsys):
     main(["forecast_from_descriptions", tables, "--out-dir", tables, "--matches", "1", "--save-as", "launch_plan"])
 
     assert "2026-08-01" in capsys.readouterr().out

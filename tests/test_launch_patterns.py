@@ -1,13 +1,18 @@
 """Shape clusters, seasonality and door rates against the properties that define them."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from debutcast.operators.actuals import monthly_curves
 from debutcast.plans.door_sales import door_rate_quantiles_approximate
 from debutcast.plans.launches import launch_seasonality_fit, launch_shape_clusters
+from debutcast.plans.signatures import seasonally_adjusted_signatures
 from debutcast.sources.tables import Warehouse
-from tests.helpers import deliver, launch, run_sql, tuples
+from tests.helpers import deliver, launch, match, run_sql, tuples
+
+BY_AGE, BY_MONTH = np.array([2, 8, 4, 3, 2, 1]), np.array([1, 1, 2, 3, 5, 5, 4, 3, 2, 2, 6, 9])
 
 DOOR_RATES = """
     WITH door_weeks AS (
@@ -58,23 +63,43 @@ def test_the_seasonal_fit_keeps_every_margin(spark, request, tables):
     assert_sums_agree(fit)
 
 
-def test_the_seasonal_fit_recovers_known_factors(spark, tmp_path):
-    by_age, by_month = np.array([2, 8, 4, 3, 2, 1]), np.array([1, 1, 2, 3, 5, 5, 4, 3, 2, 2, 6, 9])
-    actuals = [
-        row
-        for month in range(12)
-        for row in launch(str(month), 2025, month + 1, (by_age * np.roll(by_month, -month)[:6] * (month + 3)).tolist())
-    ]
+def seasonal_units(month):
+    """The six months of a launch in this month, counted from 0, under the known factors."""
+    return BY_AGE * np.roll(BY_MONTH, -month)[:6]
+
+
+def deliver_a_launch_per_month(folder, **tables):
+    launches = [launch(str(month), 2025, month + 1, (seasonal_units(month) * (month + 3)).tolist()) for month in range(12)]
     seasons = [{"item_id": str(month), "season": "Warm"} for month in range(12)]
-    outputs = Warehouse(spark, tmp_path / "out")
-    data_dir = deliver(tmp_path / "in", monthly_actuals=actuals, scale_features=seasons)
+    return deliver(folder, monthly_actuals=sum(launches, []), scale_features=seasons, **tables)
+
+
+def test_analogs_of_other_months_give_the_shape_of_the_planned_month(spark, tmp_path):
+    data_dir = deliver_a_launch_per_month(
+        tmp_path,
+        new_products=[{"new_product_id": "N", "planned_launch_date": date(2026, 3, 9)}, {"new_product_id": "undated"}],
+        analog_matches=[match(product, item, 0.5) for product in ("N", "undated") for item in ("9", "9", "11", "ghost")],
+    )
+    months = seasonally_adjusted_signatures(spark, data_dir).toPandas().sort_values("normalized_month")
+    march, october, december = (seasonal_units(month) / seasonal_units(month).sum() for month in (2, 9, 11))
+    assert months.shape_share.tolist() == pytest.approx(march)
+    assert months.unadjusted_share.tolist() == pytest.approx((october + december) / 2)
+
+
+def test_adjusted_signatures_add_up_to_one(spark, awkward_dir):
+    shares = seasonally_adjusted_signatures(spark, awkward_dir).toPandas().groupby("new_product_id").shape_share
+    assert set(shares.count()) == {6} and np.allclose(shares.sum(), 1) and (shares.min() >= 0).all()
+
+
+def test_the_seasonal_fit_recovers_known_factors(spark, tmp_path):
+    data_dir, outputs = deliver_a_launch_per_month(tmp_path / "in"), Warehouse(spark, tmp_path / "out")
     fit = launch_seasonality_fit(spark, data_dir, outputs.root).toPandas()
 
     assert np.allclose(fit.fitted_units, fit.units_used)
     assert (fit.calendar_month == (fit.item_id.astype(int) + fit.normalized_month) % 12 + 1).all()
     factors = outputs.read("seasonality_factors").first()
-    assert factors["age_factors"] == pytest.approx(by_age / by_age.sum())
-    assert factors["calendar_factors"] == pytest.approx(by_month / by_month.mean())
+    assert factors["age_factors"] == pytest.approx(BY_AGE / BY_AGE.sum())
+    assert factors["calendar_factors"] == pytest.approx(BY_MONTH / BY_MONTH.mean())
 
 
 def test_the_seasonal_fit_copes_with_few_items_and_many_zeros(spark, tmp_path):

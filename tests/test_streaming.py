@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from debutcast.jobs import JOBS
+from debutcast.sources.schemas import file_schema
 from debutcast.sources.tables import Table, Warehouse
 from debutcast.streaming.sales import stream_forecast_tracking, stream_load_actuals_files
 from tests.awkward_tables import awkward_tables
@@ -83,3 +84,22 @@ def test_a_restatement_changes_the_status_and_can_end_the_tracking(spark, tmp_pa
     assert restate(126, day=3) == [("over",)]
     assert restate(10, day=1) == [("over",)]
     assert restate(None, day=4) == []
+
+
+def test_plain_csv_files_are_loaded_once_as_they_land(spark, tmp_path):
+    def land(name, records):
+        (tmp_path / "landing" / name).write_text(f"{','.join(file_schema('monthly_actuals').names)}\n{records}")
+        loaded = stream_load_actuals_files(spark, str(tmp_path), tmp_path / "out", csv_dir=tmp_path / "landing")
+        return tuples(loaded, "item_id", "title")
+
+    (tmp_path / "landing").mkdir()
+    # The faulty record is made up for the test.
+    assert land("1.csv", 'A,"two\nlines",2025-01-01,5,0,0\nB,t,soon,5,0,0\n') == [("A", "two\nlines")]
+    assert land("2.csv", "C,,2025-01-01,5,0,0\n" * 2) == [("A", "two\nlines"), ("C", None), ("C", None)]
+    quarantine = Warehouse(spark, tmp_path / "out").read("landed_actuals_quarantine")
+    assert tuples(quarantine, "file_name", "bad_column") == [("1.csv", "month_start")]
+
+
+def test_a_stream_from_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="csv_records"):
+        stream_load_actuals_files(spark, str(tmp_path))

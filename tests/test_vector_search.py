@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from debutcast.jobs import JOBS
 from debutcast.operators import vector_index
+from debutcast.operators.blocks import among_distinct
 from debutcast.operators.vector_index import VectorIndex
 from debutcast.operators.vector_scan import nearest_within
-from debutcast.plans.matching import create_blend_ratios, nearest_analogs_approximate
+from debutcast.plans.matching import create_blend_ratios, nearest_analogs_approximate, nearest_analogs_with_hints
 from debutcast.sources.tables import Warehouse
-from tests.helpers import STATEMENTS, assert_same_rows, deliver, input_rows, run_sql, tuples
+from tests.helpers import STATEMENTS, assert_same_rows, deliver, run_sql, tuples, unit_vectors
 
 
 def frame(spark, id_column, vectors):
@@ -75,16 +76,11 @@ def test_the_number_of_matches_is_a_parameter(spark, sample_dir):
     assert set(tuples(per_product, "count")) == {(5,)}
 
 
-def usable(data_dir, table, id_column):
-    vectors = {row["product_id"]: np.array(row["embedding"] or [], float) for row in input_rows(data_dir, "product_embeddings")}
-    chosen = {row[id_column]: vectors.get(row[id_column], []) for row in input_rows(data_dir, table)}
-    return {key: vector for key, vector in chosen.items() if len(vector) == 32 and np.isfinite(vector).all() and vector.any()}
-
-
 @pytest.mark.parametrize("tables", ["large_dir", "awkward_dir"])
 def test_approximate_search_finds_nearly_all_true_neighbours(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    queries, candidates = usable(data_dir, "new_products", "new_product_id"), usable(data_dir, "product_catalog", "product_id")
+    queries = unit_vectors(data_dir, "new_products", "new_product_id")
+    candidates = unit_vectors(data_dir, "product_catalog", "product_id")
     scores = dict(zip(queries, cosines(np.stack(list(queries.values())), np.stack(list(candidates.values())))))
     column = {candidate: position for position, candidate in enumerate(candidates)}
 
@@ -96,6 +92,26 @@ def test_approximate_search_finds_nearly_all_true_neighbours(spark, request, tab
     assert np.mean([score >= np.partition(scores[query], -3)[-3] - 1e-6 for query, _, _, score in found]) >= 0.95
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_approximate_search_under_hints_fills_every_rank_and_breaks_no_hint(spark, request, tables):
+    data_dir, pair = request.getfixturevalue(tables), ("query_product_id", "matched_product_id")
+    exact = run_sql(STATEMENTS["nearest_analogs_with_hints"], data_dir)
+    found = nearest_analogs_with_hints(spark, data_dir, recall=0.95).toArrow()
+    assert tuples(found, "query_product_id", "match_rank") == tuples(exact, "query_product_id", "match_rank")
+    assert len(set(tuples(found, *pair)) & set(tuples(exact, *pair))) >= 0.9 * exact.num_rows
+    assert set(tuples(found, *pair)) <= set(tuples(nearest_analogs_with_hints(spark, data_dir, matches=1000), *pair))
+
+
+def test_copies_are_searched_once(spark, clustered):
+    def search(queries, candidates):
+        assert (queries.count(), candidates.count()) == (40 + 1, 200 + 3)
+        return nearest_within(queries, candidates, 3)
+
+    queries, candidates = frame(spark, "query_id", clustered[0]), frame(spark, "candidate_id", clustered[1])
+    found = among_distinct(search, queries, candidates, 3, "vector")
+    assert tuples(found, "query_id", "rank", "candidate_id") == best_ids(*clustered, 3)
+
+
 def test_a_query_with_too_few_close_members_is_searched_in_full(spark, clustered):
     index = VectorIndex.build(frame(spark, "candidate_id", clustered[1]), cells=100)
     found = index.approximate_nearest(frame(spark, "query_id", clustered[0]), k=20, recall=0.0)
