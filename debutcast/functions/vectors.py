@@ -9,10 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_sum(numbers: Column | str) -> Column:
+    """The sum of an array's numbers."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two vectors of equal length."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return array_sum(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
 def norm(vector: Column | str) -> Column:

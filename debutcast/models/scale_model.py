@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.measures import or_zero
+from debutcast.functions.vectors import array_sum
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 
@@ -191,7 +192,7 @@ def contributions(rows: DataFrame, labelled: DataFrame) -> DataFrame:
             "item_id", LABEL, "predicted_units", values.alias("values"), F.array(*effects.values()).alias("effects")
         )
     )
-    net_effect = F.aggregate("effects", F.lit(0.0), lambda total, effect: total + effect)
+    net_effect = array_sum("effects")
     entries = F.inline(F.arrays_zip(F.lit(list(effects)), "values", "effects"))
     return explained.withColumn("baseline_units", F.col("predicted_units") * F.exp(-net_effect)).select(
         "item_id", LABEL, "predicted_units", "baseline_units", entries.alias("feature", "feature_value", "log_effect")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from debutcast.functions.calendar import HORIZON
 from debutcast.functions.measures import weighted_mean
-from debutcast.functions.vectors import vector_sum
+from debutcast.functions.vectors import array_sum, vector_sum
 from debutcast.operators.actuals import with_total
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import QUERY, SIMILARITY, analogs
@@ -95,7 +95,7 @@ def retimed_signatures(
     return (
         lookup(lookup(analogs(matches, launches), factors, "season"), planned.dropna(), QUERY)
         .withColumn("moved", F.transform("units", moved))
-        .withColumn("moved_total", F.aggregate("moved", F.lit(0.0), lambda total, units: total + units))
+        .withColumn("moved_total", array_sum("moved"))
         .select("*", F.posexplode("moved").alias("normalized_month", "moved_units"))
         .groupBy(F.col(QUERY).alias("new_product_id"), age)
         .agg(

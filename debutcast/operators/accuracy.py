@@ -35,9 +35,7 @@ def historical(forecasts: DataFrame) -> DataFrame:
 
 def monthly_pairs(monthly_forecasts: DataFrame, actual_months: DataFrame) -> DataFrame:
     """Add ``forecast`` and ``actual`` to the months that have both; one row per item and month."""
-    forecasts = monthly_forecasts.select(*MONTH_KEY, F.col("monthly_units_p50").alias("forecast"))
-    sold = actual_months.withColumnRenamed("units_actual_month", "actual").dropna(subset="actual")
-    return sold.join(_one_per(forecasts, MONTH_KEY).dropna(), MONTH_KEY)
+    return _paired(_beside_forecasts(actual_months, monthly_forecasts))
 
 
 def period_pairs(period_forecasts: DataFrame, period_actuals: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def period_pairs(period_forecasts: DataFrame, period_actuals: DataFrame) -> Data
     key = ["item_id", "period_start"]
     forecasts = period_forecasts.select(*key, "fiscal_period", F.col("period_units_p50").alias("forecast"))
     sold = period_actuals.select(*key, F.col("units_actual_period").alias("actual"))
-    return _one_per(forecasts, key).join(_one_per(sold, key), key).dropna(subset=["forecast", "actual"])
+    return _paired(_one_per(forecasts, key).join(_one_per(sold, key), key))
 
 
 def errors_with_total(pairs: DataFrame, group: str) -> DataFrame:
@@ -69,8 +67,8 @@ def errors_by_condition(monthly_forecasts: DataFrame, monthly_actuals: DataFrame
         "had_promo": is_true(F.col("promo_weeks") > 0),
         "had_stockout": is_true(F.col("oos_weeks") > 0),
     }
-    pairs = monthly_pairs(monthly_forecasts, current_actuals(monthly_actuals).withColumns(conditions))
-    return pairs.groupBy(*conditions).agg(*error_measures("pair_count", "wape", "bias"))
+    months = _beside_forecasts(current_actuals(monthly_actuals), monthly_forecasts).withColumns(conditions)
+    return _paired(months).groupBy(*conditions).agg(*error_measures("pair_count", "wape", "bias"))
 
 
 def ranked_misses(monthly_forecasts: DataFrame, features: DataFrame) -> DataFrame:
@@ -112,6 +110,16 @@ def plan_tracking(monthly_forecasts: DataFrame, actual_months: DataFrame, tolera
     )
 
 
+def _beside_forecasts(actual_months: DataFrame, monthly_forecasts: DataFrame) -> DataFrame:
+    forecasts = monthly_forecasts.select(*MONTH_KEY, F.col("monthly_units_p50").alias("forecast"))
+    sold = actual_months.withColumnRenamed("units_actual_month", "actual")
+    return sold.join(_one_per(forecasts, MONTH_KEY), MONTH_KEY, "left")
+
+
+def _paired(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("forecast").isNotNull() & F.col("actual").isNotNull())
+
+
 def _one_per(rows: DataFrame, key: list[str]) -> DataFrame:
     """Drop copies by their key alone, so that a join on that key needs no further shuffle."""
     return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in rows.columns if name not in key))

@@ -31,9 +31,7 @@ def newer_than_stored(table: Table, batch: DataFrame, order: Sequence[str]) -> D
     candidates = latest(batch, table.key, order)
     if not table.exists():
         return candidates
-    stored = table.read().select(*table.key, F.struct(*order).alias("stored"))
-    # Narrowed to the batch's keys first, a large table is only scanned for a small batch.
-    stored = stored.join(candidates.select(table.key), table.key, "left_semi")
+    stored = table.read(only=candidates.select(table.key)).select(*table.key, F.struct(*order).alias("stored"))
     is_newer = F.col("stored").isNull() | (F.struct(*order) > F.col("stored"))
     return candidates.join(stored, table.key, "left").where(is_newer).select(batch.columns)
 

@@ -1,14 +1,12 @@
 """Weekly reports of single shops ("doors"), the largest table.
 
-Everything here is first worked out item by item, through ``per_key``: the reports of ordinary
-items are shuffled once, while those of best sellers, which can be a large part of the table,
+Everything here is first worked out by item, or by item and door, through ``per_key``: ordinary
+reports are shuffled once, while those of a best seller, which can be a large part of the table,
 are reduced step by step over all tasks. Windows only ever see one row per calendar week.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,11 +20,13 @@ from debutcast.functions.calendar import (
     week_start,
 )
 from debutcast.functions.measures import is_true, or_zero, over_positive, total
-from debutcast.operators.actuals import first_steps, with_total
-from debutcast.operators.joins import lookup, per_key
+from debutcast.operators.actuals import first_steps
+from debutcast.operators.joins import per_key
 from debutcast.operators.ordering import value_at, value_positions
 from debutcast.session import materialize
 
+ITEM, ITEM_IN_DOOR = ("item_id",), ("item_id", "door_id")
+
 
 def sales_reports(door_sales: DataFrame) -> DataFrame:
     """The reports that name an item and a date, with their ``week`` and without null figures."""
@@ -44,17 +44,20 @@ def sales_reports(door_sales: DataFrame) -> DataFrame:
 
 def weekly_curves(door_sales: DataFrame, items: DataFrame, weeks: int) -> DataFrame:
     """Launch curves by week, of those ``items`` that lasted ``weeks`` weeks and have a positive total."""
+    items = materialize(items)
 
     def curves_of(reports: DataFrame) -> DataFrame:
-        by_week = _distinct(reports, "week", "units").groupBy("item_id", "week").agg(F.sum("units").alias("units"))
+        wanted = _distinct(reports.join(items, "item_id", "left_semi"), "week", "units")
+        by_week = wanted.groupBy("item_id", "week").agg(F.sum("units").alias("units"))
         return first_steps(by_week, week_index("week"), weeks, units=F.col("units"))
 
-    curves = (
-        _per_item(lookup(door_sales, materialize(items), "item_id", "left_semi"), curves_of)
-        .where(F.col("last_step") - F.col("first_step") >= weeks - 1)
+    summed = F.aggregate("units", F.lit(0).cast("bigint"), lambda so_far, units: so_far + or_zero(units))
+    return (
+        per_key(sales_reports(door_sales), ITEM, curves_of)
+        .withColumn("total", summed)
+        .where((F.col("last_step") - F.col("first_step") >= weeks - 1) & (F.col("total") > 0))
         .withColumn("units", F.transform("units", or_zero))
     )
-    return with_total(materialize(curves), weeks).where(F.col("total") > 0)
 
 
 def first_months(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -91,11 +94,9 @@ def door_rate_quantiles(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     launches = sales_reports(door_sales).groupBy("item_id").agg(F.min("week").alias("first_week"))
     items = materialize(launches.join(_subcategories(catalog), "item_id"))
-    week_no = (F.datediff("week", "first_week") / 7).cast("int").alias("week_no")
-    observations = lookup(_per_item(door_sales, _door_weeks), items, "item_id").select(
-        "category", "subcategory", week_no, "units"
-    )
-    groups = observations.columns[:3]
+    groups = ["category", "subcategory", "week_no"]
+    door_weeks = per_key(sales_reports(door_sales), ITEM, lambda reports: _door_weeks(reports).join(items, "item_id"))
+    observations = door_weeks.withColumn("week_no", (F.datediff("week", "first_week") / 7).cast("int"))
     quantiles = [
         value_at("units", F.ceil(F.col("group_size") * level / 100) - 1).alias(f"units_p{level}")
         for level in (10, 50, 90)
@@ -120,12 +121,12 @@ def promotion_lift(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
                 (F.count_if(promoted) * F.avg(F.when(~promoted, units))).alias("baseline_units"),
             )
             .dropna(subset=["promo_units", "baseline_units"])
-            .groupBy("item_id")
-            .agg(*sums)
         )
 
     return (
-        _per_item(door_sales, promotions_of)
+        per_key(sales_reports(door_sales), ITEM_IN_DOOR, promotions_of)
+        .groupBy("item_id")
+        .agg(*sums)
         .join(_subcategories(catalog), "item_id")
         .groupBy("category", "subcategory")
         .agg(*sums)
@@ -139,25 +140,21 @@ def lost_units(door_sales: DataFrame) -> DataFrame:
     in_stock_units = F.when(~out_of_stock, units)
     shortfall = F.when(out_of_stock & (F.col("baseline") > units), F.col("baseline") - units)
 
-    def losses_of(reports: DataFrame) -> DataFrame:
-        return (
-            _door_weeks(reports, "out_of_stock")
-            .withColumn("baseline", F.avg(in_stock_units).over(Window.partitionBy("door_id", "item_id")))
-            .groupBy("item_id")
-            .agg(
-                F.count("*").alias("door_weeks"),
-                F.count_if(out_of_stock).alias("oos_door_weeks"),
-                F.sum(units).alias("units_sold"),
-                total(in_stock_units).alias("in_stock_units"),
-                total(shortfall).alias("lost_units"),
-            )
-        )
-
-    return _per_item(door_sales, losses_of)
-
+    def weeks_with_baseline(reports: DataFrame) -> DataFrame:
+        baseline = F.avg(in_stock_units).over(Window.partitionBy("door_id", "item_id"))
+        return _door_weeks(reports, "out_of_stock").withColumn("baseline", baseline)
 
-def _per_item(door_sales: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return per_key(sales_reports(door_sales), "item_id", summarize)
+    return (
+        per_key(sales_reports(door_sales), ITEM_IN_DOOR, weeks_with_baseline)
+        .groupBy("item_id")
+        .agg(
+            F.count("*").alias("door_weeks"),
+            F.count_if(out_of_stock).alias("oos_door_weeks"),
+            F.sum(units).alias("units_sold"),
+            total(in_stock_units).alias("in_stock_units"),
+            total(shortfall).alias("lost_units"),
+        )
+    )
 
 
 def _distinct(reports: DataFrame, *columns: str) -> DataFrame:
@@ -195,7 +192,7 @@ def _first_buckets(door_sales: DataFrame, bucket: Column) -> DataFrame:
             .where(F.col("position") <= HORIZON)
         )
 
-    return _per_item(door_sales, buckets_of)
+    return per_key(sales_reports(door_sales), ITEM, buckets_of)
 
 
 def _subcategories(catalog: DataFrame) -> DataFrame:

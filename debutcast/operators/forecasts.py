@@ -15,9 +15,9 @@ from debutcast.functions.calendar import (
 )
 from debutcast.functions.measures import over_positive, total
 from debutcast.operators.actuals import current_actuals, months_since_launch
-from debutcast.operators.matches import QUERY
+from debutcast.operators.matches import QUERY, analogs
 from debutcast.operators.ordering import order_statistics
-from debutcast.operators.signatures import AGE, analog_steps, blend_curves
+from debutcast.operators.signatures import AGE, blend_curves
 
 PRODUCT = "new_product_id"
 
@@ -32,7 +32,8 @@ def monthly_forecast(signatures: DataFrame, new_products: DataFrame) -> DataFram
 
 def median_forecast(matches: DataFrame, curves: DataFrame, new_products: DataFrame) -> DataFrame:
     """Each month as the median of what the analogs sold, with their range."""
-    months = order_statistics(analog_steps(matches, curves), [QUERY, AGE], "sold")
+    sales = analogs(matches, curves).select(QUERY, F.posexplode("units").alias(AGE, "sold"))
+    months = order_statistics(sales, [QUERY, AGE], "sold")
     return _dated(months, new_products).select(
         PRODUCT,
         AGE,

@@ -64,31 +64,32 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, right_id: str) -> D
     return dealt(left, every_shard).join(dealt(right, own_shard), [key, "_shard"]).drop("_shard")
 
 
-def per_key(rows: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``summarize``, a chain of groupings that all include ``key``, with a single shuffle.
+def per_key(rows: DataFrame, key: Sequence[str], summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarize``, a chain of groupings and joins that all include ``key``, with a single shuffle.
 
     Partitioning by the key once serves the whole chain, but would put a frequent key into one
     task. Such keys are left to Spark's own plan, which shuffles for each grouping and combines
     rows before it does.
     """
-    frequent = frequent_values(rows, key)
+    frequent = _frequent_values(rows, F.xxhash64(*key))
     if not frequent:
-        return summarize(rows.repartition(key))
-    is_frequent = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
-    return summarize(rows.where(~is_frequent).repartition(key)).unionByName(summarize(rows.where(is_frequent)))
+        return summarize(rows.repartition(*key))
+    is_frequent = F.xxhash64(*key).isin(frequent)
+    return summarize(rows.where(~is_frequent).repartition(*key)).unionByName(summarize(rows.where(is_frequent)))
 
 
-def frequent_values(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that would fill half of an average shuffle partition on their own.
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that would fill half of an average shuffle partition on their own.
 
     There are at most twice as many as partitions.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    counts = _sampled(rows, key).rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    sample = _sampled(rows, value.alias("value"))
+    counts = sample.rollup("value").agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
     enough = counts.where(F.col("rows") >= FREQUENT_ROWS * SAMPLED_SHARE)
     largest = enough.orderBy(F.desc("is_total"), F.desc("rows")).limit(most + 1).collect()
-    return [group[key] for group in largest[1:] if group["rows"] * most > largest[0]["rows"]]
+    return [group["value"] for group in largest[1:] if group["rows"] * most > largest[0]["rows"]]
 
 
-def _sampled(rows: DataFrame, key: str) -> DataFrame:
+def _sampled(rows: DataFrame, key: Column | str) -> DataFrame:
     return rows.select(key).sample(SAMPLED_SHARE, seed=0)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from debutcast.functions.calendar import BASE_YEAR, HORIZON, week_to_month, wrapped_month_offset
 from debutcast.functions.measures import total, weighted_mean
+from debutcast.functions.vectors import array_sum
 from debutcast.operators.actuals import actuals_from_launch
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import MATCH, QUERY, SIMILARITY, analogs
@@ -21,6 +22,9 @@ from debutcast.sources.schemas import LABEL
 
 AGE = "normalized_month"
 
+_SHARE = "units[{step}] / total"
+_BLENDED_SHARE = f"sum({_SHARE} * {SIMILARITY}) / sum({SIMILARITY})"
+
 
 def shape_rows(
     ratios: DataFrame, features: DataFrame, monthly_actuals: DataFrame, base_year: int = BASE_YEAR
@@ -48,45 +52,53 @@ def shape_rows(
 def blend_shape_rows(rows: DataFrame) -> DataFrame:
     """Add up ``shape_rows`` by product and month, and scale each product's months to 1."""
     blended = F.col("blended_pct_of_6m")
+    all_months = F.sum(blended).over(Window.partitionBy(QUERY))
     return (
         rows.where(F.col(AGE).isNotNull())
         .groupBy(QUERY, AGE)
         .agg(total("weighted_pct").alias("blended_pct_of_6m"))
-        .withColumn("blended_pct_of_6m_normalized", _scaled_to_one(blended))
+        .withColumn("blended_pct_of_6m_normalized", F.try_divide(blended, all_months))
     )
 
 
-def analog_steps(matches: DataFrame, curves: DataFrame, age: str = AGE) -> DataFrame:
-    """One row per analog and step of its curve, with the units ``sold`` and their ``share``."""
-    steps = analogs(matches, curves).select("*", F.posexplode("units").alias(age, "sold"))
-    return steps.withColumn("share", F.col("sold") / F.col("total"))
-
+def blend_curves(matches: DataFrame, curves: DataFrame, age: str = AGE, length: int = HORIZON) -> DataFrame:
+    """Per product and step: the blended ``shape_share``, the analogs' range and their mean total.
 
-def blend_curves(matches: DataFrame, curves: DataFrame, age: str = AGE) -> DataFrame:
-    """Per product and step: the blended ``shape_share``, the analogs' range and their mean total."""
-    weight = F.col(SIMILARITY)
-    return (
-        analog_steps(matches, curves, age)
-        .groupBy(QUERY, age)
-        .agg(
-            weighted_mean(F.col("share"), weight).alias("shape_share"),
-            F.min("share").alias("min_share"),
-            F.max("share").alias("max_share"),
-            F.count("*").alias("analog_count"),
-            weighted_mean(F.col("total"), weight).alias("scale_units"),
-        )
+    Curves are blended whole and cut into steps last, so a product is one row of the shuffle and
+    a following join by product needs no other.
+    """
+    blended = analogs(matches, curves).groupBy(QUERY).agg(
+        _per_step(_BLENDED_SHARE, length).alias("shares"),
+        _per_step(f"min({_SHARE})", length).alias("lowest"),
+        _per_step(f"max({_SHARE})", length).alias("highest"),
+        F.count("*").alias("analog_count"),
+        weighted_mean(F.col("total"), F.col(SIMILARITY)).alias("scale_units"),
+    )
+    return blended.select("*", F.posexplode("shares").alias(age, "shape_share")).select(
+        QUERY,
+        age,
+        "shape_share",
+        F.get("lowest", age).alias("min_share"),
+        F.get("highest", age).alias("max_share"),
+        "analog_count",
+        "scale_units",
     )
 
 
 def blend_without_stockouts(matches: DataFrame, curves: DataFrame) -> DataFrame:
     """Blend each month from the analogs that were in stock then, or from all if none was."""
-    clean, share, weight = ~F.col("stocked_out")[F.col(AGE)], F.col("share"), F.col(SIMILARITY)
-    raw_share = F.coalesce(weighted_mean(F.when(clean, share), weight), weighted_mean(share, weight))
+    in_stock = "FILTER (WHERE NOT stocked_out[{step}])"
+    in_stock_share = f"sum({_SHARE} * {SIMILARITY}) {in_stock} / sum({SIMILARITY}) {in_stock}"
     return (
-        analog_steps(matches, curves)
-        .groupBy(QUERY, AGE)
-        .agg(F.count_if(clean).alias("clean_analogs"), raw_share.alias("raw_share"))
-        .withColumn("shape_share", _scaled_to_one(F.col("raw_share")))
+        analogs(matches, curves)
+        .groupBy(QUERY)
+        .agg(
+            _per_step(f"count(*) {in_stock}").alias("counts"),
+            _per_step(f"coalesce({in_stock_share}, {_BLENDED_SHARE})").alias("shares"),
+        )
+        .select("*", array_sum("shares").alias("whole"), F.posexplode("shares").alias(AGE, "raw_share"))
+        .withColumns({"clean_analogs": F.get("counts", AGE), "shape_share": F.try_divide("raw_share", "whole")})
+        .select(QUERY, AGE, "clean_analogs", "raw_share", "shape_share")
     )
 
 
@@ -99,27 +111,19 @@ def blend_with_fallback(
     with the members of a group.
     """
     curves = materialize(curves.select("item_id", "units", "total"))
-    members = curves.join(
-        catalog.select(
-            F.col("product_id").alias("item_id"),
-            F.col("like_cluster").alias("intended_like_cluster"),
-            "category",
-            "subcategory",
-        ),
-        "item_id",
-    )
-    matched = analogs(matches, curves).withColumnRenamed(QUERY, "new_product_id")
-    equally = F.lit(1.0)
+    places = catalog.select("product_id", "like_cluster", "category", "subcategory")
+    members = curves.join(places.toDF("item_id", "intended_like_cluster", "category", "subcategory"), "item_id")
+    members = members.withColumn(SIMILARITY, F.lit(1.0))
     groups = {
-        "analogs": (matched, ["new_product_id"], F.col(SIMILARITY)),
-        "cluster": (members, ["intended_like_cluster"], equally),
-        "subcategory": (members, ["category", "subcategory"], equally),
+        "analogs": (analogs(matches, curves).withColumnRenamed(QUERY, "new_product_id"), ["new_product_id"]),
+        "cluster": (members, ["intended_like_cluster"]),
+        "subcategory": (members, ["category", "subcategory"]),
     }
 
     products = new_products
-    for basis, (items, key, weight) in groups.items():
-        products = lookup(products, _group_shapes(items, key, weight, basis), key, "left")
-    whole_catalog = _group_shapes(members, [], equally, "catalog").where("by_catalog.item_count > 0").scalar()
+    for basis, (items, key) in groups.items():
+        products = lookup(products, _group_shapes(items, key, basis), key, "left")
+    whole_catalog = _group_shapes(members, [], "catalog").where("by_catalog.item_count > 0").scalar()
     chosen = F.coalesce(*(f"by_{basis}" for basis in groups), whole_catalog)
     return (
         products.select("new_product_id", chosen.alias("chosen"))
@@ -134,12 +138,12 @@ def affected_products(matches: DataFrame, changed_actuals: DataFrame) -> DataFra
     return lookup(matches, changed, MATCH, "left_semi").select(QUERY).distinct()
 
 
-def _group_shapes(curves: DataFrame, key: Sequence[str], weight: Column, basis: str) -> DataFrame:
-    shares = [weighted_mean(F.expr(f"units[{age}] / total"), weight) for age in range(HORIZON)]
-    shape = F.struct(F.lit(basis).alias("basis"), F.count("*").alias("item_count"), F.array(*shares).alias("shares"))
+def _group_shapes(curves: DataFrame, key: Sequence[str], basis: str) -> DataFrame:
+    shares = _per_step(_BLENDED_SHARE).alias("shares")
+    shape = F.struct(F.lit(basis).alias("basis"), F.count("*").alias("item_count"), shares)
     return curves.groupBy(*key).agg(shape.alias(f"by_{basis}"))
 
 
-def _scaled_to_one(share: Column) -> Column:
-    """For one row per product and month: the share over the product's sum of shares."""
-    return F.try_divide(share, F.sum(share).over(Window.partitionBy(QUERY)))
+def _per_step(aggregate: str, length: int = HORIZON) -> Column:
+    """An array of the SQL aggregate's value at every ``{step}`` of a curve."""
+    return F.expr(f"array({', '.join(aggregate.format(step=step) for step in range(length))})")

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from debutcast.functions.vectors import array_sum
 from debutcast.operators.blocks import (
     among_distinct,
     best_cells,
@@ -137,8 +138,7 @@ def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataF
     pairs = lookup(pairs, candidates.select("candidate_id", vector.alias("candidate")), "candidate_id")
     pairs = lookup(pairs, queries.select("query_id", vector.alias("query")), "query_id")
     products = F.array_compact(F.map_values(F.map_zip_with("query", "candidate", lambda _, a, b: a * b)))
-    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    return pairs.select("query_id", "candidate_id", score.alias("score"))
+    return pairs.select("query_id", "candidate_id", array_sum(products).alias("score"))
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:

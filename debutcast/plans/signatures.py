@@ -87,7 +87,7 @@ def weekly_shape_signatures(spark: SparkSession, data_dir: str, *, weeks: int =
     inputs = Warehouse(spark, data_dir)
     matches = inputs.read("analog_matches")
     curves = weekly_curves(inputs.read("weekly_door_sales"), matched_items(matches), weeks)
-    return signatures.blend_curves(matches, curves, "week_no").select(QUERY, "week_no", "shape_share")
+    return signatures.blend_curves(matches, curves, "week_no", weeks).select(QUERY, "week_no", "shape_share")
 
 
 def signatures_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def refresh_signatures_incrementally(
         spark, start, lambda: materialize(signatures.affected_products(matches, actuals.where(is_recent)))
     )
     their_matches = lookup(matches, affected, QUERY, "left_semi")
-    their_actuals = lookup(actuals, matched_items(their_matches), "item_id", "left_semi")
+    their_actuals = lookup(actuals, materialize(matched_items(their_matches)), "item_id", "left_semi")
     stored.merge(blend(their_matches, their_actuals, refreshed=True), touched=affected)
     return stored.read()
 

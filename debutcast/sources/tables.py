@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
+from debutcast.functions.measures import is_true, or_zero
 from debutcast.session import fresh_folder, locate
 from debutcast.sources.schemas import BOOLEAN, INT, SCHEMAS
 
@@ -27,7 +28,7 @@ MERGES_BETWEEN_REWRITES = 8
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # A delivery is spread in parts of at least the smaller size, unless a scan gives each core the larger.
-SMALLEST_PART_BYTES, SCAN_PART_BYTES = 64 << 10, 128 << 20
+SMALLEST_PART_BYTES, SCAN_PART_BYTES = 512 << 10, 128 << 20
 
 # Where no outside search has delivered matches, those of ``create_blend_ratios`` are read instead.
 STAND_INS = {"analog_matches": "lookup_blend_ratios"}
@@ -68,22 +69,28 @@ class Table:
         versions = self.versions()
         return versions[-1].label if versions else None
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not disturb the returned DataFrame."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows as of now; later writes do not disturb the returned DataFrame.
+
+        ``only`` lists the wanted values of some key columns. Rows are narrowed to them before
+        anything else, so a large table is scanned but not shuffled for a few keys.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
+
         full, *merges = self._current()
         if not merges:
-            return self._load(full.path)
+            return wanted(self._load(full.path))
 
         schema = self._load(full.path).schema
         reader = self.spark.read.schema(StructType(schema.fields + _MERGE_FIELDS))
         key = self.key or self._stored_key(merges[-1])
-        merged = reader.parquet(*(merge.path for merge in merges))
-        newest = merged.groupBy(*(F.col(name).alias(f"_{name}") for name in key)).agg(
-            F.max("_version").alias("_newest")
-        )
+        merged = [merge.path for merge in merges]
+        newest = reader.parquet(*merged).groupBy(key).max("_version").toDF(*(f"_{name}" for name in key), "_newest")
         outdated = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
-        outdated.append(F.coalesce("_version", F.lit(0)) < F.col("_newest"))
-        rows = reader.parquet(full.path).unionByName(merged.where(~F.col("_removed")))
+        outdated.append(or_zero("_version") < F.col("_newest"))
+        rows = wanted(reader.parquet(full.path, *merged).where(~is_true(F.col("_removed"))))
         return rows.join(newest, outdated, "left_anti").select(schema.names)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:

@@ -91,8 +91,8 @@ def stream_forecast_tracking(
     def track(batch: DataFrame) -> None:
         merge_latest(months, batch, ["loaded_at"])
         items = materialize(batch.select("item_id").distinct())
-        planned, sold = (lookup(rows, items, "item_id", "left_semi") for rows in (forecasts, months.read()))
-        tracking.merge(plan_tracking(planned, sold, tolerance), touched=items)
+        planned = lookup(forecasts, items, "item_id", "left_semi")
+        tracking.merge(plan_tracking(planned, months.read(only=items), tolerance), touched=items)
 
     catch_up(outputs, forecast_tracking=each_batch(loads, track))
     if tracking.exists():
