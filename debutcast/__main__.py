@@ -31,7 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="where the input lies")
+        command.add_argument("data_dir", help="the folder of the input tables, or database:NAME")
         types = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             required = parameter.default is inspect.Parameter.empty

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from debutcast.functions.measures import is_true
+
 
 def array_sum(numbers: Column | str) -> Column:
     """The sum of an array's numbers."""
@@ -31,10 +33,11 @@ def cosine(left: Column | str, right: Column | str) -> Column:
 
 def is_usable(vector: Column | str, dimensions: int) -> Column:
     """Whether a vector has a direction: ``dimensions`` finite numbers, not all zero."""
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     # The search is true with a NaN and unknown with a null element, so it rules out both.
     filled = (F.size(vector) == dimensions) & ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
-    return F.coalesce(filled & (largest > 0) & (largest < float("inf")), F.lit(False))
+    # Neither zero nor infinity has a finite logarithm, so one look at the largest element rules out both.
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return is_true(filled & (F.log(largest) < float("inf")))
 
 
 def vector_sum(vector: str, dimensions: int, divisor: str = "1") -> Column:

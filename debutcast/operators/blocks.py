@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from debutcast.functions.measures import total
 from debutcast.operators.joins import lookup
-from debutcast.session import materialize, materialize_all, side_by_side
+from debutcast.session import materialize, materialize_all, shuffle_partitions, side_by_side
 
 # The scores that a task holds at a time.
 SCORES_PER_CHUNK = 1 << 21
@@ -23,6 +24,9 @@ SCORES_PER_CHUNK = 1 << 21
 # A search is split further to occupy idle cores, down to this share of a pair of full blocks.
 SMALLEST_TASK = 1 / 32
 
+# Tasks per pair of full blocks. The spare ones keep two such pairs from hashing into one task.
+TASKS_PER_BLOCK_PAIR = 4
+
 # Beyond this many tasks, a task works through several pairs of blocks in turn.
 MAX_TASKS = 100_000
 
@@ -35,20 +39,14 @@ def compare_blocks(
     """Run ``kernel`` on each block of queries and block of candidates that agree on ``within``.
 
     Groups are counted first and hashed into blocks of about ``block_rows`` rows, so a huge
-    group becomes many equal tasks. Both inputs are read twice and should be stored.
+    group becomes many equal tasks. Blocks are small in bytes but long in work, so the number of
+    tasks follows from the pairs and not from adaptive execution. Both inputs are read twice and
+    should be stored.
     """
-    within, tasks = list(within), None
     if within:
-        counts = _block_counts(queries, "query", within, block_rows)
-        counts = materialize(counts.join(_block_counts(candidates, "candidate", within, block_rows), within))
-        queries, candidates = lookup(queries, counts, within), lookup(candidates, counts, within)
+        queries, candidates, tasks = _grid_per_group(queries, candidates, block_rows, list(within))
     else:
-        across, down = _grid(queries, candidates, block_rows)
-        grid = {"query_blocks": F.lit(across), "candidate_blocks": F.lit(down)}
-        queries, candidates = queries.withColumns(grid), candidates.withColumns(grid)
-        # Blocks are small in bytes but long in work, so adaptive execution must not merge their
-        # partitions. Spare ones keep two pairs of blocks from hashing into the same task.
-        tasks = min(4 * (across * down - 1) + 1, MAX_TASKS)
+        queries, candidates, tasks = _one_grid(queries, candidates, block_rows)
 
     def blocks(rows: DataFrame, own: str, other: str):
         placed = (
@@ -140,14 +138,29 @@ def _without_side(block: pa.Table) -> pa.Table:
     return block.rename_columns([name.partition(":")[2] for name in block.column_names])
 
 
-def _block_counts(rows: DataFrame, side: str, within: list[str], block_rows: int) -> DataFrame:
-    return rows.groupBy(within).agg(F.ceil(F.count("*") / block_rows).cast("int").alias(f"{side}_blocks"))
-
-
-def _grid(queries: DataFrame, candidates: DataFrame, block_rows: int) -> tuple[int, int]:
-    """The number of query blocks and of candidate blocks for a search without groups."""
+def _one_grid(queries: DataFrame, candidates: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with the numbers of ``query_blocks`` and ``candidate_blocks``, and the number of tasks."""
     query_rows, candidate_rows = side_by_side(queries.sparkSession, queries.count, candidates.count)
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, query_rows * candidate_rows / (SMALLEST_TASK * block_rows**2))
+    busy_cores = min(cores, query_rows * candidate_rows / (SMALLEST_TASK * block_rows**2))
     across = query_rows // block_rows + 1
-    return across, max(candidate_rows // block_rows + 1, math.ceil(tasks / across))
+    down = max(candidate_rows // block_rows + 1, math.ceil(busy_cores / across))
+    grid = {"query_blocks": F.lit(across), "candidate_blocks": F.lit(down)}
+    tasks = min(TASKS_PER_BLOCK_PAIR * (across * down - 1) + 1, MAX_TASKS)
+    return queries.withColumns(grid), candidates.withColumns(grid), tasks
+
+
+def _grid_per_group(
+    queries: DataFrame, candidates: DataFrame, block_rows: int, within: list[str]
+) -> tuple[DataFrame, DataFrame, int | None]:
+    """As ``_one_grid``, for each group that both sides have; no number of tasks if the session's is enough."""
+
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(within).agg((F.count("*") / block_rows).alias(name))
+
+    groups = materialize(sizes(queries, "query_blocks").join(sizes(candidates, "candidate_blocks"), within))
+    block_pairs = groups.agg(total(F.col("query_blocks") * F.col("candidate_blocks"))).first()[0]
+    tasks = min(math.ceil(TASKS_PER_BLOCK_PAIR * block_pairs), MAX_TASKS)
+    grids = groups.withColumns({name: F.ceil(name).cast("int") for name in ("query_blocks", "candidate_blocks")})
+    is_enough = tasks <= shuffle_partitions(queries.sparkSession)
+    return lookup(queries, grids, within), lookup(candidates, grids, within), None if is_enough else tasks

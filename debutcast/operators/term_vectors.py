@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +17,18 @@ from debutcast.functions.term_counts import TermCounts, count_terms
 from debutcast.functions.text import has_tokens
 from debutcast.operators.joins import lookup
 
-# The most frequent terms are broadcast, at most this many of at most this length: under 15 MB.
+# The most frequent terms are broadcast, at most this many of at most this length: under 16 MB.
 COMMON_TERMS = 1 << 18
 COMMON_TERM_LENGTH = 40
 
+_LOOKED_UP = ("term", "term_id", "idf")
+
 
 def term_statistics(products: DataFrame) -> DataFrame:
-    """Per term: its ``document_frequency`` among the ``documents`` with any term, and its ``idf``."""
+    """Per term: its ``document_frequency`` among the ``documents`` with any term, and its ``idf``.
+
+    ``term_id`` numbers the terms, differently each time unless the statistics are stored.
+    """
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -35,13 +42,27 @@ def term_statistics(products: DataFrame) -> DataFrame:
         .agg(F.sum("texts").alias("document_frequency"))
         .withColumn("documents", products.agg(F.count_if(has_tokens("description"))).scalar())
         .withColumn("idf", F.log((F.col("documents") + 1) / (F.col("document_frequency") + 1)))
+        .withColumn("term_id", F.monotonically_increasing_id())
     )
 
 
 def most_frequent_terms(statistics: DataFrame, limit: int) -> pa.Table:
-    """``term`` and ``idf`` of at most ``limit`` terms, none of them longer than ``COMMON_TERM_LENGTH``."""
+    """``term``, ``term_id`` and ``idf`` of at most ``limit`` terms, none longer than ``COMMON_TERM_LENGTH``."""
     short = statistics.where(F.length("term") <= COMMON_TERM_LENGTH)
-    return short.orderBy(F.desc("document_frequency"), "term").limit(limit).select("term", "idf").toArrow()
+    return short.orderBy(F.desc("document_frequency"), "term").limit(limit).select(*_LOOKED_UP).toArrow()
+
+
+class WeightedTerms(NamedTuple):
+    """The ``ids`` and ``counted`` terms of a batch of products, with three more values per entry.
+
+    A product's weights have length 1, or are all 0. Unknown terms weigh nothing.
+    """
+
+    ids: pa.Array
+    counted: TermCounts
+    term_id: np.ndarray
+    idf: np.ndarray
+    weight: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -63,29 +84,40 @@ class Vocabulary:
         shared = statistics.sparkSession.sparkContext.broadcast(common)
         return cls(statistics, shared, common.num_rows == statistics.count())
 
-    def weigh(self, products: DataFrame, id_column: str) -> DataFrame:
-        """Per product: its id, its ascending ``terms`` and their ``counts``, ``weights`` and ``tails``.
+    def term_weights(self, products: DataFrame) -> DataFrame:
+        """One row per ``product_id`` and ``term`` of its description, with ``term_count`` and ``weight``."""
 
-        A product's weights have length 1, or are all 0; unknown terms weigh nothing. A term's
-        tail is the length of the weights of that term and all more frequent ones.
-        """
+        def entries(batch: WeightedTerms) -> pa.RecordBatch:
+            counted = batch.counted
+            columns = batch.ids.take(counted.row), counted.terms.take(counted.term), counted.count, batch.weight
+            return pa.record_batch(list(columns), ["product_id", "term", "term_count", "weight"])
+
+        schema = "product_id string, term string, term_count bigint, weight double"
+        return self.map_weights(products, "product_id", entries, schema)
+
+    def map_weights(
+        self, products: DataFrame, id_column: str, to_rows: Callable[[WeightedTerms], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """Weigh the products batch by batch, and return the rows that ``to_rows`` makes of each batch."""
         common = self.common
 
-        @F.arrow_udf("terms array<string>, counts array<bigint>, weights array<double>, tails array<double>")
-        def weighed(texts: pa.Array, rare: pa.Array) -> pa.Array:
-            counted = count_terms(texts)
-            known = pa.concat_tables([common.value, pa.table(rare.flatten())], promote_options="default")
-            idf = np.append(known["idf"].to_numpy(), 0.0)[counted.numbers_among(known["term"])]
-            entries = counted.terms.take(counted.term), counted.count, *_weights_and_tails(counted, idf)
-            return pa.StructArray.from_arrays(map(counted.per_text, entries), ["terms", "counts", "weights", "tails"])
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counted = count_terms(batch["description"])
+                known = pa.concat_tables([common.value, pa.table(batch["rare"].flatten())], promote_options="default")
+                found = known.take(pc.index_in(counted.terms, known["term"]))
+                term_id, idf = (found[name].fill_null(0).to_numpy()[counted.term] for name in ("term_id", "idf"))
+                raw = counted.count * idf
+                lengths = np.sqrt(np.bincount(counted.row, raw * raw))
+                weight = raw / np.where(lengths > 0, lengths, 1)[counted.row]
+                yield to_rows(WeightedTerms(batch["id"], counted, term_id, idf, weight))
 
-        texts = self._with_rare_terms(products.select(F.col(id_column).alias("id"), "description"))
-        vectors = texts.select(F.col("id").alias(id_column), weighed("description", "rare").alias("vector"))
-        return vectors.select(id_column, "vector.*")
+        texts = products.select(F.col(id_column).alias("id"), "description")
+        return self._with_rare_terms(texts).mapInArrow(weigh, schema)
 
     def _with_rare_terms(self, texts: DataFrame) -> DataFrame:
-        """Add ``rare``: each known term of the description that is not common, with its idf."""
-        common, nothing = self.common, F.array().cast("array<struct<term: string, idf: double>>")
+        """Add ``rare``: the statistics of each known term of the description that is not common."""
+        common, nothing = self.common, F.array().cast("array<struct<term: string, term_id: bigint, idf: double>>")
         if self.is_all_common:
             return texts.withColumn("rare", nothing)
 
@@ -100,19 +132,6 @@ class Vocabulary:
         rare = (
             lookup(texts.mapInArrow(uncommon, "id string, term string"), self.statistics, "term")
             .groupBy("id")
-            .agg(F.collect_list(F.struct("term", "idf")).alias("rare"))
+            .agg(F.collect_list(F.struct(*_LOOKED_UP)).alias("rare"))
         )
         return texts.join(rare, "id", "left").withColumn("rare", F.coalesce("rare", nothing))
-
-
-def _weights_and_tails(counted: TermCounts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    row, raw = counted.row, counted.count * idf
-    lengths = np.sqrt(np.bincount(row, raw * raw))
-    weights = raw / np.where(lengths > 0, lengths, 1)[row]
-
-    # Equally frequent terms keep their alphabetical order, so all products agree on one order.
-    frequent_first = np.lexsort((idf, row))
-    running = np.append(0, np.cumsum(weights[frequent_first] ** 2))
-    tails = np.empty(len(weights))
-    tails[frequent_first] = np.sqrt(running[1:] - running[counted.offsets[row]])
-    return weights, tails

@@ -10,15 +10,12 @@ Queries without a useful floor are scanned against the catalog block by block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from debutcast.functions.vectors import array_sum
+from debutcast.functions.sparse_vectors import block_products, pack, sparse_dot
 from debutcast.operators.blocks import (
     among_distinct,
     best_cells,
@@ -29,14 +26,14 @@ from debutcast.operators.blocks import (
     top_k,
 )
 from debutcast.operators.joins import lookup
-from debutcast.operators.term_vectors import Vocabulary, term_statistics
+from debutcast.operators.term_vectors import Vocabulary, WeightedTerms, term_statistics
 from debutcast.session import materialize, materialize_all, side_by_side
 
 # Scores that agree to this many decimals tie.
 DECIMALS = 9
 
 # Below this many pairs, a scan is over before the postings could be joined.
-PAIRS_WORTH_AN_INDEX = 4 * 10**9
+PAIRS_WORTH_AN_INDEX = 15 * 10**8
 
 # Following one posting costs about as much as scanning this many pairs.
 SCANNED_PER_JOINED_PAIR = 1000
@@ -46,6 +43,9 @@ SCANNED_PER_JOINED_PAIR = 1000
 SEED_TAIL = 0.75
 SEED_POSTINGS = 8
 
+# A lower floor rules out too little to be useful, so terms with a shorter tail need no postings.
+LOWEST_FLOOR = 0.5
+
 # Tails are indexed in this many steps between 0 and 1, with this much room for rounding.
 TAIL_LEVELS = 64
 TAIL_SLACK = 1e-4
@@ -53,45 +53,58 @@ TAIL_SLACK = 1e-4
 # The texts of one side that a task of the scan holds at a time.
 BLOCK_ROWS = 8192
 
-# The scan multiplies a term as a dense column if this share of a block's pairs have it in
-# common, up to a number of terms; the others go through their postings.
-DENSE_SHARE = 1 / 500
-DENSE_TERMS = 768
-
 
 def nearest_texts(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` candidates of highest positive cosine: ids, ``score`` and ``rank``.
 
     Each side has its id column and ``description``. Term weights are learned from the candidates.
     """
-    spark = queries.sparkSession
+    statistics = term_statistics(candidates)
     vocabulary, searches, catalog_size = side_by_side(
-        spark, lambda: Vocabulary.of(materialize(term_statistics(candidates))), queries.count, candidates.count
+        queries.sparkSession, lambda: Vocabulary.of(materialize(statistics)), queries.count, candidates.count
     )
 
     def vectors(*sides: DataFrame) -> list[DataFrame]:
-        return [vocabulary.weigh(rows, name).drop("counts") for rows, name in zip(sides, ("query_id", "candidate_id"))]
+        return materialize_all(*(_vectors(vocabulary, *side) for side in zip(sides, ("query_id", "candidate_id"))))
 
-    def search(*sides: DataFrame) -> DataFrame:
-        return _pruned_search(*materialize_all(*vectors(*sides)), k)
+    def through_postings(*sides: DataFrame) -> DataFrame:
+        return _pruned_search(*vectors(*sides), k)
 
     if searches * catalog_size < PAIRS_WORTH_AN_INDEX:
         return _best(_scan(*vectors(queries, candidates), k), k)
-    return among_distinct(search, queries, candidates, k, "description")
+    return among_distinct(through_postings, queries, candidates, k, "description")
+
+
+def _vectors(vocabulary: Vocabulary, products: DataFrame, id_column: str) -> DataFrame:
+    """Per product: its packed ``vector``, and its ``rarest`` terms, each with an upper bound of its tail."""
+
+    def to_rows(batch: WeightedTerms) -> pa.RecordBatch:
+        # Equally frequent terms keep their alphabetical order, so all products agree on one order.
+        frequent_first = np.lexsort((batch.idf, batch.counted.row))
+        order = frequent_first[batch.weight[frequent_first] > 0]
+        row, term, weight = batch.counted.row[order], batch.term_id[order], batch.weight[order]
+        offsets = np.searchsorted(row, np.arange(len(batch.ids) + 1))
+        squares = np.append(0, np.cumsum(weight**2))
+        tail = np.sqrt(squares[1:] - squares[offsets[row]]) + TAIL_SLACK
+
+        listed = np.flatnonzero(tail >= LOWEST_FLOOR)
+        entries = pa.StructArray.from_arrays([term[listed], weight[listed], tail[listed]], ["term", "weight", "tail"])
+        rarest = pa.ListArray.from_arrays(np.searchsorted(listed, offsets).astype(np.int32), entries)
+        return pa.record_batch({id_column: batch.ids, "vector": pack(offsets, term, weight), "rarest": rarest})
+
+    schema = f"{id_column} string, vector binary, rarest array<struct<term: bigint, weight: double, tail: double>>"
+    return vocabulary.map_weights(products, id_column, to_rows, schema)
 
 
 def _pruned_search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    floors = materialize(_floors(queries, candidates, k))
+    floors = materialize(_floors(queries, candidates, k).where(F.col("floor") >= LOWEST_FLOOR))
     pairs, crowded = _reachable_pairs(queries, candidates, floors, candidates.count() // SCANNED_PER_JOINED_PAIR)
     unanswered = materialize(queries.join(floors.join(crowded, "query_id", "left_anti"), "query_id", "left_anti"))
     return _best(_score(pairs, queries, candidates).unionByName(_scan(unanswered, candidates, k)), k)
 
 
 def _entries(vectors: DataFrame) -> DataFrame:
-    """One row per term that weighs anything, with its ``weight`` and an upper bound of its ``tail``."""
-    entries = F.inline(F.arrays_zip("terms", "weights", "tails")).alias("term", "weight", "tail")
-    exploded = vectors.select("*", entries).drop("terms", "weights", "tails")
-    return exploded.where(F.col("weight") > 0).withColumn("tail", F.col("tail") + TAIL_SLACK)
+    return vectors.select("*", F.inline("rarest")).drop("vector", "rarest")
 
 
 def _floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -118,7 +131,7 @@ def _reachable_pairs(
     A query that would follow more than ``budget`` postings is left out, to be scanned instead.
     """
     key = ["term", "level"]
-    lowest = F.greatest(F.ceil(F.col("floor") / F.col("tail") * TAIL_LEVELS), F.lit(1))
+    lowest = F.ceil(F.col("floor") / F.col("tail") * TAIL_LEVELS)
     probes = (
         _entries(queries.join(floors, "query_id"))
         .where(F.col("tail") >= F.col("floor"))
@@ -134,22 +147,22 @@ def _reachable_pairs(
 
 
 def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    vector = F.map_from_arrays("terms", "weights")
-    pairs = lookup(pairs, candidates.select("candidate_id", vector.alias("candidate")), "candidate_id")
-    pairs = lookup(pairs, queries.select("query_id", vector.alias("query")), "query_id")
-    products = F.array_compact(F.map_values(F.map_zip_with("query", "candidate", lambda _, a, b: a * b)))
-    return pairs.select("query_id", "candidate_id", array_sum(products).alias("score"))
+    pairs = lookup(pairs, candidates.select("candidate_id", F.col("vector").alias("theirs")), "candidate_id")
+    pairs = lookup(pairs, queries.select("query_id", "vector"), "query_id")
+    return pairs.select("query_id", "candidate_id", sparse_dot("vector", "theirs").alias("score"))
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
-    return top_k(pairs, k, F.when(F.col("score") > 0, F.round("score", DECIMALS))).where(F.col("score") > 0)
+    is_match = F.col("score") > 0
+    return top_k(pairs, k, F.when(is_match, F.round("score", DECIMALS))).where(is_match)
 
 
 def _scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         candidate_block = candidate_block.sort_by("candidate_id")
-        parts = []
-        for chunk, scores in _block_products(query_block, candidate_block):
+        scores_of, parts = block_products(query_block["vector"], candidate_block["vector"]), []
+        for chunk in row_chunks(query_block.num_rows, candidate_block.num_rows):
+            scores = scores_of(chunk)
             close = contenders(scores, k, 2 * 10.0**-DECIMALS, np.finfo(float).tiny)
             scores = scores[:, close]
             rows, places = best_cells(np.where(scores > 0, scores.round(DECIMALS), -np.inf), k)
@@ -157,45 +170,4 @@ def _scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         return pair_table(query_block, candidate_block, parts, "score")
 
     schema = "query_id string, candidate_id string, score double"
-    return compare_blocks(queries.drop("tails"), candidates.drop("tails"), kernel, schema, BLOCK_ROWS)
-
-
-def _block_products(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """The dot products of two blocks of sparse vectors, a run of query rows at a time."""
-    terms = pc.unique(pc.list_flatten(queries["terms"]))
-    query_row, query_term, query_weight = _numbered_entries(queries, terms)
-    candidate_row, candidate_term, candidate_weight = _numbered_entries(candidates, terms)
-    postings = np.bincount(candidate_term, minlength=len(terms))
-    shares = np.bincount(query_term) * postings / (queries.num_rows * candidates.num_rows)
-    frequent = np.argsort(-shares)[: min(DENSE_TERMS, np.count_nonzero(shares >= DENSE_SHARE))]
-    column = np.full(len(terms), -1)
-    column[frequent] = np.arange(len(frequent))
-
-    def dense(size: int, row: np.ndarray, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        matrix, chosen = np.zeros((size, len(frequent))), column[term] >= 0
-        matrix[row[chosen], column[term[chosen]]] = weight[chosen]
-        return matrix
-
-    left = dense(queries.num_rows, query_row, query_term, query_weight)
-    right = dense(candidates.num_rows, candidate_row, candidate_term, candidate_weight)
-    by_term, starts = np.argsort(candidate_term), postings.cumsum() - postings
-    rare = np.flatnonzero(column[query_term] < 0)
-    for chunk in row_chunks(queries.num_rows, candidates.num_rows):
-        products = left[chunk] @ right.T
-        entries = rare[slice(*np.searchsorted(query_row[rare], [chunk.start, chunk.stop]))]
-        # Long texts can share many rare terms, so their postings are followed in portions too.
-        for portion in np.array_split(entries, postings[query_term[entries]].sum() // products.size + 1):
-            first, count = starts[query_term[portion]], postings[query_term[portion]]
-            theirs = by_term[np.repeat(first - count.cumsum() + count, count) + np.arange(count.sum())]
-            ours = np.repeat(portion, count)
-            cells = (query_row[ours] - chunk.start) * candidates.num_rows + candidate_row[theirs]
-            np.add.at(products.ravel(), cells, query_weight[ours] * candidate_weight[theirs])
-        yield chunk, products
-
-
-def _numbered_entries(block: pa.Table, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the number among ``terms`` and the weight of each entry that is among them."""
-    rows = np.repeat(np.arange(block.num_rows), pc.list_value_length(block["terms"]).to_numpy())
-    numbers = pc.index_in(pc.list_flatten(block["terms"]), terms).fill_null(-1).to_numpy()
-    known = numbers >= 0
-    return rows[known], numbers[known], pc.list_flatten(block["weights"]).to_numpy()[known]
+    return compare_blocks(queries.drop("rarest"), candidates.drop("rarest"), kernel, schema, BLOCK_ROWS)

@@ -22,7 +22,7 @@ from debutcast.functions.vectors import norm, unit_rows, vector_sum
 from debutcast.operators.blocks import among_distinct, row_chunks
 from debutcast.operators.vector_scan import NO_FLOOR, Bonus, count_above_floor, nearest_within
 from debutcast.session import materialize, side_by_side
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 # Centres are collected and broadcast, so their number has a bound: 17 MB at 32 dimensions.
 MAX_CELLS = 65_536

@@ -17,7 +17,7 @@ from debutcast.operators.actuals import current_actuals, monthly_curves
 from debutcast.operators.analog_search import usable_vectors
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS, LABEL
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def monthly_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debutcast.operators import changes
 from debutcast.sources.schemas import CATALOG_COLUMNS, EMBEDDING_DIMENSIONS
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def merge_catalog_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from debutcast.operators.term_vectors import Vocabulary, term_statistics
 from debutcast.operators.text_overlap import overlapping_texts
 from debutcast.operators.text_search import nearest_texts
 from debutcast.session import side_by_side
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def catalog_term_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,8 +26,7 @@ def catalog_term_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Warehouse(spark, out_dir)
     catalog = Warehouse(spark, data_dir).read_spread("product_catalog")
     vocabulary = Vocabulary.of(outputs.write("term_statistics", term_statistics(catalog)))
-    entries = F.inline(F.arrays_zip("terms", "counts", "weights")).alias("term", "term_count", "weight")
-    return outputs.write("catalog_term_vectors", vocabulary.weigh(catalog, "product_id").select("product_id", entries))
+    return outputs.write("catalog_term_vectors", vocabulary.term_weights(catalog))
 
 
 def learn_description_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

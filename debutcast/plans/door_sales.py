@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from debutcast.operators import door_sales
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def weekly_to_monthly_actuals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

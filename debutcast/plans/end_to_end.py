@@ -20,7 +20,7 @@ from debutcast.operators.signatures import blend_curves
 from debutcast.plans.descriptions import nearest_analogs_by_text
 from debutcast.session import side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def forecast_end_to_end_resumable(

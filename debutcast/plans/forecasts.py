@@ -15,7 +15,7 @@ from debutcast.plans.signatures import weekly_shape_signatures
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.csv_files import CsvTable
 from debutcast.sources.schemas import SCHEMAS
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def forecast_new_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

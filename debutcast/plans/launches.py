@@ -9,7 +9,7 @@ from debutcast.models import seasonality
 from debutcast.models.shape_clusters import cluster_shapes
 from debutcast.operators import actuals
 from debutcast.session import materialize
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def build_actuals_from_launch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from debutcast.session import materialize, side_by_side
 from debutcast.sources.csv_files import check_csv_files
 from debutcast.sources.csv_records import accepted, all_rejected, check_feed, rejected
 from debutcast.sources.schemas import LABEL, ROW_KEYS, TIMESTAMP
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 # What is summed over each loaded table, to be compared with the sender's own total.
 CONTROL_TOTALS = {

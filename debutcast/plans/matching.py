@@ -21,7 +21,7 @@ from debutcast.operators.matches import (
 from debutcast.operators.vector_index import VectorIndex
 from debutcast.session import side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def create_blend_ratios(

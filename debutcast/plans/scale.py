@@ -13,7 +13,7 @@ from debutcast.operators.accuracy import error_measures
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.saved_models import SavedModel
 from debutcast.sources.schemas import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def build_scale_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from debutcast.operators.matches import QUERY, category_check, matched_items, wi
 from debutcast.operators.signatures import AGE
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import TIMESTAMP
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 def generate_shape_signatures(

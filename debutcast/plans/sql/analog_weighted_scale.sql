@@ -1,6 +1,7 @@
 WITH ${weighted_matches},
 analogs AS (SELECT * FROM weighted_matches JOIN scale_features USING (item_id) WHERE units_actual_6m_target IS NOT NULL)
-SELECT new_product_id, count(weight) AS analog_count, sum(weight * a.units_actual_6m_target) / sum(weight) AS scale_units,
+SELECT new_product_id, count(weight) AS analog_count,
+       sum(weight * a.units_actual_6m_target) / sum(weight) AS scale_units,
        own.door_count * sum(weight * a.units_actual_6m_target / a.door_count) FILTER (a.door_count > 0)
            / sum(weight) FILTER (a.door_count > 0) AS door_adjusted_units
 FROM new_products

@@ -3,7 +3,8 @@ ${vectors},
 items AS (SELECT * FROM candidates JOIN launch_months ON item_id = product_id WHERE age = 0),
 ranked AS (
     SELECT t.item_id, c.item_id AS analog_id,
-           row_number() OVER (PARTITION BY t.item_id ORDER BY list_cosine_similarity(t.vector, c.vector) DESC, c.item_id)
+           row_number() OVER (PARTITION BY t.item_id
+               ORDER BY list_cosine_similarity(t.vector, c.vector) DESC, c.item_id)
                AS place
     FROM items t JOIN items c USING (category, subcategory)
     WHERE date_diff('month', c.month_start, t.month_start) >= 6
@@ -18,6 +19,7 @@ months AS (
     JOIN launch_months analog ON analog.item_id = analog_id AND analog.age = own.age
     GROUP BY ALL
 )
-SELECT analog_count, count(DISTINCT item_id) AS item_count, sum(abs(f - a)) / sum(abs(a)) AS wape, sum(f - a) / sum(a) AS bias
+SELECT analog_count, count(DISTINCT item_id) AS item_count, sum(abs(f - a)) / sum(abs(a)) AS wape,
+       sum(f - a) / sum(a) AS bias
 FROM counts LEFT JOIN months USING (analog_count)
 GROUP BY analog_count

@@ -7,4 +7,5 @@ used AS (
 SELECT first_day + 7 * week::INT AS week_start, fiscal_year, period_number AS fiscal_period,
        ((week_start - year_start) // 7 + 1)::INT AS fiscal_week, first_day AS period_start, weeks AS weeks_in_period,
        date_trunc('month', week_start)::DATE AS month_start
-FROM (SELECT *, unnest(range(weeks)) AS week FROM fiscal_periods JOIN used ON year_start BETWEEN first_year AND last_year)
+FROM (SELECT *, unnest(range(weeks)) AS week FROM fiscal_periods
+    JOIN used ON year_start BETWEEN first_year AND last_year)

@@ -8,7 +8,8 @@ placed AS (
     UNION
     SELECT item_id, 'calendar_minimum', number - min(number) OVER (PARTITION BY item_id) FROM months
     UNION
-    SELECT item_id, 'launch_week', number - planned + if(planned - number > 6, 12, 0) FROM months WHERE planned IS NOT NULL
+    SELECT item_id, 'launch_week', number - planned + if(planned - number > 6, 12, 0)
+    FROM months WHERE planned IS NOT NULL
 )
 SELECT item_id, alignment, list(place::INT ORDER BY place) AS offsets,
        min(place) = 0 AND max(place) = count(*) - 1 AS is_sequential

@@ -2,7 +2,8 @@ WITH ${current_actuals},
 ${fiscal_periods},
 months AS (
     SELECT item_id, date_trunc('week', last_day(month_start) + 7)::DATE AS boundary_date,
-           (sum(coalesce(units_actual_month, 0)) OVER (PARTITION BY item_id ORDER BY month_start))::BIGINT AS monthly_units
+           (sum(coalesce(units_actual_month, 0)) OVER (PARTITION BY item_id ORDER BY month_start))::BIGINT
+               AS monthly_units
     FROM current_actuals
 ),
 periods AS (

@@ -1,7 +1,8 @@
 -- The rows of "found" with both texts and the Jaccard similarity of their tokens.
 described_matches AS (
     SELECT * EXCLUDE (ours, theirs),
-           coalesce(len(list_intersect(ours, theirs)) / nullif(len(list_distinct(ours || theirs)), 0), 0) AS ai_similarity
+           coalesce(len(list_intersect(ours, theirs)) / nullif(len(list_distinct(ours || theirs)), 0), 0)
+               AS ai_similarity
     FROM (
         SELECT query_product_id, matched_product_id, c.title, c.description, n.description AS query_description,
                match_score,

@@ -7,7 +7,8 @@ query_terms AS (
     GROUP BY new_product_id, term, idf
 ),
 query_weights AS (
-    SELECT new_product_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY new_product_id)) AS weight FROM query_terms
+    SELECT new_product_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY new_product_id)) AS weight
+    FROM query_terms
 ),
 scores AS (
     SELECT new_product_id, product_id, sum(q.weight * c.weight) AS match_score

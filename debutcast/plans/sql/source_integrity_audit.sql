@@ -1,5 +1,6 @@
 WITH all_rows AS (
-    SELECT 'monthly_actuals' AS table_name, item_id, copies FROM (SELECT *, count(*) AS copies FROM monthly_actuals GROUP BY ALL)
+    SELECT 'monthly_actuals' AS table_name, item_id, copies
+    FROM (SELECT *, count(*) AS copies FROM monthly_actuals GROUP BY ALL)
     UNION ALL
     SELECT 'period_actuals', item_id, copies FROM (SELECT *, count(*) AS copies FROM period_actuals GROUP BY ALL)
     UNION ALL

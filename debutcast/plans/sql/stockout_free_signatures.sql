@@ -1,6 +1,7 @@
 WITH ${signatures},
 clean AS (
-    SELECT query_product_id, age AS normalized_month, count(*) AS analogs, sum(weight * units / total) / sum(weight) AS share
+    SELECT query_product_id, age AS normalized_month, count(*) AS analogs,
+           sum(weight * units / total) / sum(weight) AS share
     FROM analog_months
     WHERE (oos_weeks > 0) IS NOT TRUE
     GROUP BY ALL

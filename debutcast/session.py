@@ -89,6 +89,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    """The Hadoop status of every file or folder that matches a pattern."""
+    file_system, path = locate(spark, pattern)
+    return list(file_system.globStatus(path) or [])
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     shared_folder(spark)

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructField, StructType
 
 from debutcast.sources.csv_records import check_fields
 from debutcast.sources.schemas import TEXT, file_schema
-from debutcast.sources.tables import MARK_SUCCESS, Table, file_stream
+from debutcast.sources.tables import MARK_SUCCESS, Table
+from debutcast.sources.warehouse import file_stream
 
 _DIALECT = {
     "header": True,

@@ -7,7 +7,7 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 
 class SavedModel:

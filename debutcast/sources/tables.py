@@ -1,4 +1,4 @@
-"""Named Parquet tables in a folder, on any file system that Spark can reach.
+"""Parquet tables that can be replaced or merged into safely, on any file system that Spark can reach.
 
 Overwriting a Parquet folder in place destroys the table if the job stops halfway. Here
 every write goes to a new numbered folder instead, and counts once Spark has marked it
@@ -7,19 +7,17 @@ with ``_SUCCESS``. Nothing is ever deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from debutcast.functions.measures import is_true, or_zero
-from debutcast.session import fresh_folder, locate
-from debutcast.sources.schemas import BOOLEAN, INT, SCHEMAS
+from debutcast.session import list_files
+from debutcast.sources.schemas import BOOLEAN, INT
 
 # A merge stores only its own rows. After this many the table is written whole again.
 MERGES_BETWEEN_REWRITES = 8
@@ -27,12 +25,6 @@ MERGES_BETWEEN_REWRITES = 8
 # A cluster may have switched the marker off, so every write asks for it.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# A delivery is spread in parts of at least the smaller size, unless a scan gives each core the larger.
-SMALLEST_PART_BYTES, SCAN_PART_BYTES = 512 << 10, 128 << 20
-
-# Where no outside search has delivered matches, those of ``create_blend_ratios`` are read instead.
-STAND_INS = {"analog_matches": "lookup_blend_ratios"}
-
 _VERSION_FOLDER = re.compile(r"v(\d+)-(full|merge)(?:-(\w+))?")
 _MERGE_FIELDS = [StructField("_version", INT), StructField("_removed", BOOLEAN)]
 
@@ -57,7 +49,7 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The finished writes, oldest first."""
-        markers = _matching(self.spark, self.path, "v*/_SUCCESS")
+        markers = list_files(self.spark, f"{self.path}/v*/_SUCCESS")
         return self._parse([marker.getPath().getParent().getName() for marker in markers])
 
     def exists(self) -> bool:
@@ -140,7 +132,7 @@ class Table:
         return self.spark.read.parquet(merge.path).schema["_version"].metadata["key"]
 
     def _next_number(self) -> int:
-        folders = _matching(self.spark, self.path, "v*")
+        folders = list_files(self.spark, f"{self.path}/v*")
         begun = self._parse([folder.getPath().getName() for folder in folders])
         return begun[-1].number + 1 if begun else 1
 
@@ -148,83 +140,3 @@ class Table:
         found = filter(None, map(_VERSION_FOLDER.fullmatch, names))
         versions = [Version(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in found]
         return sorted(versions, key=lambda version: version.number)
-
-
-class Warehouse:
-    """A folder of tables: delivered ones at ``NAME.parquet`` and stored ones at ``NAME``.
-
-    Without a ``root`` it is a new folder under ``spark.checkpoint.dir``.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = str(root).rstrip("/") if root else fresh_folder(spark, "tables")
-
-    def path(self, name: str) -> str:
-        """Where the table, model or file set of this name lies."""
-        return f"{self.root}/{name}"
-
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        """The stored table of this name, which need not exist yet."""
-        return Table(self.spark, self.path(name), key)
-
-    def read(self, name: str) -> DataFrame:
-        """The delivered table if there is one, else the stored one, with all declared columns."""
-        delivered = self.path(f"{name}.parquet")
-        file_system, path = locate(self.spark, delivered)
-        if file_system.exists(path):
-            reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-            return reader.parquet(delivered)
-        if name in STAND_INS and not self.table(name).exists() and self.table(STAND_INS[name]).exists():
-            return self.read(STAND_INS[name]).select(SCHEMAS[name].names)
-        rows = self.table(name).read()
-        missing = [field for field in SCHEMAS.get(name, []) if field.name not in rows.columns]
-        return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in missing))
-
-    def read_spread(self, name: str) -> DataFrame:
-        """As ``read``, for costly work on each row of a table whose first column is unique.
-
-        A delivery of a few moderate files would keep only as many cores busy, so its rows are
-        dealt out to all of them first. Larger tables are read as they lie.
-        """
-        rows = self.read(name)
-        file_system, path = locate(self.spark, self.path(f"{name}.parquet"))
-        if not file_system.exists(path):
-            return rows
-        delivery, cores = file_system.getContentSummary(path), self.spark.sparkContext.defaultParallelism
-        parts = min(cores, delivery.getLength() // SMALLEST_PART_BYTES)
-        if parts <= delivery.getFileCount() or delivery.getLength() >= cores * SCAN_PART_BYTES:
-            return rows
-        return rows.repartition(parts, rows.columns[0])
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Overwrite a stored table and return its rows."""
-        return self.table(name).overwrite(rows)
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A delivered table as a stream of the files that arrive in it."""
-        if not _matching(self.spark, self.root, f"{name}.parquet"):
-            raise FileNotFoundError(f"no delivered table at {self.path(name)}.parquet")
-        # Given as a pattern, the table may be a single file as well as a folder.
-        return file_stream(self.spark, files_per_batch).schema(SCHEMAS[name]).parquet(self.path(f"{{{name}.parquet}}"))
-
-    def fingerprint(self, names: Sequence[str], *settings: object) -> str:
-        """A short digest that changes with the files of these tables or with the settings."""
-        state: list[object] = list(settings)
-        for name in names:
-            state.append(self.table(name).versions()[-1:])
-            file_system, path = locate(self.spark, self.path(f"{name}.parquet"))
-            if file_system.exists(path):
-                size = file_system.getContentSummary(path).getLength()
-                state.append((self.root, size, file_system.getFileStatus(path).getModificationTime()))
-        return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
-
-
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader of arriving files, which takes all that are waiting unless given a number per batch."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-
-
-def _matching(spark: SparkSession, folder: str, pattern: str) -> list:
-    file_system, path = locate(spark, f"{folder}/{pattern}")
-    return list(file_system.globStatus(path) or [])

@@ -16,7 +16,7 @@ from debutcast.operators.analog_search import (
 from debutcast.operators.changes import latest, merge_edits
 from debutcast.operators.matches import MATCH, QUERY
 from debutcast.sources.schemas import BIGINT, EMBEDDING_DIMENSIONS
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from debutcast.streaming.running import catch_up, each_batch
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 
 # State on disk rather than on the heap, saved as a log of changes rather than whole.
 _STATE_SETTINGS = {

@@ -14,7 +14,7 @@ from debutcast.session import materialize
 from debutcast.sources.csv_files import check_arriving_csv_files
 from debutcast.sources.csv_records import accepted, check_feed, rejected
 from debutcast.sources.schemas import file_schema
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from debutcast.streaming.running import catch_up, each_batch
 
 

@@ -89,7 +89,8 @@ class _Draw(random.Random):
     def text(self):
         if self.random() < 0.2:
             return self.choice(ODD_TEXTS)
-        return self.skewed(["Wool sock, warm", *(" ".join(self.choices(WORDS, k=self.randint(1, 9))) for _ in range(9))])
+        phrases = [" ".join(self.choices(WORDS, k=self.randint(1, 9))) for _ in range(9)]
+        return self.skewed(["Wool sock, warm", *phrases])
 
     def attributes(self):
         return {
@@ -168,7 +169,9 @@ class _Draw(random.Random):
             unchanged = self.skewed(catalog[:40])
             product = self.choice([unchanged["product_id"]] * 6 + ["added", "N2"])
             deletes = self.random() < 0.25
-            row = {} if deletes else self.choice([unchanged, {**unchanged, "description": self.text()}, self.attributes()])
+            row = {}
+            if not deletes:
+                row = self.choice([unchanged, {**unchanged, "description": self.text()}, self.attributes()])
             moments = {name: datetime(2026, 5, self.randint(1, 9)) for name in ("edited_at", "received_at")}
             edits.append({**row, **moments, "edit_id": edit_id, "is_delete": deletes, "product_id": product})
         return edits
@@ -197,7 +200,8 @@ class _Draw(random.Random):
                 if self.random() < 0.02:
                     continue
                 shared = {"item_id": item, "title": self.choice(ODD_TEXTS)}
-                month = {**shared, "month_start": date(2024 + (first_month + age) // 12, (first_month + age) % 12 + 1, 1)}
+                years, months = divmod(first_month + age, 12)
+                month = {**shared, "month_start": date(2024 + years, months + 1, 1)}
                 period = {
                     **shared,
                     "period_start": monday + timedelta(age * 13 // 3 * 7 + self.choice([0] * 9 + [2])),
@@ -233,7 +237,8 @@ class _Draw(random.Random):
                 '"' + field.replace('"', '""') + '"' if set(field) & set('",\r\n') or self.random() < 0.2 else field
                 for field in fields
             )
-            broken = [None, "", " ", text + ",", text + "\n", text[: len(text) // 2], f'"{text}', f'a"b{text}', f'"a"{text}']
+            broken = [None, "", " ", text + ",", text + "\n", text[: len(text) // 2]]
+            broken += [f'"{text}', f'a"b{text}', f'"a"{text}']
             records.append(
                 {
                     "record_id": record_id,

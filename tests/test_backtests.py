@@ -7,15 +7,16 @@ from debutcast.models.scale_model import DEFAULT, out_of_fold_predictions
 from debutcast.operators.actuals import monthly_curves
 from debutcast.plans.accuracy import backtest_analog_count, backtest_forecast_methods
 from debutcast.sources.schemas import LABEL
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from tests.helpers import STATEMENTS, input_rows, run_sql, tuples, unit_vectors
 
 
 def launches_with_forerunners(spark, data_dir, count):
     """Per tested item: its monthly units, and those of its nearest forerunners."""
-    curves = {row["item_id"]: row for row in monthly_curves(Warehouse(spark, data_dir).read("monthly_actuals")).collect()}
+    actuals, catalog = Warehouse(spark, data_dir).read("monthly_actuals"), input_rows(data_dir, "product_catalog")
+    curves = {row["item_id"]: row for row in monthly_curves(actuals).collect()}
     vectors = unit_vectors(data_dir, "product_catalog", "product_id")
-    shelves = {row["product_id"]: (row["category"], row["subcategory"]) for row in input_rows(data_dir, "product_catalog")}
+    shelves = {row["product_id"]: (row["category"], row["subcategory"]) for row in catalog}
     items = [item for item in vectors if item in curves and None not in shelves[item]]
     for item in items:
         peers = [other for other in items if shelves[other] == shelves[item]]

@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from debutcast.functions import sparse_vectors
 from debutcast.functions.term_counts import count_terms
 from debutcast.functions.text import has_tokens, tokens
 from debutcast.models.text_model import TextModel
 from debutcast.operators import text_overlap, text_search
 from debutcast.plans import descriptions
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from tests.awkward_tables import ODD_TEXTS
 from tests.helpers import STATEMENTS, assert_same_rows, deliver, described, input_rows, match, run_sql, tuples
 
@@ -38,7 +39,8 @@ def test_tasks_count_the_same_tokens_as_spark_finds(spark, configure, icu):
     texts = [*ODD_TEXTS, "b a B\x00a 2in1", *capitals, "x".join(capitals)]
     rows = spark.createDataFrame([(text,) for text in texts], "text string").select(tokens("text"), has_tokens("text"))
     counted = count_terms(pa.array(texts))
-    terms, counts = (counted.per_text(values).to_pylist() for values in (counted.terms.take(counted.term), counted.count))
+    terms = counted.per_text(counted.terms.take(counted.term)).to_pylist()
+    counts = counted.per_text(counted.count).to_pylist()
     for (found, any_found), *ours in zip(rows.collect(), terms, counts, strict=True):
         assert list(zip(*ours)) == sorted(Counter(found).items())
         assert bool(any_found) == bool(found)
@@ -49,7 +51,7 @@ def test_tasks_count_the_same_tokens_as_spark_finds(spark, configure, icu):
 def test_pruned_text_search_is_exact(spark, request, monkeypatch, tables, join_cost):
     monkeypatch.setattr(text_search, "PAIRS_WORTH_AN_INDEX", 0)
     monkeypatch.setattr(text_search, "SCANNED_PER_JOINED_PAIR", join_cost)
-    monkeypatch.setattr(text_search, "DENSE_TERMS", 5)
+    monkeypatch.setattr(sparse_vectors, "DENSE_TERMS", 5)
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(STATEMENTS["nearest_analogs_by_text"], data_dir)
     assert_same_rows(descriptions.nearest_analogs_by_text(spark, data_dir), expected)
@@ -108,7 +110,8 @@ def test_vectors_of_blank_unknown_and_equal_texts(spark, tmp_path):
         new_products=described("new_product_id", same="WOOL, Sock!", unknown="parka", null=None),
     )
     outputs = Warehouse(spark, tmp_path / "out")
-    vectors = dict(tuples(descriptions.learn_description_embeddings(spark, data_dir, outputs.root), "product_id", "embedding"))
+    embeddings = descriptions.learn_description_embeddings(spark, data_dir, outputs.root)
+    vectors = dict(tuples(embeddings, "product_id", "embedding"))
     assert vectors["blank"] is None and vectors["null"] is None
     assert vectors["unknown"] == [0.0] * 64
     assert vectors["same"] == vectors["A"]
@@ -127,7 +130,7 @@ def test_paraphrases_without_a_shared_word_count_as_similar(spark, tmp_path):
         tmp_path,
         product_catalog=described("product_id", **catalog),
         new_products=described("new_product_id", N=" ".join(themes[0][:4])),
-        analog_matches=[match("N", product, None) for product in ("reworded", "reworded", "unrelated", "blank", "ghost")],
+        analog_matches=[match("N", item, None) for item in ("reworded", "reworded", "unrelated", "blank", "ghost")],
     )
     rows = tuples(descriptions.semantic_pair_similarity(spark, data_dir), "matched_product_id", "semantic_similarity")
     scores = dict(rows)
@@ -138,7 +141,8 @@ def test_paraphrases_without_a_shared_word_count_as_similar(spark, tmp_path):
 @pytest.mark.parametrize("job", ["catalog_term_vectors", "nearest_analogs_by_text", "similar_descriptions_approximate"])
 def test_a_catalog_without_any_token_matches_nothing(spark, tmp_path, job):
     catalog, new_products = described("product_id", A=None, B="軽い"), described("new_product_id", N="sock", M="")
-    assert getattr(descriptions, job)(spark, deliver(tmp_path, product_catalog=catalog, new_products=new_products)).isEmpty()
+    data_dir = deliver(tmp_path, product_catalog=catalog, new_products=new_products)
+    assert getattr(descriptions, job)(spark, data_dir).isEmpty()
 
 
 def test_new_products_without_any_token_match_nothing(spark, tmp_path):

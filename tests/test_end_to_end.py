@@ -5,7 +5,7 @@ import pytest
 from debutcast.__main__ import main
 from debutcast.plans import end_to_end
 from debutcast.plans.end_to_end import forecast_end_to_end_resumable
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.helpers import STATEMENTS, assert_same_rows, deliver, launch, run_sql, tuples
 
@@ -66,7 +66,8 @@ def tables(spark, tmp_path):
 
 
 def test_single_jobs_build_on_each_others_tables(spark, tables):
-    for job in ("embed_products", "create_blend_ratios --dimensions 64", "generate_shape_signatures", "forecast_new_products"):
+    jobs = "embed_products", "create_blend_ratios --dimensions 64", "generate_shape_signatures", "forecast_new_products"
+    for job in jobs:
         main([*job.split(), tables, "--out-dir", tables, "--show", "0"])
     stored = Warehouse(spark, tables)
     shares = tuples(stored.read("product_shape_signatures"), "normalized_month", "blended_pct_of_6m_normalized")

@@ -9,7 +9,7 @@ from debutcast.operators.actuals import monthly_curves
 from debutcast.plans.door_sales import door_rate_quantiles_approximate
 from debutcast.plans.launches import launch_seasonality_fit, launch_shape_clusters
 from debutcast.plans.signatures import seasonally_adjusted_signatures
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from tests.helpers import deliver, launch, match, run_sql, tuples
 
 BY_AGE, BY_MONTH = np.array([2, 8, 4, 3, 2, 1]), np.array([1, 1, 2, 3, 5, 5, 4, 3, 2, 2, 6, 9])
@@ -69,7 +69,8 @@ def seasonal_units(month):
 
 
 def deliver_a_launch_per_month(folder, **tables):
-    launches = [launch(str(month), 2025, month + 1, (seasonal_units(month) * (month + 3)).tolist()) for month in range(12)]
+    sales = [(seasonal_units(month) * (month + 3)).tolist() for month in range(12)]
+    launches = [launch(str(month), 2025, month + 1, units) for month, units in enumerate(sales)]
     seasons = [{"item_id": str(month), "season": "Warm"} for month in range(12)]
     return deliver(folder, monthly_actuals=sum(launches, []), scale_features=seasons, **tables)
 
@@ -78,7 +79,7 @@ def test_analogs_of_other_months_give_the_shape_of_the_planned_month(spark, tmp_
     data_dir = deliver_a_launch_per_month(
         tmp_path,
         new_products=[{"new_product_id": "N", "planned_launch_date": date(2026, 3, 9)}, {"new_product_id": "undated"}],
-        analog_matches=[match(product, item, 0.5) for product in ("N", "undated") for item in ("9", "9", "11", "ghost")],
+        analog_matches=[match(new, item, 0.5) for new in ("N", "undated") for item in ("9", "9", "11", "ghost")],
     )
     months = seasonally_adjusted_signatures(spark, data_dir).toPandas().sort_values("normalized_month")
     march, october, december = (seasonal_units(month) / seasonal_units(month).sum() for month in (2, 9, 11))

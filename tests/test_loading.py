@@ -7,7 +7,7 @@ import pytest
 from debutcast.operators.actuals import current_actuals
 from debutcast.plans.loading import load_csv_files, load_source_tables, quarantine_csv_records
 from debutcast.sources.csv_files import CsvTable
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from tests.awkward_tables import ODD_TEXTS
 from tests.helpers import assert_same_rows, deliver, tuples
 
@@ -91,7 +91,8 @@ def test_files_are_loaded_by_heading_and_faulty_records_set_aside(spark, tmp_pat
 def test_a_new_product_sheet_may_call_its_id_product_id(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     path.write_bytes(b"product_id,price_usd\r\nN1,9.5\r\n")
-    assert tuples(load_csv_files(spark, str(path), table="new_products"), "new_product_id", "price_usd") == [("N1", 9.5)]
+    loaded = load_csv_files(spark, str(path), table="new_products")
+    assert tuples(loaded, "new_product_id", "price_usd") == [("N1", 9.5)]
     with pytest.raises(ValueError, match="item_id"):
         load_csv_files(spark, str(path), table="scale_features")
 

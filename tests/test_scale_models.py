@@ -7,7 +7,7 @@ import pytest
 from debutcast.plans import forecasts, scale
 from debutcast.sources.saved_models import SavedModel
 from debutcast.sources.schemas import LABEL, NUMERIC_FEATURES
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from tests.helpers import STATEMENTS, assert_same_rows, deliver, input_rows, run_sql, tuples
 
 
@@ -109,7 +109,8 @@ def test_explanations_name_the_real_levers_and_add_up_to_the_prediction(spark, t
     assert rows[rows.scope == "overall"].sort_values("importance_rank").feature.tolist()[:2] == ["door_count", "brand"]
     explained = rows[rows.scope == "item"]
     assert len(explained) == 2 * 21
-    assert explained.baseline_units.tolist() == pytest.approx([np.exp(np.log([item[LABEL] for item in items]).mean())] * 42)
+    typical_units = np.exp(np.log([item[LABEL] for item in items]).mean())
+    assert explained.baseline_units.tolist() == pytest.approx([typical_units] * 42)
     wide = explained[explained.item_id == "wide"].set_index("feature")
     assert wide.log_effect["door_count"] > 0 > wide.log_effect["brand"]
     assert wide.baseline_units.iloc[0] * np.exp(wide.log_effect.sum()) == pytest.approx(850 * 20, rel=0.05)
@@ -135,6 +136,7 @@ def test_a_forecast_is_the_analogs_shape_times_one_learned_scale(spark, request,
 def test_monthly_ranges_enclose_the_median_case(spark, sample_dir):
     months = forecasts.forecast_monthly_ranges(spark, sample_dir).toPandas()
     assert months.eval("0 <= monthly_units_p10 <= monthly_units_p50 <= monthly_units_p90").all()
-    both = months.merge(forecasts.forecast_new_products(spark, sample_dir).toPandas(), "outer", list(months.columns[:3]))
+    single_case = forecasts.forecast_new_products(spark, sample_dir).toPandas()
+    both = months.merge(single_case, "outer", list(months.columns[:3]))
     assert len(both) == len(months)
     assert both.monthly_units_p50_x.sum() == pytest.approx(both.monthly_units_p50_y.sum(), rel=0.05)

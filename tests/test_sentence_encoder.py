@@ -64,7 +64,8 @@ def encoder_dir(tmp_path_factory):
 
 
 def test_all_of_a_long_text_counts_and_padding_does_not(spark, encoder_dir):
-    texts = {"long": "parka " * 300 + "scarf " * 400, "short": "sneaker", "unknown": "zzz", "blank": " \n", "null": None}
+    long = "parka " * 300 + "scarf " * 400
+    texts = {"long": long, "short": "sneaker", "unknown": "zzz", "blank": " \n", "null": None}
     products = spark.createDataFrame(list(texts.items()), "product_id string, description string").coalesce(1)
     assert dict(tuples(SentenceEncoder(encoder_dir, window=8).embed(products))) == {
         "long": pytest.approx([0, 0.6, 0.8]),

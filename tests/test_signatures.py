@@ -7,7 +7,7 @@ from debutcast.operators.matches import with_blend_ratios
 from debutcast.operators.signatures import blend_shape_rows, shape_rows
 from debutcast.plans import signatures
 from debutcast.plans.matching import match_category_check
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, deliver, launch, match, tuples
 
 # A worked example: each analog's launch month and week, monthly units and blend ratio, and the
@@ -31,17 +31,23 @@ SIGNATURE = [
 def example_dir(tmp_path):
     return deliver(
         tmp_path / "in",
-        monthly_actuals=[row for item, (month, _, units, _) in ANALOGS.items() for row in launch(item, 2025, month, units)],
+        monthly_actuals=[
+            row for item, (month, _, units, _) in ANALOGS.items() for row in launch(item, 2025, month, units)
+        ],
         scale_features=[
             {"item_id": item, "launch_abs_week": week, "units_actual_6m_target": sum(units)}
             for item, (_, week, units, _) in ANALOGS.items()
         ],
-        analog_matches=[match("N1", item, ratio / 40) for item, (*_, ratio) in ANALOGS.items()] + [match("N2", "A", 0.5)],
+        analog_matches=[
+            *(match("N1", item, ratio / 40) for item, (*_, ratio) in ANALOGS.items()),
+            match("N2", "A", 0.5),
+        ],
     )
 
 
 def shares_of(result, product, column):
-    return [share for _, share in tuples(result.where(F.col("query_product_id") == product), "normalized_month", column)]
+    months = result.where(F.col("query_product_id") == product)
+    return [share for _, share in tuples(months, "normalized_month", column)]
 
 
 def test_both_alignments_give_the_worked_signature(spark, example_dir):
@@ -72,11 +78,12 @@ def test_category_check_tells_any_from_all(spark, tmp_path):
         return {key: name, "category": "Shoes", "subcategory": subcategory}
 
     wanted = {"all": "Boots", "some": "Boots", "none": "Boots", "absent": "Boots", "null": None}
+    stocked = {"boot": "Boots", "clog": "Clogs", "blank": None}
     pairs = ["all boot", "some boot", "some clog", "none clog", "absent ghost", "null blank"]
     data_dir = deliver(
         tmp_path,
         new_products=[product("new_product_id", *entry) for entry in wanted.items()],
-        product_catalog=[product("product_id", *entry) for entry in [("boot", "Boots"), ("clog", "Clogs"), ("blank", None)]],
+        product_catalog=[product("product_id", *entry) for entry in stocked.items()],
         analog_matches=[match(*pair.split(), 0.5) for pair in pairs],
     )
     assert tuples(match_category_check(spark, data_dir), "query_product_id", "passed", "all_agree") == [

@@ -53,7 +53,7 @@ def test_ranks_match_a_global_window(skewed):
 
 
 def test_order_statistics_match_the_built_in_aggregates(skewed):
-    expected = skewed.groupBy("key").agg(*(aggregate("value") for aggregate in (F.count, F.min, F.max, F.avg, F.median)))
+    expected = skewed.groupBy("key").agg(*(measure("value") for measure in (F.count, F.min, F.max, F.avg, F.median)))
     found = order_statistics(skewed, ["key"], "value")
     assert_same_rows(found, expected.toDF(*found.columns))
 

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from debutcast.jobs import JOBS
 from debutcast.sources.schemas import file_schema
-from debutcast.sources.tables import Table, Warehouse
+from debutcast.sources.tables import Table
+from debutcast.sources.warehouse import Warehouse
 from debutcast.streaming.sales import stream_forecast_tracking, stream_load_actuals_files
 from tests.awkward_tables import awkward_tables
 from tests.helpers import STATEMENTS, assert_same_rows, deliver, launch, run_sql, tuples

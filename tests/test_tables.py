@@ -5,12 +5,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from debutcast.jobs import JOBS
 from debutcast.operators.actuals import MONTH_KEY
 from debutcast.operators.changes import edited_catalog, merge_latest
 from debutcast.plans.catalog import merge_catalog_edits
 from debutcast.session import SHARED_FOLDER_SETTING, shared_folder
 from debutcast.sources import tables
-from debutcast.sources.tables import Table, Warehouse
+from debutcast.sources.schemas import SCHEMAS
+from debutcast.sources.tables import Table
+from debutcast.sources.warehouse import Warehouse
 from tests.helpers import STATEMENTS, assert_same_rows, deliver, run_sql, tuples
 
 
@@ -63,6 +66,22 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
         Warehouse(spark, tmp_path).read("new_products")
 
 
+def test_a_read_can_be_narrowed_to_some_keys(table, rows):
+    table.overwrite(rows(("a", 1), ("b", 2), ("c", 3)))
+    table.merge(rows(("a", 4), ("d", 5)), touched=rows(("b", 0)))
+    assert tuples(table.read(only=rows(("a", 0), ("b", 0), ("c", 0)).select("key"))) == [("a", 4), ("c", 3)]
+
+
+def test_jobs_read_the_tables_of_a_database(spark, awkward_dir):
+    spark.sql("CREATE DATABASE retail")
+    for name in SCHEMAS:
+        spark.catalog.createTable(f"retail.{name}", f"{awkward_dir}/{name}.parquet")
+    for job in ("forecast_end_to_end_resumable", "stream_forecast_tracking"):
+        assert_same_rows(JOBS[job](spark, "database:retail"), run_sql(STATEMENTS[job], awkward_dir))
+    with pytest.raises(ValueError, match="needs a folder"):
+        merge_catalog_edits(spark, awkward_dir, "database:retail")
+
+
 def test_batches_of_actuals_can_be_merged_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     actuals = Warehouse(spark, awkward_dir).read("monthly_actuals")
     stored = Table(spark, str(tmp_path), MONTH_KEY)

@@ -10,7 +10,7 @@ from debutcast.operators.blocks import among_distinct
 from debutcast.operators.vector_index import VectorIndex
 from debutcast.operators.vector_scan import nearest_within
 from debutcast.plans.matching import create_blend_ratios, nearest_analogs_approximate, nearest_analogs_with_hints
-from debutcast.sources.tables import Warehouse
+from debutcast.sources.warehouse import Warehouse
 from tests.helpers import STATEMENTS, assert_same_rows, deliver, run_sql, tuples, unit_vectors
 
 
