@@ -1,6 +1,6 @@
 """A latent semantic model of product descriptions.
 
-Each term gets a dense vector from the leading directions of the catalog's TF-IDF matrix, so
+Each term gets a dense vector from the leading directions of the catalog's term matrix, so
 terms that occur in the same kinds of description point the same way. A text's vector is the
 weighted sum of its terms' vectors. The directions come from randomised subspace iteration
 (Halko, Martinsson and Tropp, 2011): each pass reads the catalog once and shuffles only one
@@ -48,8 +48,9 @@ class TextModel:
         """
         vocabulary = most_frequent_terms(term_statistics(products), MAX_TERMS)
         start = np.random.default_rng(0).normal(size=(dimensions, vocabulary.num_rows))
-        # The small addition lets a term that is in every description still count.
-        model = cls(vocabulary["term"].combine_chunks(), vocabulary["idf"].to_numpy() + 0.1, start)
+        # One over the root of its frequency gives every term the same pull on the directions.
+        # Under plain idf, the boilerplate words of a large catalog would take them all.
+        model = cls(vocabulary["term"].combine_chunks(), np.exp(vocabulary["idf"].to_numpy() / 2), start)
         for _ in range(passes if vocabulary.num_rows else 0):
             model = model._refined(products)
         return model

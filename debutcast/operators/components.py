@@ -5,22 +5,29 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.operators.joins import lookup
 from debutcast.session import materialize
 
+# The Arrow batches of links that a task holds at a time: a million links by default.
+BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """One row (node, component) per node of a two-column table of links.
 
-    In each pass a node joins the neighbour, itself included, that comes first in a fresh
-    pseudo-random order. That shrinks any graph by a constant factor on average, so even one
-    long chain takes only logarithmically many passes, each cheaper than the last. A node's
-    neighbours are only ever aggregated, never gathered, so hubs are harmless.
+    In each pass, tasks connect what they can within bounded runs of links, and a node joins the
+    one that comes first, in a fresh pseudo-random order, of all that it was connected to. That
+    shrinks any graph by a constant factor on average, so even one long chain takes only
+    logarithmically many passes. A node's neighbours are never gathered, so hubs are harmless.
     """
     links = links.toDF("node", "neighbour")
     passes = []
@@ -39,12 +46,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def place(name: str):
+    def place(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
-    first = F.when(place("node") < place("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
-    offers = links.select(F.explode(F.array("node", "neighbour")).alias("end"), first.alias("offer"))
-    return offers.groupBy("end").agg(F.min_by("offer", place("offer"))).toDF("node", "leader")
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while run := list(islice(batches, BATCHES_AT_ONCE)):
+            ends = pa.table(pc.list_flatten(pa.Table.from_batches(run)["ends"]))
+            nodes = pc.unique(ends.sort_by("place")["node"])
+            first = _first_connected(*pc.index_in(ends["node"], nodes).to_numpy().reshape(-1, 2).T, len(nodes))
+            yield pa.record_batch({"node": nodes, "offer": nodes.take(first)})
+
+    ends = F.array(*(F.struct(F.col(end).alias("node"), place(end).alias("place")) for end in links.columns))
+    offered = links.select(ends.alias("ends")).mapInArrow(offers, "node string, offer string")
+    return offered.groupBy("node").agg(F.min_by("offer", place("offer")).alias("leader"))
+
+
+def _first_connected(starts: np.ndarray, ends: np.ndarray, nodes: int) -> np.ndarray:
+    """Per numbered node: the smallest number that these links connect it to."""
+    first = np.arange(nodes)
+    while (first[starts] != first[ends]).any():
+        np.minimum.at(first, np.maximum(first[starts], first[ends]), np.minimum(first[starts], first[ends]))
+        while (first[first] != first).any():
+            first = first[first]
+    return first
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def overlapping_texts(queries: DataFrame, candidates: DataFrame, threshold: floa
     pairs = lookup(pairs, query_sets.select("query_set", "text"), "query_set")
     scored = pairs.select("query_set", "candidate_set", jaccard(_words("text"), _words("theirs")).alias("score"))
     close = materialize(scored).where(F.col("score") >= threshold)
-    products = lookup(lookup(close, query_owners, "query_set"), candidate_owners, "candidate_set")
+    products = salted_join(lookup(close, query_owners, "query_set"), candidate_owners, "candidate_set", "candidate_id")
     return products.select("query_id", "candidate_id", "score")
 
 

@@ -80,16 +80,19 @@ def count_above_floor(queries: DataFrame, candidates: DataFrame, within: Sequenc
         right, copy_of = _distinct_rows(unit_rows(candidate_block["vector"]))
         rough_left, rough_right = left.astype(np.float32), right.T.astype(np.float32)
         copies, slack = np.bincount(copy_of), _rough_slack(left)
+        repeated = np.flatnonzero(copies > 1)
 
         closer = np.zeros(len(left), dtype=np.int64)
         for chunk in row_chunks(len(left), len(right)):
             rough, limits = rough_left[chunk] @ rough_right, floors[chunk]
-            cells = np.flatnonzero(rough > (limits - slack).astype(np.float32)[:, None])
-            rows, columns = np.divmod(cells, len(right))
-            cosines = rough.ravel()[cells].astype(np.float64)
-            unsure = np.flatnonzero(cosines <= limits[rows] + slack)
-            cosines[unsure] = (left[chunk][rows[unsure]] * right[columns[unsure]]).sum(axis=1)
-            closer[chunk] = np.bincount(rows, copies[columns] * (cosines > limits[rows]), len(limits))
+            surely, maybe = (rough > (limits + margin).astype(np.float32)[:, None] for margin in (slack, -slack))
+            rows, columns = np.divmod(np.flatnonzero(maybe ^ surely), len(right))
+            confirmed = (left[chunk][rows] * right[columns]).sum(axis=1) > limits[rows]
+            closer[chunk] = (
+                np.fromiter(map(np.count_nonzero, surely), np.int64)
+                + surely[:, repeated] @ (copies[repeated] - 1)
+                + np.bincount(rows, copies[columns] * confirmed, len(limits))
+            )
         return pa.table({"query_id": query_block["query_id"], "closer": closer}).filter(closer > 0)
 
     schema = f"query_id {queries.schema['query_id'].dataType.simpleString()}, closer bigint"

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from debutcast.operators import blocks, joins, term_vectors, text_search, vector_scan
+from debutcast.operators import blocks, components, joins, term_vectors, text_search, vector_scan
 from debutcast.session import SHARED_FOLDER_SETTING, build_session
 from tests.awkward_tables import awkward_tables
 from tests.helpers import deliver
@@ -61,6 +61,7 @@ def many_tasks(configure, monkeypatch):
         }
     )
     monkeypatch.setattr(blocks, "SCORES_PER_CHUNK", 100)
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
     monkeypatch.setattr(vector_scan, "BLOCK_ROWS", 32)
     monkeypatch.setattr(text_search, "BLOCK_ROWS", 32)
     monkeypatch.setattr(term_vectors, "COMMON_TERMS", 6)

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from debutcast.operators.components import connected_components
-from debutcast.operators.joins import lookup, with_group_values
+from debutcast.operators.joins import lookup, per_key, salted_join, with_group_values
 from debutcast.operators.ordering import order_statistics, with_descending_rank, with_previous
 from tests.helpers import assert_same_rows, tuples
 
@@ -42,6 +42,26 @@ def test_a_frequent_key_is_split_even_between_two_aggregations(skewed, configure
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_frequent_key_takes_its_own_path_and_gets_the_same_summary(skewed):
+    paths = []
+
+    def distinct_values(rows):
+        paths.append({key for (key,) in tuples(rows, "key")})
+        return rows.select("key", "value").distinct().groupBy("key").count()
+
+    summary = per_key(skewed, ["key"], distinct_values)
+    assert paths == [set(range(1, 500)), {0}]
+    assert_same_rows(summary, distinct_values(skewed))
+
+
+def test_a_salted_join_spreads_a_frequent_key_and_loses_no_pair(skewed):
+    left, right = skewed.where("id < 30").select("key", "value"), skewed.select("key", "id")
+    joined = salted_join(left, right, "key", "id")
+    assert_same_rows(joined, left.join(right, "key"))
+    pairs_per_task = [pairs for _, pairs in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(pairs_per_task) < 0.2 * sum(pairs_per_task)
+
+
 def test_previous_rows_match_lag(skewed):
     lagged = skewed.withColumn("previous", F.lag("value").over(Window.partitionBy("key").orderBy("id")))
     assert_same_rows(with_previous(skewed, ["key"], ["id"], "value"), lagged)
@@ -58,7 +78,8 @@ def test_order_statistics_match_the_built_in_aggregates(skewed):
     assert_same_rows(found, expected.toDF(*found.columns))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("tasks", [1, 16])
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark, tasks):
     order = np.random.default_rng(1).permutation(300)
     groups = {
         "chain": [(number, number + 1) for number in range(1000)],
@@ -67,6 +88,6 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
         "loop": [(0, 0), (0, 0)],
     }
     links = [(f"{name} {a:04d}", f"{name} {b:04d}") for name, pairs in groups.items() for a, b in pairs]
-    found = tuples(connected_components(spark.createDataFrame(links, "a string, b string")))
+    found = tuples(connected_components(spark.createDataFrame(links, "a string, b string").repartition(tasks)))
     assert [node for node, _ in found] == sorted({node for link in links for node in link})
     assert len({(node.split()[0], component) for node, component in found}) == len({label for _, label in found}) == 4
