@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,12 +20,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams start in turn, so that one does not withdraw those settings while another copies them.
+_STARTING = Lock()
+
 
 def catch_up(outputs: Warehouse, **writers: DataStreamWriter) -> None:
     """Process all that has arrived, each stream saving its progress under ``progress/NAME``."""
     streams = []
     try:
-        with _state_on_disk(outputs.spark):
+        with _STARTING, _state_on_disk(outputs.spark):
             for name, writer in writers.items():
                 progress = outputs.path(f"progress/{name}")
                 streams.append(writer.option("checkpointLocation", progress).trigger(availableNow=True).start())

@@ -1,14 +1,15 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from debutcast.operators import blocks, components, joins, term_vectors, text_search, vector_scan
 from debutcast.session import SHARED_FOLDER_SETTING, build_session
 from tests.awkward_tables import awkward_tables
 from tests.helpers import deliver
+from tests.settings import as_if_large, configured
 
 # Thousands of tiny queries end before the optimising compiler could pay for itself.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -24,6 +25,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -35,39 +39,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
-def many_tasks(configure, monkeypatch):
-    """Make small data behave like large: many partitions, blocks and frequent keys, and no broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "17",
-        }
-    )
-    monkeypatch.setattr(blocks, "SCORES_PER_CHUNK", 100)
-    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
-    monkeypatch.setattr(vector_scan, "BLOCK_ROWS", 32)
-    monkeypatch.setattr(text_search, "BLOCK_ROWS", 32)
-    monkeypatch.setattr(term_vectors, "COMMON_TERMS", 6)
-    monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.5)
-    monkeypatch.setattr(joins, "FREQUENT_ROWS", 20)
-    monkeypatch.setattr(joins, "SHARD_ROWS", 4)
+def many_tasks(spark):
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

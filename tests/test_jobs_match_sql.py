@@ -1,30 +1,56 @@
 """Every job with an exact result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from debutcast.jobs import JOBS
 from tests.helpers import STATEMENTS, assert_same_rows, run_sql
+from tests.settings import as_if_large
 
 WITHOUT_SQL = sorted(set(JOBS) - set(STATEMENTS) - {"load_csv_files"})
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Run the jobs of all selected tests that use this fixture, several at a time since each is tiny."""
+    jobs = [test.callspec.params["job"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda name: JOBS[name](spark, data_dir).toArrow(), job) for job in jobs}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    return run_selected_jobs(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    with as_if_large(spark):
+        return run_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_sample_tables(spark, sample_dir, job):
-    assert_same_rows(JOBS[job](spark, sample_dir), run_sql(STATEMENTS[job], sample_dir))
+def test_sample_tables(sample_runs, sample_dir, job):
+    assert_same_rows(sample_runs[job].result(), run_sql(STATEMENTS[job], sample_dir))
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_awkward_tables_over_many_tasks(spark, awkward_dir, many_tasks, job):
+def test_awkward_tables_over_many_tasks(awkward_runs, awkward_dir, job):
     expected = run_sql(STATEMENTS[job], awkward_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[job](spark, awkward_dir), expected)
+    assert_same_rows(awkward_runs[job].result(), expected)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_empty_tables(spark, empty_dir, job):
-    assert_same_rows(JOBS[job](spark, empty_dir), run_sql(STATEMENTS[job], empty_dir))
+def test_empty_tables(empty_runs, empty_dir, job):
+    assert_same_rows(empty_runs[job].result(), run_sql(STATEMENTS[job], empty_dir))
 
 
 @pytest.mark.parametrize("job", WITHOUT_SQL)
-def test_models_and_approximations_return_nothing_for_empty_tables(spark, empty_dir, job):
-    assert JOBS[job](spark, empty_dir).collect() == []
+def test_models_and_approximations_return_nothing_for_empty_tables(empty_runs, job):
+    assert empty_runs[job].result().num_rows == 0
