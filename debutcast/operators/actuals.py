@@ -36,6 +36,15 @@ def current_actuals(monthly_actuals: DataFrame) -> DataFrame:
     return latest.select(monthly_actuals.columns)
 
 
+def only_items(series: DataFrame, items: DataFrame | None) -> DataFrame:
+    """The aggregated series of the given ``item_id`` values, or of all without any.
+
+    Spark moves a short list below the aggregation, so that other items are dropped in the scan.
+    A long one joins in the shuffle by item that follows anyway.
+    """
+    return series if items is None else series.join(items, "item_id", "left_semi")
+
+
 def months_since_launch() -> Column:
     """Calendar months from the item's earliest month, for one row per item and month."""
     month = month_index("month_start")
@@ -66,13 +75,14 @@ def with_total(curves: DataFrame, length: int = HORIZON) -> DataFrame:
     return curves.withColumn("total", F.expr(" + ".join(f"units[{age}]" for age in range(length))))
 
 
-def monthly_curves(monthly_actuals: DataFrame) -> DataFrame:
+def monthly_curves(monthly_actuals: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """The curves of complete launches: six months with units, and a positive total.
 
-    ``stocked_out`` tells for each month whether the item was out of stock in any week.
+    ``stocked_out`` tells for each month whether the item was out of stock in any week. Naming the
+    ``items`` that are needed spares shuffling the others.
     """
     curves = first_steps(
-        current_actuals(monthly_actuals),
+        only_items(current_actuals(monthly_actuals), items),
         month_index("month_start"),
         units=F.col("units_actual_month"),
         stocked_out=is_true(F.col("oos_weeks") > 0),
@@ -80,7 +90,7 @@ def monthly_curves(monthly_actuals: DataFrame) -> DataFrame:
     return with_total(curves).where(F.col("total") > 0)
 
 
-def period_curves(period_actuals: DataFrame) -> DataFrame:
+def period_curves(period_actuals: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """The curves of complete launches by fiscal period, placed by date and not by number."""
     periods = (
         period_actuals.select("item_id", "period_start", "units_actual_period")
@@ -88,7 +98,8 @@ def period_curves(period_actuals: DataFrame) -> DataFrame:
         .groupBy("item_id", period_index("period_start").alias("period"))
         .agg(F.sum("units_actual_period").alias("units"))
     )
-    return with_total(first_steps(periods, F.col("period"), units=F.col("units"))).where(F.col("total") > 0)
+    curves = first_steps(only_items(periods, items), F.col("period"), units=F.col("units"))
+    return with_total(curves).where(F.col("total") > 0)
 
 
 def actuals_from_launch(monthly_actuals: DataFrame) -> DataFrame:

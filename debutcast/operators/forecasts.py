@@ -14,7 +14,7 @@ from debutcast.functions.calendar import (
     week_start,
 )
 from debutcast.functions.measures import over_positive, total
-from debutcast.operators.actuals import current_actuals, months_since_launch
+from debutcast.operators.actuals import current_actuals, months_since_launch, only_items
 from debutcast.operators.matches import QUERY, analogs
 from debutcast.operators.ordering import order_statistics
 from debutcast.operators.signatures import AGE, blend_curves
@@ -163,8 +163,7 @@ def rollup(monthly_forecasts: DataFrame, new_products: DataFrame, catalog: DataF
 def reforecast(signatures: DataFrame, monthly_actuals: DataFrame, new_products: DataFrame) -> DataFrame:
     """Revise a launched product's six-month units: its sales so far over their share of its shape."""
     observed = (
-        current_actuals(monthly_actuals)
-        .join(new_products.select(F.col(PRODUCT).alias("item_id")), "item_id", "left_semi")
+        only_items(current_actuals(monthly_actuals), new_products.select(F.col(PRODUCT).alias("item_id")))
         .select(F.col("item_id").alias(QUERY), months_since_launch().alias(AGE), "units_actual_month")
         .dropna()
     )

@@ -37,7 +37,8 @@ def blend_lookup(matches: DataFrame, new_products: DataFrame, catalog: DataFrame
     """Found matches with both texts, their token overlap as ``ai_similarity``, and blend ratios."""
     queries = new_products.select(F.col("new_product_id").alias(QUERY), F.col("description").alias("query_description"))
     products = catalog.select(F.col("product_id").alias(MATCH), "title", "description")
-    scored = lookup(lookup(matches, products, MATCH), queries, QUERY).select(
+    # Stored matches have a known size. If they are few, the catalog's texts are never shuffled.
+    scored = lookup(lookup(materialize(matches), products, MATCH), queries, QUERY).select(
         QUERY,
         MATCH,
         "title",

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from debutcast.functions.calendar import BASE_YEAR, HORIZON, week_to_month, wrapped_month_offset
 from debutcast.functions.measures import total, weighted_mean
 from debutcast.functions.vectors import array_sum
-from debutcast.operators.actuals import actuals_from_launch
+from debutcast.operators.actuals import actuals_from_launch, monthly_curves, only_items
 from debutcast.operators.joins import lookup
-from debutcast.operators.matches import MATCH, QUERY, SIMILARITY, analogs
+from debutcast.operators.matches import MATCH, QUERY, SIMILARITY, analogs, matched_items
 from debutcast.session import materialize
 from debutcast.sources.schemas import LABEL
 
@@ -34,13 +34,14 @@ def shape_rows(
     ``ratios`` are matches with their ``blend_ratio``. ``weighted_pct`` is the month's part
     in the signature: its share of the analog's six-month label, times that ratio.
     """
+    ratios = ratios.select(QUERY, F.col(MATCH).alias("item_id"), "blend_ratio")
     months = (
-        actuals_from_launch(monthly_actuals)
+        only_items(actuals_from_launch(monthly_actuals), ratios.select("item_id").distinct())
         .join(features.select("item_id", "launch_abs_week", LABEL), "item_id")
         .select("item_id", "launch_month", "title", "units_actual_month", "promo_weeks", "launch_abs_week", LABEL)
     )
     return (
-        lookup(ratios.select(QUERY, F.col(MATCH).alias("item_id"), "blend_ratio"), months, "item_id")
+        lookup(ratios, months, "item_id")
         .select(QUERY, *months.columns, "blend_ratio")
         .withColumn("min_launch_month", week_to_month(F.col("launch_abs_week"), base_year))
         .withColumn(AGE, wrapped_month_offset(F.col("launch_month"), F.col("min_launch_month")))
@@ -85,6 +86,11 @@ def blend_curves(matches: DataFrame, curves: DataFrame, age: str = AGE, length:
     )
 
 
+def monthly_signatures(matches: DataFrame, monthly_actuals: DataFrame) -> DataFrame:
+    """``blend_curves`` over the first six months of the matched items."""
+    return blend_curves(matches, monthly_curves(monthly_actuals, matched_items(matches)))
+
+
 def blend_without_stockouts(matches: DataFrame, curves: DataFrame) -> DataFrame:
     """Blend each month from the analogs that were in stock then, or from all if none was."""
     in_stock = "FILTER (WHERE NOT stocked_out[{step}])"

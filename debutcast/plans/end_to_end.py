@@ -12,11 +12,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debutcast.operators.actuals import monthly_curves
 from debutcast.operators.analog_search import nearest_products, usable_vectors
 from debutcast.operators.forecasts import monthly_forecast
 from debutcast.operators.matches import blend_lookup, category_check
-from debutcast.operators.signatures import blend_curves
+from debutcast.operators.signatures import monthly_signatures
 from debutcast.plans.descriptions import nearest_analogs_by_text
 from debutcast.session import side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
@@ -70,8 +69,8 @@ def _run_stages(inputs: Warehouse, outputs: Warehouse, search: Callable[[], Data
         return stage("match_checks", matched_from, lambda: category_check(ratios, new_products, catalog))
 
     def forecast() -> DataFrame:
-        curves = monthly_curves(inputs.read("monthly_actuals"))
-        signatures = stage("analog_signatures", blended_from, lambda: blend_curves(ratios, curves))
+        actuals = inputs.read("monthly_actuals")
+        signatures = stage("analog_signatures", blended_from, lambda: monthly_signatures(ratios, actuals))
         return stage("new_product_forecasts", blended_from, lambda: monthly_forecast(signatures, new_products))
 
     ratios = stage("lookup_blend_ratios", matched_from, lambda: blend_lookup(search(), new_products, catalog))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from debutcast.models.scale_model import TrainingSet, with_quantiles
 from debutcast.operators import forecasts
 from debutcast.operators.actuals import monthly_curves, period_curves
-from debutcast.operators.matches import QUERY
+from debutcast.operators.matches import QUERY, matched_items
 from debutcast.operators.scale import scale_from_analogs
-from debutcast.operators.signatures import AGE, blend_curves
+from debutcast.operators.signatures import AGE, monthly_signatures
 from debutcast.plans.signatures import weekly_shape_signatures
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.csv_files import CsvTable
@@ -52,8 +52,9 @@ def forecast_monthly_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_analog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each month as the median of what the analogs sold, with their range."""
     inputs = Warehouse(spark, data_dir)
-    curves = monthly_curves(inputs.read("monthly_actuals"))
-    return forecasts.median_forecast(inputs.read("analog_matches"), curves, inputs.read("new_products"))
+    matches = inputs.read("analog_matches")
+    curves = monthly_curves(inputs.read("monthly_actuals"), matched_items(matches))
+    return forecasts.median_forecast(matches, curves, inputs.read("new_products"))
 
 
 def period_analog_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,12 +115,13 @@ def in_season_reforecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signatures(inputs: Warehouse) -> DataFrame:
-    return blend_curves(inputs.read("analog_matches"), monthly_curves(inputs.read("monthly_actuals")))
+    return monthly_signatures(inputs.read("analog_matches"), inputs.read("monthly_actuals"))
 
 
 def _period_forecast(inputs: Warehouse) -> DataFrame:
-    curves = period_curves(inputs.read("period_actuals"))
-    return forecasts.period_forecast(inputs.read("analog_matches"), curves, inputs.read("new_products"))
+    matches = inputs.read("analog_matches")
+    curves = period_curves(inputs.read("period_actuals"), matched_items(matches))
+    return forecasts.period_forecast(matches, curves, inputs.read("new_products"))
 
 
 def _launch_plans(features: DataFrame, new_products: DataFrame) -> DataFrame:

@@ -59,15 +59,16 @@ def analog_shape_rows(spark: SparkSession, data_dir: str, *, base_year: int = BA
 def date_aligned_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend six-month signatures from real launch dates, and show how far the analogs disagree."""
     inputs = Warehouse(spark, data_dir)
-    curves = monthly_curves(inputs.read("monthly_actuals"))
-    return signatures.blend_curves(inputs.read("analog_matches"), curves).drop("scale_units")
+    blended = signatures.monthly_signatures(inputs.read("analog_matches"), inputs.read("monthly_actuals"))
+    return blended.drop("scale_units")
 
 
 def stockout_free_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend signatures without out-of-stock months, so supply gaps are not copied into forecasts."""
     inputs = Warehouse(spark, data_dir)
-    curves = monthly_curves(inputs.read("monthly_actuals"))
-    return signatures.blend_without_stockouts(inputs.read("analog_matches"), curves)
+    matches = inputs.read("analog_matches")
+    curves = monthly_curves(inputs.read("monthly_actuals"), matched_items(matches))
+    return signatures.blend_without_stockouts(matches, curves)
 
 
 def seasonally_adjusted_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ def refresh_signatures_incrementally(
     is_recent = F.col("loaded_at") >= F.lit(since).cast(TIMESTAMP)
 
     def blend(some_matches: DataFrame, some_actuals: DataFrame, refreshed: bool) -> DataFrame:
-        blended = signatures.blend_curves(some_matches, monthly_curves(some_actuals))
+        blended = signatures.monthly_signatures(some_matches, some_actuals)
         return blended.select(QUERY, AGE, "shape_share", F.lit(refreshed).alias("refreshed"))
 
     def start() -> None:
@@ -125,12 +126,11 @@ def refresh_signatures_incrementally(
     _, affected = side_by_side(
         spark, start, lambda: materialize(signatures.affected_products(matches, actuals.where(is_recent)))
     )
-    their_matches = lookup(matches, affected, QUERY, "left_semi")
-    their_actuals = lookup(actuals, materialize(matched_items(their_matches)), "item_id", "left_semi")
-    stored.merge(blend(their_matches, their_actuals, refreshed=True), touched=affected)
+    their_matches = materialize(lookup(matches, affected, QUERY, "left_semi"))
+    stored.merge(blend(their_matches, actuals, refreshed=True), touched=affected)
     return stored.read()
 
 
 def _shape_rows(inputs: Warehouse, matches: DataFrame, base_year: int) -> DataFrame:
     features, actuals = inputs.read("scale_features"), inputs.read("monthly_actuals")
-    return signatures.shape_rows(with_blend_ratio(matches), features, actuals, base_year)
+    return signatures.shape_rows(materialize(with_blend_ratio(matches)), features, actuals, base_year)

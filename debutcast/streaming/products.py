@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +57,15 @@ def stream_new_product_matches(
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
-    candidates = as_candidates(inputs.read("product_catalog"), vectors, *SUBCATEGORY)
     stored = outputs.table("submitted_blend_ratios", [QUERY])
 
+    @cache
+    def candidates() -> DataFrame:
+        return as_candidates(inputs.read("product_catalog"), vectors, *SUBCATEGORY)
+
     def match(batch: DataFrame) -> None:
         products = latest(batch, ["new_product_id"], SUBCATEGORY)
-        found = nearest_in_subcategory(as_queries(products, vectors, *SUBCATEGORY), candidates, matches)
+        found = nearest_in_subcategory(as_queries(products, vectors, *SUBCATEGORY), candidates(), matches)
         stored.merge(found, touched=products.withColumnRenamed("new_product_id", QUERY))
 
     submitted = inputs.stream("new_products", files_per_batch).select("new_product_id", *SUBCATEGORY)
