@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 
-from debutcast.jobs import JOBS
+from debutcast.jobs import JOBS, options_of
 from debutcast.session import build_session
 
 
@@ -15,6 +16,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then show its result or save it as a catalog table."""
     options = vars(_parser().parse_args(argv))
     job, master, rows, table = (options.pop(name) for name in ("job", "master", "show", "save_as"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("debutcast").setLevel(logging.INFO)
     spark = build_session(master)
     result = JOBS[job](spark, **options)
     if table:
@@ -33,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables, or database:NAME")
         types = typing.get_type_hints(job)
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in options_of(job):
             required = parameter.default is inspect.Parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

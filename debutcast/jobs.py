@@ -46,3 +46,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """The job's parameters after the session and the input folder."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
+def runs_without_options(job: Callable[..., DataFrame]) -> bool:
+    """Whether the input tables are all that the job needs."""
+    return all(option.default is not inspect.Parameter.empty for option in options_of(job))

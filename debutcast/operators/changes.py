@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.vectors import is_usable
@@ -92,7 +92,7 @@ def change_feed(catalog: DataFrame, edits: DataFrame) -> DataFrame:
 def stale_matches(matches: DataFrame, catalog: DataFrame, edits: DataFrame) -> DataFrame:
     """The matches whose analog was since removed, moved to another category or described anew."""
 
-    def changed(name: str):
+    def changed(name: str) -> Column:
         return ~F.col(f"old.{name}").eqNullSafe(F.col(name))
 
     reason = (

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from debutcast.models.sentence_encoder import SentenceEncoder
 from debutcast.operators import changes
+from debutcast.session import materialize
 from debutcast.sources.schemas import CATALOG_COLUMNS, EMBEDDING_DIMENSIONS
 from debutcast.sources.warehouse import Warehouse
 
@@ -55,3 +58,28 @@ def plan_embedding_sync(spark: SparkSession, data_dir: str, *, dimensions: int =
         inputs.read("new_products"),
         dimensions,
     )
+
+
+def apply_embedding_sync(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    encoder_dir: str,
+    dimensions: int = EMBEDDING_DIMENSIONS,
+) -> DataFrame:
+    """Carry out ``plan_embedding_sync`` on the stored ``product_embeddings``, encoding only what it lists.
+
+    ``encoder_dir`` holds the language model that made the existing vectors. A first run starts
+    from the delivered ones.
+    """
+    inputs = Warehouse(spark, data_dir)
+    stored = Warehouse(spark, out_dir).table("product_embeddings", ["product_id"])
+    if not stored.exists():
+        stored.overwrite(inputs.read("product_embeddings"))
+    work = materialize(plan_embedding_sync(spark, data_dir, dimensions=dimensions))
+    products = changes.edited_catalog(inputs.read("product_catalog"), inputs.read("catalog_edits"))
+    due = products.join(work.where(F.col("sync_action") != "drop"), "product_id").select("product_id", "description")
+    vectors = SentenceEncoder(str(encoder_dir)).embed(due)
+    stored.merge(vectors.withColumn("embedding", F.col("embedding").cast("array<float>")), touched=work)
+    return stored.read()

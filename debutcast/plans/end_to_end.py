@@ -8,6 +8,7 @@ unchanged, so new actuals redo the signatures but not the search.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from debutcast.session import side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
 from debutcast.sources.warehouse import Warehouse
 
+_LOG = logging.getLogger(__name__)
+
 
 def forecast_end_to_end_resumable(
     spark: SparkSession,
@@ -63,7 +66,10 @@ def _run_stages(inputs: Warehouse, outputs: Warehouse, search: Callable[[], Data
 
     def stage(name: str, source: str, compute: Callable[[], DataFrame]) -> DataFrame:
         table = outputs.table(name)
-        return table.read() if table.label() == source else table.overwrite(compute(), source)
+        if table.label() != source:
+            return table.overwrite(compute(), source)
+        _LOG.info("%s is up to date", table.path)
+        return table.read()
 
     def check() -> DataFrame:
         return stage("match_checks", matched_from, lambda: category_check(ratios, new_products, catalog))

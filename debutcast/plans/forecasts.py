@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +15,29 @@ from debutcast.operators.signatures import AGE, monthly_signatures
 from debutcast.plans.signatures import weekly_shape_signatures
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.csv_files import CsvTable
+from debutcast.sources.saved_models import SavedModel
 from debutcast.sources.schemas import SCHEMAS
 from debutcast.sources.warehouse import Warehouse
 
 
-def forecast_new_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_new_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """Forecast six months per new product, as a learned scale times its analogs' shape.
 
-    Trains the scale model on all labelled items and overwrites ``new_product_forecasts``.
+    Trains the scale model on all labelled items, unless ``model_dir`` names the output folder of a
+    job that saved one. Overwrites ``new_product_forecasts``.
     """
     inputs = Warehouse(spark, data_dir)
     features, new_products = inputs.read_spread("scale_features"), inputs.read("new_products")
+
+    def scale_model() -> PipelineModel:
+        if model_dir:
+            return SavedModel(Warehouse(spark, model_dir), "scale_model").load()
+        return TrainingSet(features).fit()
+
     model, shapes = side_by_side(
-        spark,
-        lambda: TrainingSet(features).fit(),
-        lambda: materialize(_signatures(inputs).select(QUERY, AGE, "shape_share")),
+        spark, scale_model, lambda: materialize(_signatures(inputs).select(QUERY, AGE, "shape_share"))
     )
     scales = model.transform(_launch_plans(features, new_products)).select(
         F.col("item_id").alias(QUERY), F.col("predicted_units").alias("scale_units")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.operators import audits
@@ -67,10 +67,12 @@ def upsert_monthly_actuals(
     A first run starts the table from the earlier loads. The later ones are merged in
     ``batches`` equal spans of load time; a stop loses only the batch under way.
     """
+    if batches < 1:
+        raise ValueError("the number of batches must be at least 1")
     actuals = Warehouse(spark, data_dir).read("monthly_actuals")
     stored = Warehouse(spark, out_dir).table("monthly_actuals", MONTH_KEY)
 
-    def loaded_from(moment: datetime):
+    def loaded_from(moment: datetime) -> Column:
         return F.col("loaded_at") >= F.lit(moment.isoformat()).cast(TIMESTAMP)
 
     start = datetime.fromisoformat(since)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -96,7 +96,7 @@ def all_rejected(records: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, by_feed, rejected(unknown))
 
 
-def _unquote(field):
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 

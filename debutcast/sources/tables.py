@@ -7,6 +7,7 @@ with ``_SUCCESS``. Nothing is ever deleted. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -25,6 +26,7 @@ MERGES_BETWEEN_REWRITES = 8
 # A cluster may have switched the marker off, so every write asks for it.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_LOG = logging.getLogger(__name__)
 _VERSION_FOLDER = re.compile(r"v(\d+)-(full|merge)(?:-(\w+))?")
 _MERGE_FIELDS = [StructField("_version", INT), StructField("_removed", BOOLEAN)]
 
@@ -89,6 +91,7 @@ class Table:
         """Replace all rows and return them as stored. ``label`` notes what they came from."""
         path = f"{self.path}/v{self._next_number():06d}-full" + (f"-{label}" if label else "")
         self._save(rows, path)
+        _LOG.info("wrote %s", path)
         return self._load(path)
 
     def merge(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
@@ -109,6 +112,7 @@ class Table:
         number = self._next_number()
         stamp = F.lit(number).alias("_version", metadata={"key": self.key})
         self._save(changes.select("*", stamp), f"{self.path}/v{number:06d}-merge")
+        _LOG.info("merged version %d into %s", number, self.path)
         if len(self._current()) > MERGES_BETWEEN_REWRITES:
             self.overwrite(self.read())
 

@@ -4,11 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from debutcast.jobs import JOBS
+from debutcast.jobs import JOBS, runs_without_options
 from tests.helpers import STATEMENTS, assert_same_rows, run_sql
 from tests.settings import as_if_large
 
-WITHOUT_SQL = sorted(set(JOBS) - set(STATEMENTS) - {"load_csv_files"})
+WITHOUT_SQL = [name for name, job in JOBS.items() if name not in STATEMENTS and runs_without_options(job)]
 
 
 def run_selected_jobs(request, spark, data_dir):

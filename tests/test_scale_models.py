@@ -133,6 +133,13 @@ def test_a_forecast_is_the_analogs_shape_times_one_learned_scale(spark, request,
         assert scales.first().rank().corr(features.door_count[scales.first().index].rank()) > 0.3
 
 
+def test_a_forecast_can_use_a_saved_model(spark, awkward_dir, tmp_path):
+    predicted = dict(tuples(scale.train_scale_model(spark, awkward_dir, tmp_path), "item_id", "predicted_units"))
+    forecast = forecasts.forecast_new_products(spark, awkward_dir, model_dir=tmp_path)
+    scales = dict(tuples(forecast, "new_product_id", "scale_units"))
+    assert scales and scales == pytest.approx({product: predicted[product] for product in scales})
+
+
 def test_monthly_ranges_enclose_the_median_case(spark, sample_dir):
     months = forecasts.forecast_monthly_ranges(spark, sample_dir).toPandas()
     assert months.eval("0 <= monthly_units_p10 <= monthly_units_p50 <= monthly_units_p90").all()

@@ -1,9 +1,12 @@
 """The encoder here is made up for the tests: it looks each word up in a table of three meanings."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
 from debutcast.models.sentence_encoder import SentenceEncoder
+from debutcast.plans.catalog import apply_embedding_sync
 from debutcast.plans.descriptions import embed_products, semantic_pair_similarity
 from tests.helpers import deliver, described, match, tuples
 
@@ -95,3 +98,20 @@ def test_a_launched_product_is_embedded_once_as_the_catalog_describes_it(spark,
     )
     stored = embed_products(spark, data_dir, encoder_dir=encoder_dir)
     assert tuples(stored) == [("launched", [0, 1, 0]), ("new", [1, 0, 0])]
+
+
+def test_a_sync_encodes_only_what_the_edits_changed(spark, encoder_dir, tmp_path):
+    texts = described("product_id", rewritten="parka", added="scarf", deleted=None)
+    moment = datetime(2026, 5, 1)
+    data_dir = deliver(
+        tmp_path / "in",
+        product_catalog=described("product_id", kept="scarf", rewritten="scarf", deleted="scarf"),
+        product_embeddings=[{"product_id": item, "embedding": [1, 2, 3]} for item in ("kept", "rewritten", "deleted")],
+        catalog_edits=[
+            {**row, "edit_id": number, "edited_at": moment, "is_delete": row["description"] is None}
+            for number, row in enumerate(texts)
+        ],
+    )
+    for _ in range(2):
+        synced = apply_embedding_sync(spark, data_dir, tmp_path / "out", encoder_dir=encoder_dir, dimensions=3)
+        assert tuples(synced) == [("added", [0, 0, 1]), ("kept", [1, 2, 3]), ("rewritten", [0, 1, 0])]
