@@ -40,10 +40,15 @@ def as_queries(new_products: DataFrame, vectors: DataFrame, *columns: Column | s
     return materialize(products.join(vectors.withColumnRenamed("product_id", "query_id"), "query_id"))
 
 
-def as_candidates(catalog: DataFrame, vectors: DataFrame, *columns: Column | str) -> DataFrame:
-    """The catalog products that have a vector, stored for a search."""
+def candidate_vectors(catalog: DataFrame, vectors: DataFrame, *columns: Column | str) -> DataFrame:
+    """The catalog products that have a vector, by ``candidate_id``."""
     products = catalog.select(F.col("product_id").alias("candidate_id"), *columns)
-    return materialize(products.join(vectors.withColumnRenamed("product_id", "candidate_id"), "candidate_id"))
+    return products.join(vectors.withColumnRenamed("product_id", "candidate_id"), "candidate_id")
+
+
+def as_candidates(catalog: DataFrame, vectors: DataFrame, *columns: Column | str) -> DataFrame:
+    """The ``candidate_vectors``, stored for a search."""
+    return materialize(candidate_vectors(catalog, vectors, *columns))
 
 
 def as_matches(found: DataFrame, *columns: Column) -> DataFrame:

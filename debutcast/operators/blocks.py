@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from debutcast.functions.measures import total
 from debutcast.operators.joins import lookup
-from debutcast.session import materialize, materialize_all, shuffle_partitions, side_by_side
+from debutcast.session import materialize, shuffle_partitions, side_by_side
 
 # The scores that a task holds at a time.
 SCORES_PER_CHUNK = 1 << 21
@@ -68,23 +68,6 @@ def compare_blocks(
     return pairs_of_blocks.applyInArrow(run, schema)
 
 
-def among_distinct(
-    search: Callable[[DataFrame, DataFrame], DataFrame], queries: DataFrame, candidates: DataFrame, k: int, content: str
-) -> DataFrame:
-    """Run a top-``k`` search on the column ``content`` without the copies that cannot change its result.
-
-    Equal queries are searched once and share the answer. Equal candidates tie, and ties go to the
-    smaller id, so only the first ``k`` of them can win. Both sides shed their copies before they
-    are shuffled.
-    """
-    in_order = Window.partitionBy(F.xxhash64(content), content).orderBy("candidate_id")
-    firsts = candidates.withColumn("copy", F.row_number().over(in_order)).where(F.col("copy") <= k).drop("copy")
-    leaders, firsts = materialize_all(queries.groupBy(content).agg(F.min("query_id").alias("query_id")), firsts)
-    found = search(leaders, firsts).withColumnRenamed("query_id", "leader")
-    followers = lookup(queries, leaders.withColumnRenamed("query_id", "leader"), content)
-    return lookup(followers.select("query_id", "leader"), found, "leader").drop("leader")
-
-
 def top_k(pairs: DataFrame, k: int, merit: Column) -> DataFrame:
     """Each query's ``k`` pairs of highest merit, with their ``rank``; ties go to the smaller id."""
     if k < 1:

@@ -16,15 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from debutcast.functions.sparse_vectors import block_products, pack, sparse_dot
-from debutcast.operators.blocks import (
-    among_distinct,
-    best_cells,
-    compare_blocks,
-    contenders,
-    pair_table,
-    row_chunks,
-    top_k,
-)
+from debutcast.operators.blocks import best_cells, compare_blocks, contenders, pair_table, row_chunks, top_k
+from debutcast.operators.copies import among_distinct
 from debutcast.operators.joins import lookup
 from debutcast.operators.term_vectors import Vocabulary, WeightedTerms, term_statistics
 from debutcast.session import materialize, materialize_all, side_by_side

@@ -19,13 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.functions.vectors import norm, unit_rows, vector_sum
-from debutcast.operators.blocks import among_distinct, row_chunks
+from debutcast.operators.blocks import row_chunks
+from debutcast.operators.copies import among_distinct, first_copies
 from debutcast.operators.vector_scan import NO_FLOOR, Bonus, count_above_floor, nearest_within
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.warehouse import Warehouse
 
 # Centres are collected and broadcast, so their number has a bound: 17 MB at 32 dimensions.
 MAX_CELLS = 65_536
+
+# Centres are learned from a sample, since they only divide the work. Every vector is indexed.
+TRAINING_ROWS_PER_CELL = 128
 TRAINING_PASSES = 2
 
 # Below this many pairs, a scan is over before an index could be built and queries routed.
@@ -59,10 +63,11 @@ def nearest(
     """
 
     def through_index(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        return VectorIndex.build(candidates, _exact_cells(candidates.count())).nearest(queries, k, decimals)
+        return _exact_index(candidates).nearest(queries, k, decimals)
 
     if recall != 1:
-        return VectorIndex.build(candidates).approximate_nearest(queries, k, recall, within, bonus)
+        indexed = candidates if within or bonus else materialize(first_copies(candidates, k, "vector"))
+        return VectorIndex.build(indexed).materialized().approximate_nearest(queries, k, recall, within, bonus)
     if within or bonus or not _is_worth_an_index(queries, candidates):
         return nearest_within(queries, candidates, k, within, bonus, decimals)
     return among_distinct(through_index, queries, candidates, k, "vector")
@@ -71,7 +76,7 @@ def nearest(
 def count_closer(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per query that has any: the exact number of candidates ``closer`` than its cosine ``floor``."""
     if _is_worth_an_index(queries, candidates):
-        return VectorIndex.build(candidates, _exact_cells(candidates.count())).count_closer(queries)
+        return _exact_index(candidates).count_closer(queries)
     return count_above_floor(queries, candidates)
 
 
@@ -94,17 +99,26 @@ class VectorIndex:
 
     @classmethod
     def build(cls, candidates: DataFrame, cells: int | None = None) -> VectorIndex:
-        """Divide stored candidates into at most ``cells`` cells, by default the root of their number."""
-        spark, cells = candidates.sparkSession, cells or math.isqrt(candidates.count())
-        seeds = candidates.orderBy(F.xxhash64("candidate_id")).limit(min(max(cells, 1), MAX_CELLS)).toArrow()
-        if not seeds.num_rows:
+        """Divide stored candidates into at most ``cells`` cells, by default the root of their number.
+
+        The members are only placed once the index is saved or materialized.
+        """
+        spark, size = candidates.sparkSession, candidates.count()
+        if not size:
             return cls(candidates.withColumns({"cell": F.lit(0), "angle": F.lit(0.0)}), np.empty((0, 0)))
 
-        centres = unit_rows(seeds["vector"])
+        cells = min(cells or math.isqrt(size), MAX_CELLS)
+        share = TRAINING_ROWS_PER_CELL * cells / size
+        training = candidates if share >= 1 else materialize(candidates.sample(share, seed=0).hint("rebalance"))
+        centres = unit_rows(training.orderBy(F.xxhash64("candidate_id")).limit(cells).toArrow()["vector"])
         for _ in range(TRAINING_PASSES):
-            centres = _moved_centres(candidates, centres)
+            centres = _moved_centres(training, centres)
         placed = candidates.withColumn("home", _closest_centre(spark, centres))
-        return cls(materialize(placed.select(*candidates.columns, "home.*")), centres)
+        return cls(placed.select(*candidates.columns, "home.*"), centres)
+
+    def materialized(self) -> VectorIndex:
+        """The index, kept for this application only."""
+        return replace(self, members=materialize(self.members))
 
     def save(self, tables: Warehouse, name: str, source: str) -> VectorIndex:
         """Store the index as ``NAME_members`` and ``NAME_cells``; ``source`` tells what it indexes."""
@@ -216,14 +230,14 @@ class VectorIndex:
         return routes.withColumn(place, F.explode(place))
 
 
-def _exact_cells(size: int) -> int:
-    return min(size // EXACT_CELL_ROWS + 1, MAX_CELLS)
+def _exact_index(candidates: DataFrame) -> VectorIndex:
+    return VectorIndex.build(candidates, candidates.count() // EXACT_CELL_ROWS + 1).materialized()
 
 
 def _is_worth_an_index(queries: DataFrame, candidates: DataFrame) -> bool:
     size, searches = side_by_side(queries.sparkSession, candidates.count, queries.count)
-    # Building compares every candidate with every centre in each pass.
-    return size * (searches - (TRAINING_PASSES + 1) * _exact_cells(size)) >= PAIRS_WORTH_AN_INDEX
+    # Building compares every candidate with every centre.
+    return size * (searches - min(size / EXACT_CELL_ROWS, MAX_CELLS)) >= PAIRS_WORTH_AN_INDEX
 
 
 def _moved_centres(candidates: DataFrame, centres: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from debutcast.functions.hints import parse_hints
 from debutcast.operators import analog_search
+from debutcast.operators.copies import first_copies
 from debutcast.operators.matches import (
     MATCH,
     QUERY,
@@ -19,7 +20,7 @@ from debutcast.operators.matches import (
     with_blend_ratios,
 )
 from debutcast.operators.vector_index import VectorIndex
-from debutcast.session import side_by_side
+from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
 from debutcast.sources.warehouse import Warehouse
 
@@ -61,17 +62,18 @@ def nearest_analogs_approximate(
     """Search an index of the catalog for each new product's nearest products.
 
     About ``recall`` of the true nearest are found. The index is stored as ``catalog_index``
-    and used again for as long as the catalog and the embeddings stay the same.
+    and used again for as long as the catalog, the embeddings and ``matches`` stay the same.
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     new_products, catalog, vectors = _products_and_vectors(inputs, dimensions)
-    source = inputs.fingerprint(["product_catalog", "product_embeddings"], dimensions)
+    source = inputs.fingerprint(["product_catalog", "product_embeddings"], dimensions, matches)
 
     def stored_index() -> VectorIndex:
         index = VectorIndex.load(outputs, "catalog_index", source)
         if index is not None:
             return index
-        return VectorIndex.build(analog_search.as_candidates(catalog, vectors)).save(outputs, "catalog_index", source)
+        candidates = materialize(first_copies(analog_search.candidate_vectors(catalog, vectors), matches, "vector"))
+        return VectorIndex.build(candidates).save(outputs, "catalog_index", source)
 
     index, queries = side_by_side(spark, stored_index, lambda: analog_search.as_queries(new_products, vectors))
     found = index.approximate_nearest(queries, matches, recall)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from debutcast.jobs import JOBS
 from debutcast.operators import vector_index
-from debutcast.operators.blocks import among_distinct
+from debutcast.operators.copies import among_distinct
 from debutcast.operators.vector_index import VectorIndex
 from debutcast.operators.vector_scan import nearest_within
 from debutcast.plans.matching import create_blend_ratios, nearest_analogs_approximate, nearest_analogs_with_hints
@@ -53,6 +53,13 @@ def test_index_search_is_exact(spark, clustered, many_tasks, k):
     assert tuples(found, "query_id", "rank", "candidate_id") == best_ids(*clustered, k)
 
 
+def test_centres_learned_from_a_sample_leave_the_search_exact(spark, clustered, monkeypatch):
+    monkeypatch.setattr(vector_index, "TRAINING_ROWS_PER_CELL", 4)
+    index = VectorIndex.build(frame(spark, "candidate_id", clustered[1]), cells=12).materialized()
+    found = index.nearest(frame(spark, "query_id", clustered[0]), 3)
+    assert tuples(found, "query_id", "rank", "candidate_id") == best_ids(*clustered, 3)
+
+
 def test_index_counts_exactly_while_skipping_most_cells(spark, clustered):
     index = VectorIndex.build(frame(spark, "candidate_id", clustered[1]), cells=40)
     queries = frame(spark, "query_id", clustered[0]).withColumn("floor", F.lit(0.95))
