@@ -5,5 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few numpy helpers that run inside tasks travel with the task, so executors
-# need numpy and pyarrow but no copy of this package.
+# need numpy, pandas and pyarrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

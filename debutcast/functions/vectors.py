@@ -35,7 +35,7 @@ def is_usable(vector: Column | str, dimensions: int) -> Column:
     """Whether a vector has a direction: ``dimensions`` finite numbers, not all zero."""
     # The search is true with a NaN and unknown with a null element, so it rules out both.
     filled = (F.size(vector) == dimensions) & ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
-    # Neither zero nor infinity has a finite logarithm, so one look at the largest element rules out both.
+    # Neither zero nor infinity has a finite logarithm, so the largest element is computed only once.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     return is_true(filled & (F.log(largest) < float("inf")))
 

@@ -7,6 +7,8 @@ Signatures, forecasts and backtests are all built from launch curves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,7 +147,7 @@ def aligned_by_calendar_minimum(monthly_actuals: DataFrame) -> DataFrame:
 def offset_sequences(monthly_actuals: DataFrame, features: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """Per item and alignment rule: its distinct offsets, and whether they run 0, 1, 2, ..."""
 
-    def offsets(offset_of) -> Column:
+    def offsets(offset_of: Callable[[Column], Column]) -> Column:
         return F.sort_array(F.array_distinct(F.transform("months", offset_of)))
 
     planned = F.col("actual_launch_month")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from debutcast.functions.measures import total
@@ -48,7 +48,7 @@ def compare_blocks(
     else:
         queries, candidates, tasks = _one_grid(queries, candidates, block_rows)
 
-    def blocks(rows: DataFrame, own: str, other: str):
+    def blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = (
             rows.withColumn(f"{own}_block", F.pmod(F.xxhash64(f"{own}_id"), f"{own}_blocks").cast("int"))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
