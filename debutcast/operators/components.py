@@ -53,15 +53,16 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         while run := list(islice(batches, BATCHES_AT_ONCE)):
             ends = pa.table(pc.list_flatten(pa.Table.from_batches(run)["ends"]))
             nodes = pc.unique(ends.sort_by("place")["node"])
-            first = _first_connected(*pc.index_in(ends["node"], nodes).to_numpy().reshape(-1, 2).T, len(nodes))
+            first = first_connected(*pc.index_in(ends["node"], nodes).to_numpy().reshape(-1, 2).T, len(nodes))
             yield pa.record_batch({"node": nodes, "offer": nodes.take(first)})
 
     ends = F.array(*(F.struct(F.col(end).alias("node"), place(end).alias("place")) for end in links.columns))
-    offered = links.select(ends.alias("ends")).mapInArrow(offers, "node string, offer string")
+    kind = links.schema["node"].dataType.simpleString()
+    offered = links.select(ends.alias("ends")).mapInArrow(offers, f"node {kind}, offer {kind}")
     return offered.groupBy("node").agg(F.min_by("offer", place("offer")).alias("leader"))
 
 
-def _first_connected(starts: np.ndarray, ends: np.ndarray, nodes: int) -> np.ndarray:
+def first_connected(starts: np.ndarray, ends: np.ndarray, nodes: int) -> np.ndarray:
     """Per numbered node: the smallest number that these links connect it to."""
     first = np.arange(nodes)
     while (first[starts] != first[ends]).any():

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -17,6 +19,9 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# With this setting, a query's shuffle files go when it ends, and not at some later garbage collection.
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -28,6 +33,9 @@ SESSION_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# The scratch folders made inside the innermost open ``scratch_scope``.
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; without ``master`` the one given to ``spark-submit`` applies."""
@@ -37,6 +45,23 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    changed = {name: value for name, value in settings.items() if before[name] != value}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of parts into which the session first cuts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="debutcast-"))
         folder = context.getCheckpointDir()
@@ -63,19 +88,47 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder under the shared one that lasts until its ``scratch_scope`` or the application ends."""
+    folder = fresh_folder(spark, "scratch")
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+    scope = _SCOPE.get()
+    if scope is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made inside the block when it ends."""
+    made: list[str] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Compute ``rows`` once into a scratch folder, where they outlive any executor.
 
     Unlike a checkpoint, a Parquet copy has a known size when Spark plans a join with it, is
-    counted from its footers and is read only in the columns needed. It is removed when the
-    application ends.
+    counted from its footers and is read only in the columns needed.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, path = locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _copy(rows, scratch_folder(rows.sparkSession), compression)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a computation in many steps, and free the disk that the steps took."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark), configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        return _copy(compute(), folder, "snappy")
 
 
 def materialize_all(*results: DataFrame) -> list[DataFrame]:
@@ -99,5 +152,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     shared_folder(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _copy(rows: DataFrame, empty_folder: str, compression: str) -> DataFrame:
+    rows.write.parquet(empty_folder, mode="append", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

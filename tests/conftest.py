@@ -6,10 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from debutcast.session import SHARED_FOLDER_SETTING, build_session
+from debutcast.session import SHARED_FOLDER_SETTING, build_session, configured
 from tests.awkward_tables import awkward_tables
 from tests.helpers import deliver
-from tests.settings import as_if_large, configured
+from tests.settings import as_if_large
 
 # Thousands of tiny queries end before the optimising compiler could pay for itself.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -50,13 +50,20 @@ def many_tasks(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")
