@@ -86,6 +86,20 @@ def order_statistics(rows: DataFrame, key: Sequence[str], value: str) -> DataFra
     )
 
 
+def most_frequent(rows: DataFrame, count: str, limit: int) -> DataFrame:
+    """The rows whose positive ``count`` reaches about the lowest bar that no more than ``limit`` reach.
+
+    The bar is read from a histogram with eight steps per doubling, so nothing is sorted.
+    """
+    step = F.floor(8 * F.log2(count))
+    taken = 0
+    for bar, size in sorted(rows.groupBy(step).count().collect(), reverse=True):
+        taken += size
+        if taken > limit:
+            return rows.where(step > bar)
+    return rows
+
+
 def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the ranges of the sort order; stored, so that every reader sees the same cuts."""
     return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))

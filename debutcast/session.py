@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -33,8 +32,8 @@ SESSION_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# The scratch folders made inside the innermost open ``scratch_scope``.
-_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+# The property of a thread, and of those it starts, that names the folder of its innermost ``scratch_scope``.
+_SCOPE_PROPERTY = "debutcast.scratch.scope"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -90,29 +89,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a folder under the shared one that lasts until its ``scratch_scope`` or the application ends."""
-    folder = fresh_folder(spark, "scratch")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else fresh_folder(spark, "scratch")
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
-    scope = _SCOPE.get()
-    if scope is None:
+    if not scope:
         file_system.deleteOnExit(path)
-    else:
-        scope.append(folder)
     return folder
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that are made inside the block when it ends."""
-    made: list[str] = []
-    outer = _SCOPE.set(made)
+    """Keep the scratch folders that the block makes in a new folder, and remove that when the block ends."""
+    context, folder = spark.sparkContext, fresh_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
     try:
         yield
     finally:
-        _SCOPE.reset(outer)
-        for folder in made:
-            file_system, path = locate(spark, folder)
-            file_system.delete(path, True)
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system, path = locate(spark, folder)
+        file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
@@ -152,7 +149,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     shared_folder(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
