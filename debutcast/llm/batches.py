@@ -82,6 +82,18 @@ def owners(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def numbered(values: np.ndarray | pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, and for each value its position among them."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+
+
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts one after another, and the texts' offsets in them."""
+    joined = flat_bytes(texts)[0].tobytes().decode()
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values one after another, without a copy, and the values' offsets in them."""
     values = values.cast(pa.large_binary())

@@ -26,6 +26,13 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def bounded_sample(rows: DataFrame, size: int, eligible: Column) -> DataFrame:
+    """At most ``size`` of the ``eligible`` rows, chosen by their content and not by how they are partitioned."""
+    draw = F.xxhash64(*rows.columns)
+    drawn = rows.where(eligible & (F.pmod(draw, F.lit(rows.count() + 1)) < 2 * size))
+    return drawn.distinct().orderBy(draw).limit(size)
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key`` that some row of ``verdicts`` marks as ``kept``.
 

@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debutcast.functions.measures import is_true
 from debutcast.llm import packing, warc
+from debutcast.llm.documents import text_of
 from debutcast.llm.exact_copies import copy_groups
+from debutcast.llm.language_id import LanguageIdentifier
+from debutcast.llm.language_model import attention_scores
+from debutcast.llm.main_text import fit_labeller, main_texts
+from debutcast.llm.quality import quality_verdicts
 from debutcast.llm.repeated_spans import repeated_spans
+from debutcast.llm.sentence_pieces import SentencePieces
 from debutcast.llm.simhash import near_copy_groups
 from debutcast.llm.subwords import Subwords, tokenizer_path
+from debutcast.llm.word_model import word_scores
+from debutcast.operators.joins import lookup
 from debutcast.session import scratch_folder
 from debutcast.sources.warehouse import Warehouse
 
+# The vocabulary files that the jobs expect in the tokenizer folder.
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+SCORING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# Models are judged on one of this many folds, and learn from the others.
+FOLDS = 5
 
 WARC_ROUND_TRIP_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
@@ -60,12 +75,34 @@ def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_groups(_documents(spark, data_dir)).drop("key")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score all documents by word frequencies and by an attention model, both learned without the second fold."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(1)
+    subwords = Subwords(spark, tokenizer_path(SCORING_VOCABULARY, tokenizer_dir))
+    base = word_scores(docs, ~held_out)
+    scored = lookup(base, attention_scores(docs, ~held_out, subwords).dropDuplicates(["key"]), "key")
+    return scored.select("doc_id", held_out.alias("held_out"), *base.columns[2:], "score", "n_subwords")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure all documents, and keep those that the rules together find probably good."""
+    verdicts = quality_verdicts(_documents(spark, data_dir))
+    base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return verdicts.select("doc_id", *base, "base_failed", "kept", "quality")
+
+
 def near_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return near_copy_groups(_documents(spark, data_dir)).select("doc_id", in_hex, "component_id")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = Warehouse(spark, data_dir).read_spread("pages")
+    return main_texts(pages, fit_labeller(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list where each piece lies."""
     subwords = Subwords(spark, tokenizer_path(PACKING_VOCABULARY, tokenizer_dir))
@@ -73,5 +110,36 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | No
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents, decode the ids again, and tell whether each text came back unchanged."""
+    pieces = SentencePieces(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    docs = _documents(spark, data_dir).select("doc_id", text_of().alias("text"), pieces.round_trip().alias("trip"))
+    return docs.select(
+        "doc_id",
+        "trip.ids",
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        (F.col("trip.decoded") == F.col("text")).alias("round_trip"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents, with models that are learned without the first fold."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(0)
+    return LanguageIdentifier.fit(docs.where(~held_out)).identify(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        "score",
+        "bits_per_char",
+        F.col("language").alias("lang_accepted"),
+    )
+
+
+def _in_fold(fold: int) -> Column:
+    """A document without an id is in no fold, and so is learned from."""
+    return is_true(F.crc32(F.col("doc_id").cast("string")) % FOLDS == fold)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).read_spread("documents")
