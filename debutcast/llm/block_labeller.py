@@ -24,7 +24,7 @@ from debutcast.llm.optimizer import Adam, Weights
 from debutcast.llm.page_examples import LabelledPage
 
 # The sizes of a block's vector, of the part of it that its words can move, and of each direction's state.
-WIDTH, WORD_WIDTH, STATE = 24, 4, 16
+WIDTH, WORD_WIDTH, STATE = 24, 8, 16
 
 # The buckets into which words are hashed, and the most path tokens that are told apart.
 WORD_BUCKETS, PATH_TOKENS = 1 << 15, 2048

@@ -83,7 +83,7 @@ class PageComposer:
     def page(self) -> LabelledPage:
         """A page that marks its regions by ``tags``, by class ``names``, or not at all."""
         pick, chance = self._random.choice, self._chance
-        self._style = pick(["tags", "tags", "names", "names", "unmarked"])
+        self._style = pick(["tags", "names", "unmarked"])
         root = self._wrapped(frozenset({"<form"} if chance(0.05) else ()))
         middle = self._wrapped(root | {"<main"} if self._style == "tags" and chance(0.5) else root)
         busy = pick([0.0, 0.3, 0.6, 0.6, 0.9])
@@ -109,6 +109,9 @@ class PageComposer:
                 yield self._block(body, pick(["h2", "h3", "h4"]), self._prose(1, 8)), True
             tag, linked = pick(["p"] * 6 + ["div", "blockquote", "pre", "td", "body"]), pick([0, 0, 0, 0.05, 0.3])
             yield self._block(body, tag, self._prose(1, usual_words), linked), True
+            # Where markup names the article, wording must not overrule it.
+            if path & _ARTICLE_MARKS and chance(0.25):
+                yield self._block(body, "p", pick(pick(SURROUNDINGS).phrases.split("|"))), True
             if chance(0.15):
                 holder, tag = pick([("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("figure", "figcaption")])
                 for _ in range(self._random.randint(1, 4)):
@@ -124,9 +127,9 @@ class PageComposer:
         if region is not MENU:
             if region in (COMMENTS, SIDEBAR) and self._style == "tags" and chance(0.3):
                 path |= {"<article"}
-            for _ in range(self._random.randint(1, 4 if region is COMMENTS else 2)):
+            for number in range(self._random.randint(1, 4 if region is COMMENTS else 2)):
                 short = pick(["label", "button"] if region is FORM else ["div", "p", "h2", "h3", "h4", "button"])
-                if chance(worded):
+                if chance(0.4 if number else worded):
                     yield self._block(path, short, f"{pick(phrases)} {self._prose(0, 3)}".strip())
                 if region is HEADER:
                     yield self._block(path, pick(["h1", "div", "p"]), self._prose(1, 6), pick([0, 1]))
