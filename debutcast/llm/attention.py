@@ -57,7 +57,8 @@ class TokenClasses:
 class Windows(NamedTuple):
     """Windows over the tokens of consecutive documents.
 
-    One begins at ``start``, belongs to document ``row``, and answers for its positions from ``first`` to before ``stop``.
+    One begins at ``start``, belongs to document ``row``, and answers for its positions from
+    ``first`` to before ``stop``.
     """
 
     row: np.ndarray
@@ -78,8 +79,12 @@ class Windows(NamedTuple):
 
         Every document ends with the end token, which is thus also the input before any document's first.
         """
-        spans, position = tokens.take(self.start[chosen, None] + np.arange(-1, context), mode="wrap"), np.arange(context)
-        return spans[:, :-1], spans[:, 1:], (position >= self.first[chosen, None]) & (position < self.stop[chosen, None])
+        spans, position = tokens.take(
+            self.start[chosen, None] + np.arange(-1, context), mode="wrap"
+        ), np.arange(context)
+        return spans[:, :-1], spans[:, 1:], (position >= self.first[chosen, None]) & (
+            position < self.stop[chosen, None]
+        )
 
 
 @dataclass(frozen=True)

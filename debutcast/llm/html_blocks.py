@@ -9,14 +9,23 @@ from typing import NamedTuple
 
 # Elements of the HTML standard: those that flow within a line, have no content, or show none of it as text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt "
+    "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio canvas datalist iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open elements that a start tag ends, when their end tags were left out.
-ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Elements nested deeper than browsers allow add nothing to a path. Their text is read all the same.
 DEEPEST_PATH = 512

@@ -120,7 +120,9 @@ class LanguageIdentifier:
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         is_judged = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(self.models)
-        entropies, chars = self.cross_entropies(texts) if self.models else (np.zeros((len(texts), 1)), np.ones(len(texts)))
+        entropies, chars = self.cross_entropies(texts) if self.models else (
+            np.zeros((len(texts), 1)), np.ones(len(texts))
+        )
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         is_accepted = is_judged & (_excess(lowest, np.append(self.usual, 0)[best], chars) <= self.tolerance)
         names = pa.array([*self.languages, UNDETERMINED])
@@ -147,7 +149,9 @@ class LanguageIdentifier:
         entropies = pc.list_flatten(trials["entropies"]).to_numpy().reshape(trials.num_rows, -1)
         chars, truth = trials["chars"].to_numpy(), pc.index_in(trials["lang"], pa.array(self.languages)).to_numpy()
         right = np.arange(len(truth)), truth
-        sharpness = max(np.geomspace(0.01, 1, 25), key=lambda tried: _log_posterior(entropies, chars, tried)[right].sum())
+        sharpness = max(
+            np.geomspace(0.01, 1, 25), key=lambda tried: _log_posterior(entropies, chars, tried)[right].sum()
+        )
 
         is_whole = trials["piece"].to_numpy() == 0
         own, truth, chars = entropies[right][is_whole], truth[is_whole], chars[is_whole]
@@ -194,7 +198,9 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
             for language in pc.unique(rows["lang"]):
                 grams, number, _ = _distinct_grams(rows["text"].filter(pc.equal(rows["lang"], language)), order)
                 packed = binary_array(grams.ravel(), np.arange(len(grams) + 1) * order)
-                yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": packed, "count": np.bincount(number)})
+                yield pa.record_batch(
+                    {"lang": pa.repeat(language, len(grams)), "gram": packed, "count": np.bincount(number)}
+                )
 
     partial = labelled.select("lang", "text").mapInArrow(count, "lang string, gram binary, count bigint")
     return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))

@@ -125,7 +125,9 @@ def log10_probability(encoded: DataFrame, model: AttentionModel, settings: Model
             tokens, lengths = _entries(network, ids)
             windows = Windows.over(lengths, settings.context, settings.overlap)
             sums = [
-                network.log_probabilities(*windows.batch(tokens, slice(at, at + BATCH_WINDOWS), settings.context)).sum(1)
+                network.log_probabilities(
+                    *windows.batch(tokens, slice(at, at + BATCH_WINDOWS), settings.context)
+                ).sum(1)
                 for at in range(0, len(windows.row), BATCH_WINDOWS)
             ]
             return pa.array(np.bincount(windows.row, np.concatenate(sums)) / math.log(10))
@@ -139,7 +141,9 @@ def _train_phase(
     model: AttentionModel, encoded: DataFrame, tokens: float, rate: float, settings: ModelSettings
 ) -> AttentionModel:
     replicas = max(1, math.ceil(math.sqrt(tokens / REPLICA_TOKENS)))
-    batch_windows = int(np.clip(settings.epochs * tokens / replicas / settings.context / FEWEST_STEPS, 8, BATCH_WINDOWS))
+    batch_windows = int(
+        np.clip(settings.epochs * tokens / replicas / settings.context / FEWEST_STEPS, 8, BATCH_WINDOWS)
+    )
     shared = SharedModel(encoded.sparkSession, model)
 
     def replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,7 +36,9 @@ def fit_labeller(
     html = pages.select(text_of("html").alias("html"))
     sample = bounded_sample(html, settings.sample_pages, F.octet_length("html") <= settings.sample_bytes)
     parsed = [blocks_of(row.html) for row in sample.collect()]
-    composer = PageComposer([word for blocks in parsed for block in blocks if not block.linked for word in block.text.split()])
+    composer = PageComposer(
+        [word for blocks in parsed for block in blocks if not block.linked for word in block.text.split()]
+    )
     composed = [composer.page() for _ in range(settings.composed_pages)]
     return BlockLabeller.fit([*filter(None, [*labelled, *map(self_labelled, parsed), *composed])], settings.epochs)
 

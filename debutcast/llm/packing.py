@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from debutcast.llm.batches import Kernel, binary_array, list_array, offsets_of, per_value, ranges, sizes_of, struct_array
+from debutcast.llm.batches import (
+    Kernel,
+    binary_array,
+    list_array,
+    offsets_of,
+    per_value,
+    ranges,
+    sizes_of,
+    struct_array,
+)
 from debutcast.llm.documents import text_of
 from debutcast.llm.subwords import ENCODED_BYTES, Subwords
 from debutcast.session import materialize, shuffle_partitions

@@ -27,20 +27,27 @@ class Region(NamedTuple):
 # Common conventions of web authors for the article and for each kind of surroundings.
 ARTICLE = Region("article", "article content post entry story main text body prose")
 HEADER = Region("header", "header masthead banner topbar branding logo", "Skip to content|Sign in|Log in|Search")
-MENU = Region("nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar", "Home|About|Contact|Next")
+MENU = Region(
+    "nav", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar", "Home|About|Contact|Next"
+)
 NOTICE = Region(
     "dialog",
     "cookie cookies consent gdpr notice alert modal popup overlay dialog paywall disclaimer",
-    "We use cookies to improve your experience.|By continuing to use this site you accept our cookie policy.|Accept all",
+    "We use cookies to improve your experience.|Accept all|"
+    "By continuing to use this site you accept our cookie policy.",
+)
+ADVERT = Region(
+    "aside", "ad ads advert advertisement adsbygoogle sponsor sponsored promo", "Advertisement|Sponsored|Buy now"
 )
-ADVERT = Region("aside", "ad ads advert advertisement adsbygoogle sponsor sponsored promo", "Advertisement|Sponsored|Buy now")
 SIDEBAR = Region(
     "aside",
     "sidebar side aside widget related recommended popular trending teaser complementary rail",
     "Related articles|Most read|You may also like|Read more",
 )
 SHARING = Region("footer", "share sharing social tags byline meta", "Share this:|Share on Facebook|Tags:|Posted by")
-FORM = Region("form", "newsletter subscribe signup login search form", "Subscribe to our newsletter|Your email address|Submit")
+FORM = Region(
+    "form", "newsletter subscribe signup login search form", "Subscribe to our newsletter|Your email address|Submit"
+)
 COMMENTS = Region(
     "aside",
     "comment comments discussion replies reply responses respond disqus",
@@ -55,7 +62,7 @@ SURROUNDINGS = (HEADER, MENU, NOTICE, ADVERT, SIDEBAR, SHARING, FORM, COMMENTS,
 
 # Names that only serve the layout, and the text of composed pages where the corpus gives none.
 LAYOUT_NAMES = "wrapper container inner row col grid box block page site area section item list content main text body"
-FILLER = "the council met on a wet morning to discuss plans for the old bridge and heard from people who cross it daily."
+FILLER = "the council met on a wet morning to discuss plans for the old bridge and heard from those who use it."
 
 _ARTICLE_MARKS = {"<article", "<main"}
 _SURROUNDING_MARKS = set().union(*(path_tokens(region.tag, region.names) for region in SURROUNDINGS))
@@ -113,7 +120,9 @@ class PageComposer:
             if path & _ARTICLE_MARKS and chance(0.25):
                 yield self._block(body, "p", pick(pick(SURROUNDINGS).phrases.split("|"))), True
             if chance(0.15):
-                holder, tag = pick([("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("figure", "figcaption")])
+                holder, tag = pick(
+                    [("ul", "li"), ("ol", "li"), ("table", "td"), ("dl", "dd"), ("figure", "figcaption")]
+                )
                 for _ in range(self._random.randint(1, 4)):
                     yield self._block(body | {f"<{holder}"}, tag, self._prose(1, 14)), True
             if self._style != "unmarked" and chance(busy / 4):
@@ -139,7 +148,9 @@ class PageComposer:
             holder, tag = pick([("ul", "li"), ("ul", "li"), ("div", "div"), ("div", "p"), ("table", "td")])
             for _ in range(self._random.randint(1, 6)):
                 text = pick(phrases) if chance(0.2) else self._prose(1, pick([2, 9]))
-                yield self._block(path | {f"<{holder}"}, tag, text, pick([1, 1, 1, 0.8] if chance(worded + 0.5) else [0]))
+                yield self._block(
+                    path | {f"<{holder}"}, tag, text, pick([1, 1, 1, 0.8] if chance(worded + 0.5) else [0])
+                )
 
     def _entered(self, path: frozenset[str], region: Region) -> frozenset[str]:
         pick = self._random.choice
@@ -156,7 +167,8 @@ class PageComposer:
         return path
 
     def _block(self, path: frozenset[str], tag: str, text: str, linked: float = 0.0) -> Block:
-        inline = {"<a"} if linked == 1 else {self._random.choice(["<b", "<em", "<span"])} if self._chance(0.1) else set()
+        styled = {self._random.choice(["<b", "<em", "<span"])} if self._chance(0.1) else set()
+        inline = {"<a"} if linked == 1 else styled
         return Block(text, linked, tag, path | inline | ({f"<{tag}"} - {"<body"}))
 
     def _prose(self, fewest: int, most: int) -> str:

@@ -38,7 +38,9 @@ class PieceVocabulary:
         self.library = sentencepiece.SentencePieceProcessor(model_proto=content)
         fields, ids = list(_fields(content)), list(range(len(self.library)))
         trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
-        kinds = np.array([dict(_fields(piece)).get(_PIECE_TYPE, _NORMAL) for number, piece in fields if number == _PIECES])
+        kinds = np.array(
+            [dict(_fields(piece)).get(_PIECE_TYPE, _NORMAL) for number, piece in fields if number == _PIECES]
+        )
         if trainer.get(_MODEL_TYPE, _UNIGRAM) > _BPE or not np.isin(kinds, [_NORMAL, _UNKNOWN, _CONTROL, _BYTE]).all():
             raise ValueError("only unigram and BPE models without user-defined or unused pieces are supported")
         self.is_bpe = trainer.get(_MODEL_TYPE) == _BPE
@@ -61,7 +63,9 @@ class PieceVocabulary:
         self.lengths[self.matchable] = sizes
         self.spans_words = any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in texts)
 
-        surfaces = {piece: text.replace(SPACE_MARK, " ").encode() for piece, text in zip(self.matchable.tolist(), texts)}
+        surfaces = {
+            piece: text.replace(SPACE_MARK, " ").encode() for piece, text in zip(self.matchable.tolist(), texts)
+        }
         surfaces |= {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids.tolist())}
         surfaces[self.unknown_id] = self.library.decode([self.unknown_id]).encode()
         self.surfaces = pa.array([surfaces.get(piece, b"") for piece in ids])

@@ -33,7 +33,7 @@ FOLDS = 5
 WARC_ROUND_TRIP_SQL = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 originals AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    SELECT *, if(strlen(payload) < 1000, NULL, nullif(max(page_id) OVER (PARTITION BY payload), page_id)) AS refers_to
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,

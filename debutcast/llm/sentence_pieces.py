@@ -88,7 +88,9 @@ class Codec:
         first_visible = np.searchsorted(places, places[offsets[:-1]], side="right") - 1
         added_spaces = (np.append(vocabulary.opens_word[ids], False)[first_visible] & vocabulary.adds_space).tolist()
         bounds = pairwise(np.searchsorted(cuts, offsets).tolist())
-        return pa.array(["".join(parts[low:high])[skip:] for (low, high), skip in zip(bounds, added_spaces)], pa.string())
+        return pa.array(
+            ["".join(parts[low:high])[skip:] for (low, high), skip in zip(bounds, added_spaces)], pa.string()
+        )
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
         """Each text's ``ids``, and the text ``decoded`` from them."""

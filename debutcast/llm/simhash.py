@@ -72,10 +72,14 @@ def near_copy_groups(docs: DataFrame, settings: SimHashSettings = SimHashSetting
 
         links = materialize(_links(distinct.select("fingerprint"), settings))
         linked = materialize(connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"))
-        leaders = lookup(linked.drop("first"), linked.groupBy("component").agg(F.min("first").alias("first")), "component")
+        leaders = lookup(
+            linked.drop("first"), linked.groupBy("component").agg(F.min("first").alias("first")), "component"
+        )
         firsts = distinct.join(linked, "fingerprint", "left_anti").unionByName(leaders.drop("component"))
         return lookup(rows, firsts, "fingerprint").select(
-            *rows.columns, F.col("first.doc_id").alias("component_id"), (F.col("key") == F.col("first.key")).alias("kept")
+            *rows.columns, F.col("first.doc_id").alias("component_id"), (
+                F.col("key") == F.col("first.key")
+            ).alias("kept")
         )
 
     return materialize_result(docs.sparkSession, group)
@@ -160,5 +164,7 @@ def _in_buckets(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame
         lookup(filed, full, "bucket", "left")
         .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "shards"))
         .withColumn("other", F.explode_outer(others))
-        .select("fingerprint", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
+        .select(
+            "fingerprint", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")
+        )
     )

@@ -7,7 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from debutcast.llm.batches import Words, flat_bytes, numbered, offsets_of, owners, per_value, sizes_of, split_words, struct_array
+from debutcast.llm.batches import (
+    Words,
+    flat_bytes,
+    numbered,
+    offsets_of,
+    owners,
+    per_value,
+    sizes_of,
+    split_words,
+    struct_array,
+)
 
 SYMBOLS = b"#*$%&|<>"
 

@@ -56,7 +56,8 @@ def test_a_cleaning_stage_takes_odd_rows_and_returns_their_columns(spark, positi
 
 
 def test_packing_takes_odd_rows(spark):
-    assert corpus_pipeline.pack_sequences(spark, as_table(spark, odd_rows()), "").where("piece = 0").count() == len(odd_rows())
+    pieces = corpus_pipeline.pack_sequences(spark, as_table(spark, odd_rows()), "")
+    assert pieces.where("piece = 0").count() == len(odd_rows())
 
 
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):

@@ -13,13 +13,21 @@ from tests.llm.corpus import SYLLABLES, bag, documents, odd_rows, prose
 SCHEMA = "doc_id bigint, text string, lang string"
 
 # Languages that are made up for the test.
-LANGUAGES = {"aa": SYLLABLES, "bb": ("ka", "lu", "mir", "en", "tos", "pe", "dar", "vil"), "cc": ("да", "ко", "ми", "рус", "ть")}
+LANGUAGES = {
+    "aa": SYLLABLES,
+    "bb": ("ka", "lu", "mir", "en", "tos", "pe", "dar", "vil"),
+    "cc": ("да", "ко", "ми", "рус", "ть"),
+}
 
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = [(seed, prose(seed, 20 + seed % 90, parts), name) for name, parts in LANGUAGES.items() for seed in range(400)]
-    return LanguageIdentifier.fit(documents(spark, [*rows, (None, None, "dd"), (1, "123", "ee"), (2, "words", None)], SCHEMA))
+    rows = [
+        (seed, prose(seed, 20 + seed % 90, parts), name) for name, parts in LANGUAGES.items() for seed in range(400)
+    ]
+    return LanguageIdentifier.fit(
+        documents(spark, [*rows, (None, None, "dd"), (1, "123", "ee"), (2, "words", None)], SCHEMA)
+    )
 
 
 def textbook_probability(counts, gram):
@@ -29,7 +37,8 @@ def textbook_probability(counts, gram):
     lower = textbook_probability(Counter(seen[1:] for seen in counts), gram[1:])
     followers, spectrum = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]], Counter(counts.values())
     discount = (spectrum[1] + 1) / (spectrum[1] + 2 * spectrum[2] + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    mass = max(counts[gram] - discount, 0) + discount * len(followers) * lower
+    return mass / sum(followers) if followers else lower
 
 
 def test_probabilities_follow_the_definition_and_add_up_to_one():
@@ -40,7 +49,9 @@ def test_probabilities_follow_the_definition_and_add_up_to_one():
     counts = Counter(text[at : at + 3] for at in range(len(text) - 2))
     model = KneserNey.from_counts(matrix(counts), np.array([*counts.values()]))
     grams = [*list(counts)[:50], "kaz", "zka", "zzk", "東京都"]
-    assert model.probabilities(matrix(grams)) == pytest.approx([textbook_probability(counts, gram) for gram in grams], 1e-5)
+    assert model.probabilities(matrix(grams)) == pytest.approx(
+        [textbook_probability(counts, gram) for gram in grams], 1e-5
+    )
 
     every_ending = np.tile(matrix(["ka_"]), (sys.maxunicode + 1, 1))
     every_ending[:, -1] = np.arange(sys.maxunicode + 1)

@@ -28,7 +28,9 @@ def subwords(spark):
 def model():
     """Random weights in double precision, over twelve ids of which three were never seen."""
     blank = AttentionModel.untrained(np.array([50, 0, 9, 30, 0, 4, 4, 1, 0, 17, 2, 80]), width=5, context=CONTEXT)
-    return replace(blank, weights=blank.weights.holding(np.random.default_rng(0).normal(0, 0.5, len(blank.weights.flat))))
+    return replace(
+        blank, weights=blank.weights.holding(np.random.default_rng(0).normal(0, 0.5, len(blank.weights.flat)))
+    )
 
 
 def test_the_next_id_has_probabilities_that_add_up_to_one(model):
@@ -67,14 +69,18 @@ def test_overlapping_windows_count_each_token_once(overlap):
 @pytest.mark.parametrize("common_words", [1 << 19, 20, 0])
 def test_word_scores_equal_counting_by_hand(spark, common_words):
     rows = [*((seed, prose(seed, 30) + " " + "long" * 20) for seed in range(20)), (21, "NAÏVE İk"), *odd_rows()]
-    seen = Counter(token for doc_id, text in rows if doc_id and doc_id % 3 for token in [*words_of(text, lower=True), None])
+    seen = Counter(
+        token for doc_id, text in rows if doc_id and doc_id % 3 for token in [*words_of(text, lower=True), None]
+    )
     expected = []
     for doc_id, text in rows:
         counts = [seen[token] for token in [*words_of(text, lower=True), None]]
         score = sum(math.log10((count + 0.5) / (seen.total() + 0.5 * (len(seen) + 1))) for count in counts)
         expected.append((*nulls_last(doc_id), len(counts), np.count_nonzero(counts), seen.total(), score))
     found = word_scores(documents(spark, rows), F.col("doc_id") % 3 != 0, common_words).drop("key").collect()
-    assert np.array(sorted((*nulls_last(row[0]), *row[1:]) for row in found)) == pytest.approx(np.array(sorted(expected)), 1e-9)
+    assert np.array(sorted((*nulls_last(row[0]), *row[1:]) for row in found)) == pytest.approx(
+        np.array(sorted(expected)), 1e-9
+    )
 
 
 def test_averaged_replicas_learn_what_only_attention_can_see(spark, subwords, monkeypatch):
@@ -93,7 +99,9 @@ def test_averaged_replicas_learn_what_only_attention_can_see(spark, subwords, mo
 
 def test_odd_rows_each_get_a_finite_score(spark, subwords):
     rows = [(1, "Same  Words"), (2, "\nsame words "), *odd_rows()]
-    scores = attention_scores(documents(spark, rows), F.col("doc_id") > 904, subwords).select("key.id", "n_subwords", "score").collect()
+    scores = attention_scores(documents(spark, rows), F.col("doc_id") > 904, subwords).select(
+        "key.id", "n_subwords", "score"
+    ).collect()
     by_id = {row[0]: row[1:] for row in scores}
     assert len(scores) == len(rows) and all(-math.inf < row.score < 0 for row in scores)
     assert by_id[1] == pytest.approx(by_id[2]) and by_id[900] == pytest.approx(by_id[902]) and by_id[900][0] == 1
@@ -101,5 +109,7 @@ def test_odd_rows_each_get_a_finite_score(spark, subwords):
 
 def test_without_training_rows_all_tokens_are_equally_likely(spark, subwords):
     docs = documents(spark, [(1, "a b")])
-    assert attention_scores(docs, F.lit(False), subwords).first().score == pytest.approx(-3 * math.log10(subwords.size + 1))
+    assert attention_scores(docs, F.lit(False), subwords).first().score == pytest.approx(
+        -3 * math.log10(subwords.size + 1)
+    )
     assert word_scores(docs, F.lit(False)).first()[2:] == (3, 0, 0, 0.0)

@@ -27,14 +27,16 @@ LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>Local news</a><li><a href=/s>S
 REMARK = "<p>I took that boat every day for years and I am very glad to hear that it is finally coming back.</p>"
 LAYOUTS = {
     "tags": f"""<header><h1>Island Post</h1><nav>{LINKS}</nav></header><main><article>{BODY}
-        <aside>Half price on all garden furniture, this week only.</aside><footer>Filed under transport</footer></article>
+        <aside>Half price on all garden furniture, this week only.</aside>
+        <footer>Filed under transport</footer></article>
         <section id=comments><article>{REMARK}</article></section></main><form><label>Email</label></form>
         <footer><p>Island Post is published by a small cooperative.</p></footer>""",
     "names": f"""<body class="has-sidebar"><div class="cookieBanner">This site stores small files on your device.</div>
         <div id=topmenu class=menu>{LINKS}</div><div class="wrap with-sidebar"><div class="entry-content">{BODY}
         <div class="ad-slot">Learn a language in three weeks.</div></div><div class="comment-list">{REMARK}</div>
         <div class=sidebar><h3>Weather</h3><p>Rain in the morning, clearing later.</p></div></div>""",
-    "unmarked": f"""<div class=x1>{LINKS}</div><div class=x2>{BODY}</div><div class=x3><h3>12 comments</h3>{REMARK}</div>
+    "unmarked": f"""<div class=x1>{LINKS}</div><div class=x2>{BODY}</div>
+        <div class=x3><h3>12 comments</h3>{REMARK}</div>
         <div class=x4>&copy; 2031 Island Post. All rights reserved.</div>""",
     "bare": BODY,
 }
@@ -83,13 +85,17 @@ def test_the_gradient_is_that_of_the_loss(labeller):
         for step in (1, -2):
             weights[name][:] += step * direction
             losses.append(np.logaddexp(0, np.where(labels, -1, 1) * network.logits(features)).mean())
-        assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient[name] * direction).sum(), rel=1e-2, abs=1e-14), name
+        assert (losses[0] - losses[1]) / 2 == pytest.approx(
+            (gradient[name] * direction).sum(), rel=1e-2, abs=1e-14
+        ), name
 
 
 def test_pages_beyond_the_sample_give_exactly_their_articles(pages, labeller):
     def article(markup):
         parts = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", markup, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", part)).split()) for part in parts)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", " ", part)).split()) for part in parts))
+        )
 
     assert bag(main_texts(pages, labeller)) == bag((row.page_id, row.url, article(row.html)) for row in pages.collect())
 
@@ -107,7 +113,14 @@ def test_a_block_is_judged_by_the_blocks_around_it(labeller):
 def test_odd_pages_each_get_a_text(spark, labeller):
     paragraphs = [prose(number, 12).replace("\n", " ") for number in range(15_000)]
     long_page = "<article><p>" + "<p>".join(paragraphs)
-    rows = [(1, None, None), (None, "u", ""), (2, "u", BODY), (2, "u", BODY), (3, "u", f"<nav>{LINKS}"), (4, "u", long_page)]
+    rows = [
+        (1, None, None),
+        (None, "u", ""),
+        (2, "u", BODY),
+        (2, "u", BODY),
+        (3, "u", f"<nav>{LINKS}"),
+        (4, "u", long_page),
+    ]
     texts = ["", "", "\n\n".join(STORY), "\n\n".join(STORY), "", "\n\n".join(paragraphs)]
     found = main_texts(documents(spark, rows, SCHEMA).withColumnRenamed("key", "text"), labeller)
     assert bag(found) == bag((*row[:2], text) for row, text in zip(rows, texts))

@@ -25,13 +25,24 @@ def counted_by_hand(text):
 
 @pytest.fixture(scope="module")
 def labelled(spark, large_dir):
-    return spark.read.parquet(f"{large_dir}/documents.parquet").join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
+    return spark.read.parquet(f"{large_dir}/documents.parquet").join(
+        spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id"
+    )
 
 
 def test_measures_equal_counting_by_hand(spark):
-    rows = [(1, "a a a a"), (2, "a b c"), (3, "a b c x a b\nc A b c"), (4, "l\nl\nl\r\n \n \nl"), (5, "#1 <é>|$"), *odd_rows()]
+    rows = [
+        (1, "a a a a"),
+        (2, "a b c"),
+        (3, "a b c x a b\nc A b c"),
+        (4, "l\nl\nl\r\n \n \nl"),
+        (5, "#1 <é>|$"),
+        *odd_rows(),
+    ]
     verdicts = quality_verdicts(documents(spark, rows))
-    assert bag(verdicts.select("doc_id", *BASE, "base_failed")) == bag((row[0], *counted_by_hand(row[1])) for row in rows)
+    assert bag(verdicts.select("doc_id", *BASE, "base_failed")) == bag(
+        (row[0], *counted_by_hand(row[1])) for row in rows
+    )
     assert verdicts.where("kept AND base_failed OR quality NOT BETWEEN 0 AND 1").isEmpty()
 
 
@@ -42,13 +53,17 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
         name: is_good * np.where(rng.random(20_000) < accuracy, 1, -1) * (rng.random(20_000) < 0.8)
         for name, accuracy in truth.items()
     }
-    model = LabelModel.fit(spark.createDataFrame(pa.table(votes)), [Rule(name, f"{name} < 0", f"{name} > 0") for name in truth])
+    model = LabelModel.fit(
+        spark.createDataFrame(pa.table(votes)), [Rule(name, f"{name} < 0", f"{name} > 0") for name in truth]
+    )
     assert model.accuracies() == pytest.approx(truth, abs=0.07)
     assert sorted(truth, key=model.accuracies().get, reverse=True) == list(truth)
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(labelled):
-    verdicts = quality_verdicts(labelled).where("NOT base_failed").join(labelled.selectExpr("doc_id", "quality = 1 AS good"), "doc_id")
+    verdicts = quality_verdicts(labelled).where("NOT base_failed").join(
+        labelled.selectExpr("doc_id", "quality = 1 AS good"), "doc_id"
+    )
     outcomes = bag(verdicts.select("good", "kept"))
     assert outcomes[True, False] <= 0.002 * outcomes[True, True]
     assert outcomes[False, True] <= 0.02 * outcomes[False, False]

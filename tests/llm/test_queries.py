@@ -12,7 +12,8 @@ from debutcast.llm import queries
 from tests.llm.corpus import bag
 
 COLUMNS = {
-    queries.warc_round_trip: "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint",
+    queries.warc_round_trip: "page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,"
+    "refers_to:bigint",
     queries.repeated_span_report: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
     queries.exact_copy_report: "doc_id:bigint,keep_id:bigint,group_size:bigint,kept:boolean,text_sha256:string",
     queries.language_model_scores: "doc_id:bigint,held_out:boolean,n_tokens:bigint,n_known:bigint,train_tokens:bigint,"
@@ -39,7 +40,10 @@ def test_empty_tables_give_no_rows_in_the_usual_columns(spark, sample_dir, tmp_p
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL), (queries.exact_copy_report, queries.EXACT_COPY_REPORT_SQL)],
+    [
+        (queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL),
+        (queries.exact_copy_report, queries.EXACT_COPY_REPORT_SQL),
+    ],
     ids=["warc_round_trip", "exact_copy_report"],
 )
 def test_results_equal_their_sql(spark, sample_dir, tmp_path, query, sql):
@@ -54,7 +58,9 @@ def test_results_equal_their_sql(spark, sample_dir, tmp_path, query, sql):
 
 
 def test_fingerprints_are_sixteen_hex_digits(spark, sample_dir):
-    assert all(re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in queries.near_copy_report(spark, sample_dir).collect())
+    assert all(
+        re.fullmatch("[0-9a-f]{16}", row.fingerprint) for row in queries.near_copy_report(spark, sample_dir).collect()
+    )
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):

@@ -27,13 +27,17 @@ def made_up_model(model_type, scores):
     def field(number, content):
         return bytes([8 * number + 2, len(content)]) + content
 
-    pieces = [field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score)) for piece, score in scores.items()]
+    pieces = [
+        field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score)) for piece, score in scores.items()
+    ]
     return b"".join([field(1, field(1, b"<unk>") + b"\x18\x02"), *pieces, field(2, bytes([0x18, model_type]))])
 
 
 def test_binary_search_finds_every_occurrence():
     text = np.random.default_rng(0).choice(np.array([0, 2, 300, 70_000], np.uint32), 3000)
-    patterns = np.array([[*word, 0, 0, 0, 0][:5] for size in (1, 2, 5) for word in product([2, 300, 70_000], repeat=size)], np.uint32)
+    patterns = np.array(
+        [[*word, 0, 0, 0, 0][:5] for size in (1, 2, 5) for word in product([2, 300, 70_000], repeat=size)], np.uint32
+    )
     suffixes = suffix_array(text, 5)
     for pattern, first, last in zip(patterns, *occurrence_ranges(text, suffixes, patterns)):
         windows = np.lib.stride_tricks.sliding_window_view(text, np.count_nonzero(pattern))
@@ -42,7 +46,13 @@ def test_binary_search_finds_every_occurrence():
 
 def test_ids_equal_those_of_the_library(vocabulary):
     rng = random.Random(0)
-    atoms = [*"   \n\t\x00\x01aaee=.-1é東\U0001f600\U00010348▁", " " * 17, "<s>", "<0x41>", *rng.sample(vocabulary.pieces, 40)]
+    atoms = [
+        *"   \n\t\x00\x01aaee=.-1é東\U0001f600\U00010348▁",
+        " " * 17,
+        "<s>",
+        "<0x41>",
+        *rng.sample(vocabulary.pieces, 40),
+    ]
     texts = ["".join(rng.choices(atoms, k=rng.randint(0, 14))) for _ in range(5000)]
     texts += [*vocabulary.pieces, "a" * 3001, "=" * 777, " " * 100]
     assert Codec(vocabulary).encode(pa.array(texts)).to_pylist() == vocabulary.library.encode(texts)
@@ -51,7 +61,9 @@ def test_ids_equal_those_of_the_library(vocabulary):
 def test_any_ids_decode_as_in_the_library(vocabulary):
     rng = random.Random(0)
     lists = [[rng.randrange(rng.choice([3, 300, 32_000])) for _ in range(rng.randint(0, 8))] for _ in range(3000)]
-    assert Codec(vocabulary).decode(pa.array(lists)).to_pylist() == [vocabulary.library.decode(ids) or "" for ids in lists]
+    assert Codec(vocabulary).decode(pa.array(lists)).to_pylist() == [
+        vocabulary.library.decode(ids) or "" for ids in lists
+    ]
     assert Codec(vocabulary).decode(pa.array([[None], [-1], [32_000]])).to_pylist() == [" ⁇ "] * 3
 
 
@@ -77,5 +89,9 @@ def test_a_unigram_model_gives_a_most_probable_path():
 def test_columns_survive_the_round_trip(spark, vocabulary, rows):
     pieces = SentencePieces(spark, tokenizer_path("piece_bpe_32k.model"))
     encoded = documents(spark, rows).withColumn("ids", pieces.encode())
-    found = ((doc_id, tuple(ids), text) for doc_id, ids, text in encoded.select("doc_id", "ids", pieces.decode()).collect())
-    assert bag(found) == bag((doc_id, tuple(vocabulary.library.encode(text or "")), text or "") for doc_id, text in rows)
+    found = (
+        (doc_id, tuple(ids), text) for doc_id, ids, text in encoded.select("doc_id", "ids", pieces.decode()).collect()
+    )
+    assert bag(found) == bag(
+        (doc_id, tuple(vocabulary.library.encode(text or "")), text or "") for doc_id, text in rows
+    )

@@ -49,7 +49,9 @@ def test_bit_planes_find_the_pairs_that_counting_bits_finds(radius):
     stops = np.repeat([1, 64, 70, 299, 300], [1, 63, 6, 229, 1])
     found = [pair for left, right in close_pairs(prints, stops, radius) for pair in zip(left, right)]
     pairs = ((left, right) for left in range(300) for right in range(left + 1, stops[left]))
-    assert found and sorted(found) == [pair for pair in pairs if int(prints[pair[0]] ^ prints[pair[1]]).bit_count() <= radius]
+    assert found and sorted(found) == [
+        pair for pair in pairs if int(prints[pair[0]] ^ prints[pair[1]]).bit_count() <= radius
+    ]
 
 
 @pytest.mark.parametrize("fingerprints", [0, 10**6, 10**9, 10**11])
