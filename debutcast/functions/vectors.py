@@ -57,6 +57,11 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return unit_length(pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1))
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """A column of vectors, which may be empty, as a matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), dimensions)
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of vectors."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

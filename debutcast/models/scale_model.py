@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 
 from debutcast.functions.measures import or_zero
 from debutcast.functions.vectors import array_sum
+from debutcast.models.rare_levels import RareLevelEffects
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 
 FOLDS = 5
 
-# The most frequent text values get a coefficient each; rarer ones are treated as unseen.
-# This bounds the model and keeps it within reach of the normal equations.
-MAX_LEVELS = 2048
+# So many of the most frequent text values get a coefficient each, which keeps the regression within
+# reach of the normal equations. All others are learned by ``RareLevelEffects``.
+FREQUENT_LEVELS = 2048
 
 # A season sells differently at each time of year, which is told in windows of this many weeks.
 LAUNCH_WINDOW_WEEKS = 9
@@ -83,10 +84,12 @@ class TrainingSet:
         ranges = ", ".join(f"array(min({value}), avg({value}), max({value}))" for value in among_sold)
         figures = labelled.selectExpr(f"avg(double({_SOLD}))", f"count_if({_SOLD})", f"array({ranges})")
         levels = labelled.where(_SOLD).selectExpr(f"explode({_LEVELS}) AS level").dropna().groupBy("level").count()
+        levels = levels.orderBy(F.desc("count"), "level").limit(FREQUENT_LEVELS + 1)
         (sold_share, self.sold_rows, ranges), counts = side_by_side(
-            labelled.sparkSession, figures.first, levels.orderBy(F.desc("count"), "level").limit(MAX_LEVELS).collect
+            labelled.sparkSession, figures.first, levels.collect
         )
-        self.level_counts = dict(counts) or {"": 0}
+        self.level_counts = dict(counts[:FREQUENT_LEVELS]) or {"": 0}
+        self.has_rare_levels = len(counts) > FREQUENT_LEVELS
         self.means = [mean or 0.0 for _, mean, _ in ranges]
         self._units = f"{sold_share!r}D * exp(least(log_units, {MAX_LOG_UNITS}))"
 
@@ -100,22 +103,27 @@ class TrainingSet:
             CountVectorizerModel.from_vocabulary(list(self.level_counts), "levels", "level_flags"),
             VectorAssembler(inputCols=[*(f"log_{name}" for name in NUMERIC_FEATURES), "level_flags"], outputCol="x"),
         ]
-        self.vectors = materialize(self.prepare(labelled).select("x", LABEL))
+        self.vectors = materialize(self.prepare(labelled).select("x", "levels", LABEL))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector ``x``, and the ``log_`` columns and ``levels`` that it is made of."""
         return PipelineModel(self._preparation).transform(rows)
 
-    def regression(self, settings: Settings = DEFAULT) -> LinearRegressionModel:
-        """The linear model that adds ``log_units`` to prepared rows."""
-        return _regress(self.vectors.where(_SOLD), F.log(LABEL), "log_units", settings)
+    def regression(self, settings: Settings = DEFAULT) -> list[Transformer]:
+        """The stages that add ``log_units`` to prepared rows, the linear model first."""
+        sold = self.vectors.where(_SOLD)
+        linear = _regress(sold, F.log(LABEL), "log_units", settings)
+        if not self.has_rare_levels:
+            return [linear]
+        error = F.log(LABEL) - F.col("log_units")
+        return [linear, RareLevelEffects.fit(linear.transform(sold), error, list(self.level_counts))]
 
     def scoring(self, settings: Settings = DEFAULT) -> list[Transformer]:
         """The stages that add ``predicted_units`` to prepared rows; 0 if nothing was ever sold."""
         if not self.sold_rows:
             return [SQLTransformer(statement="SELECT *, 0D AS predicted_units FROM __THIS__")]
         to_units = SQLTransformer(statement=f"SELECT *, {self._units} AS predicted_units FROM __THIS__")
-        return [self.regression(settings), to_units]
+        return [*self.regression(settings), to_units]
 
     def fit(self, settings: Settings = DEFAULT) -> PipelineModel:
         """The whole pipeline, which adds ``predicted_units`` to rows of launch features."""
@@ -129,11 +137,12 @@ def out_of_fold_predictions(labelled: DataFrame, candidates: Sequence[Settings])
 
     def predict(held_out: int) -> DataFrame:
         training = TrainingSet(labelled.where(F.col("fold") != held_out))
-        unseen = training.prepare(labelled.where(F.col("fold") == held_out)).select("item_id", "fold", LABEL, "x")
+        unseen = training.prepare(labelled.where(F.col("fold") == held_out))
+        unseen = unseen.select("item_id", "fold", LABEL, "x", "levels")
         for output, settings in zip(outputs, candidates):
             scored = PipelineModel(training.scoring(settings)).transform(unseen)
             unseen = scored.select(*unseen.columns, F.col("predicted_units").alias(output))
-        return materialize(unseen.drop("x"))
+        return materialize(unseen.drop("x", "levels"))
 
     folds = side_by_side(labelled.sparkSession, *(partial(predict, number) for number in range(FOLDS)))
     return (
@@ -154,7 +163,7 @@ def with_quantiles(rows: DataFrame, labelled: DataFrame, levels: Sequence[int] =
         return rows.withColumns({f"units_p{level}": F.lit(0.0) for level in levels})
 
     error = F.log(LABEL) - F.col("log_units")
-    centre = training.regression()
+    centre = PipelineModel(training.regression())
     spread = _regress(centre.transform(training.vectors.where(_SOLD)), F.abs(error), "spread", SPREAD_SETTINGS)
 
     def locate(prepared: DataFrame) -> DataFrame:
@@ -210,6 +219,8 @@ def _effects(training: TrainingSet, slopes: list[float]) -> Iterator[tuple[str,
             usual = sum(shift * training.level_counts[level] for level, shift in own.items()) / training.sold_rows
             table = F.from_json(F.lit(json.dumps(own)), "map<string, double>")
             yield name, or_zero(table[F.col("levels")[position]]) - usual
+        if training.has_rare_levels:
+            yield name, or_zero(F.get("rare_effects", position))
 
 
 def _regress(prepared: DataFrame, target: Column, output: str, settings: Settings) -> LinearRegressionModel:

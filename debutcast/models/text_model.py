@@ -4,123 +4,138 @@ Each term gets a dense vector from the leading directions of the catalog's term
 terms that occur in the same kinds of description point the same way. A text's vector is the
 weighted sum of its terms' vectors. The directions come from randomised subspace iteration
 (Halko, Martinsson and Tropp, 2011): each pass reads the catalog once and shuffles only one
-partial sum per term and task.
+partial sum per term and batch. The model is a table with a row for every term, however rare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pandas.util import hash_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.functions.term_counts import count_terms
+from debutcast.functions.term_counts import TermCounts
 from debutcast.functions.text import has_tokens
-from debutcast.functions.vectors import as_lists, unit_length, vector_sum
-from debutcast.operators.term_vectors import most_frequent_terms, term_statistics
-from debutcast.session import shuffle_partitions
+from debutcast.functions.vectors import as_lists, as_matrix, unit_length, vector_sum
+from debutcast.operators.term_vectors import Vocabulary, known_terms, term_statistics
+from debutcast.session import materialize
 
 DIMENSIONS = 64
 
-# The model knows the most frequent terms. It is broadcast, so their number has a bound:
-# 67 MB at 64 dimensions.
-MAX_TERMS = 1 << 17
+# A term's vector takes more room than its statistics, so only this share as many are broadcast: 34 MB at 64 dimensions.
+BROADCAST_SHARE = 1 / 4
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """Known ``terms``, their ``rarity`` weights, and ``axes`` with one row per dimension."""
+    """A vocabulary that has each term's ``idf`` and ``vector``."""
 
-    terms: pa.Array
-    rarity: np.ndarray
-    axes: np.ndarray
+    vocabulary: Vocabulary
+    dimensions: int
 
     @classmethod
     def fit(cls, products: DataFrame, dimensions: int = DIMENSIONS, passes: int = 1) -> TextModel:
-        """Learn from the products' ``description``.
+        """Learn from the products' ``description``, for this application only."""
+        return cls.from_rows(materialize(learn_terms(products, dimensions, passes)), dimensions)
 
-        One pass keeps most of what tells single products apart. More passes blur that in
-        favour of the broad themes that let different wordings meet.
-        """
-        vocabulary = most_frequent_terms(term_statistics(products), MAX_TERMS)
-        start = np.random.default_rng(0).normal(size=(dimensions, vocabulary.num_rows))
-        # One over the root of its frequency gives every term the same pull on the directions.
-        # Under plain idf, the boilerplate words of a large catalog would take them all.
-        model = cls(vocabulary["term"].combine_chunks(), np.exp(vocabulary["idf"].to_numpy() / 2), start)
-        for _ in range(passes if vocabulary.num_rows else 0):
-            model = model._refined(products)
-        return model
+    @classmethod
+    def from_rows(cls, terms: DataFrame, dimensions: int = DIMENSIONS) -> TextModel:
+        """The model of a stored table from ``learn_terms``."""
+        return cls(Vocabulary.of(terms, ("document_frequency", "idf", "vector"), BROADCAST_SHARE), dimensions)
 
     def embed(self, products: DataFrame) -> DataFrame:
         """Replace ``description`` with ``embedding``.
 
         It has length 1, is all zeros if no term is known, and is null without terms.
         """
-        shared = products.sparkSession.sparkContext.broadcast((self.terms, self.rarity, self.axes))
+        common, dimensions = self.vocabulary.common, self.dimensions
 
         @F.arrow_udf("array<double>")
-        def embedding(texts: pa.Array) -> pa.Array:
-            known, rarity, axes = shared.value
-            row, term, weight = _weighted_entries(texts, known, rarity)
-            vectors = np.stack([np.bincount(row, weight * axis[term], len(texts)) for axis in axes], axis=1)
-            return as_lists(unit_length(vectors))
-
-        vector = F.when(has_tokens("description"), embedding("description"))
-        return products.withColumn("embedding", vector).drop("description")
-
-    def to_rows(self, spark: SparkSession) -> DataFrame:
-        """The model as a table with one row per term."""
-        table = pa.table({"term": self.terms, "rarity": self.rarity, "vector": as_lists(self.axes.T)})
-        return spark.createDataFrame(table)
-
-    @classmethod
-    def from_rows(cls, rows: DataFrame, dimensions: int = DIMENSIONS) -> TextModel:
-        """The model that ``to_rows`` described."""
-        table = rows.toArrow()
-        axes = pc.list_flatten(table["vector"]).to_numpy().reshape(table.num_rows, dimensions).T
-        return cls(table["term"].combine_chunks(), table["rarity"].to_numpy(), np.ascontiguousarray(axes))
-
-    def _refined(self, products: DataFrame) -> TextModel:
-        """Multiply the axes by the terms' co-occurrence matrix, and make them orthonormal again."""
-        spark = products.sparkSession
-        shared = spark.sparkContext.broadcast((self.terms, self.rarity, self.axes))
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, rarity, axes = shared.value
-            sums = np.zeros_like(axes)
-            for batch in batches:
-                row, term, weight = _weighted_entries(batch["description"], known, rarity)
-                for summed, axis in zip(sums, axes):
-                    summed += np.bincount(term, weight * np.bincount(row, weight * axis[term])[row], len(axis))
-            seen = np.flatnonzero(sums.any(axis=0))
-            yield pa.record_batch({"term": seen, "vector": as_lists(sums.T[seen])})
-
-        # A task's sums are as large as the model however little it reads, so tasks are kept few.
-        sums = (
-            products.select("description")
-            .coalesce(shuffle_partitions(spark))
-            .mapInArrow(partial_sums, "term bigint, vector array<double>")
-            .groupBy("term")
-            .agg(vector_sum("vector", len(self.axes)).alias("vector"))
-            .toArrow()
-        )
-        product = np.zeros(self.axes.T.shape)
-        product[sums["term"].to_numpy()] = pc.list_flatten(sums["vector"]).to_numpy().reshape(sums.num_rows, -1)
-        strengths, mixes = np.linalg.eigh(product.T @ product)
-        # A tiny catalog spans fewer directions than the model has; the others stay zero.
-        lengths = np.sqrt(np.where(strengths > 1e-12 * strengths[-1], strengths, np.inf))
-        return replace(self, axes=(mixes / lengths).T @ product.T)
-
-
-def _weighted_entries(texts: pa.Array, known: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, term number and weight of each known term; a row's weights have length 1."""
-    counted = count_terms(texts)
-    term = counted.numbers_among(known).astype(np.intp)
-    found = term >= 0
-    row, term = counted.row[found], term[found]
-    weight = (1 + np.log(counted.count[found])) * rarity[term]
-    return row, term, weight / np.sqrt(np.bincount(row, weight * weight))[row]
+        def embedding(texts: pa.Array, rare: pa.Array) -> pa.Array:
+            found, row, term, weight = _weighted_entries(*known_terms(texts, rare, common.value))
+            axes = as_matrix(found["vector"], dimensions).T
+            return as_lists(
+                unit_length(np.stack([np.bincount(row, weight * axis[term], len(texts)) for axis in axes], 1))
+            )
+
+        vector = F.when(has_tokens("description"), embedding("description", "rare"))
+        return self.vocabulary.with_rare_terms(products).withColumn("embedding", vector).drop("description", "rare")
+
+
+def learn_terms(products: DataFrame, dimensions: int = DIMENSIONS, passes: int = 1) -> DataFrame:
+    """Per term of the products' descriptions: its ``document_frequency``, ``idf`` and ``vector``.
+
+    One pass keeps most of what tells single products apart. More passes blur that in
+    favour of the broad themes that let different wordings meet.
+    """
+    if passes > 1:
+        vocabulary = TextModel.fit(products, dimensions, passes - 1).vocabulary
+    else:
+        vocabulary = Vocabulary.of(materialize(term_statistics(products)), ("document_frequency", "idf"))
+    return _orthonormal(materialize(_times_cooccurrence(vocabulary, products, dimensions)), dimensions)
+
+
+def _times_cooccurrence(vocabulary: Vocabulary, products: DataFrame, dimensions: int) -> DataFrame:
+    """Multiply the terms' vectors, pseudo-random ones if they have none yet, by their co-occurrence matrix."""
+    common = vocabulary.common
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, row, term, weight = _weighted_entries(
+                *known_terms(batch["description"], batch["rare"], common.value)
+            )
+            vectors = _vectors_so_far(found, dimensions)
+            sums = [np.bincount(term, weight * np.bincount(row, weight * axis[term])[row]) for axis in vectors.T]
+            summed = as_lists(np.stack(sums, axis=1, dtype=np.float64))
+            yield from found.select(["term", "document_frequency", "idf"]).append_column("vector", summed).to_batches()
+
+    return (
+        vocabulary.with_rare_terms(products.select("description"))
+        .mapInArrow(partial_sums, "term string, document_frequency bigint, idf double, vector array<double>")
+        .groupBy("term", "document_frequency", "idf")
+        .agg(vector_sum("vector", dimensions).alias("vector"))
+    )
+
+
+def _vectors_so_far(terms: pa.Table, dimensions: int) -> np.ndarray:
+    if "vector" in terms.column_names:
+        return as_matrix(terms["vector"], dimensions)
+    seeds = hash_array(terms["term"].to_numpy(), categorize=False)[:, None] + np.arange(dimensions, dtype=np.uint64)
+    return hash_array(seeds.ravel()).view(np.int64).reshape(seeds.shape) / 2**63
+
+
+def _orthonormal(terms: DataFrame, dimensions: int) -> DataFrame:
+    """Mix the dimensions of stored vectors so that they are orthonormal over all terms."""
+
+    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (as_matrix(batch["vector"], dimensions) for batch in batches)
+        product = sum((matrix.T @ matrix for matrix in matrices), np.zeros((dimensions, dimensions)))
+        yield pa.record_batch({"cell": np.arange(product.size), "product": product.ravel()})
+
+    cells = terms.select("vector").mapInArrow(partial_products, "cell bigint, product double")
+    cell, product = (column.to_numpy() for column in cells.groupBy("cell").sum("product").toArrow().columns)
+    strengths, mixes = np.linalg.eigh(np.bincount(cell, product, dimensions**2).reshape(dimensions, dimensions))
+    # A tiny catalog spans fewer directions than the model has; the others stay zero.
+    mixes /= np.sqrt(np.where(strengths > 1e-12 * strengths[-1], strengths, np.inf))
+
+    @F.arrow_udf("array<double>")
+    def mixed(vectors: pa.Array) -> pa.Array:
+        return as_lists(as_matrix(vectors, dimensions) @ mixes)
+
+    return terms.withColumn("vector", mixed("vector"))
+
+
+def _weighted_entries(counted: TermCounts, found: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """The known terms, and the row, term number and weight of each of their entries; a row's weights have length 1."""
+    is_known = pc.is_valid(found["term"]).to_numpy()
+    found, kept = found.filter(is_known), is_known[counted.term]
+    row, term = counted.row[kept], np.cumsum(is_known)[counted.term[kept]] - 1
+    # One over the root of its frequency gives every term the same pull on the directions.
+    # Under plain idf, the boilerplate words of a large catalog would take them all.
+    weight = (1 + np.log(counted.count[kept])) * np.exp(found["idf"].to_numpy() / 2)[term]
+    return found, row, term, weight / np.sqrt(np.bincount(row, weight * weight))[row]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from debutcast.functions.term_counts import TermCounts, count_terms
 from debutcast.functions.text import has_tokens
 from debutcast.operators.joins import lookup
+from debutcast.operators.ordering import most_frequent
 
 # The most frequent terms are broadcast, at most this many of at most this length: under 16 MB.
+# All others are joined, so neither bound changes a result.
 COMMON_TERMS = 1 << 18
 COMMON_TERM_LENGTH = 40
 
-_LOOKED_UP = ("term", "term_id", "idf")
-
 
 def term_statistics(products: DataFrame) -> DataFrame:
     """Per term: its ``document_frequency`` among the ``documents`` with any term, and its ``idf``.
@@ -46,10 +46,12 @@ def term_statistics(products: DataFrame) -> DataFrame:
     )
 
 
-def most_frequent_terms(statistics: DataFrame, limit: int) -> pa.Table:
-    """``term``, ``term_id`` and ``idf`` of at most ``limit`` terms, none longer than ``COMMON_TERM_LENGTH``."""
-    short = statistics.where(F.length("term") <= COMMON_TERM_LENGTH)
-    return short.orderBy(F.desc("document_frequency"), "term").limit(limit).select(*_LOOKED_UP).toArrow()
+def known_terms(texts: pa.Array, rare: pa.Array, common: pa.Table) -> tuple[TermCounts, pa.Table]:
+    """In a task: the texts' terms, and for each its row of the vocabulary, all null if it has none."""
+    counted = count_terms(texts)
+    needed = common.filter(pc.is_in(common["term"], counted.terms))
+    known = pa.concat_tables([needed, pa.table(rare.flatten())], promote_options="default")
+    return counted, known.take(pc.index_in(counted.terms, known["term"]))
 
 
 class WeightedTerms(NamedTuple):
@@ -78,11 +80,14 @@ class Vocabulary:
     is_all_common: bool
 
     @classmethod
-    def of(cls, statistics: DataFrame) -> Vocabulary:
-        """The vocabulary of a stored table from ``term_statistics``."""
-        common = most_frequent_terms(statistics, COMMON_TERMS)
+    def of(cls, statistics: DataFrame, columns: Sequence[str] = ("term_id", "idf"), share: float = 1.0) -> Vocabulary:
+        """These ``columns`` of a stored table of terms, with at most this ``share`` of ``COMMON_TERMS`` broadcast."""
+        terms, limit = statistics.count(), int(share * COMMON_TERMS)
+        short = statistics.where(F.length("term") <= COMMON_TERM_LENGTH)
+        chosen = short if terms <= limit else most_frequent(short, "document_frequency", limit)
+        common = chosen.select("term", *columns).toArrow()
         shared = statistics.sparkSession.sparkContext.broadcast(common)
-        return cls(statistics, shared, common.num_rows == statistics.count())
+        return cls(statistics.select("term", *columns), shared, common.num_rows == terms)
 
     def term_weights(self, products: DataFrame) -> DataFrame:
         """One row per ``product_id`` and ``term`` of its description, with ``term_count`` and ``weight``."""
@@ -103,9 +108,7 @@ class Vocabulary:
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                counted = count_terms(batch["description"])
-                known = pa.concat_tables([common.value, pa.table(batch["rare"].flatten())], promote_options="default")
-                found = known.take(pc.index_in(counted.terms, known["term"]))
+                counted, found = known_terms(batch["description"], batch["rare"], common.value)
                 term_id, idf = (found[name].fill_null(0).to_numpy()[counted.term] for name in ("term_id", "idf"))
                 raw = counted.count * idf
                 lengths = np.sqrt(np.bincount(counted.row, raw * raw))
@@ -113,11 +116,11 @@ class Vocabulary:
                 yield to_rows(WeightedTerms(batch["id"], counted, term_id, idf, weight))
 
         texts = products.select(F.col(id_column).alias("id"), "description")
-        return self._with_rare_terms(texts).mapInArrow(weigh, schema)
+        return self.with_rare_terms(texts).mapInArrow(weigh, schema)
 
-    def _with_rare_terms(self, texts: DataFrame) -> DataFrame:
+    def with_rare_terms(self, texts: DataFrame) -> DataFrame:
         """Add ``rare``: the statistics of each known term of the description that is not common."""
-        common, nothing = self.common, F.array().cast("array<struct<term: string, term_id: bigint, idf: double>>")
+        common, nothing = self.common, F.array().cast(f"array<{self.statistics.schema.simpleString()}>")
         if self.is_all_common:
             return texts.withColumn("rare", nothing)
 
@@ -125,13 +128,14 @@ class Vocabulary:
             for batch in batches:
                 counted = count_terms(batch["description"])
                 missed = counted.numbers_among(common.value["term"]) < 0
-                yield pa.record_batch(
-                    {"id": batch["id"].take(counted.row[missed]), "term": counted.terms.take(counted.term[missed])}
-                )
+                owners, terms = batch["_text"].take(counted.row[missed]), counted.terms.take(counted.term[missed])
+                yield pa.record_batch({"_text": owners, "term": terms})
 
+        keyed = texts.withColumn("_text", F.unhex(F.sha2("description", 256)))
+        wanted = keyed.select("_text", "description").mapInArrow(uncommon, "_text binary, term string").distinct()
         rare = (
-            lookup(texts.mapInArrow(uncommon, "id string, term string"), self.statistics, "term")
-            .groupBy("id")
-            .agg(F.collect_list(F.struct(*_LOOKED_UP)).alias("rare"))
+            lookup(wanted, self.statistics, "term")
+            .groupBy("_text")
+            .agg(F.collect_list(F.struct(*self.statistics.columns)).alias("rare"))
         )
-        return texts.join(rare, "id", "left").withColumn("rare", F.coalesce("rare", nothing))
+        return lookup(keyed, rare, "_text", "left").withColumn("rare", F.coalesce("rare", nothing)).drop("_text")
