@@ -112,7 +112,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch folder, where they outlive any executor.
 
     Unlike a checkpoint, a Parquet copy has a known size when Spark plans a join with it, is
@@ -125,7 +125,7 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     """``materialize`` the result of a computation in many steps, and free the disk that the steps took."""
     folder = scratch_folder(spark)
     with scratch_scope(spark), configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
-        return _copy(compute(), folder, "snappy")
+        return _copy(compute(), folder)
 
 
 def materialize_all(*results: DataFrame) -> list[DataFrame]:
@@ -153,6 +153,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in running]
 
 
-def _copy(rows: DataFrame, empty_folder: str, compression: str) -> DataFrame:
+def _copy(rows: DataFrame, empty_folder: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(empty_folder, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
@@ -42,18 +42,41 @@ class CsvTable(Table):
         return reader.csv(path, self.schema)
 
 
-def check_csv_files(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read delivered files that share one header, and judge each record as ``check_fields`` does.
+def check_csv_files(
+    spark: SparkSession, path: str, table: str, by_position: bool = False, line_breaks: bool | None = None
+) -> DataFrame:
+    """Read delivered files, and judge each record as ``check_fields`` does.
 
-    Columns are found by their heading. Those that the files lack are null, and those that
-    the table lacks are left out.
+    Columns are found by the header that the files share: those that the files lack are null, and those
+    that the table lacks are left out. ``by_position`` they are the table's, whatever the headers say.
+
+    Files are cut into parts for many tasks unless quoted fields hold ``line_breaks``, since nothing then
+    tells where a record starts. If that is not stated, a scan for a line with an open quote finds out.
     """
-    return _checked(spark.read, path, table, spark.read.options(**_DIALECT, multiLine=True).csv(path).columns)
+    if line_breaks is None:
+        line_breaks = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    headings = file_schema(table).names if by_position else spark.read.csv(
+        path, **_DIALECT, multiLine=line_breaks
+    ).columns
+    return _checked(spark.read.options(multiLine=line_breaks, enforceSchema=by_position), path, table, headings)
 
 
-def check_arriving_csv_files(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:
+def check_arriving_csv_files(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None, line_breaks: bool = True
+) -> DataFrame:
     """As ``check_csv_files``, for the stream of files that land in a folder under the table's own header."""
-    return _checked(file_stream(spark, files_per_batch), folder, table, file_schema(table).names)
+    reader = file_stream(spark, files_per_batch).options(multiLine=line_breaks, enforceSchema=False)
+    return _checked(reader, folder, table, file_schema(table).names)
+
+
+def file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file that has any content, without reading it."""
+    return spark.read.format("binaryFile").load(path).select(_file_name())
+
+
+def _file_name() -> Column:
+    """Spark gives the name as part of a URI, in which a plus is no space."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _checked(reader: DataFrameReader | DataStreamReader, path: str, table: str, headings: list[str]) -> DataFrame:
@@ -63,14 +86,12 @@ def _checked(reader: DataFrameReader | DataStreamReader, path: str, table: str,
         raise ValueError(f"{path} has no column {schema.names[0]}")
 
     as_text = StructType([StructField(name, TEXT) for name in [*headings, "raw_text"]])
-    records = reader.options(
-        **_DIALECT, multiLine=True, enforceSchema=False, columnPruning=False, columnNameOfCorruptRecord="raw_text"
-    ).csv(path, as_text)
+    records = reader.options(**_DIALECT, columnPruning=False, columnNameOfCorruptRecord="raw_text").csv(path, as_text)
     fields = F.array(*(F.col(name) if name in headings else F.lit(None) for name in sources))
     rewritten = F.to_csv(F.struct(*(F.col(f"`{name}`") for name in headings)), _DIALECT)
     split = records.select(
         F.lit(table).alias("feed"),
-        F.col("_metadata.file_name"),
+        _file_name(),
         F.coalesce("raw_text", rewritten).alias("raw_text"),
         F.when(F.col("raw_text").isNull(), fields).alias("fields"),
     )

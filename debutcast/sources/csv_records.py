@@ -77,9 +77,14 @@ def check_fields(records: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The typed rows of the records that passed."""
-    return checked.where(F.col("reason").isNull()).select("row.*")
+def is_well_quoted(text: Column) -> Column:
+    """Whether a text is exactly one record under RFC 4180."""
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def accepted(checked: DataFrame, *carried: Column | str) -> DataFrame:
+    """The typed rows of the records that passed, and any ``carried`` columns."""
+    return checked.where(F.col("reason").isNull()).select("row.*", *carried)
 
 
 def rejected(checked: DataFrame) -> DataFrame:

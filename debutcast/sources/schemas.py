@@ -145,6 +145,9 @@ SCHEMAS = {
     "csv_records": _schema(record_id=BIGINT, feed=TEXT, file_name=TEXT, record_no=INT, raw_text=TEXT),
 }
 
+# The tables that jobs read with one row per value of their first column.
+ONE_ROW_PER_ID = ("product_catalog", "new_products", "scale_features")
+
 # The tables about items, each with the columns beside ``item_id`` that tell its rows from their copies.
 ROW_KEYS = {
     "monthly_actuals": ("month_start", "loaded_at"),

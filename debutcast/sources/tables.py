@@ -17,17 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from debutcast.functions.measures import is_true, or_zero
-from debutcast.session import list_files
+from debutcast.session import list_files, locate
 from debutcast.sources.schemas import BOOLEAN, INT
 
-# A merge stores only its own rows. After this many the table is written whole again.
+# A merge stores only its own rows. More than this many are folded into one, or, once they have grown
+# to this share of the rest, the table is written whole again. So small merges never rewrite a large table.
 MERGES_BETWEEN_REWRITES = 8
+REWRITE_SHARE = 0.25
 
 # A cluster may have switched the marker off, so every write asks for it.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _LOG = logging.getLogger(__name__)
 _VERSION_FOLDER = re.compile(r"v(\d+)-(full|merge)(?:-(\w+))?")
+_FOLDED = "folded"
 _MERGE_FIELDS = [StructField("_version", INT), StructField("_removed", BOOLEAN)]
 
 
@@ -63,8 +66,12 @@ class Table:
         versions = self.versions()
         return versions[-1].label if versions else None
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The rows as of now; later writes do not disturb the returned DataFrame.
+    def version(self) -> int:
+        """The number of the last finished write."""
+        return self._current()[-1].number
+
+    def read(self, only: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows as of now, or ``as_of`` an earlier ``version``; later writes do not disturb the returned DataFrame.
 
         ``only`` lists the wanted values of some key columns. Rows are narrowed to them before
         anything else, so a large table is scanned but not shuffled for a few keys.
@@ -73,19 +80,11 @@ class Table:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
 
-        full, *merges = self._current()
+        full, *merges = self._current(as_of)
         if not merges:
             return wanted(self._load(full.path))
-
-        schema = self._load(full.path).schema
-        reader = self.spark.read.schema(StructType(schema.fields + _MERGE_FIELDS))
-        key = self.key or self._stored_key(merges[-1])
-        merged = [merge.path for merge in merges]
-        newest = reader.parquet(*merged).groupBy(key).max("_version").toDF(*(f"_{name}" for name in key), "_newest")
-        outdated = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
-        outdated.append(or_zero("_version") < F.col("_newest"))
-        rows = wanted(reader.parquet(full.path, *merged).where(~is_true(F.col("_removed"))))
-        return rows.join(newest, outdated, "left_anti").select(schema.names)
+        rows = wanted(self._with_marks(full, [full, *merges]).where(~is_true(F.col("_removed"))))
+        return self._newest(rows, full, merges).drop(*(field.name for field in _MERGE_FIELDS))
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace all rows and return them as stored. ``label`` notes what they came from."""
@@ -113,8 +112,33 @@ class Table:
         stamp = F.lit(number).alias("_version", metadata={"key": self.key})
         self._save(changes.select("*", stamp), f"{self.path}/v{number:06d}-merge")
         _LOG.info("merged version %d into %s", number, self.path)
-        if len(self._current()) > MERGES_BETWEEN_REWRITES:
+        full, *merges = self._current()
+        if len(merges) > MERGES_BETWEEN_REWRITES:
+            self._compact(full, merges)
+
+    def _compact(self, full: Version, merges: list[Version]) -> None:
+        if sum(map(self._bytes, merges)) >= REWRITE_SHARE * self._bytes(full):
             self.overwrite(self.read())
+            return
+        folded = self._newest(self._with_marks(full, merges), full, merges).withMetadata("_version", {"key": self.key})
+        self._save(folded.hint("rebalance"), f"{self.path}/v{self._next_number():06d}-merge-{_FOLDED}")
+
+    def _with_marks(self, full: Version, versions: list[Version]) -> DataFrame:
+        """The rows of some versions, with the number of the merge that wrote each and whether it is a removal."""
+        schema = StructType(self._load(full.path).schema.fields + _MERGE_FIELDS)
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
+
+    def _newest(self, rows: DataFrame, full: Version, merges: list[Version]) -> DataFrame:
+        """The rows whose key no later merge has touched."""
+        key = self.key or self._stored_key(merges[-1])
+        newest = self._with_marks(full, merges).groupBy(key).max("_version")
+        outdated = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+        outdated.append(or_zero("_version") < F.col("_newest"))
+        return rows.join(newest.toDF(*(f"_{name}" for name in key), "_newest"), outdated, "left_anti")
+
+    def _bytes(self, version: Version) -> int:
+        file_system, path = locate(self.spark, version.path)
+        return file_system.getContentSummary(path).getLength()
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**MARK_SUCCESS).parquet(path)
@@ -125,12 +149,16 @@ class Table:
             self._schemas[path] = self.spark.read.parquet(path).schema
         return self.spark.read.schema(self._schemas[path]).parquet(path)
 
-    def _current(self) -> list[Version]:
-        versions = self.versions()
-        starts = [position for position, version in enumerate(versions) if version.is_full]
-        if not starts:
+    def _current(self, as_of: int | None = None) -> list[Version]:
+        """The last full version and the merges that apply to it."""
+        current = []
+        for version in self.versions():
+            if as_of is None or version.number <= as_of:
+                earlier = [] if version.is_full else current[:1] if version.label == _FOLDED else current
+                current = [*earlier, version]
+        if not current or not current[0].is_full:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return versions[starts[-1] :]
+        return current
 
     def _stored_key(self, merge: Version) -> list[str]:
         return self.spark.read.parquet(merge.path).schema["_version"].metadata["key"]

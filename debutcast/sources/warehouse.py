@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from debutcast.session import fresh_folder, locate
-from debutcast.sources.schemas import SCHEMAS
+from debutcast.sources.schemas import ONE_ROW_PER_ID, SCHEMAS
 from debutcast.sources.tables import Table
 
 # A root that starts with this names a database of the session's catalog instead of a folder.
@@ -55,15 +55,29 @@ class Warehouse:
         return Table(self.spark, self.path(name), key)
 
     def read(self, name: str) -> DataFrame:
-        """The delivered table if there is one, else the stored one, with all declared columns."""
+        """The table with all declared columns; if it is both delivered and stored, whichever was written last.
+
+        A load keeps every record, so a stored table of products may repeat an id. The greatest of
+        such rows then stands for the product.
+        """
         if self._database:
             return _as_declared(self.spark.table(f"{self._database}.{name}"), name)
-        if self._is_delivered(name):
-            reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-            return reader.parquet(self.path(f"{name}.parquet"))
+        if self._reads_delivery(name):
+            return self.read_incoming(name)
         if name in STAND_INS and not self.table(name).exists() and self.table(STAND_INS[name]).exists():
             return _as_declared(self.table(STAND_INS[name]).read(), name)
-        return _as_declared(self.table(name).read(), name)
+        rows = _as_declared(self.table(name).read(), name)
+        if name not in ONE_ROW_PER_ID:
+            return rows
+        key, *others = rows.columns
+        return rows.groupBy(key).agg(F.max(F.struct(*others)).alias("row")).select(key, "row.*")
+
+    def read_incoming(self, name: str) -> DataFrame:
+        """As ``read``, but always the delivered table if there is one: what a job merges into the stored one."""
+        if not self._is_delivered(name):
+            return self.read(name)
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
+        return reader.parquet(self.path(f"{name}.parquet"))
 
     def read_spread(self, name: str) -> DataFrame:
         """As ``read``, for costly work on each row of a table whose first column is unique.
@@ -105,8 +119,19 @@ class Warehouse:
         file_system, path = locate(self.spark, self.path(f"{name}.parquet"))
         return file_system.exists(path)
 
-    def _delivery(self, name: str) -> _Delivery | None:
+    def _reads_delivery(self, name: str) -> bool:
         if not self._is_delivered(name):
+            return False
+        stored, delivered = self.table(name).versions(), self.path(f"{name}.parquet")
+        return not stored or self._modified(f"{stored[-1].path}/_SUCCESS") < self._modified(delivered)
+
+    def _modified(self, location: str) -> int:
+        """When a file, or the latest entry of a folder, was written; object stores keep no time for folders."""
+        file_system, path = locate(self.spark, location)
+        return max((status.getModificationTime() for status in file_system.listStatus(path)), default=0)
+
+    def _delivery(self, name: str) -> _Delivery | None:
+        if not self._reads_delivery(name):
             return None
         file_system, path = locate(self.spark, self.path(f"{name}.parquet"))
         content, status = file_system.getContentSummary(path), file_system.getFileStatus(path)

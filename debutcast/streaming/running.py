@@ -9,6 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from debutcast.session import configured, scratch_scope
 from debutcast.sources.warehouse import Warehouse
 
 # State on disk rather than on the heap, saved as a log of changes rather than whole.
@@ -40,19 +41,17 @@ def catch_up(outputs: Warehouse, **writers: DataStreamWriter) -> None:
 
 
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A writer that passes every batch to ``apply``, which must tolerate a replayed batch."""
-    adaptive = stream.sparkSession.conf.get("spark.sql.adaptive.enabled")
+    """A writer that passes every batch to ``apply``, which must tolerate a replayed batch.
+
+    The scratch copies that ``apply`` makes are removed when it returns.
+    """
+    adaptive = {"spark.sql.adaptive.enabled": stream.sparkSession.conf.get("spark.sql.adaptive.enabled")}
 
     def run(batch: DataFrame, _: int) -> None:
         # Streams switch adaptive execution off in their copy of the session, but the batch
         # queries in ``apply`` rely on it to split frequent keys.
-        settings = batch.sparkSession.conf
-        inherited = settings.get("spark.sql.adaptive.enabled")
-        settings.set("spark.sql.adaptive.enabled", adaptive)
-        try:
+        with configured(batch.sparkSession, adaptive), scratch_scope(stream.sparkSession):
             apply(batch)
-        finally:
-            settings.set("spark.sql.adaptive.enabled", inherited)
 
     return stream.writeStream.foreachBatch(run)
 

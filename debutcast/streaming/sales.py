@@ -24,16 +24,18 @@ def stream_load_actuals_files(
     out_dir: str | None = None,
     *,
     csv_dir: str | None = None,
+    line_breaks: bool = True,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load monthly actuals as their deliveries land, each record exactly once.
 
     Deliveries land in ``csv_records``, or as plain CSV files in ``csv_dir`` if that is given.
+    If their fields hold no ``line_breaks``, a large file is read by many tasks.
     Appends to ``landed_actuals.parquet`` and ``landed_actuals_quarantine.parquet``.
     """
     outputs = Warehouse(spark, out_dir)
     if csv_dir:
-        checked = check_arriving_csv_files(spark, str(csv_dir), "monthly_actuals", files_per_batch)
+        checked = check_arriving_csv_files(spark, str(csv_dir), "monthly_actuals", files_per_batch, line_breaks)
     else:
         checked = check_feed(Warehouse(spark, data_dir).stream("csv_records", files_per_batch), "monthly_actuals")
     tables = {"landed_actuals": accepted(checked), "landed_actuals_quarantine": rejected(checked)}

@@ -9,7 +9,7 @@ from debutcast.jobs import JOBS
 from debutcast.operators.actuals import MONTH_KEY
 from debutcast.operators.changes import edited_catalog, merge_latest
 from debutcast.plans.catalog import merge_catalog_edits
-from debutcast.session import SHARED_FOLDER_SETTING, shared_folder
+from debutcast.session import SHARED_FOLDER_SETTING, materialize, materialize_all, scratch_scope, shared_folder
 from debutcast.sources import tables
 from debutcast.sources.schemas import SCHEMAS
 from debutcast.sources.tables import Table
@@ -55,6 +55,27 @@ def test_many_merges_are_folded_into_a_full_version(table, rows, monkeypatch):
     assert tuples(table.read()) == [("key0", 0), ("key1", 1), ("key2", 2), ("key3", 3), ("same", 3)]
 
 
+def test_small_merges_never_rewrite_a_large_table(spark, table, rows):
+    table.overwrite(
+        spark.range(200_000).selectExpr("sha1(string(id)) AS key", "int(id) AS value").union(rows(("gone", -1)))
+    )
+    table.merge(rows(), touched=rows(("gone", 0)))
+    for value in range(1, 20):
+        table.merge(rows(("same", -value), (f"key{value % 2}", -value)))
+    assert [version.is_full for version in table.versions()].count(True) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 1 + tables.MERGES_BETWEEN_REWRITES
+    assert tuples(Table(spark, table.path).read().where("value < 0")) == [("key0", -18), ("key1", -19), ("same", -19)]
+    assert tuples(table.read(as_of=3).where("value < 0")) == [("key1", -1), ("same", -1)]
+
+
+def test_a_scope_removes_its_own_scratch_copies_and_no_others(spark, rows):
+    outer = materialize(rows(("a", 1)))
+    with scratch_scope(spark):
+        inner = [file for copy in materialize_all(outer, outer) for file in copy.inputFiles()]
+    assert inner and not any(Path(file.removeprefix("file:")).exists() for file in inner)
+    assert tuples(outer) == [("a", 1)]
+
+
 def test_a_reader_is_not_disturbed_by_a_later_overwrite(table, rows):
     earlier = table.overwrite(rows(("a", 1)))
     table.overwrite(rows(("b", 2)))
