@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from debutcast.functions.hints import parse_hints
 from debutcast.functions.measures import is_true, or_zero
 from debutcast.functions.vectors import cosine, is_usable
+from debutcast.operators.copies import first_copies
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import MATCH, QUERY, with_blend_ratio
-from debutcast.operators.vector_index import count_closer, mean_directions, nearest
+from debutcast.operators.vector_index import VectorIndex, count_closer, mean_directions, nearest
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
+from debutcast.sources.warehouse import Warehouse
 
 SUBCATEGORY = ("category", "subcategory")
 
@@ -57,14 +59,32 @@ def as_matches(found: DataFrame, *columns: Column) -> DataFrame:
     return found.select(*(F.col(name).alias(alias) for name, alias in names.items()), *columns)
 
 
+def stored_catalog_index(
+    inputs: Warehouse, outputs: Warehouse, k: int, dimensions: int, cells: int | None = None
+) -> VectorIndex:
+    """The ``catalog_index`` for top-``k`` searches, exact or not; it is built again only when its inputs change."""
+    source = inputs.fingerprint(["product_catalog", "product_embeddings"], dimensions, k, cells)
+    index = VectorIndex.load(outputs, "catalog_index", source)
+    if index is not None:
+        return index
+    vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
+    candidates = materialize(first_copies(candidate_vectors(inputs.read("product_catalog"), vectors), k, "vector"))
+    return VectorIndex.build(candidates, cells).save(outputs, "catalog_index", source)
+
+
 def nearest_products(
-    new_products: DataFrame, catalog: DataFrame, vectors: DataFrame, k: int, recall: float = 1.0
+    new_products: DataFrame,
+    catalog: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    recall: float = 1.0,
+    index: Callable[[], VectorIndex] | None = None,
 ) -> DataFrame:
     """Each new product's ``k`` catalog products of highest cosine, or about ``recall`` of them."""
     queries, candidates = side_by_side(
         vectors.sparkSession, lambda: as_queries(new_products, vectors), lambda: as_candidates(catalog, vectors)
     )
-    return as_matches(nearest(queries, candidates, k, recall=recall))
+    return as_matches(nearest(queries, candidates, k, recall=recall, index=index))
 
 
 def nearest_in_subcategory(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -106,6 +126,7 @@ def nearest_under_hints(
     for name in SUBCATEGORY:
         own_value = F.col("traits")[HINT_COLUMNS.index(name)]
         candidates = candidates.withColumn(name, F.explode(F.array(own_value, F.lit(""))))
+    queries = queries.withColumn("top_bonus", SOFT_HINT_BONUS * F.size("wishes"))
     found = nearest(queries, candidates, k, SUBCATEGORY, _hint_bonus, recall=recall)
     return as_matches(found, F.round(F.col("bonus") / SOFT_HINT_BONUS).cast("int").alias("soft_hits"))
 

@@ -31,12 +31,13 @@ BACKGROUND_OVERLAP = 0.25
 
 # Comparing the bitmaps of this many chance pairs costs as much as shuffling one more band.
 CHANCE_PAIRS_PER_BAND = 50
-MAX_BANDS = 256
 
 BITMAP_WORDS = 4
 
 
-def overlapping_texts(queries: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
+def overlapping_texts(
+    queries: DataFrame, candidates: DataFrame, threshold: float, miss_rate: float = MISS_RATE
+) -> DataFrame:
     """Nearly all pairs of a Jaccard similarity of at least ``threshold``, with it as ``score``.
 
     Each side has its id column and ``description``. Equal token sets are searched once and
@@ -44,7 +45,9 @@ def overlapping_texts(queries: DataFrame, candidates: DataFrame, threshold: floa
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    layout = band_layout(threshold, min(queries.count(), candidates.count()))
+    if not 0 < miss_rate < 1:
+        raise ValueError("the miss rate must lie between 0 and 1")
+    layout = band_layout(threshold, min(queries.count(), candidates.count()), miss_rate)
     (query_owners, query_sets), (candidate_owners, candidate_sets) = side_by_side(
         queries.sparkSession,
         partial(_distinct_sets, queries, "query", layout),
@@ -65,15 +68,22 @@ def overlapping_texts(queries: DataFrame, candidates: DataFrame, threshold: floa
     return products.select("query_id", "candidate_id", "score")
 
 
-def band_layout(threshold: float, texts: int) -> tuple[int, int]:
-    """Bands, and hashes per band: more hashes for more texts, so chance pairs stay rare."""
-    wanted = math.log(texts / CHANCE_PAIRS_PER_BAND + 1) / -math.log(BACKGROUND_OVERLAP)
-    for hashes in range(max(math.ceil(wanted), 1), 0, -1):
-        agree = threshold**hashes
-        bands = 1 if agree == 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-agree))
-        if bands <= MAX_BANDS:
-            break
-    return bands, hashes
+def band_layout(threshold: float, texts: int, miss_rate: float = MISS_RATE) -> tuple[int, int]:
+    """Bands, and hashes per band, of the least work in shuffled bands and chance pairs together.
+
+    Both grow with the texts, so that a text meets only a bounded number of others by chance in each band.
+    """
+
+    def bands(hashes: int) -> int:
+        return 1 if threshold == 1 else math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes)))
+
+    def work(hashes: int) -> float:
+        return bands(hashes) * (CHANCE_PAIRS_PER_BAND + texts * BACKGROUND_OVERLAP**hashes)
+
+    hashes = 1
+    while work(hashes + 1) < work(hashes):
+        hashes += 1
+    return bands(hashes), hashes
 
 
 def _distinct_sets(products: DataFrame, side: str, layout: tuple[int, int]) -> tuple[DataFrame, DataFrame]:

@@ -5,11 +5,17 @@ terms are ordered from rare to frequent, and each carries the length of the vect
 there on, its *tail*. Two texts whose rarest shared term is t score at most the product of
 their tails at t (Cauchy-Schwarz; compare Anastasiu and Karypis, "L2AP", ICDE 2014). A few
 likely partners give each query a floor, and only the postings that can reach it are joined.
-Queries without a useful floor are scanned against the catalog block by block.
+
+Where those are too many, a query follows only the postings of its rare terms. Any other candidate
+shares only frequent terms with it, and scores at most the product of the lengths of their frequent
+parts. Candidates are banded by that length, and only the bands that can reach the floor are scanned.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -36,9 +42,13 @@ SCANNED_PER_JOINED_PAIR = 1000
 SEED_TAIL = 0.75
 SEED_POSTINGS = 8
 
-# A lower floor rules out too little to be useful, so terms with a shorter tail need no postings.
+# A lower floor rules out too few postings, so frequent terms with a shorter tail need none.
 LOWEST_FLOOR = 0.5
 
+# A term is rare if about this many candidates have it at most, and there are so many bands of the rest's length.
+RARE_POSTINGS = 128
+BANDS = 32
+
 # Tails are indexed in this many steps between 0 and 1, with this much room for rounding.
 TAIL_LEVELS = 64
 TAIL_SLACK = 1e-4
@@ -58,7 +68,8 @@ def nearest_texts(queries: DataFrame, candidates: DataFrame, k: int) -> DataFram
     )
 
     def vectors(*sides: DataFrame) -> list[DataFrame]:
-        return materialize_all(*(_vectors(vocabulary, *side) for side in zip(sides, ("query_id", "candidate_id"))))
+        rare_idf, ids = math.log((catalog_size + 1) / (RARE_POSTINGS + 1)), ("query_id", "candidate_id")
+        return materialize_all(*(_vectors(vocabulary, *side, rare_idf) for side in zip(sides, ids)))
 
     def through_postings(*sides: DataFrame) -> DataFrame:
         return _pruned_search(*vectors(*sides), k)
@@ -68,8 +79,11 @@ def nearest_texts(queries: DataFrame, candidates: DataFrame, k: int) -> DataFram
     return among_distinct(through_postings, queries, candidates, k, "description")
 
 
-def _vectors(vocabulary: Vocabulary, products: DataFrame, id_column: str) -> DataFrame:
-    """Per product: its packed ``vector``, and its ``rarest`` terms, each with an upper bound of its tail."""
+def _vectors(vocabulary: Vocabulary, products: DataFrame, id_column: str, rare_idf: float) -> DataFrame:
+    """Per product: its packed ``vector``, its ``rarest`` terms and the length of its ``frequent`` part.
+
+    That length and the terms' tails are upper bounds.
+    """
 
     def to_rows(batch: WeightedTerms) -> pa.RecordBatch:
         # Equally frequent terms keep their alphabetical order, so all products agree on one order.
@@ -80,12 +94,17 @@ def _vectors(vocabulary: Vocabulary, products: DataFrame, id_column: str) -> Dat
         squares = np.append(0, np.cumsum(weight**2))
         tail = np.sqrt(squares[1:] - squares[offsets[row]]) + TAIL_SLACK
 
-        listed = np.flatnonzero(tail >= LOWEST_FLOOR)
-        entries = pa.StructArray.from_arrays([term[listed], weight[listed], tail[listed]], ["term", "weight", "tail"])
+        is_rare = batch.idf[order] >= rare_idf
+        frequent = np.sqrt(np.bincount(row, weight**2 * ~is_rare, len(batch.ids))) * (1 + TAIL_SLACK)
+        listed = np.flatnonzero((tail >= LOWEST_FLOOR) | is_rare)
+        fields = {"term": term, "weight": weight, "tail": tail, "is_rare": is_rare}
+        entries = pa.StructArray.from_arrays([values[listed] for values in fields.values()], list(fields))
         rarest = pa.ListArray.from_arrays(np.searchsorted(listed, offsets).astype(np.int32), entries)
-        return pa.record_batch({id_column: batch.ids, "vector": pack(offsets, term, weight), "rarest": rarest})
+        vector = pack(offsets, term, weight)
+        return pa.record_batch({id_column: batch.ids, "vector": vector, "rarest": rarest, "frequent": frequent})
 
-    schema = f"{id_column} string, vector binary, rarest array<struct<term: bigint, weight: double, tail: double>>"
+    entry = "struct<term: bigint, weight: double, tail: double, is_rare: boolean>"
+    schema = f"{id_column} string, vector binary, rarest array<{entry}>, frequent double"
     return vocabulary.map_weights(products, id_column, to_rows, schema)
 
 
@@ -93,13 +112,35 @@ def _pruned_search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFra
     floors = materialize(_floors(queries, candidates, k).where(F.col("floor") >= LOWEST_FLOOR))
     pairs, crowded = _reachable_pairs(queries, candidates, floors, candidates.count() // SCANNED_PER_JOINED_PAIR)
     unanswered = materialize(queries.join(floors.join(crowded, "query_id", "left_anti"), "query_id", "left_anti"))
-    return _best(_score(pairs, queries, candidates).unionByName(_scan(unanswered, candidates, k)), k)
+    return _best(_score(pairs, queries, candidates).unionByName(_banded_search(unanswered, candidates, k)), k)
+
+
+def _banded_search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Scored pairs that include each query's best: those of its rare terms, and of the bands that can beat them."""
+    postings = _entries(candidates).where("is_rare").select("term", "candidate_id")
+    pairs = lookup(_entries(queries).where("is_rare"), postings, "term").select("query_id", "candidate_id").distinct()
+    found = materialize(_best(_score(pairs, queries, candidates), k))
+
+    lowest = F.greatest(F.ceil(F.try_divide("floor", "frequent") * BANDS), F.lit(1))
+    routed = (
+        queries.join(_kth_score(found, k), "query_id", "left")
+        .where((F.col("frequent") > 0) & (lowest <= BANDS))
+        .withColumn("band", F.explode(F.sequence(lowest, F.lit(BANDS))))
+    )
+    banded = candidates.withColumn("band", F.least(F.ceil(F.col("frequent") * BANDS), F.lit(BANDS)))
+    scanned = _scan(routed, banded, k, ["band"]).join(found, ["query_id", "candidate_id"], "left_anti")
+    return found.drop("rank").unionByName(scanned)
 
 
 def _entries(vectors: DataFrame) -> DataFrame:
     return vectors.select("*", F.inline("rarest")).drop("vector", "rarest")
 
 
+def _kth_score(ranked: DataFrame, k: int) -> DataFrame:
+    """The ``floor`` just below each query's ``k``-th best score, if it has one."""
+    return ranked.where(F.col("rank") == k).select("query_id", (F.col("score") - 2 * 10.0**-DECIMALS).alias("floor"))
+
+
 def _floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """A score that ``k`` candidates reach, for the queries whose rarest terms find that many."""
     is_seed = F.col("tail") >= SEED_TAIL
@@ -112,8 +153,8 @@ def _floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         .select("term", "candidate_id")
     )
     seeds = lookup(_entries(queries).where(is_seed), strongest, "term")
-    ranked = _best(_score(seeds.select("query_id", "candidate_id").distinct(), queries, candidates), k)
-    return ranked.where(F.col("rank") == k).select("query_id", (F.col("score") - 2 * 10.0**-DECIMALS).alias("floor"))
+    pairs = seeds.select("query_id", "candidate_id").distinct()
+    return _kth_score(_best(_score(pairs, queries, candidates), k), k)
 
 
 def _reachable_pairs(
@@ -150,7 +191,7 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, k, F.when(is_match, F.round("score", DECIMALS))).where(is_match)
 
 
-def _scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _scan(queries: DataFrame, candidates: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
     def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         candidate_block = candidate_block.sort_by("candidate_id")
         scores_of, parts = block_products(query_block["vector"], candidate_block["vector"]), []
@@ -163,4 +204,5 @@ def _scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         return pair_table(query_block, candidate_block, parts, "score")
 
     schema = "query_id string, candidate_id string, score double"
-    return compare_blocks(queries.drop("rarest"), candidates.drop("rarest"), kernel, schema, BLOCK_ROWS)
+    sides = queries.select("query_id", "vector", *within), candidates.select("candidate_id", "vector", *within)
+    return compare_blocks(*sides, kernel, schema, BLOCK_ROWS, within)

@@ -3,11 +3,13 @@
 Spherical k-means divides the vectors into cells. An approximate search reads each query's
 closest cells. An exact search also reads all that the triangle inequality cannot rule out: no
 member is closer to a query than the query's angle to the centre less the member's own. A few
-outliers would make every cell reachable, so for this each cell is cut into rings ("zones").
+outliers would make every cell reachable, so for this each cell is cut into rings. The like rings
+of neighbouring cells form a *zone*, which is large enough to be worth sending a query to.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Callable, Sequence
@@ -18,11 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debutcast.functions.measures import total
 from debutcast.functions.vectors import norm, unit_rows, vector_sum
 from debutcast.operators.blocks import row_chunks
 from debutcast.operators.copies import among_distinct, first_copies
 from debutcast.operators.vector_scan import NO_FLOOR, Bonus, count_above_floor, nearest_within
 from debutcast.session import materialize, side_by_side
+from debutcast.sources.tables import Table
 from debutcast.sources.warehouse import Warehouse
 
 # Centres are collected and broadcast, so their number has a bound: 17 MB at 32 dimensions.
@@ -32,11 +36,14 @@ MAX_CELLS = 65_536
 TRAINING_ROWS_PER_CELL = 128
 TRAINING_PASSES = 2
 
-# Below this many pairs, a scan is over before an index could be built and queries routed.
-PAIRS_WORTH_AN_INDEX = 10**11
+# Fewer pairs than this are the work of one task on one pair of blocks, and are scanned without an index.
+PAIRS_WORTH_AN_INDEX = 1 << 30
 
-# An exact search sends a query to many zones; cells of this size pay for sending it.
-EXACT_CELL_ROWS = 16_384
+# Neighbouring cells with about this many members together share their zones.
+REGION_ROWS = 8192
+
+# The cells closest to a query, from which it takes its floor.
+HOME_CELLS = 2
 
 # The shares of all members that lie inside the first ring, and inside the second, of three.
 RING_SHARES = (0.6, 0.9)
@@ -44,7 +51,7 @@ RING_SHARES = (0.6, 0.9)
 # Room for floating-point error in angles and cosines, on the side of reading more zones.
 SLACK = 1e-6
 
-# An approximate search tunes itself on this many of its queries.
+# An approximate search tunes itself on this many of its queries, unless told otherwise.
 TUNING_QUERIES = 256
 
 
@@ -56,30 +63,56 @@ def nearest(
     bonus: Bonus | None = None,
     decimals: int | None = None,
     recall: float = 1.0,
+    index: Callable[[], VectorIndex] | None = None,
 ) -> DataFrame:
     """What ``nearest_within`` gives, by the cheapest way; a ``recall`` below 1 settles for that share of it.
 
-    An exact search within groups is scanned: rings tell kinds of product apart, as the groups already do.
+    ``index`` supplies a stored index of the candidates if one is needed; without it one is built for
+    this search. With a ``bonus``, queries carry the ``top_bonus`` that any candidate can earn.
     """
 
+    def index_of(members: DataFrame) -> VectorIndex:
+        return index() if index else VectorIndex.build(members).materialized()
+
     def through_index(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-        return _exact_index(candidates).nearest(queries, k, decimals)
+        return index_of(candidates).nearest(queries, k, decimals, within, bonus)
 
     if recall != 1:
-        indexed = candidates if within or bonus else materialize(first_copies(candidates, k, "vector"))
-        return VectorIndex.build(indexed).materialized().approximate_nearest(queries, k, recall, within, bonus)
-    if within or bonus or not _is_worth_an_index(queries, candidates):
+        indexed = candidates if within or bonus or index else materialize(first_copies(candidates, k, "vector"))
+        return index_of(indexed).approximate_nearest(queries, k, recall, within, bonus)
+    if not _is_worth_an_index(queries, candidates, within):
         return nearest_within(queries, candidates, k, within, bonus, decimals)
+    if within or bonus or index:
+        return through_index(queries, candidates)
     return among_distinct(through_index, queries, candidates, k, "vector")
 
 
 def count_closer(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per query that has any: the exact number of candidates ``closer`` than its cosine ``floor``."""
     if _is_worth_an_index(queries, candidates):
-        return _exact_index(candidates).count_closer(queries)
+        return VectorIndex.build(candidates).materialized().count_closer(queries)
     return count_above_floor(queries, candidates)
 
 
+def placed(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``cell`` of the closest centre, and the ``angle`` to it."""
+    if not len(centres):
+        return vectors.withColumns({"cell": F.lit(0), "angle": F.lit(0.0)})
+    return vectors.withColumn("home", _closest_centre(vectors.sparkSession, centres)).select(*vectors.columns, "home.*")
+
+
+def save_centres(table: Table, centres: np.ndarray, label: str | None = None) -> None:
+    """Store one row per cell."""
+    cells = pa.table({"cell": np.arange(len(centres)), "centre": centres.tolist()})
+    table.overwrite(table.spark.createDataFrame(cells, "cell int, centre array<double>").coalesce(1), label)
+
+
+def load_centres(table: Table) -> np.ndarray:
+    """What ``save_centres`` stored."""
+    cells = table.read().toArrow().sort_by("cell")
+    return unit_rows(cells["centre"]) if cells.num_rows else np.empty((0, 0))
+
+
 def mean_directions(vectors: DataFrame, key: str, dimensions: int) -> DataFrame:
     """Per ``key``: the sum of its vectors scaled to length 1, unless they cancel out."""
     return (
@@ -103,9 +136,9 @@ class VectorIndex:
 
         The members are only placed once the index is saved or materialized.
         """
-        spark, size = candidates.sparkSession, candidates.count()
+        size = candidates.count()
         if not size:
-            return cls(candidates.withColumns({"cell": F.lit(0), "angle": F.lit(0.0)}), np.empty((0, 0)))
+            return cls(placed(candidates, np.empty((0, 0))), np.empty((0, 0)))
 
         cells = min(cells or math.isqrt(size), MAX_CELLS)
         share = TRAINING_ROWS_PER_CELL * cells / size
@@ -113,8 +146,7 @@ class VectorIndex:
         centres = unit_rows(training.orderBy(F.xxhash64("candidate_id")).limit(cells).toArrow()["vector"])
         for _ in range(TRAINING_PASSES):
             centres = _moved_centres(training, centres)
-        placed = candidates.withColumn("home", _closest_centre(spark, centres))
-        return cls(placed.select(*candidates.columns, "home.*"), centres)
+        return cls(placed(candidates, centres), centres)
 
     def materialized(self) -> VectorIndex:
         """The index, kept for this application only."""
@@ -123,9 +155,7 @@ class VectorIndex:
     def save(self, tables: Warehouse, name: str, source: str) -> VectorIndex:
         """Store the index as ``NAME_members`` and ``NAME_cells``; ``source`` tells what it indexes."""
         label = f"{source}_{uuid.uuid4().hex}"
-        cells = pa.table({"cell": np.arange(len(self.centres)), "centre": self.centres.tolist()})
-        rows = tables.spark.createDataFrame(cells, "cell int, centre array<double>")
-        tables.table(f"{name}_cells").overwrite(rows.coalesce(1), label)
+        save_centres(tables.table(f"{name}_cells"), self.centres, label)
         return replace(self, members=tables.table(f"{name}_members").overwrite(self.members, label))
 
     @classmethod
@@ -135,28 +165,43 @@ class VectorIndex:
         label = members.label()
         if not label or not label.startswith(f"{source}_") or label != stored_cells.label():
             return None
-        cells = stored_cells.read().toArrow().sort_by("cell")
-        return cls(members.read(), unit_rows(cells["centre"]) if cells.num_rows else np.empty((0, 0)))
-
-    def nearest(self, queries: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
-        """The exact top ``k``: a query's own cell gives a floor that rules out most zones."""
-        at_home = self._nearest_in_closest_cells(queries, k, 1)
+        return cls(members.read(), load_centres(stored_cells))
+
+    def nearest(
+        self,
+        queries: DataFrame,
+        k: int,
+        decimals: int | None = None,
+        within: Sequence[str] = (),
+        bonus: Bonus | None = None,
+    ) -> DataFrame:
+        """The exact top ``k`` of each query's group: its closest cells give a floor that rules out most zones."""
+        at_home = self._nearest_in_closest_cells(queries, k, HOME_CELLS, within, bonus)
         # Scores that compare as equal at ``decimals`` may lie this far apart.
         margin = SLACK if decimals is None else SLACK + 10.0**-decimals
-        floors = at_home.where(F.col("rank") == k).select("query_id", (F.col("score") - margin).alias("floor"))
+        floor = (F.col("score") + F.col("bonus") - margin).alias("floor")
+        floors = at_home.where(F.col("rank") == k).select("query_id", floor)
         floored = queries.join(floors, "query_id", "left").fillna({"floor": NO_FLOOR})
-        return nearest_within(*self.reachable_zones(floored), k, ["zone"], decimals=decimals)
+        routed = self.reachable_zones(floored, F.col("top_bonus") if bonus else F.lit(0.0))
+        return nearest_within(*routed, k, [*within, "zone"], bonus, decimals)
 
     def count_closer(self, queries: DataFrame) -> DataFrame:
         """Per query that has any: the exact number of members ``closer`` than its ``floor``."""
         return count_above_floor(*self.reachable_zones(queries), ["zone"])
 
     def approximate_nearest(
-        self, queries: DataFrame, k: int, recall: float, within: Sequence[str] = (), bonus: Bonus | None = None
+        self,
+        queries: DataFrame,
+        k: int,
+        recall: float,
+        within: Sequence[str] = (),
+        bonus: Bonus | None = None,
+        tuning_queries: int = TUNING_QUERIES,
     ) -> DataFrame:
         """The top ``k`` within as many close cells as it takes to find ``recall`` of the true ones.
 
-        A query whose cells hold fewer than ``k`` of its candidates is searched in full.
+        That number is measured on ``tuning_queries`` of the queries. A query whose cells hold fewer
+        than ``k`` of its candidates is searched in full.
         """
         if not 0 <= recall <= 1:
             raise ValueError("the recall must lie between 0 and 1")
@@ -164,7 +209,7 @@ class VectorIndex:
         def in_full(some_queries: DataFrame) -> DataFrame:
             return nearest_within(some_queries, self._vectors(), k, within, bonus)
 
-        trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(TUNING_QUERIES))
+        trial = materialize(queries.orderBy(F.xxhash64("query_id")).limit(tuning_queries))
         probes = self._probes_for(materialize(in_full(trial)).join(trial, "query_id"), recall)
         found = materialize(self._nearest_in_closest_cells(queries, k, probes, within, bonus))
         short = queries.join(found.where(F.col("rank") == k), "query_id", "left_anti")
@@ -173,19 +218,26 @@ class VectorIndex:
         short = materialize(short)
         return found.join(short, "query_id", "left_anti").unionByName(in_full(short))
 
-    def reachable_zones(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Each query once per ``zone`` in which a member could reach its ``floor``, and the members."""
+    def reachable_zones(self, queries: DataFrame, leeway: Column | float = 0.0) -> tuple[DataFrame, DataFrame]:
+        """Each query once per ``zone`` that could come within ``leeway`` of its ``floor``, and the members."""
         rings = len(RING_SHARES) + 1
         edges = self.members.approxQuantile("angle", list(RING_SHARES), 0.01)
-        zone = sum(((F.col("angle") > edge).cast("int") for edge in edges), F.col("cell") * rings)
-        widest = self.members.groupBy(zone.alias("zone")).agg(F.max("angle").alias("radius")).toArrow()
+        ring = sum(((F.col("angle") > edge).cast("int") for edge in edges), F.col("cell") * rings)
+        measured = self.members.groupBy(ring).agg(F.max("angle"), F.count("*")).toArrow()
+        filled, widest, sizes = (column.to_numpy() for column in measured.columns)
         radii = np.full((len(self.centres), rings), -np.inf)
-        radii.flat[widest["zone"].to_numpy()] = widest["radius"].to_numpy()
+        radii.flat[filled] = widest
+        zone_of = (_regions(self.centres, sizes.sum() // REGION_ROWS + 1)[:, None] * rings + np.arange(rings)).ravel()
 
         def reachable(cosines: np.ndarray, floors: np.ndarray) -> np.ndarray:
-            return (_angle(cosines) - _angle(floors)[:, None] - SLACK)[:, :, None] <= radii
+            gaps = _angle(cosines) - _angle(floors)[:, None] - SLACK
+            query, reached = np.nonzero((gaps[:, :, None] <= radii).reshape(len(gaps), -1))
+            zones = np.zeros((len(gaps), zone_of.max() + 1), dtype=bool)
+            zones[query, zone_of[reached]] = True
+            return zones
 
-        return self._route(queries, F.col("floor"), reachable, "zone"), self._vectors(zone.alias("zone"))
+        zone = F.get(F.from_json(F.lit(json.dumps(zone_of.tolist())), "array<int>"), ring).alias("zone")
+        return self._route(queries, F.col("floor") - leeway, reachable, "zone"), self._vectors(zone)
 
     def _probes_for(self, true_matches: DataFrame, recall: float) -> int:
         """How many cells the few queries of a trial would have had to read for their true matches."""
@@ -202,6 +254,8 @@ class VectorIndex:
     def _nearest_in_closest_cells(
         self, queries: DataFrame, k: int, probes: int, within: Sequence[str] = (), bonus: Bonus | None = None
     ) -> DataFrame:
+        probes = min(probes, len(self.centres))
+
         def closest(cosines: np.ndarray, _: np.ndarray) -> np.ndarray:
             return cosines >= np.partition(cosines, -probes, axis=1)[:, [-probes]]
 
@@ -230,20 +284,32 @@ class VectorIndex:
         return routes.withColumn(place, F.explode(place))
 
 
-def _exact_index(candidates: DataFrame) -> VectorIndex:
-    return VectorIndex.build(candidates, candidates.count() // EXACT_CELL_ROWS + 1).materialized()
-
-
-def _is_worth_an_index(queries: DataFrame, candidates: DataFrame) -> bool:
+def _is_worth_an_index(queries: DataFrame, candidates: DataFrame, within: Sequence[str] = ()) -> bool:
     size, searches = side_by_side(queries.sparkSession, candidates.count, queries.count)
+    pairs = size * searches
+    if within and pairs >= PAIRS_WORTH_AN_INDEX:
+        groups = queries.groupBy(*within).agg(F.count("*").alias("searches")).join(
+            candidates.groupBy(*within).count(), [*within]
+        )
+        pairs = groups.agg(total(F.col("searches").cast("double") * F.col("count"))).first()[0]
     # Building compares every candidate with every centre.
-    return size * (searches - min(size / EXACT_CELL_ROWS, MAX_CELLS)) >= PAIRS_WORTH_AN_INDEX
+    return pairs - size * min(math.isqrt(size), MAX_CELLS) >= PAIRS_WORTH_AN_INDEX
+
+
+def _regions(centres: np.ndarray, count: int) -> np.ndarray:
+    """The number of each centre's region. Each new region starts from the centre that is farthest from all so far."""
+    region, closeness = np.zeros(len(centres), dtype=int), np.full(len(centres), -np.inf)
+    for number in range(min(count, len(centres))):
+        cosines = centres @ centres[closeness.argmin()]
+        region[cosines > closeness] = number
+        closeness = np.maximum(closeness, cosines)
+    return region
 
 
 def _moved_centres(candidates: DataFrame, centres: np.ndarray) -> np.ndarray:
     """One step of k-means: the mean direction of the vectors closest to each centre."""
-    placed = candidates.withColumn("cell", _closest_centre(candidates.sparkSession, centres)["cell"])
-    moved = mean_directions(placed, "cell", centres.shape[1]).toArrow()
+    assigned = candidates.withColumn("cell", _closest_centre(candidates.sparkSession, centres)["cell"])
+    moved = mean_directions(assigned, "cell", centres.shape[1]).toArrow()
     return unit_rows(moved.sort_by("cell")["vector"]) if moved.num_rows else centres
 
 

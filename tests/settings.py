@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from debutcast.operators import blocks, components, joins, term_vectors, text_search, vector_scan
+from debutcast.operators import blocks, components, joins, term_vectors, text_search, vector_index, vector_scan
 from debutcast.session import configured
 
 
@@ -24,6 +24,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(blocks, "SCORES_PER_CHUNK", 100)
         patch.setattr(components, "BATCHES_AT_ONCE", 1)
         patch.setattr(vector_scan, "BLOCK_ROWS", 32)
+        patch.setattr(vector_index, "REGION_ROWS", 16)
         patch.setattr(text_search, "BLOCK_ROWS", 32)
         patch.setattr(term_vectors, "COMMON_TERMS", 6)
         patch.setattr(joins, "SAMPLED_SHARE", 0.5)
