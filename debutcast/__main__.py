@@ -6,47 +6,53 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from debutcast.jobs import JOBS, options_of
 from debutcast.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job, then show its result or save it as a catalog table."""
-    options = vars(_parser().parse_args(argv))
-    job, master, rows, table = (options.pop(name) for name in ("job", "master", "show", "save_as"))
+    options = vars(_parser(jobs).parse_args(argv))
+    job, master, rows, order, table = (options.pop(name) for name in ("job", "master", "show", "order_by", "save_as"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("debutcast").setLevel(logging.INFO)
     spark = build_session(master)
-    result = JOBS[job](spark, **options)
+    result = jobs[job](spark, **options)
     if table:
         result.write.mode("overwrite").saveAsTable(table)
         result = spark.table(table)
     if rows:
-        result.show(rows, truncate=40)
+        result.orderBy(order or result.columns).show(rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="debutcast", description="Forecast new products from similar older ones.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables, or database:NAME")
         types = typing.get_type_hints(job)
         for parameter in options_of(job):
             required = parameter.default is inspect.Parameter.empty
+            kind = (typing.get_args(types[parameter.name]) or [types[parameter.name]])[0]
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=(typing.get_args(types[parameter.name]) or [types[parameter.name]])[0],
+                **({"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}),
                 required=required,
                 default=None if required else parameter.default,
                 help="required" if required else "default: %(default)s",
             )
         command.add_argument("--master", help="the Spark master, if not given to spark-submit")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
+        command.add_argument(
+            "--order-by", nargs="+", metavar="COLUMN", help="sort what is printed; default: all columns"
+        )
         command.add_argument("--save-as", metavar="TABLE", help="also overwrite this catalog table with the result")
     return parser
 

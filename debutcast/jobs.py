@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from debutcast.plans import (
     launches,
     loading,
     matching,
+    refresh,
     scale,
     signatures,
 )
@@ -33,6 +35,7 @@ _MODULES = (
     scale,
     forecasts,
     end_to_end,
+    refresh,
     fiscal,
     door_sales,
     accuracy,
@@ -40,12 +43,21 @@ _MODULES = (
     sales,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+# The jobs whose input folder holds CSV files and not tables.
+_READING_FILES = (loading.load_csv_files, loading.load_csv_folder)
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that these modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*_MODULES)
 
 
 def options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -55,4 +67,6 @@ def options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
 
 def runs_without_options(job: Callable[..., DataFrame]) -> bool:
     """Whether the input tables are all that the job needs."""
-    return all(option.default is not inspect.Parameter.empty for option in options_of(job))
+    return job not in _READING_FILES and all(
+        option.default is not inspect.Parameter.empty for option in options_of(job)
+    )

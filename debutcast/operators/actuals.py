@@ -38,6 +38,11 @@ def current_actuals(monthly_actuals: DataFrame) -> DataFrame:
     return latest.select(monthly_actuals.columns)
 
 
+def loaded_since(moment: str) -> Column:
+    """Whether a row was loaded at or after a moment; one without a load time never was."""
+    return is_true(F.col("loaded_at") >= F.lit(moment).cast("timestamp_ntz"))
+
+
 def only_items(series: DataFrame, items: DataFrame | None) -> DataFrame:
     """The aggregated series of the given ``item_id`` values, or of all without any.
 

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.functions.measures import total
-from debutcast.sources.schemas import ROW_KEYS
+from debutcast.functions.measures import or_zero, total
+from debutcast.sources.schemas import BIGINT, INT, ROW_KEYS, TEXT, file_schema
 
 
 def integrity(tables: Mapping[str, DataFrame], catalog: DataFrame, new_products: DataFrame) -> DataFrame:
@@ -64,3 +64,23 @@ def load_report(name: str, loaded: DataFrame, quarantine: DataFrame, control: Co
     return counts.select(
         F.lit(name).alias("table_name"), "rows_loaded", rejected.alias("rows_rejected"), "distinct_ids", "control_total"
     )
+
+
+def file_report(feed: str, files: DataFrame, loaded: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per ``file_name``: its loaded and rejected rows, and totals of the loaded fields to compare with the sender's."""
+    fields = file_schema(feed)
+    per_row = {
+        "null_fields": [F.isnull(field.name) for field in fields],
+        "text_length": [F.length(field.name) for field in fields if field.dataType == TEXT],
+        "integer_total": [F.col(field.name) for field in fields if field.dataType in (INT, BIGINT)],
+    }
+    sums = [
+        sum((or_zero(part.cast(BIGINT)) for part in parts), F.lit(0)).alias(name) for name, parts in per_row.items()
+    ]
+    return (
+        loaded.select("file_name", F.lit(1).alias("rows_loaded"), *sums)
+        .unionByName(quarantine.select("file_name", F.lit(1).alias("rows_rejected")), allowMissingColumns=True)
+        .unionByName(files, allowMissingColumns=True)
+        .groupBy(F.lit(feed).alias("feed"), "file_name")
+        .agg(*(total(name).alias(name) for name in ("rows_loaded", "rows_rejected", *per_row)))
+    )

@@ -2,37 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.calendar import HORIZON
+from debutcast.functions.measures import or_zero
 from debutcast.operators.accuracy import error_measures
-from debutcast.operators.analog_search import SUBCATEGORY, as_candidates
+from debutcast.operators.analog_search import SUBCATEGORY, as_candidates, as_matches
 from debutcast.operators.joins import lookup
+from debutcast.operators.matches import MATCH, QUERY, SIMILARITY, with_similarity
 from debutcast.operators.vector_index import nearest
 
 
 def with_forerunners(
-    catalog: DataFrame, vectors: DataFrame, curves: DataFrame, count: int, recall: float = 1.0
+    catalog: DataFrame,
+    vectors: DataFrame,
+    curves: DataFrame,
+    count: int,
+    recall: float = 1.0,
+    first_tested: int = 0,
+    weighted: bool = False,
 ) -> DataFrame:
     """Each launch's ``item_id`` and ``units``, and as ``analogs`` its ``count`` nearest forerunners in order.
 
-    A forerunner is of the same subcategory and had finished its six months at the launch. Launches
-    with fewer are left out, so that forecasts from any number of analogs see the same items.
+    A forerunner is of the same subcategory and had finished its six months at the launch. Launches with
+    fewer, or before the month ``first_tested``, are left out. If ``weighted``, analogs have their similarity.
+
+    The months before a launch split into a few eras whose lengths are powers of two. The era is part of
+    the search's key, so a launch meets each forerunner once and no later launch at all.
     """
     launched = catalog.join(curves.withColumnRenamed("item_id", "product_id"), "product_id")
     items = as_candidates(launched, vectors, *SUBCATEGORY, "first_step", "units", "total")
-    candidates, sales = items.drop("units", "total"), items.select("candidate_id", "units", "total")
-    queries = candidates.toDF("query_id", *candidates.columns[1:])
-    found = nearest(queries, candidates, count, SUBCATEGORY, _forerunners_only, recall=recall)
+    sales, launch = items.select(F.col("candidate_id").alias(MATCH), "units", "total"), F.col("first_step")
+    earliest, latest = items.agg(or_zero(F.min(launch)), or_zero(F.max(launch))).first()
+
+    def in_eras(rows: DataFrame, id_column: str, month: Column, digit: int) -> DataFrame:
+        """One month is before another if, at the highest binary digit where they differ, it has the 0."""
+        bits = range((latest + HORIZON - earliest).bit_length())
+        eras = [
+            F.when(F.getbit(month, F.lit(bit)) == digit, F.shiftright(month, bit + 1) * len(bits) + bit) for bit in bits
+        ]
+        era = F.explode(F.array_compact(F.array(*eras))).alias("era")
+        return rows.select(F.col("candidate_id").alias(id_column), "vector", *SUBCATEGORY, era)
+
+    queries = in_eras(items.where(launch >= first_tested), "query_id", launch - earliest, 1)
+    candidates = in_eras(items, "candidate_id", launch - earliest + HORIZON - 1, 0)
+    found = as_matches(nearest(queries, candidates, count, [*SUBCATEGORY, "era"], recall=recall)).drop("match_score")
+    if weighted:
+        found = with_similarity(found, catalog.withColumnRenamed("product_id", "new_product_id"), catalog)
     return (
-        lookup(found, sales, "candidate_id")
-        .groupBy(F.col("query_id").alias("item_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "units", "total"))).alias("analogs"))
+        lookup(found, sales, MATCH)
+        .groupBy(F.col(QUERY).alias("item_id"))
+        .agg(F.sort_array(F.collect_list(F.struct(*found.columns[2:], "units", "total"))).alias("analogs"))
         .where(F.size("analogs") == count)
         .join(sales.drop("total").toDF("item_id", "units"), "item_id")
     )
@@ -48,20 +71,29 @@ def errors_by_analog_count(launches: DataFrame, max_analogs: int) -> DataFrame:
 def errors_by_method(launches: DataFrame, predictions: DataFrame, analogs: int) -> DataFrame:
     """The error of each way to forecast a month, over the launches that have ``predicted_units``.
 
-    The ways are the mean and the median of what the forerunners sold, and their mean shape times
-    their mean total or times the predicted one.
+    The ways are the mean and the median of what the forerunners sold, and their shape times their total
+    or times the predicted one. Shape and total are plain means, or ``weighted`` by similarity as in the
+    published forecasts; a launch whose forerunners all weigh nothing takes the plain means.
     """
 
     def of_each(value: str) -> list[Column]:
         return [F.expr(value.format(f"analogs[{place}]")).cast("double") for place in range(analogs)]
 
-    ascending = F.sort_array(F.array(*of_each("{}.units[age]")))
-    shape = sum(of_each("{0}.units[age] / {0}.total")) / analogs
+    def mean(value: str) -> Column:
+        return sum(of_each(value)) / analogs
+
+    def weighted(value: str) -> Column:
+        weight = f"{{0}}.{SIMILARITY}"
+        return F.coalesce(F.try_divide(sum(of_each(f"{weight} * {value}")), sum(of_each(weight))), mean(value))
+
+    ascending, share = F.sort_array(F.array(*of_each("{0}.units[age]"))), "{0}.units[age] / {0}.total"
     methods = {
-        "analog_mean": sum(of_each("{}.units[age]")) / analogs,
+        "analog_mean": mean("{0}.units[age]"),
         "analog_median": (ascending[(analogs - 1) // 2] + ascending[analogs // 2]) / 2,
-        "shape_times_analog_scale": shape * sum(of_each("{}.total")) / analogs,
-        "shape_times_learned_scale": shape * F.col("predicted_units"),
+        "shape_times_analog_scale": mean(share) * mean("{0}.total"),
+        "shape_times_learned_scale": mean(share) * F.col("predicted_units"),
+        "weighted_shape_times_analog_scale": weighted(share) * weighted("{0}.total"),
+        "weighted_shape_times_learned_scale": weighted(share) * F.col("predicted_units"),
     }
     predicted = launches.join(predictions.select("item_id", "predicted_units"), "item_id")
     return _errors(predicted, "method", methods).where(F.col("item_count") > 0)
@@ -79,11 +111,3 @@ def _errors(launches: DataFrame, name: str, forecasts: Mapping[int | str, Column
         .groupBy(name)
         .agg(F.count_if(F.col("age") == 0).alias("item_count"), *error_measures("wape", "bias"))
     )
-
-
-def _forerunners_only(queries: pa.Table, candidates: pa.Table) -> Callable[[slice], np.ndarray]:
-    """Launches of one month have the same forerunners, so there is one row of gains per month."""
-    months, month_of = np.unique(queries["first_step"].to_numpy(), return_inverse=True)
-    finished = candidates["first_step"].to_numpy() + HORIZON
-    gains = np.where(finished <= months[:, None], np.float32(0), np.float32(-np.inf))
-    return lambda chunk: gains[month_of[chunk]]

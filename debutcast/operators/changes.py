@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debutcast.functions.measures import or_zero
 from debutcast.functions.vectors import is_usable
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import MATCH, QUERY
@@ -26,12 +27,25 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return last.select(*key, "last.*").select(rows.columns)
 
 
+def time_batches(rows: DataFrame, moment: str, batches: int) -> Iterator[DataFrame]:
+    """The rows in so many equal spans of the timestamp ``moment``, earliest first; null counts as earliest."""
+    if batches < 1:
+        raise ValueError("the number of batches must be at least 1")
+    second = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), moment)
+    first, last = rows.agg(or_zero(F.min(second)), or_zero(F.max(second))).first()
+    batch = or_zero(F.floor((second - first) / (last - first + 1) * batches))
+    return (rows.where(batch == number) for number in range(batches))
+
+
 def newer_than_stored(table: Table, batch: DataFrame, order: Sequence[str]) -> DataFrame:
     """The batch's last row of each key, unless the table already has that row or a later one."""
     candidates = latest(batch, table.key, order)
     if not table.exists():
         return candidates
-    stored = table.read(only=candidates.select(table.key)).select(*table.key, F.struct(*order).alias("stored"))
+    # A table that was loaded from files may hold a key several times.
+    stored = table.read(only=candidates.select(table.key)).groupBy(table.key).agg(
+        F.max(F.struct(*order)).alias("stored")
+    )
     is_newer = F.col("stored").isNull() | (F.struct(*order) > F.col("stored"))
     return candidates.join(stored, table.key, "left").where(is_newer).select(batch.columns)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from debutcast.functions.calendar import (
+    HORIZON,
     first_monday,
     month_after_launch,
     period_first_day,
@@ -15,12 +18,21 @@ from debutcast.functions.calendar import (
 )
 from debutcast.functions.measures import over_positive, total
 from debutcast.operators.actuals import current_actuals, months_since_launch, only_items
-from debutcast.operators.matches import QUERY, analogs
+from debutcast.operators.joins import with_group_values
+from debutcast.operators.matches import MATCH, QUERY, analogs
 from debutcast.operators.ordering import order_statistics
 from debutcast.operators.signatures import AGE, blend_curves
+from debutcast.session import materialize
 
 PRODUCT = "new_product_id"
 
+# A past launch is forecast from as many others as a new product has analogs, among about so many launches.
+PEERS = 3
+LANE_LAUNCHES = 100_000
+
+# Errors are relative to the forecast plus this share of the six-month units, since a month may be forecast as 0.
+ERROR_OFFSET = 0.02
+
 
 def monthly_forecast(signatures: DataFrame, new_products: DataFrame) -> DataFrame:
     """Multiply ``shape_share`` by ``scale_units``, and date the months from the planned launch."""
@@ -45,14 +57,55 @@ def median_forecast(matches: DataFrame, curves: DataFrame, new_products: DataFra
     )
 
 
-def range_forecast(signatures: DataFrame, ranges: DataFrame, new_products: DataFrame) -> DataFrame:
-    """Spread each product's low, median and high six-month units over its months."""
-    months = _dated(signatures, new_products).join(ranges.withColumnRenamed("item_id", PRODUCT), PRODUCT)
-    units = [
-        (F.col(f"units_{level}") * F.greatest("shape_share", F.lit(0.0))).alias(f"monthly_units_{level}")
-        for level in ("p10", "p50", "p90")
-    ]
-    return months.select(PRODUCT, AGE, "month_start", *units)
+def range_forecast(signatures: DataFrame, scales: DataFrame, errors: DataFrame, new_products: DataFrame) -> DataFrame:
+    """Each month's median case from the six-month ``units_p50``, and a low and high case from past ``errors``."""
+    months = _dated(signatures, new_products).join(scales.select(F.col("item_id").alias(PRODUCT), "units_p50"), PRODUCT)
+    median = F.col("units_p50") * F.greatest("shape_share", F.lit(0.0))
+    # ``errors`` has one row per month of age.
+    return months.join(F.broadcast(errors), AGE, "left").select(
+        PRODUCT,
+        AGE,
+        "month_start",
+        F.least(median, F.col("low") * _error_unit()).alias("monthly_units_p10"),
+        median.alias("monthly_units_p50"),
+        F.greatest(median, F.col("high") * _error_unit()).alias("monthly_units_p90"),
+    )
+
+
+def monthly_error_ranges(curves: DataFrame, scales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per month of age: the 10th (``low``) and 90th (``high``) percentile of past launches' sales over their forecast.
+
+    A past launch is forecast from its ``units_p50`` and the mean shape of ``PEERS`` others, of its like-cluster
+    as far as there are any. So the errors hold the uncertainty of both scale and shape.
+    """
+    cluster = F.coalesce("like_cluster", "item_id")
+    launches = curves.join(scales.select("item_id", "units_p50"), "item_id").join(
+        catalog.select(F.col("product_id").alias("item_id"), "like_cluster", "subcategory"), "item_id"
+    )
+    # A large cluster is cut into parts, and parts are dealt into lanes that a task can sort.
+    sized = with_group_values(
+        materialize(launches.withColumn("cluster", cluster)), "cluster", F.count("*").alias("members")
+    )
+    part = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("members") / LANE_LAUNCHES))
+    lane = F.pmod(F.xxhash64("cluster", part), F.lit(catalog.count() // LANE_LAUNCHES + 1))
+    peers = Window.partitionBy("subcategory", lane).orderBy("cluster", F.xxhash64("item_id")).rowsBetween(-PEERS, -1)
+    shares = F.array(*(F.avg(F.col("units")[age] / F.col("total")).over(peers) for age in range(HORIZON)))
+    bounds = F.percentile_approx(F.greatest(F.get("units", AGE), F.lit(0)) / _error_unit(), [0.1, 0.9])
+    return (
+        sized.withColumn("shares", shares)
+        .select("units", "units_p50", F.posexplode("shares").alias(AGE, "shape_share"))
+        .where(F.col("shape_share").isNotNull() & (F.col("units_p50") > 0))
+        .groupBy(AGE)
+        .agg(bounds[0].alias("low"), bounds[1].alias("high"))
+    )
+
+
+def forecast_moves(before: DataFrame, after: DataFrame, old_matches: DataFrame, new_matches: DataFrame) -> DataFrame:
+    """Per product and month with either forecast: both, and whether the product's set of matches differs."""
+    previous = before.select(PRODUCT, AGE, F.col("monthly_units_p50").alias("previous_units_p50"))
+    sides = old_matches.select(QUERY, MATCH).union(new_matches.select(QUERY, MATCH)).groupBy(QUERY, MATCH).count()
+    changed = sides.groupBy(F.col(QUERY).alias(PRODUCT)).agg(F.bool_or(F.col("count") == 1).alias("matches_changed"))
+    return previous.join(after.select(PRODUCT, AGE, "monthly_units_p50"), [PRODUCT, AGE], "full").join(changed, PRODUCT)
 
 
 def period_forecast(matches: DataFrame, curves: DataFrame, new_products: DataFrame) -> DataFrame:
@@ -76,7 +129,10 @@ def period_forecast(matches: DataFrame, curves: DataFrame, new_products: DataFra
 
 
 def weekly_forecast(shapes: DataFrame, scales: DataFrame, new_products: DataFrame) -> DataFrame:
-    """Spread each product's ``scale_units`` over the weeks from its launch, each in its month and period."""
+    """Spread each product's ``scale_units`` over the weeks from its launch, each in its month and period.
+
+    As in all period tables, the first period starts on the launch Monday.
+    """
     monday = F.date_add(week_start("planned_launch_date"), F.col("week_no") * 7)
     period = period_index(monday)
     launches = new_products.select(PRODUCT, "planned_launch_date").join(scales.select(PRODUCT, "scale_units"), PRODUCT)
@@ -89,12 +145,21 @@ def weekly_forecast(shapes: DataFrame, scales: DataFrame, new_products: DataFram
             monday.alias("week_start"),
             F.trunc(monday, "month").alias("month_start"),
             period_number(period).alias("fiscal_period"),
-            period_first_day(period).alias("period_start"),
+            F.greatest(period_first_day(period), week_start("planned_launch_date")).alias("period_start"),
             (F.col("shape_share") * F.col("scale_units")).alias("weekly_units_p50"),
         )
     )
 
 
+def summed_weeks(weekly: DataFrame, bucket: Sequence[str], units: str) -> DataFrame:
+    """A weekly forecast per product and ``bucket``: its ``weeks_covered``, ``last_week`` and ``units``."""
+    return weekly.groupBy(PRODUCT, *bucket).agg(
+        F.count("*").cast("int").alias("weeks_covered"),
+        F.max("week_start").alias("last_week"),
+        F.sum("weekly_units_p50").alias(units),
+    )
+
+
 def with_historical_items(forecast: DataFrame, new_products: DataFrame, existing: DataFrame) -> DataFrame:
     """The dated forecasts of new products (``NEW``) beside the ``HIST`` rows of ``existing``."""
     launched = new_products.where(F.col("planned_launch_date").isNotNull()).select(PRODUCT, "title")
@@ -180,6 +245,10 @@ def reforecast(signatures: DataFrame, monthly_actuals: DataFrame, new_products:
     )
 
 
+def _error_unit() -> Column:
+    return F.col("units_p50") * (F.greatest("shape_share", F.lit(0.0)) + ERROR_OFFSET)
+
+
 def _dated(months: DataFrame, new_products: DataFrame) -> DataFrame:
     return (
         months.withColumnRenamed(QUERY, PRODUCT)

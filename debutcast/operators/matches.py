@@ -33,33 +33,44 @@ def analogs(matches: DataFrame, items: DataFrame) -> DataFrame:
     return lookup(positive_matches(matches).withColumnRenamed(MATCH, "item_id"), items, "item_id")
 
 
+def with_similarity(matches: DataFrame, new_products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``ai_similarity``, the token overlap of the two descriptions, to found matches."""
+    overlap = jaccard(token_set("description"), token_set("query_description"))
+    return _with_texts(materialize(matches), new_products, catalog).select(*matches.columns, overlap.alias(SIMILARITY))
+
+
 def blend_lookup(matches: DataFrame, new_products: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Found matches with both texts, their token overlap as ``ai_similarity``, and blend ratios."""
-    queries = new_products.select(F.col("new_product_id").alias(QUERY), F.col("description").alias("query_description"))
-    products = catalog.select(F.col("product_id").alias(MATCH), "title", "description")
-    # Stored matches have a known size. If they are few, the catalog's texts are never shuffled.
-    scored = lookup(lookup(materialize(matches), products, MATCH), queries, QUERY).select(
-        QUERY,
-        MATCH,
-        "title",
-        "description",
-        "query_description",
-        "match_score",
-        jaccard(token_set("description"), token_set("query_description")).alias(SIMILARITY),
+    """Found matches with both texts, their ``ai_similarity``, and blend ratios; no text is stored on the way."""
+    scored = materialize(with_similarity(matches.select(QUERY, MATCH, "match_score"), new_products, catalog))
+    texts = _with_texts(scored, new_products, catalog)
+    return with_blend_ratios(
+        texts.select(QUERY, MATCH, "title", "description", "query_description", *scored.columns[2:]), scored
     )
-    return with_blend_ratios(materialize(scored))
 
 
-def with_blend_ratio(matches: DataFrame, score: str = SIMILARITY) -> DataFrame:
-    """Add ``blend_ratio``: the match's percentage of its new product's summed scores."""
-    summed = with_group_values(matches, QUERY, F.sum(score).alias("_score_sum"))
-    return summed.select(*matches.columns, F.try_divide(100 * F.col(score), "_score_sum").alias("blend_ratio"))
+def open_to_change(matches: DataFrame, edits: DataFrame, challengers: DataFrame, count: int) -> DataFrame:
+    """The products whose ``count`` matches edits can alter, given each one's best of the edited as ``challengers``."""
+    edited = lookup(matches, edits.select(F.col("product_id").alias(MATCH)), MATCH, "left_semi")
+    # The margin lets a challenger count that ties but for its last digits.
+    bar = F.when(F.count("*") >= count, F.min("match_score") - 1e-9).otherwise(float("-inf")).alias("bar")
+    beaten = challengers.join(matches.groupBy(QUERY).agg(bar), QUERY).where(F.col("match_score") >= F.col("bar"))
+    return edited.select(QUERY).union(beaten.select(QUERY)).distinct()
+
+
+def with_blend_ratio(matches: DataFrame, score: str = SIMILARITY, scores: DataFrame | None = None) -> DataFrame:
+    """Add ``blend_ratio``: the match's percentage of its new product's summed scores.
 
+    ``scores`` may hold the same matches in a form that is cheaper to sum.
+    """
+    sums = (matches if scores is None else scores).groupBy(QUERY).agg(F.sum(score).alias("_score_sum"))
+    ratio = F.try_divide(100 * F.col(score), "_score_sum")
+    return lookup(matches, sums, QUERY).select(*matches.columns, ratio.alias("blend_ratio"))
 
-def with_blend_ratios(matches: DataFrame) -> DataFrame:
+
+def with_blend_ratios(matches: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     """Add ``blend_ratio`` and ``blend_ratio_global``, the match's fraction of all scores."""
-    overall = matches.agg(F.sum(SIMILARITY)).scalar()
-    return with_blend_ratio(matches).withColumn("blend_ratio_global", F.try_divide(SIMILARITY, overall))
+    overall = (matches if scores is None else scores).agg(F.sum(SIMILARITY)).scalar()
+    return with_blend_ratio(matches, scores=scores).withColumn("blend_ratio_global", F.try_divide(SIMILARITY, overall))
 
 
 def category_check(matches: DataFrame, new_products: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -124,3 +135,10 @@ def families(matches: DataFrame, min_similarity: float) -> DataFrame:
         F.count("*").alias("family_size"),
         F.count_if("is_new").alias("new_product_count"),
     ).select(F.col("node").alias("product_id"), "family_id", "family_size", "new_product_count")
+
+
+def _with_texts(matches: DataFrame, new_products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Stored matches have a known size. If they are few, the catalog's texts are never shuffled."""
+    queries = new_products.select(F.col("new_product_id").alias(QUERY), F.col("description").alias("query_description"))
+    products = catalog.select(F.col("product_id").alias(MATCH), "title", "description")
+    return lookup(lookup(matches, products, MATCH), queries, QUERY)

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debutcast.models.scale_model import DEFAULT, out_of_fold_predictions
+from debutcast.functions.calendar import HORIZON, month_index
+from debutcast.functions.measures import or_zero
+from debutcast.models.scale_model import TrainingSet
 from debutcast.operators import accuracy, backtests
 from debutcast.operators.accuracy import historical
 from debutcast.operators.actuals import current_actuals, monthly_curves
 from debutcast.operators.analog_search import usable_vectors
 from debutcast.session import materialize, side_by_side
-from debutcast.sources.schemas import EMBEDDING_DIMENSIONS, LABEL
+from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
 from debutcast.sources.warehouse import Warehouse
 
 
@@ -60,29 +62,40 @@ def backtest_analog_count(
 
     The search is exact unless a ``recall`` below 1 trades some true matches for speed.
     """
-    launches = _past_launches(Warehouse(spark, data_dir), max_analogs, recall, dimensions)
+    inputs = Warehouse(spark, data_dir)
+    curves = monthly_curves(inputs.read("monthly_actuals"))
+    launches = backtests.with_forerunners(*_catalog_and_vectors(inputs, dimensions), curves, max_analogs, recall)
     return backtests.errors_by_analog_count(launches, max_analogs)
 
 
 def backtest_forecast_methods(
-    spark: SparkSession, data_dir: str, *, matches: int = 3, recall: float = 1.0, dimensions: int = EMBEDDING_DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    matches: int = 3,
+    test_months: int = 6,
+    recall: float = 1.0,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
     """Forecast past launches by each method, to choose between the analogs' scale and the learned one.
 
-    All methods see the same launches, and only earlier ones as analogs. The scale model has not seen
-    the fold of the launch that it predicts, though it has seen later launches of the other folds.
+    All methods forecast the complete launches of the last ``test_months``, and none looks ahead: analogs
+    had finished at the launch, and the scale model learns from launches that had finished before those months.
     """
     inputs = Warehouse(spark, data_dir)
-    labelled = inputs.read("scale_features").dropna(subset=LABEL)
-    launches, predictions = side_by_side(
-        spark,
-        lambda: materialize(_past_launches(inputs, matches, recall, dimensions)),
-        lambda: out_of_fold_predictions(labelled, [DEFAULT]),
-    )
-    return backtests.errors_by_method(launches, predictions, matches)
+    features, actuals = inputs.read("scale_features"), inputs.read("monthly_actuals")
+    curves = materialize(monthly_curves(actuals))
+    cut_off = curves.agg(or_zero(F.max("first_step"))).first()[0] - test_months + 1
 
+    def past_launches() -> DataFrame:
+        products = _catalog_and_vectors(inputs, dimensions)
+        return materialize(backtests.with_forerunners(*products, curves, matches, recall, cut_off, weighted=True))
 
-def _past_launches(inputs: Warehouse, analogs: int, recall: float, dimensions: int) -> DataFrame:
-    vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
-    curves = monthly_curves(inputs.read("monthly_actuals"))
-    return backtests.with_forerunners(inputs.read("product_catalog"), vectors, curves, analogs, recall)
+    launched = actuals.groupBy("item_id").agg(F.min(month_index("month_start")).alias("launch"))
+    finished = features.join(launched.where(F.col("launch") + HORIZON <= cut_off), "item_id", "left_semi")
+    launches, model = side_by_side(spark, past_launches, lambda: TrainingSet(materialize(finished)).fit())
+    return backtests.errors_by_method(launches, model.transform(features), matches)
+
+
+def _catalog_and_vectors(inputs: Warehouse, dimensions: int) -> tuple[DataFrame, DataFrame]:
+    return inputs.read("product_catalog"), usable_vectors(inputs.read("product_embeddings"), dimensions)

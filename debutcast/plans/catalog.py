@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debutcast.models.sentence_encoder import SentenceEncoder
+from debutcast.models.encoders import saved_encoder
 from debutcast.operators import changes
 from debutcast.session import materialize
 from debutcast.sources.schemas import CATALOG_COLUMNS, EMBEDDING_DIMENSIONS
@@ -70,8 +70,8 @@ def apply_embedding_sync(
 ) -> DataFrame:
     """Carry out ``plan_embedding_sync`` on the stored ``product_embeddings``, encoding only what it lists.
 
-    ``encoder_dir`` holds the language model that made the existing vectors. A first run starts
-    from the delivered ones.
+    ``encoder_dir`` holds the model that made the existing vectors: a pretrained one, or the one that
+    ``embed_products`` saved. A first run starts from the delivered vectors.
     """
     inputs = Warehouse(spark, data_dir)
     stored = Warehouse(spark, out_dir).table("product_embeddings", ["product_id"])
@@ -80,6 +80,6 @@ def apply_embedding_sync(
     work = materialize(plan_embedding_sync(spark, data_dir, dimensions=dimensions))
     products = changes.edited_catalog(inputs.read("product_catalog"), inputs.read("catalog_edits"))
     due = products.join(work.where(F.col("sync_action") != "drop"), "product_id").select("product_id", "description")
-    vectors = SentenceEncoder(str(encoder_dir)).embed(due)
+    vectors = saved_encoder(spark, encoder_dir, dimensions).embed(due)
     stored.merge(vectors.withColumn("embedding", F.col("embedding").cast("array<float>")), touched=work)
     return stored.read()

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from debutcast.functions.text import has_tokens
 from debutcast.functions.vectors import cosine
-from debutcast.models.sentence_encoder import SentenceEncoder
-from debutcast.models.text_model import TextModel
+from debutcast.models.encoders import EMBEDDING_MODEL, saved_encoder
+from debutcast.models.text_model import TextModel, learn_terms
 from debutcast.operators.analog_search import as_matches
+from debutcast.operators.changes import time_batches
+from debutcast.operators.description_index import DescriptionIndex
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import MATCH, QUERY, SIMILARITY
 from debutcast.operators.term_vectors import Vocabulary, term_statistics
-from debutcast.operators.text_overlap import overlapping_texts
+from debutcast.operators.text_overlap import MISS_RATE, overlapping_texts
 from debutcast.operators.text_search import nearest_texts
-from debutcast.session import side_by_side
+from debutcast.session import scratch_scope
+from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
 from debutcast.sources.warehouse import Warehouse
 
 
@@ -36,32 +40,71 @@ def learn_description_embeddings(spark: SparkSession, data_dir: str, out_dir: st
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     new_products, catalog = _queries_and_candidates(inputs)
-    model = TextModel.fit(catalog)
+    model = TextModel.from_rows(outputs.write("text_model", learn_terms(catalog)))
     products = catalog.select(F.lit("product_catalog"), "*").union(new_products.select(F.lit("new_products"), "*"))
     vectors = model.embed(products.toDF("source_table", "product_id", "description"))
-    _, embeddings = side_by_side(
-        spark,
-        lambda: outputs.write("text_model", model.to_rows(spark)),
-        lambda: outputs.write("description_embeddings", vectors),
-    )
-    return embeddings
+    return outputs.write("description_embeddings", vectors)
 
 
 def embed_products(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, encoder_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    encoder_dir: str | None = None,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
     """Store a vector for every described product in ``product_embeddings``, for the searches to read.
 
-    The vectors come from the language model in ``encoder_dir``, or without one from a model of 64
-    dimensions that is learned from the catalog. Give their length to the searches as ``dimensions``.
+    Without ``encoder_dir``, a model of so many ``dimensions`` is learned from the catalog and saved beside
+    the vectors. Naming that folder as ``encoder_dir`` later places new products in the same space. The
+    folder may also hold a pretrained language model; give the length of its vectors to the searches.
     """
-    inputs = Warehouse(spark, data_dir)
+    inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     new_products, catalog = (rows.toDF("product_id", "description") for rows in _queries_and_candidates(inputs))
+    if not encoder_dir:
+        outputs.write(EMBEDDING_MODEL, learn_terms(catalog, dimensions))
     # A product that has launched may be in both tables; the catalog has its final description.
     products = catalog.union(new_products.join(catalog, "product_id", "left_anti")).where(F.trim("description") != "")
-    vectors = _language_model(inputs, encoder_dir, passes=1).embed(products)
-    stored = vectors.withColumn("embedding", F.col("embedding").cast("array<float>"))
-    return Warehouse(spark, out_dir).write("product_embeddings", stored)
+    vectors = saved_encoder(spark, encoder_dir or outputs.root, dimensions).embed(products)
+    return outputs.write("product_embeddings", vectors.withColumn("embedding", F.col("embedding").cast("array<float>")))
+
+
+def sync_vector_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 2) -> DataFrame:
+    """Keep the stored ``description_index`` in step with the catalog edits, encoding only new or changed text.
+
+    A first run indexes the unedited catalog. The edits are merged in ``batches`` equal spans of arrival
+    time. Returns the index, with ``sync_state`` telling how each entry relates to ``product_catalog``.
+    """
+    inputs, index = Warehouse(spark, data_dir), DescriptionIndex(Warehouse(spark, out_dir))
+    with scratch_scope(spark):
+        if not index.exists():
+            index.create(inputs.read_spread("product_catalog"))
+        for batch in time_batches(inputs.read("catalog_edits"), "received_at", batches):
+            index.sync(batch)
+
+    described = inputs.read("product_catalog").where(has_tokens("description"))
+    original = F.col("original")
+    state = F.when(original.isNull(), "added").when(original != F.col("description"), "refreshed").otherwise("kept")
+    return (
+        index.entries()
+        .join(described.select("product_id", F.col("description").alias("original")), "product_id", "left")
+        .select("product_id", "title", "description", state.alias("sync_state"), F.col("vector").alias("embedding"))
+    )
+
+
+def search_stored_index(
+    spark: SparkSession, data_dir: str, *, index_dir: str | None = None, matches: int = 3
+) -> DataFrame:
+    """Search the stored ``description_index`` with each new product's text, encoded by the index's saved model.
+
+    ``index_dir`` is the output folder of ``sync_vector_index``. Without it, that job runs first, into a new folder.
+    """
+    tables = Warehouse(spark, index_dir)
+    if not index_dir:
+        sync_vector_index(spark, data_dir, tables.root)
+    new_products = Warehouse(spark, data_dir).read_spread("new_products")
+    return DescriptionIndex(tables).search(new_products.withColumnRenamed("new_product_id", "query_id"), matches)
 
 
 def nearest_analogs_by_text(spark: SparkSession, data_dir: str, *, matches: int = 3) -> DataFrame:
@@ -69,10 +112,15 @@ def nearest_analogs_by_text(spark: SparkSession, data_dir: str, *, matches: int
     return as_matches(nearest_texts(*_queries_and_candidates(Warehouse(spark, data_dir)), matches))
 
 
-def similar_descriptions_approximate(spark: SparkSession, data_dir: str, *, threshold: float = 0.6) -> DataFrame:
-    """Find nearly all catalog products that share at least ``threshold`` of a new product's tokens."""
+def similar_descriptions_approximate(
+    spark: SparkSession, data_dir: str, *, threshold: float = 0.6, miss_rate: float = MISS_RATE
+) -> DataFrame:
+    """Find nearly all catalog products that share at least ``threshold`` of a new product's tokens.
+
+    ``miss_rate`` is the chance of missing a pair right at the threshold, at any size of the tables.
+    """
     queries, candidates = _queries_and_candidates(Warehouse(spark, data_dir))
-    return overlapping_texts(queries, candidates, threshold).toDF(QUERY, MATCH, SIMILARITY)
+    return overlapping_texts(queries, candidates, threshold, miss_rate).toDF(QUERY, MATCH, SIMILARITY)
 
 
 def semantic_pair_similarity(spark: SparkSession, data_dir: str, *, encoder_dir: str | None = None) -> DataFrame:
@@ -80,24 +128,23 @@ def semantic_pair_similarity(spark: SparkSession, data_dir: str, *, encoder_dir:
 
     Meaning comes from the pretrained language model in ``encoder_dir``. Without one it comes from
     a latent semantic model of the catalog, in which words that describe the same kinds of product
-    count as alike. Each description is read once, however many matches it is in. The score is null
-    if either product is unknown or the model can make nothing of its description.
+    count as alike, but words that the catalog lacks mean nothing. The column ``model`` says which was
+    used. Each description is read once, however many matches it is in. The score is null if either
+    product is unknown or the model can make nothing of its description.
     """
     inputs = Warehouse(spark, data_dir)
-    model = _language_model(inputs, encoder_dir, passes=2)
+    model = saved_encoder(spark, encoder_dir) if encoder_dir else TextModel.fit(
+        inputs.read_spread("product_catalog"), passes=2
+    )
     pairs = scored = inputs.read("analog_matches").select(QUERY, MATCH).distinct()
     for side, products in zip((QUERY, MATCH), _queries_and_candidates(inputs)):
         matched = products.toDF(side, "description").join(pairs.select(side).distinct(), side, "left_semi")
         scored = lookup(scored, model.embed(matched).toDF(side, f"{side}_vector"), side, "left")
     score = F.col("semantic_similarity")
     scored = scored.select(QUERY, MATCH, cosine(f"{QUERY}_vector", f"{MATCH}_vector").alias("semantic_similarity"))
-    return scored.withColumn("semantic_similarity", F.when(score < 0, 0.0).when(score > 1, 1.0).otherwise(score))
-
-
-def _language_model(inputs: Warehouse, encoder_dir: str | None, passes: int) -> SentenceEncoder | TextModel:
-    if encoder_dir:
-        return SentenceEncoder(str(encoder_dir))
-    return TextModel.fit(inputs.read_spread("product_catalog"), passes=passes)
+    clamped = F.when(score < 0, 0.0).when(score > 1, 1.0).otherwise(score)
+    kind = "catalog_latent_semantic" if isinstance(model, TextModel) else "pretrained_encoder"
+    return scored.withColumns({"semantic_similarity": clamped, "model": F.lit(kind)})
 
 
 def _queries_and_candidates(inputs: Warehouse) -> tuple[DataFrame, DataFrame]:

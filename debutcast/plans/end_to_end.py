@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from debutcast.operators.analog_search import nearest_products, usable_vectors
+from debutcast.operators.analog_search import nearest_products, stored_catalog_index, usable_vectors
 from debutcast.operators.forecasts import monthly_forecast
 from debutcast.operators.matches import blend_lookup, category_check
 from debutcast.operators.signatures import monthly_signatures
@@ -38,14 +39,16 @@ def forecast_end_to_end_resumable(
 
     The search is exact unless a ``recall`` below 1 trades some true matches for speed.
     """
-    inputs = Warehouse(spark, data_dir)
+    inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
 
     def search() -> DataFrame:
         vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
-        return nearest_products(inputs.read("new_products"), inputs.read("product_catalog"), vectors, matches, recall)
+        index = partial(stored_catalog_index, inputs, outputs, matches, dimensions)
+        products = inputs.read("new_products"), inputs.read("product_catalog")
+        return nearest_products(*products, vectors, matches, recall, index)
 
     method = inputs.fingerprint(["product_embeddings"], matches, recall, dimensions)
-    return _run_stages(inputs, Warehouse(spark, out_dir), search, method)
+    return _run_stages(inputs, outputs, search, method)
 
 
 def forecast_from_descriptions(

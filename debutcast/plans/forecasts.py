@@ -11,7 +11,7 @@ from debutcast.operators import forecasts
 from debutcast.operators.actuals import monthly_curves, period_curves
 from debutcast.operators.matches import QUERY, matched_items
 from debutcast.operators.scale import scale_from_analogs
-from debutcast.operators.signatures import AGE, monthly_signatures
+from debutcast.operators.signatures import AGE, blend_curves, monthly_signatures
 from debutcast.plans.signatures import weekly_shape_signatures
 from debutcast.session import materialize, side_by_side
 from debutcast.sources.csv_files import CsvTable
@@ -49,13 +49,20 @@ def forecast_new_products(
 def forecast_monthly_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast a low, median and high case per new product and month, to time receipts for each.
 
-    The cases are the 10th, 50th and 90th percentile of the six-month units, spread by the
-    analogs' shape. A month in which the analogs had net returns counts as 0.
+    The median case is the median six-month units spread by the analogs' shape, in which a month of net
+    returns counts as 0. The others add how far past launches strayed from such a forecast at the same
+    age, so that about 80% of months fall between them.
     """
     inputs = Warehouse(spark, data_dir)
-    features, new_products = inputs.read_spread("scale_features"), inputs.read("new_products")
-    ranges = with_quantiles(_launch_plans(features, new_products), features)
-    return forecasts.range_forecast(_signatures(inputs), ranges, new_products)
+    features = inputs.read_spread("scale_features")
+    scales, curves = side_by_side(
+        spark,
+        lambda: materialize(with_quantiles(features, features, [50]).select("item_id", "units_p50")),
+        lambda: materialize(monthly_curves(inputs.read("monthly_actuals"))),
+    )
+    errors = forecasts.monthly_error_ranges(curves, scales, inputs.read("product_catalog"))
+    signatures = blend_curves(inputs.read("analog_matches"), curves)
+    return forecasts.range_forecast(signatures, scales, errors, inputs.read("new_products"))
 
 
 def median_analog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +85,18 @@ def weekly_analog_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     The shape comes from the analogs' door reports, and the scale from their chain-wide six-month
     units, as the doors are only a panel. Overwrites ``new_product_weekly_forecasts``.
     """
-    inputs = Warehouse(spark, data_dir)
-    new_products = inputs.read("new_products")
-    scales = scale_from_analogs(new_products, inputs.read("analog_matches"), inputs.read("scale_features"))
-    forecast = forecasts.weekly_forecast(weekly_shape_signatures(spark, data_dir), scales, new_products)
-    return Warehouse(spark, out_dir).write("new_product_weekly_forecasts", forecast)
+    return Warehouse(spark, out_dir).write("new_product_weekly_forecasts", _weekly_forecast(spark, data_dir))
+
+
+def weekly_forecast_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the weekly forecast up by calendar month, for a monthly plan that agrees with the fiscal one."""
+    return forecasts.summed_weeks(_weekly_forecast(spark, data_dir), ["month_start"], "monthly_units_p50")
+
+
+def weekly_forecast_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the weekly forecast up by fiscal period, for a fiscal plan that agrees with the monthly one."""
+    period = ["fiscal_period", "period_start"]
+    return forecasts.summed_weeks(_weekly_forecast(spark, data_dir), period, "period_units_p50")
 
 
 def publish_all_item_forecasts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,6 +141,13 @@ def _signatures(inputs: Warehouse) -> DataFrame:
     return monthly_signatures(inputs.read("analog_matches"), inputs.read("monthly_actuals"))
 
 
+def _weekly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Warehouse(spark, data_dir)
+    new_products = inputs.read("new_products")
+    scales = scale_from_analogs(new_products, inputs.read("analog_matches"), inputs.read("scale_features"))
+    return forecasts.weekly_forecast(weekly_shape_signatures(spark, data_dir), scales, new_products)
+
+
 def _period_forecast(inputs: Warehouse) -> DataFrame:
     matches = inputs.read("analog_matches")
     curves = period_curves(inputs.read("period_actuals"), matched_items(matches))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.operators import audits
-from debutcast.operators.actuals import MONTH_KEY
-from debutcast.operators.changes import latest, merge_latest, snapshot_changes
-from debutcast.session import materialize, side_by_side
-from debutcast.sources.csv_files import check_csv_files
-from debutcast.sources.csv_records import accepted, all_rejected, check_feed, rejected
-from debutcast.sources.schemas import LABEL, ROW_KEYS, TIMESTAMP
+from debutcast.operators.actuals import MONTH_KEY, loaded_since
+from debutcast.operators.changes import latest, merge_latest, snapshot_changes, time_batches
+from debutcast.session import list_files, materialize, scratch_scope, side_by_side
+from debutcast.sources.csv_files import check_csv_files, file_names
+from debutcast.sources.csv_records import FEEDS, accepted, all_rejected, check_feed, rejected
+from debutcast.sources.schemas import LABEL, ROW_KEYS, SCHEMAS, TIMESTAMP, file_schema
 from debutcast.sources.warehouse import Warehouse
 
 # What is summed over each loaded table, to be compared with the sender's own total.
@@ -25,16 +24,19 @@ CONTROL_TOTALS = {
 }
 
 
-def load_source_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_source_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, loaded_at: str | None = None
+) -> DataFrame:
     """Load the delivered catalog, monthly actuals and scale features, and report their counts.
 
     Overwrites the three tables and their ``NAME_quarantine``, and adds what this load changed
-    in the catalog to ``product_catalog_changes``.
+    in the catalog to ``product_catalog_changes``. Actuals are stamped ``loaded_at``; without a
+    time they count as older than any other load.
     """
     records, outputs = Warehouse(spark, data_dir).read_spread("csv_records"), Warehouse(spark, out_dir)
 
     def load(feed: str, control: str) -> DataFrame:
-        return audits.load_report(feed, *_load(outputs, feed, check_feed(records, feed)), F.expr(control))
+        return audits.load_report(feed, *_load(outputs, feed, check_feed(records, feed), loaded_at), F.expr(control))
 
     reports = side_by_side(spark, *(partial(load, feed, control) for feed, control in CONTROL_TOTALS.items()))
     return reduce(DataFrame.unionByName, reports)
@@ -44,13 +46,52 @@ def load_new_products_csv(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Load the delivered new-product sheets into ``new_products``, their free text unchanged."""
     checked = check_feed(Warehouse(spark, data_dir).read_spread("csv_records"), "new_products")
     loaded, _ = _load(Warehouse(spark, out_dir), "new_products", checked)
-    return loaded
+    return loaded.drop("file_name")
+
 
+def load_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    table: str,
+    loaded_at: str | None = None,
+    line_breaks: bool | None = None,
+) -> DataFrame:
+    """Load the CSV file, folder or pattern ``data_dir`` into any of the input tables.
 
-def load_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str) -> DataFrame:
-    """Load the CSV file, folder or pattern ``data_dir`` into any of the input tables."""
-    loaded, _ = _load(Warehouse(spark, out_dir), table, check_csv_files(spark, data_dir, table))
-    return loaded
+    Large files are read by many tasks unless their fields hold ``line_breaks``; stating that spares a scan.
+    """
+    checked = check_csv_files(spark, data_dir, table, line_breaks=line_breaks)
+    loaded, _ = _load(Warehouse(spark, out_dir), table, checked, loaded_at)
+    return loaded.select(file_schema(table).names)
+
+
+def load_csv_folder(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    loaded_at: str | None = None,
+    line_breaks: bool | None = None,
+) -> DataFrame:
+    """Load a folder of CSV files into the four source tables, and report control totals for every file.
+
+    ``data_dir`` has a folder of files for each of ``product_catalog``, ``monthly_actuals``,
+    ``scale_features`` and ``new_products``; a table without one is left as it is. Fields come in the
+    table's order, whatever the headers say. Rejected records go to ``NAME_quarantine``.
+    """
+    outputs, feeds = Warehouse(spark, out_dir), [feed for feed in FEEDS if list_files(spark, f"{data_dir}/{feed}")]
+    if not feeds:
+        raise FileNotFoundError(f"{data_dir} has none of the folders {', '.join(FEEDS)}")
+
+    def load(feed: str) -> DataFrame:
+        checked = check_csv_files(spark, f"{data_dir}/{feed}", feed, by_position=True, line_breaks=line_breaks)
+        return audits.file_report(
+            feed, file_names(spark, f"{data_dir}/{feed}"), *_load(outputs, feed, checked, loaded_at)
+        )
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(load, feed) for feed in feeds)))
 
 
 def quarantine_csv_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,25 +106,16 @@ def upsert_monthly_actuals(
     """Merge the actuals loaded from ``since`` on into the stored ``monthly_actuals``.
 
     A first run starts the table from the earlier loads. The later ones are merged in
-    ``batches`` equal spans of load time; a stop loses only the batch under way.
+    ``batches`` equal spans of load time; a stop loses only the batch under way. Rows
+    without a load time only fill months that the table lacks.
     """
-    if batches < 1:
-        raise ValueError("the number of batches must be at least 1")
-    actuals = Warehouse(spark, data_dir).read("monthly_actuals")
+    actuals = Warehouse(spark, data_dir).read_incoming("monthly_actuals")
     stored = Warehouse(spark, out_dir).table("monthly_actuals", MONTH_KEY)
-
-    def loaded_from(moment: datetime) -> Column:
-        return F.col("loaded_at") >= F.lit(moment.isoformat()).cast(TIMESTAMP)
-
-    start = datetime.fromisoformat(since)
+    later = time_batches(actuals.where(loaded_since(since) | F.col("loaded_at").isNull()), "loaded_at", batches)
     if not stored.exists():
-        merge_latest(stored, actuals.where(~loaded_from(start)), ["loaded_at"])
-    newest = actuals.where(loaded_from(start)).agg(F.max("loaded_at")).first()[0]
-    if newest is not None:
-        span = newest + datetime.resolution - start
-        bounds = [start + span * batch / batches for batch in range(batches + 1)]
-        for opening, closing in zip(bounds, bounds[1:]):
-            merge_latest(stored, actuals.where(loaded_from(opening) & ~loaded_from(closing)), ["loaded_at"])
+        merge_latest(stored, actuals.where(~loaded_since(since)), ["loaded_at"])
+    for batch in later:
+        merge_latest(stored, batch, ["loaded_at"])
     return stored.read()
 
 
@@ -94,16 +126,18 @@ def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.integrity(tables, inputs.read("product_catalog"), inputs.read("new_products"))
 
 
-def _load(outputs: Warehouse, name: str, checked: DataFrame) -> list[DataFrame]:
-    """Store the accepted and the rejected records, parsing them once, and return both."""
-    checked = materialize(checked.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text"))))
+def _load(outputs: Warehouse, name: str, checked: DataFrame, loaded_at: str | None = None) -> list[DataFrame]:
+    """Store the accepted and the rejected records with their ``file_name``, parsing them once, and return both."""
+    stamp = [F.lit(loaded_at).cast(TIMESTAMP).alias("loaded_at")] if "loaded_at" in SCHEMAS[name].names else []
 
     def store() -> DataFrame:
         if name == "product_catalog":
-            _log_catalog_changes(outputs, accepted(checked))
-        return outputs.write(name, accepted(checked))
+            _log_catalog_changes(outputs, accepted(parsed))
+        return outputs.write(name, accepted(parsed, *stamp, "file_name"))
 
-    return side_by_side(outputs.spark, store, lambda: outputs.write(f"{name}_quarantine", rejected(checked)))
+    with scratch_scope(outputs.spark):
+        parsed = materialize(checked.withColumn("raw_text", F.when(F.col("reason").isNotNull(), F.col("raw_text"))))
+        return side_by_side(outputs.spark, store, lambda: outputs.write(f"{name}_quarantine", rejected(parsed)))
 
 
 def _log_catalog_changes(outputs: Warehouse, incoming: DataFrame) -> None:
@@ -113,7 +147,7 @@ def _log_catalog_changes(outputs: Warehouse, incoming: DataFrame) -> None:
     and replaces these rows. Of rows that repeat an id, the greatest stands for the product.
     """
     catalog, key = outputs.table("product_catalog"), ["product_id"]
-    stored = catalog.read() if catalog.exists() else incoming.limit(0)
+    stored = catalog.read().select(incoming.columns) if catalog.exists() else incoming.limit(0)
     old, new = (latest(rows, key, incoming.columns) for rows in (stored, incoming))
     load_no = F.lit(len(catalog.versions()) + 1).alias("load_no")
     outputs.table("product_catalog_changes", ["load_no"]).merge(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.functions.hints import parse_hints
 from debutcast.operators import analog_search
-from debutcast.operators.copies import first_copies
 from debutcast.operators.matches import (
     MATCH,
     QUERY,
@@ -19,8 +20,8 @@ from debutcast.operators.matches import (
     reuse,
     with_blend_ratios,
 )
-from debutcast.operators.vector_index import VectorIndex
-from debutcast.session import materialize, side_by_side
+from debutcast.operators.vector_index import TUNING_QUERIES
+from debutcast.session import side_by_side
 from debutcast.sources.schemas import EMBEDDING_DIMENSIONS
 from debutcast.sources.warehouse import Warehouse
 
@@ -37,13 +38,15 @@ def create_blend_ratios(
     """Match each new product to its nearest catalog products and weigh them by their descriptions.
 
     Overwrites ``lookup_blend_ratios``, and ``new_products`` with the products as delivered. The
-    search is exact unless a ``recall`` below 1 trades some true matches for speed.
+    search is exact unless a ``recall`` below 1 trades some true matches for speed. Where it needs
+    an index, it stores ``catalog_index`` or uses the stored one.
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     new_products, catalog, vectors = _products_and_vectors(inputs, dimensions)
 
     def store_ratios() -> DataFrame:
-        found = analog_search.nearest_products(new_products, catalog, vectors, matches, recall)
+        index = partial(analog_search.stored_catalog_index, inputs, outputs, matches, dimensions)
+        found = analog_search.nearest_products(new_products, catalog, vectors, matches, recall, index)
         return outputs.write("lookup_blend_ratios", blend_lookup(found, new_products, catalog))
 
     ratios, _ = side_by_side(spark, store_ratios, lambda: outputs.write("new_products", new_products))
@@ -58,25 +61,23 @@ def nearest_analogs_approximate(
     matches: int = 3,
     recall: float = 0.98,
     dimensions: int = EMBEDDING_DIMENSIONS,
+    cells: int | None = None,
+    tuning_queries: int = TUNING_QUERIES,
 ) -> DataFrame:
     """Search an index of the catalog for each new product's nearest products.
 
-    About ``recall`` of the true nearest are found. The index is stored as ``catalog_index``
-    and used again for as long as the catalog, the embeddings and ``matches`` stay the same.
+    About ``recall`` of the true nearest are found, as measured on ``tuning_queries`` of the products.
+    The index has at most ``cells`` cells, by default the root of the catalog's size. It is stored as
+    ``catalog_index`` and used again for as long as the catalog, the embeddings and the options stay the same.
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
-    new_products, catalog, vectors = _products_and_vectors(inputs, dimensions)
-    source = inputs.fingerprint(["product_catalog", "product_embeddings"], dimensions, matches)
-
-    def stored_index() -> VectorIndex:
-        index = VectorIndex.load(outputs, "catalog_index", source)
-        if index is not None:
-            return index
-        candidates = materialize(first_copies(analog_search.candidate_vectors(catalog, vectors), matches, "vector"))
-        return VectorIndex.build(candidates).save(outputs, "catalog_index", source)
-
-    index, queries = side_by_side(spark, stored_index, lambda: analog_search.as_queries(new_products, vectors))
-    found = index.approximate_nearest(queries, matches, recall)
+    new_products, _, vectors = _products_and_vectors(inputs, dimensions)
+    index, queries = side_by_side(
+        spark,
+        lambda: analog_search.stored_catalog_index(inputs, outputs, matches, dimensions, cells),
+        lambda: analog_search.as_queries(new_products, vectors),
+    )
+    found = index.approximate_nearest(queries, matches, recall, tuning_queries=tuning_queries)
     return analog_search.as_matches(found).select(QUERY, "match_rank", MATCH, "match_score")
 
 

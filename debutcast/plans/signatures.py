@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from debutcast.functions.calendar import BASE_YEAR
 from debutcast.models import seasonality
 from debutcast.operators import signatures
-from debutcast.operators.actuals import monthly_curves
+from debutcast.operators.actuals import loaded_since, monthly_curves
 from debutcast.operators.door_sales import weekly_curves
 from debutcast.operators.joins import lookup
 from debutcast.operators.matches import QUERY, category_check, matched_items, with_blend_ratio
 from debutcast.operators.signatures import AGE
 from debutcast.session import materialize, side_by_side
-from debutcast.sources.schemas import TIMESTAMP
 from debutcast.sources.warehouse import Warehouse
 
 
@@ -113,7 +112,7 @@ def refresh_signatures_incrementally(
     inputs = Warehouse(spark, data_dir)
     matches, actuals = inputs.read("analog_matches"), inputs.read("monthly_actuals")
     stored = Warehouse(spark, out_dir).table("date_aligned_signatures", [QUERY])
-    is_recent = F.col("loaded_at") >= F.lit(since).cast(TIMESTAMP)
+    is_recent = loaded_since(since)
 
     def blend(some_matches: DataFrame, some_actuals: DataFrame, refreshed: bool) -> DataFrame:
         blended = signatures.monthly_signatures(some_matches, some_actuals)

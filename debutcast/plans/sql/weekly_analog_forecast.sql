@@ -8,5 +8,5 @@ launch_weeks AS (
     WHERE scale_units IS NOT NULL
 )
 SELECT new_product_id, week_no, week_start, date_trunc('month', week_start)::DATE AS month_start,
-       period_number AS fiscal_period, first_day AS period_start, weekly_units_p50
+       period_number AS fiscal_period, greatest(first_day, week_start - 7 * week_no) AS period_start, weekly_units_p50
 FROM launch_weeks JOIN fiscal_periods ON week_start BETWEEN first_day AND last_day

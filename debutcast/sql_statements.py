@@ -8,6 +8,7 @@ the common table expressions in ``plans/sql/shared``.
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -16,9 +17,14 @@ _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 def statements() -> dict[str, str]:
     """The complete statement of every job that has one, by the job's name."""
-    texts = {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE.rglob("*.sql")}
+    return {path.stem: expand(_texts()[path.stem]) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
 
-    def expanded(name: str) -> str:
-        return _INCLUDE.sub(lambda included: expanded(included[1]), texts[name])
 
-    return {path.stem: expanded(path.stem) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+def expand(statement: str) -> str:
+    """The statement with every ``${NAME}`` filled in."""
+    return _INCLUDE.sub(lambda included: expand(_texts()[included[1]]), statement)
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8").strip() for path in _PACKAGE.rglob("*.sql")}

@@ -1,46 +1,71 @@
 """The comparison of forecast methods against brute force."""
 
+import re
+
 import numpy as np
 import pytest
 
-from debutcast.models.scale_model import DEFAULT, out_of_fold_predictions
+from debutcast.models.scale_model import TrainingSet
 from debutcast.operators.actuals import monthly_curves
 from debutcast.plans.accuracy import backtest_analog_count, backtest_forecast_methods
 from debutcast.sources.schemas import LABEL
 from debutcast.sources.warehouse import Warehouse
-from tests.helpers import STATEMENTS, input_rows, run_sql, tuples, unit_vectors
+from tests.helpers import STATEMENTS, assert_same_rows, deliver, input_rows, run_sql, tuples, unit_vectors
 
 
 def launches_with_forerunners(spark, data_dir, count):
-    """Per tested item: its monthly units, and those of its nearest forerunners."""
+    """Per tested item: its month, its monthly units, those of its nearest forerunners, and their similarities."""
     actuals, catalog = Warehouse(spark, data_dir).read("monthly_actuals"), input_rows(data_dir, "product_catalog")
     curves = {row["item_id"]: row for row in monthly_curves(actuals).collect()}
     vectors = unit_vectors(data_dir, "product_catalog", "product_id")
     shelves = {row["product_id"]: (row["category"], row["subcategory"]) for row in catalog}
+    words = {row["product_id"]: set(re.findall("[a-z0-9]+", (row["description"] or "").lower())) for row in catalog}
     items = [item for item in vectors if item in curves and None not in shelves[item]]
     for item in items:
         peers = [other for other in items if shelves[other] == shelves[item]]
         earlier = [other for other in peers if curves[other]["first_step"] + 6 <= curves[item]["first_step"]]
         earlier.sort(key=lambda other: (-round(vectors[item] @ vectors[other], 12), other))
         if len(earlier) >= count:
-            yield item, curves[item]["units"], [curves[other]["units"] for other in earlier[:count]]
+            nearest = earlier[:count]
+            overlaps = [len(words[item] & words[other]) / max(len(words[item] | words[other]), 1) for other in nearest]
+            yield item, curves[item]["first_step"], curves[item]["units"], [
+                curves[one]["units"] for one in nearest
+            ], overlaps
+
+
+def launch_months(data_dir):
+    months = sorted((row["month_start"], row["item_id"]) for row in input_rows(data_dir, "monthly_actuals"))
+    return {item: month.year * 12 + month.month for month, item in reversed(months)}
+
+
+def first_tested_month(spark, data_dir):
+    return max(tuples(monthly_curves(Warehouse(spark, data_dir).read("monthly_actuals")), "first_step"))[0] - 5
 
 
 @pytest.mark.parametrize("tables, count", [("sample_dir", 3), ("awkward_dir", 4)])
 def test_the_errors_of_all_methods_match_brute_force(spark, request, tables, count):
     data_dir = request.getfixturevalue(tables)
-    labelled = Warehouse(spark, data_dir).read("scale_features").dropna(subset=LABEL)
-    scales = dict(tuples(out_of_fold_predictions(labelled, [DEFAULT]), "item_id", "predicted_units"))
-    tested = [launch for launch in launches_with_forerunners(spark, data_dir, count) if launch[0] in scales]
-    items, actual, analogs = map(np.array, zip(*tested))
+    features, cut_off = Warehouse(spark, data_dir).read("scale_features"), first_tested_month(spark, data_dir)
+    finished = [item for item, month in launch_months(data_dir).items() if month + 6 <= cut_off]
+    model = TrainingSet(features.where(features.item_id.isin(finished))).fit()
+    scales = dict(tuples(model.transform(features).select("item_id", "predicted_units")))
+    tested = [
+        row for row in launches_with_forerunners(spark, data_dir, count) if row[0] in scales and row[1] >= cut_off
+    ]
+    items, _, actual, analogs, overlaps = map(np.array, zip(*tested))
 
+    weights = (overlaps + ~overlaps.any(axis=1, keepdims=True))[:, :, None]
+    weights /= weights.sum(axis=1, keepdims=True)
     totals = analogs.sum(axis=2, keepdims=True)
     shape = (analogs / totals).mean(axis=1)
+    weighted_shape = (weights * analogs / totals).sum(axis=1)
     errors = {
         "analog_mean": analogs.mean(axis=1) - actual,
         "analog_median": np.median(analogs, axis=1) - actual,
         "shape_times_analog_scale": shape * totals.mean(axis=1) - actual,
         "shape_times_learned_scale": shape * [[scales[item]] for item in items] - actual,
+        "weighted_shape_times_analog_scale": weighted_shape * (weights * totals).sum(axis=1) - actual,
+        "weighted_shape_times_learned_scale": weighted_shape * [[scales[item]] for item in items] - actual,
     }
     assert tuples(backtest_forecast_methods(spark, data_dir, matches=count)) == [
         pytest.approx((method, len(items), abs(error).sum() / abs(actual).sum(), error.sum() / actual.sum()))
@@ -53,3 +78,15 @@ def test_an_approximate_backtest_sees_the_same_items_and_nearly_the_same_errors(
     exact = tuples(run_sql(STATEMENTS["backtest_analog_count"], sample_dir), *columns)
     found = tuples(backtest_analog_count(spark, sample_dir, recall=0.98), *columns)
     assert found == [(count, items, pytest.approx(wape, rel=0.03)) for count, items, wape in exact]
+
+
+def test_labels_that_were_not_yet_known_change_no_forecast(spark, sample_dir, tmp_path):
+    names = "product_catalog", "product_embeddings", "monthly_actuals", "scale_features"
+    tables, months = {name: input_rows(sample_dir, name) for name in names}, launch_months(sample_dir)
+    cut_off = first_tested_month(spark, sample_dir)
+    for row in tables["scale_features"]:
+        if months.get(row["item_id"], cut_off) + 6 > cut_off:
+            row[LABEL] = 10**7
+    assert_same_rows(
+        *(backtest_forecast_methods(spark, folder) for folder in (sample_dir, deliver(tmp_path, **tables)))
+    )

@@ -11,7 +11,7 @@ from debutcast.functions import sparse_vectors
 from debutcast.functions.term_counts import count_terms
 from debutcast.functions.text import has_tokens, tokens
 from debutcast.models.text_model import TextModel
-from debutcast.operators import text_overlap, text_search
+from debutcast.operators import term_vectors, text_overlap, text_search
 from debutcast.plans import descriptions
 from debutcast.sources.warehouse import Warehouse
 from tests.awkward_tables import ODD_TEXTS
@@ -51,6 +51,7 @@ def test_tasks_count_the_same_tokens_as_spark_finds(spark, configure, icu):
 def test_pruned_text_search_is_exact(spark, request, monkeypatch, tables, join_cost):
     monkeypatch.setattr(text_search, "PAIRS_WORTH_AN_INDEX", 0)
     monkeypatch.setattr(text_search, "SCANNED_PER_JOINED_PAIR", join_cost)
+    monkeypatch.setattr(text_search, "RARE_POSTINGS", 8)
     monkeypatch.setattr(sparse_vectors, "DENSE_TERMS", 5)
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(STATEMENTS["nearest_analogs_by_text"], data_dir)
@@ -68,9 +69,8 @@ def test_banding_finds_nearly_all_overlaps_and_nothing_else(spark, request, tabl
     assert all(pair in found for pair, score in expected.items() if score == 1)
 
 
-def test_splitting_frequent_buckets_loses_no_pair(spark, awkward_dir, many_tasks, monkeypatch):
-    monkeypatch.setattr(text_overlap, "MISS_RATE", 1e-9)
-    found = tuples(descriptions.similar_descriptions_approximate(spark, awkward_dir, threshold=0.4))
+def test_splitting_frequent_buckets_loses_no_pair(spark, awkward_dir, many_tasks):
+    found = tuples(descriptions.similar_descriptions_approximate(spark, awkward_dir, threshold=0.4, miss_rate=1e-9))
     assert found == sorted((*pair, score) for pair, score in overlaps(awkward_dir, 0.4).items())
 
 
@@ -149,3 +149,34 @@ def test_new_products_without_any_token_match_nothing(spark, tmp_path):
     catalog, new_products = described("product_id", A="sock", B="boot"), described("new_product_id", N=None)
     data_dir = deliver(tmp_path, product_catalog=catalog, new_products=new_products)
     assert descriptions.nearest_analogs_by_text(spark, data_dir).isEmpty()
+
+
+def test_bands_keep_growing_so_that_chance_pairs_stay_few():
+    for texts in (10**4, 10**6, 10**8, 10**10):
+        bands, hashes = text_overlap.band_layout(0.6, texts)
+        assert (1 - 0.6**hashes) ** bands <= text_overlap.MISS_RATE
+        assert texts * text_overlap.BACKGROUND_OVERLAP**hashes < 2 * text_overlap.CHANCE_PAIRS_PER_BAND
+
+
+def test_the_model_knows_every_term_however_rare_or_long(spark, tmp_path):
+    texts = {f"P{number}": " ".join(f"t{number}x{word}" for word in range(10)) for number in range(14_000)}
+    data_dir = deliver(
+        tmp_path,
+        product_catalog=described("product_id", **texts, long="w" * 41),
+        new_products=described("new_product_id", same=texts["P13999"]),
+    )
+    vectors = dict(tuples(descriptions.embed_products(spark, data_dir)))
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(np.ones(14_002))
+    assert vectors["same"] == vectors["P13999"]
+
+
+def test_vectors_do_not_depend_on_which_terms_are_broadcast(spark, awkward_dir, monkeypatch):
+    def cosines():
+        vectors = np.array(
+            [row[2] for row in tuples(descriptions.learn_description_embeddings(spark, awkward_dir)) if row[2]]
+        )
+        return vectors @ vectors.T
+
+    all_broadcast = cosines()
+    monkeypatch.setattr(term_vectors, "COMMON_TERMS", 8)
+    assert cosines() == pytest.approx(all_broadcast, abs=1e-6)

@@ -66,9 +66,9 @@ def tables(spark, tmp_path):
 
 
 def test_single_jobs_build_on_each_others_tables(spark, tables):
-    jobs = "embed_products", "create_blend_ratios --dimensions 64", "generate_shape_signatures", "forecast_new_products"
+    jobs = "embed_products", "create_blend_ratios", "generate_shape_signatures", "forecast_new_products"
     for job in jobs:
-        main([*job.split(), tables, "--out-dir", tables, "--show", "0"])
+        main([job, tables, "--out-dir", tables, "--show", "0"])
     stored = Warehouse(spark, tables)
     shares = tuples(stored.read("product_shape_signatures"), "normalized_month", "blended_pct_of_6m_normalized")
     assert dict(shares) == pytest.approx({age: (age + 1) / 21 for age in range(6)})

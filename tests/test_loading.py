@@ -1,12 +1,12 @@
 """The records and files here, broken ones included, are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from debutcast.operators.actuals import current_actuals
-from debutcast.plans.loading import load_csv_files, load_source_tables, quarantine_csv_records
-from debutcast.sources.csv_files import CsvTable
+from debutcast.plans.loading import load_csv_files, load_csv_folder, load_source_tables, quarantine_csv_records
+from debutcast.sources.csv_files import CsvTable, check_csv_files
 from debutcast.sources.warehouse import Warehouse
 from tests.awkward_tables import ODD_TEXTS
 from tests.helpers import assert_same_rows, deliver, tuples
@@ -103,3 +103,30 @@ def test_published_text_survives_the_trip_through_csv(spark, tmp_path):
     table.overwrite(rows.limit(2))
     table.overwrite(rows)
     assert tuples(table.read(), "number", "text") == [(number, text or None) for number, text in enumerate(ODD_TEXTS)]
+
+
+def test_a_large_file_is_read_by_many_tasks_unless_its_fields_hold_line_breaks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    for name, title in {"plain": 'a, ""b""', "broken": "a\nb"}.items():
+        (tmp_path / name).write_text("item_id,title\n" + "".join(f'P{number},"{title}"\n' for number in range(5000)))
+        checked = check_csv_files(spark, str(tmp_path / name), "monthly_actuals")
+        assert tuples(checked.groupBy("row.title", "reason").count()) == [(title.replace('""', '"'), None, 5000)]
+        assert (checked.rdd.getNumPartitions() > 1) == (name == "plain")
+
+
+def test_a_folder_gets_totals_for_every_file_and_loading_twice_changes_nothing(spark, tmp_path):
+    folder, outputs = tmp_path / "in" / "monthly_actuals", Warehouse(spark, tmp_path / "out")
+    folder.mkdir(parents=True)
+    (folder / "week 1+2.csv").write_text('any,header\nA,"é\n",2025-01-01, 5 ,,1\nB,,2025-01-01,-2,0,0\nC,,soon,1,0,0\n')
+    (folder / "none.csv").write_text("item_id\n")
+    for _ in range(2):
+        assert tuples(load_csv_folder(spark, str(folder.parent), outputs.root, loaded_at="2026-01-02")) == [
+            ("monthly_actuals", "none.csv", 0, 0, 0, 0, 0),
+            ("monthly_actuals", "week 1+2.csv", 2, 1, 2, 4, 4),
+        ]
+    assert tuples(outputs.read("monthly_actuals"), "item_id", "loaded_at") == [
+        (item, datetime(2026, 1, 2)) for item in "AB"
+    ]
+    assert tuples(outputs.read("monthly_actuals_quarantine"), "file_name", "bad_column") == [
+        ("week 1+2.csv", "month_start")
+    ]

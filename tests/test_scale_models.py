@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from debutcast.models import scale_model
 from debutcast.plans import forecasts, scale
 from debutcast.sources.saved_models import SavedModel
 from debutcast.sources.schemas import LABEL, NUMERIC_FEATURES
@@ -147,3 +148,32 @@ def test_monthly_ranges_enclose_the_median_case(spark, sample_dir):
     both = months.merge(single_case, "outer", list(months.columns[:3]))
     assert len(both) == len(months)
     assert both.monthly_units_p50_x.sum() == pytest.approx(both.monthly_units_p50_y.sum(), rel=0.05)
+
+
+def test_monthly_ranges_cover_their_share_of_held_out_sales(spark, large_dir):
+    months = forecasts.forecast_monthly_ranges(spark, large_dir).toPandas()
+    sales = run_sql(STATEMENTS["build_actuals_from_launch"], large_dir).to_pandas().dropna(subset="units_actual_month")
+    both = months.merge(
+        sales, left_on=["new_product_id", "normalized_month"], right_on=["item_id", "months_since_launch"]
+    )
+    inside = both.units_actual_month.between(both.monthly_units_p10, both.monthly_units_p90)
+    assert len(both) > 1000
+    assert 0.7 < inside.mean() < 0.9
+    assert 0.7 < inside[both.normalized_month == 0].mean() < 0.9
+
+
+def test_every_brand_is_learned_however_many_there_are(spark, tmp_path):
+    units = {f"brand {number}": 1000 if number % 2 else 10 for number in range(scale_model.FREQUENT_LEVELS + 300)}
+    items = [{"item_id": f"{brand}/1", "brand": brand, LABEL: label} for brand, label in units.items()]
+    data_dir = deliver(tmp_path, scale_features=[*items, *({"item_id": brand, "brand": brand} for brand in units)])
+    predicted = scale.train_scale_model(spark, data_dir).where("data_split = 'score'")
+    assert dict(tuples(predicted, "item_id", "predicted_units")) == pytest.approx(units, rel=0.1)
+
+
+def test_all_scale_jobs_hold_up_when_many_values_are_rare(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(scale_model, "FREQUENT_LEVELS", 60)
+    items = scale.scale_quantile_model(spark, sample_dir).toPandas().join(features_of(sample_dir), "item_id")
+    holdout, train = (items[items.data_split == split] for split in ("holdout", "train"))
+    assert relative_error(holdout.units_p50, holdout[LABEL], train[LABEL]) < 0.5
+    explained = scale.explain_scale_predictions(spark, sample_dir).where("scope = 'item'").toPandas()
+    assert explained.baseline_units.min() == pytest.approx(explained.baseline_units.max())

@@ -87,7 +87,8 @@ def test_synonyms_count_as_alike(spark, encoder_dir, tmp_path):
         analog_matches=[match("N", product, None) for product in ("alike", "unlike", "ghost")],
     )
     scored = semantic_pair_similarity(spark, data_dir, encoder_dir=encoder_dir)
-    assert tuples(scored) == [("N", "alike", 1), ("N", "ghost", None), ("N", "unlike", 0)]
+    assert set(tuples(scored, "model")) == {("pretrained_encoder",)}
+    assert tuples(scored.drop("model")) == [("N", "alike", 1), ("N", "ghost", None), ("N", "unlike", 0)]
 
 
 def test_a_launched_product_is_embedded_once_as_the_catalog_describes_it(spark, encoder_dir, tmp_path):

@@ -13,6 +13,15 @@ from debutcast.plans.matching import create_blend_ratios, nearest_analogs_approx
 from debutcast.sources.warehouse import Warehouse
 from tests.helpers import STATEMENTS, assert_same_rows, deliver, run_sql, tuples, unit_vectors
 
+SEARCHING_JOBS = [
+    "create_blend_ratios",
+    "suggest_like_cluster",
+    "match_rank_audit",
+    "nearest_analogs_with_hints",
+    "backtest_analog_count",
+    "stream_new_product_matches",
+]
+
 
 def frame(spark, id_column, vectors):
     rows = [(f"{number:04d}", vector.tolist()) for number, vector in enumerate(vectors)]
@@ -60,7 +69,8 @@ def test_centres_learned_from_a_sample_leave_the_search_exact(spark, clustered,
     assert tuples(found, "query_id", "rank", "candidate_id") == best_ids(*clustered, 3)
 
 
-def test_index_counts_exactly_while_skipping_most_cells(spark, clustered):
+def test_index_counts_exactly_while_skipping_most_cells(spark, clustered, monkeypatch):
+    monkeypatch.setattr(vector_index, "REGION_ROWS", 1)
     index = VectorIndex.build(frame(spark, "candidate_id", clustered[1]), cells=40)
     queries = frame(spark, "query_id", clustered[0]).withColumn("floor", F.lit(0.95))
     closer = (cosines(*clustered) > 0.95).sum(axis=1)
@@ -70,10 +80,34 @@ def test_index_counts_exactly_while_skipping_most_cells(spark, clustered):
     assert routes.count() < 0.3 * len(closer) * members.select("zone").distinct().count()
 
 
-@pytest.mark.parametrize("job", ["create_blend_ratios", "suggest_like_cluster", "match_rank_audit"])
+def test_a_grouped_search_is_exact_and_never_scores_most_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "PAIRS_WORTH_AN_INDEX", 0)
+    monkeypatch.setattr(vector_index, "REGION_ROWS", 100)
+    generator, scored = np.random.default_rng(1), spark.sparkContext.accumulator(0)
+    points = generator.normal(size=(25, 16))[generator.integers(25, size=4400)] + generator.normal(0, 0.15, (4400, 16))
+
+    def no_bonus(queries, candidates):
+        scored.add(queries.num_rows * candidates.num_rows)
+        return lambda chunk: np.zeros((chunk.stop - chunk.start, candidates.num_rows), np.float32)
+
+    queries = frame(spark, "query_id", points[:400]).selectExpr("*", "query_id % 2 AS shelf", "0D AS top_bonus")
+    candidates = frame(spark, "candidate_id", points[400:]).selectExpr("*", "candidate_id % 2 AS shelf")
+    found = vector_index.nearest(queries, candidates, 3, ["shelf"], no_bonus)
+    assert_same_rows(found, nearest_within(queries, candidates, 3, ["shelf"]))
+    assert 0 < scored.value < 0.25 * 400 * 2000
+
+
+def test_exact_and_approximate_searches_share_one_stored_index(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_index, "PAIRS_WORTH_AN_INDEX", float("-inf"))
+    for job in ("create_blend_ratios", "forecast_end_to_end_resumable", "nearest_analogs_approximate"):
+        JOBS[job](spark, awkward_dir, str(tmp_path))
+        assert len(Warehouse(spark, tmp_path).table("catalog_index_members").versions()) == 1
+
+
+@pytest.mark.parametrize("job", SEARCHING_JOBS)
 def test_jobs_give_the_same_rows_through_the_index(spark, sample_dir, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(vector_index, "PAIRS_WORTH_AN_INDEX", float("-inf"))
-    monkeypatch.setattr(vector_index, "EXACT_CELL_ROWS", 6)
+    monkeypatch.setattr(vector_index, "REGION_ROWS", 20)
     for data_dir in (sample_dir, awkward_dir):
         assert_same_rows(JOBS[job](spark, data_dir), run_sql(STATEMENTS[job], data_dir))
 
