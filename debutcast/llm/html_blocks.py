@@ -17,7 +17,10 @@ UNSEEN = frozenset(
     "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 
-# The open elements that a start tag ends, when their end tags were left out.
+# Form controls are blocks of their own, but leave a paragraph open.
+CONTROLS = frozenset(["button", "input", "label"])
+
+# The open elements that a start tag ends beside a paragraph, when their end tags were left out.
 ENDED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -57,7 +60,7 @@ class _Element(NamedTuple):
 def blocks_of(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space collapsed. Any text is a page."""
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]};", html.removeprefix("﻿")))
+    reader.feed(_OVERLONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]};", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -83,13 +86,11 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
-        is_block = self._breaks_text(tag)
-        if is_block:
+        if tag not in INLINE and tag not in UNSEEN and tag not in CONTROLS:
+            while (innermost := self._open[-1].block_tag) == "p" or innermost in ENDED_BY.get(tag, ()):
+                self.handle_endtag(innermost)
+        if self._breaks_text(tag):
             self.end_block()
-            if self._open_tags["p"] and tag not in ("button", "input", "label"):
-                self.handle_endtag("p")
-            while self._open[-1].block_tag in ENDED_BY.get(tag, ()):
-                self.handle_endtag(self._open[-1].block_tag)
         if tag in VOID:
             self._parts.append(" " if tag == "br" else "")
             return
@@ -103,7 +104,8 @@ class _BlockReader(HTMLParser):
         if step not in self._paths:
             self._paths[step] = parent.path | path_tokens(tag, names) if len(self._open) < DEEPEST_PATH else parent.path
         is_link = parent.is_link or (tag == "a" and "href" in given)
-        self._open.append(_Element(tag, tag if is_block else parent.block_tag, self._paths[step], is_hidden, is_link))
+        block_tag = parent.block_tag if tag in INLINE else tag
+        self._open.append(_Element(tag, block_tag, self._paths[step], is_hidden, is_link))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -7,7 +7,6 @@ The edges are sorted by where in their word they end, and all words advance toge
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -20,6 +19,9 @@ from debutcast.llm.piece_vocabulary import NO_PIECE, SEPARATOR, UNKNOWN, PieceVo
 # The verdicts on pairs of pieces that a task remembers.
 REMEMBERED_PAIRS = 1 << 18
 
+# Words advance together while more than this many are left. For the longest few, a plain loop is faster.
+STRAGGLERS = 8
+
 
 class Segmenter:
     """Finds the model's own path through the lattice: the most probable, or the one that BPE would merge to."""
@@ -34,16 +36,11 @@ class Segmenter:
         text = np.insert(symbols, offsets[1:], SEPARATOR)
         depth = ranges(0, np.diff(offsets) + 1)
         arriving, best = np.full(len(text), NO_PIECE), np.where(depth == 0, 0.0, -np.inf)
-        for stops, pieces in self._edges_by_depth(text, depth):
-            starts = stops - vocabulary.lengths[pieces]
-            if vocabulary.is_bpe:
-                pairs, pair = numbered(arriving[starts] * len(vocabulary.pieces) + pieces)
-                wins = np.fromiter(map(self._may_follow, pairs.to_numpy().tolist()), bool, len(pairs))[pair]
-            else:
-                scores = best[starts] + vocabulary.scores[pieces]
-                np.maximum.at(best, stops, scores)
-                wins = scores == best[stops]
-            arriving[stops[wins]] = pieces[wins]
+        stops, pieces, steps = self._sorted_edges(text, depth)
+        together = np.count_nonzero(np.bincount(depth) > STRAGGLERS)
+        for first, last in pairwise(steps[1 : together + 1].tolist()):
+            self._relax_step(stops[first:last], pieces[first:last], arriving, best)
+        self._relax_in_turn(stops[steps[together] :], pieces[steps[together] :], arriving, best)
 
         is_on_path, at = np.zeros(len(text), dtype=bool), np.flatnonzero(text == SEPARATOR)
         while len(at := at[depth[at] > 0]):
@@ -52,8 +49,31 @@ class Segmenter:
         pieces = arriving[is_on_path]
         return pieces, offsets_of(vocabulary.lengths[pieces])[:-1]
 
-    def _edges_by_depth(self, text: np.ndarray, depth: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ends and pieces of the edges that end one character into their words, then two, and so on."""
+    def _relax_step(self, stops: np.ndarray, pieces: np.ndarray, arriving: np.ndarray, best: np.ndarray) -> None:
+        """Settle the piece ``arriving`` at the ends of edges whose starts are all settled."""
+        vocabulary = self._vocabulary
+        starts = stops - vocabulary.lengths[pieces]
+        if vocabulary.is_bpe:
+            pairs, pair = numbered(arriving[starts] * len(vocabulary.pieces) + pieces)
+            wins = np.fromiter(map(self._may_follow, pairs.to_numpy().tolist()), bool, len(pairs))[pair]
+        else:
+            scores = best[starts] + vocabulary.scores[pieces]
+            np.maximum.at(best, stops, scores)
+            wins = scores == best[stops]
+        arriving[stops[wins]] = pieces[wins]
+
+    def _relax_in_turn(self, stops: np.ndarray, pieces: np.ndarray, arriving: np.ndarray, best: np.ndarray) -> None:
+        """As ``_relax_step``, for edges of which each may start where an earlier one ends."""
+        vocabulary, size, arriving, best = self._vocabulary, len(self._vocabulary.pieces), arriving.data, best.data
+        for start, stop, piece in zip((stops - vocabulary.lengths[pieces]).data, stops.data, pieces.data):
+            if vocabulary.is_bpe:
+                if self._may_follow(arriving[start] * size + piece):
+                    arriving[stop] = piece
+            elif (score := best[start] + vocabulary.scores[piece]) >= best[stop]:
+                arriving[stop], best[stop] = piece, score
+
+    def _sorted_edges(self, text: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ends and pieces of all edges, by how deep in their words they end, and where each depth begins."""
         vocabulary = self._vocabulary
         suffixes = suffix_array(text, vocabulary.spellings.shape[1]).astype(np.int32)
         first, last = occurrence_ranges(text, suffixes, vocabulary.spellings)
@@ -64,8 +84,7 @@ class Segmenter:
 
         depths = depth.astype(np.min_scalar_type(depth.max()))[stops]
         order = np.argsort(depths, kind="stable")
-        for start, stop in pairwise(offsets_of(np.bincount(depths))[1:].tolist()):
-            yield stops[order[start:stop]], pieces[order[start:stop]]
+        return stops[order], pieces[order], offsets_of(np.bincount(depths))
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:

@@ -129,4 +129,4 @@ def _as_text(content: bytes) -> str:
     try:
         return content.decode()
     except UnicodeDecodeError:
-        return _UNDECODED_BYTE.sub("�", content.decode(errors="surrogateescape"))
+        return _UNDECODED_BYTE.sub("\ufffd", content.decode(errors="surrogateescape"))

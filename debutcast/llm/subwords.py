@@ -21,7 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The longer the run, the more of its words are repeats.
 ENCODED_BYTES = 8 << 20
 
-# Distinct words go to the tokenizer joined into strings of about this size.
+# Distinct words go to the tokenizer joined into strings of about this size; a longer word goes alone.
 CALL_BYTES = 1 << 12
 
 # The bytes with which the UTF-8 form of white space beyond ASCII can begin.
@@ -80,7 +80,8 @@ class Subwords:
 
         def encode_words(words: pa.Array) -> pa.Array:
             data, offsets = flat_bytes(words)
-            calls = offsets[~begins_word(data, offsets)[offsets] | is_first_of_run(offsets // CALL_BYTES)]
+            is_long = np.append(np.diff(offsets) > CALL_BYTES, False)
+            calls = offsets[~begins_word(data, offsets)[offsets] | is_first_of_run(offsets // CALL_BYTES) | is_long]
             strings = (joined.decode() for joined in binary_array(data, calls).to_pylist())
             ids = np.fromiter(chain.from_iterable(map(backend.encode, strings)), np.uint32)
             return list_array(ids, np.searchsorted(offsets_of(backend.widths[ids]), offsets))
@@ -130,4 +131,10 @@ def _rank_backend(content: bytes) -> _Backend:
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _Backend(encoding.encode_ordinary, np.array([len(token) for token in sorted(ranks, key=ranks.get)]), b"")
+
+    def encode(text: str) -> list[int]:
+        """The library's pattern matcher overflows on one huge word, so that is encoded part by part."""
+        parts = (text[start : start + 2 * CALL_BYTES] for start in range(0, len(text), 2 * CALL_BYTES))
+        return list(chain.from_iterable(map(encoding.encode_ordinary, parts)))
+
+    return _Backend(encode, np.array([len(token) for token in sorted(ranks, key=ranks.get)]), b"")

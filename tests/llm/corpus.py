@@ -36,7 +36,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (901, ""),
         (902, " \t\n\x0b\x0c\r "),
         (903, "x"),
-        (904, "naïve 東京 \U0001f600 a b  c \x00 İK"),
+        (904, "naïve 東京 \U0001f600 a\u00a0b \u2003c \x00 İK"),
         (905, prose(905, 30_000)),
         (906, prose(906, 80)),
         (906, prose(906, 80)),

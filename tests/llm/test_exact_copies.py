@@ -17,7 +17,7 @@ ROWS = [
     (5, prose(1, 900).replace("a", "A", 1)),
     (6, prose(2, 400) + prose(3, 400)),
     (7, prose(3, 400) + prose(2, 400)),
-    (8, "a b"),
+    (8, "a\u00a0b"),
     (9, "a b"),
     (10, "z" * 8192),
     (11, "z" * 12288),

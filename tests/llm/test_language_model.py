@@ -98,7 +98,7 @@ def test_averaged_replicas_learn_what_only_attention_can_see(spark, subwords, mo
 
 
 def test_odd_rows_each_get_a_finite_score(spark, subwords):
-    rows = [(1, "Same  Words"), (2, "\nsame words "), *odd_rows()]
+    rows = [(1, "Same  Words"), (2, "\nsame words "), (3, "\u00a0" * 1_200_000), *odd_rows()]
     scores = attention_scores(documents(spark, rows), F.col("doc_id") > 904, subwords).select(
         "key.id", "n_subwords", "score"
     ).collect()

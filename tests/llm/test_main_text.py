@@ -58,10 +58,11 @@ def labeller(pages):
         ("<p>a &amp;\n b&nbsp;&#99;<br>d<b>e</b><p>f", ["a & b c de", "f"]),
         ('<title>t</title><script>var t="</p>";</script><style>p{}</style><!-- c -->a<div hidden>b</div>', ["a"]),
         ("<ul><li>a<li>b</ul></span></div>1 < 2<![odd]> <![if x]>c", ["a", "b", "1 < 2 c"]),
-        ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", ["deep �"]),
+        ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", ["deep \ufffd"]),
+        ("<ul><li hidden>a<li>b</ul><p style='display: none'>c<p>d<svg><text>e</text></svg>f", ["b", "df"]),
         (" \n", []),
     ],
-    ids=["references", "unseen", "broken", "extreme", "blank"],
+    ids=["references", "unseen", "broken", "extreme", "hidden", "blank"],
 )
 def test_blocks_hold_the_visible_text(markup, texts):
     assert [block.text for block in blocks_of(markup)] == texts

@@ -36,7 +36,7 @@ def best_fit_one_by_one(lengths, capacity):
 
 def test_encoding_distinct_words_gives_the_ids_of_the_whole_text(subwords, plain_ids):
     rng = random.Random(0)
-    atoms = [*"    \n\t\r\x0b\x1c\x00 \u0085 　'ab1.<é東\U0001f600", "'s", "'ll", "the", "<|endoftext|>"]
+    atoms = [*"    \n\t\r\x0b\x1c\x00\u00a0\u0085\u2003\u3000'ab1.<é東\U0001f600", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(atoms, k=rng.randint(0, 12))) for _ in range(5000)]
     encode = subwords.encoder(end_id=0)
     assert encode(pa.array(texts)).to_pylist() == [plain_ids(text) for text in texts]

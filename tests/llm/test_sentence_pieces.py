@@ -54,7 +54,7 @@ def test_ids_equal_those_of_the_library(vocabulary):
         *rng.sample(vocabulary.pieces, 40),
     ]
     texts = ["".join(rng.choices(atoms, k=rng.randint(0, 14))) for _ in range(5000)]
-    texts += [*vocabulary.pieces, "a" * 3001, "=" * 777, " " * 100]
+    texts += [*vocabulary.pieces, "a" * 100_001, "=" * 777, " " * 100]
     assert Codec(vocabulary).encode(pa.array(texts)).to_pylist() == vocabulary.library.encode(texts)
 
 
