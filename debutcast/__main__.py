@@ -31,7 +31,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., Dat
 
 def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(prog="debutcast", description="Forecast new products from similar older ones.")
+    parser = argparse.ArgumentParser(prog="debutcast", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         description = inspect.getdoc(job)
