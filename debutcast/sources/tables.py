@@ -20,7 +20,7 @@ from debutcast.functions.measures import is_true, or_zero
 from debutcast.session import list_files, locate
 from debutcast.sources.schemas import BOOLEAN, INT
 
-# A merge stores only its own rows. More than this many are folded into one, or, once they have grown
+# A merge stores only its own rows. This many are folded into one, or, once they have grown
 # to this share of the rest, the table is written whole again. So small merges never rewrite a large table.
 MERGES_BETWEEN_REWRITES = 8
 REWRITE_SHARE = 0.25
@@ -113,7 +113,7 @@ class Table:
         self._save(changes.select("*", stamp), f"{self.path}/v{number:06d}-merge")
         _LOG.info("merged version %d into %s", number, self.path)
         full, *merges = self._current()
-        if len(merges) > MERGES_BETWEEN_REWRITES:
+        if len(merges) >= MERGES_BETWEEN_REWRITES:
             self._compact(full, merges)
 
     def _compact(self, full: Version, merges: list[Version]) -> None:
