@@ -136,7 +136,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                         rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    files = read_index(spark, folder).select("file_name").distinct().repartition(shuffle_partitions(spark), "file_name")
+    files = read_index(spark, folder).select("file_name").distinct().repartition(shuffle_partitions(spark))
     return files.mapInArrow(read_files, from_arrow_schema(_RECORDS))
 
 
