@@ -1,8 +1,8 @@
 """The Burrows-Wheeler transform, common prefixes and suffix array of a collection of strings, built by columns.
 
-The strings are read from right to left, and each round inserts one more suffix of every string.
+The strings are read from right to left, and each pass inserts one more suffix of every string.
 A suffix's place follows from the place of the one it extends, by counting equal symbols before
-that place, so nothing is ever compared. A round reads the previous state from front to back and
+that place, so nothing is ever compared. A pass reads the previous state from front to back and
 writes the next in the same way, holding one block in memory.
 
 See Bauer, Cox and Rosone, "Lightweight algorithms for constructing and inverting the BWT of string
