@@ -8,16 +8,24 @@ class and then the token within it (Mikolov et al., 2011), both as corrections t
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
-from debutcast.llm.batches import is_first_of_run, offsets_of, owners, ranges
+from debutcast.llm.batches import is_first_of_run, offsets_of, owners, ranges, runs
 from debutcast.llm.optimizer import Weights
 
-# Exponents stay within this, which single precision can hold and add up.
-LARGEST_EXPONENT = 40.0
+# Logits are taken to base two, whose powers are faster, and kept within what single precision can add up.
+TO_BASE_TWO = 1 / math.log(2)
+LARGEST_EXPONENT = 40 * TO_BASE_TWO
+
+# The windows that pass the attention layer at a time, the logits of one matrix product, and those held at a time.
+WINDOWS_AT_ONCE = 64
+LOGITS_PER_PRODUCT, LOGITS_AT_ONCE = 1 << 15, 1 << 19
 
 
 @dataclass(frozen=True)
@@ -79,12 +87,71 @@ class Windows(NamedTuple):
 
         Every document ends with the end token, which is thus also the input before any document's first.
         """
-        spans, position = tokens.take(
-            self.start[chosen, None] + np.arange(-1, context), mode="wrap"
-        ), np.arange(context)
-        return spans[:, :-1], spans[:, 1:], (position >= self.first[chosen, None]) & (
-            position < self.stop[chosen, None]
+        spans = tokens.take(self.start[chosen, None] + np.arange(-1, context), mode="wrap")
+        position = np.arange(context)
+        counted = (position >= self.first[chosen, None]) & (position < self.stop[chosen, None])
+        return spans[:, :-1], spans[:, 1:], counted
+
+
+class _Activations(NamedTuple):
+    """What the attention layer computed for some windows; ``attention`` is not yet divided by its ``totals``."""
+
+    embedded: np.ndarray
+    keys: np.ndarray
+    attention: np.ndarray
+    totals: np.ndarray
+    attended: np.ndarray
+    hidden: np.ndarray
+
+
+class _Layer:
+    """Masked attention and the hidden layer on top, for the positions that have a row in ``mask``."""
+
+    def __init__(self, weights: Weights, mask: np.ndarray):
+        self._embedding, self._query, self._own, self._attended = (
+            weights[name] for name in ("embedding", "query", "own", "attended")
         )
+        self.width, self._mask, self._asking = len(self._query), mask, np.s_[:, -len(mask) :]
+        self._ones = np.ones((mask.shape[1], self.width), mask.dtype)
+
+    def forward(self, inputs: np.ndarray, hidden: np.ndarray) -> _Activations:
+        """Fill ``hidden`` for these windows."""
+        embedded = self._embedding.take(inputs, axis=0)
+        own, keys = embedded[self._asking], np.ascontiguousarray(embedded.mT)
+        attention = own @ (TO_BASE_TWO * self._query) @ keys
+        if max(attention.max(), -attention.min()) > LARGEST_EXPONENT:
+            attention.clip(-LARGEST_EXPONENT, LARGEST_EXPONENT, out=attention)
+        np.exp2(attention, out=attention)
+        attention *= self._mask
+        totals, attended = attention @ self._ones, attention @ embedded
+        attended /= totals
+        summed = own @ self._own
+        summed += attended @ self._attended
+        return _Activations(embedded, keys, attention, totals, attended, np.tanh(summed, out=hidden))
+
+    def backward(self, inputs: np.ndarray, seen: _Activations, to_hidden: np.ndarray, gradient: Weights) -> np.ndarray:
+        """Add these windows' part to ``gradient``, and return that of the attention logits, summed over them."""
+        own, to_summed = seen.embedded[self._asking], to_hidden * (1 - np.square(seen.hidden))
+        to_attended = to_summed @ self._attended.T.copy()
+        to_attended /= seen.totals
+        to_logits = to_attended @ seen.keys
+        to_logits -= (to_attended * seen.attended) @ self._ones.reshape(self.width, -1)
+        to_logits *= seen.attention
+        to_queries = to_logits @ seen.embedded
+        gradient["own"][:] += _by_token(own).T @ _by_token(to_summed)
+        gradient["attended"][:] += _by_token(seen.attended).T @ _by_token(to_summed)
+        gradient["query"][:] += _by_token(own).T @ _by_token(to_queries)
+
+        to_embedded = seen.attention.mT @ to_attended
+        to_embedded += to_logits.mT @ (own @ self._query)
+        to_embedded[self._asking] += to_summed @ self._own.T.copy()
+        to_embedded[self._asking] += to_queries @ self._query.T.copy()
+        np.add.at(gradient["embedding"].ravel(), self._cells.take(inputs, axis=0).ravel(), to_embedded.ravel())
+        return to_logits.sum(axis=0)
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        return np.arange(self._embedding.size).reshape(self._embedding.shape)
 
 
 @dataclass(frozen=True)
@@ -116,90 +183,112 @@ class AttentionModel:
 
         Given a cleared ``gradient``, fills it with that of the mean negative log probability.
         """
-        weights, (windows, context) = self.weights, inputs.shape
-        distance = np.abs(np.arange(context)[:, None] - np.arange(context))
-
-        def by_window(rows: np.ndarray) -> np.ndarray:
-            return rows.reshape(windows, context, -1)
-
-        def by_token(stack: np.ndarray) -> np.ndarray:
-            return stack.reshape(windows * context, -1)
-
-        embedded = weights["embedding"].take(inputs.ravel(), axis=0)
-        queries, keys = embedded @ weights["query"], np.ascontiguousarray(by_window(embedded).mT)
-        attention = by_window(queries) @ keys
-        np.exp(attention.clip(-LARGEST_EXPONENT, LARGEST_EXPONENT, out=attention), out=attention)
-        attention *= np.tril(np.exp(weights["recency"])[distance])
-        scale = 1 / (by_token(attention) @ np.ones((context, embedded.shape[1]), embedded.dtype))
-        attended = by_token(attention @ by_window(embedded))
-        attended *= scale
-        hidden = embedded @ weights["own"]
-        hidden += attended @ weights["attended"]
-        np.tanh(hidden, out=hidden)
-        scores, to_hidden = self._predict(hidden, targets.ravel(), counted.ravel(), gradient)
-
-        if gradient is not None:
-            to_hidden *= 1 - hidden * hidden
-            gradient["own"][:], gradient["attended"][:] = embedded.T @ to_hidden, attended.T @ to_hidden
-            to_attended = to_hidden @ weights["attended"].T
-            to_attended *= scale
-            to_logits = by_window(to_attended) @ keys
-            to_logits -= by_window((to_attended * attended) @ np.ones((embedded.shape[1], context), embedded.dtype))
-            to_logits *= attention
-            gradient["recency"][:] = np.bincount(distance.ravel(), to_logits.sum(axis=0).ravel())
-            to_queries = by_token(to_logits @ by_window(embedded))
-            gradient["query"][:] = embedded.T @ to_queries
-            to_embedded = to_hidden @ weights["own"].T
-            to_embedded += to_queries @ weights["query"].T
-            to_embedded += by_token(attention.mT @ by_window(to_attended))
-            to_embedded += by_token(to_logits.mT @ by_window(queries))
-            cells = (inputs.reshape(-1, 1) * embedded.shape[1] + np.arange(embedded.shape[1])).ravel()
-            np.add.at(gradient["embedding"].ravel(), cells, to_embedded.ravel())
-        return scores.reshape(windows, context)
+        # Positions before the first counted one are only attended to.
+        context, skipped = inputs.shape[1], counted.any(axis=0).argmax()
+        distance = np.arange(skipped, context)[:, None] - np.arange(context)
+        mask = np.exp(self.weights["recency"])[distance] * (distance >= 0)
+        layer = _Layer(self.weights, mask)
+        hidden = np.empty((len(inputs), len(mask), layer.width), mask.dtype)
+        parts = [slice(start, start + WINDOWS_AT_ONCE) for start in range(0, len(inputs), WINDOWS_AT_ONCE)]
+        # Activations are kept only if the way back needs them.
+        kept = deque((layer.forward(inputs[part], hidden[part]) for part in parts), 0 if gradient is None else None)
+
+        scores = np.zeros(inputs.shape)
+        scores[:, skipped:], to_hidden = self._predict(hidden, targets[:, skipped:], counted[:, skipped:], gradient)
+        for part, activations in zip(parts, kept):
+            to_logits = layer.backward(inputs[part], activations, to_hidden[part], gradient)
+            gradient["recency"][:] += np.bincount(abs(distance).ravel(), to_logits.ravel())
+        return scores
 
     def limit_logits(self) -> None:
         """Keep every output logit within ``LARGEST_EXPONENT``; hidden values lie between -1 and 1."""
         for name in ("to_class", "to_entry"):
-            bound = LARGEST_EXPONENT / self.weights[name].shape[1]
+            bound = LARGEST_EXPONENT / TO_BASE_TWO / self.weights[name].shape[1]
             self.weights[name].clip(-bound, bound, out=self.weights[name])
 
     def _predict(
         self, hidden: np.ndarray, targets: np.ndarray, counted: np.ndarray, gradient: Weights | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities and the gradient of ``hidden``. Each class is one matrix product."""
-        classes, learns = self.classes, gradient is not None
-        class_count = len(classes.class_frequency)
-        sort_key = np.where(counted, classes.class_of[targets], class_count)
+        """The targets' log probabilities and the gradient of ``hidden``. Tokens of one class are handled together."""
+        classes, learns, class_count = self.classes, gradient is not None, len(self.classes.class_frequency)
+        sort_key = np.where(counted, classes.class_of.take(targets), class_count).ravel()
         order = np.argsort(sort_key, kind="stable")
         cuts = np.searchsorted(sort_key, np.arange(class_count + 1, dtype=sort_key.dtype), sorter=order).tolist()
         rows = order[: cuts[-1]]
-        grouped, entry, pull = hidden.take(rows, axis=0), targets[rows], np.zeros_like(hidden) if learns else None
-
-        def softmax(name: str, frequency: np.ndarray, options: slice, tokens: slice, chosen: np.ndarray) -> np.ndarray:
-            vectors, prior, states = self.weights[name][options], frequency[options], grouped[tokens]
-            odds = vectors @ states.T
-            np.exp(odds, out=odds)
-            total, cells = prior @ odds, chosen * len(states) + np.arange(len(states))
-            chosen_prior = prior[chosen] / total
-            probability = odds.ravel()[cells] * chosen_prior
-            if learns:
-                odds.ravel()[cells] -= 1 / chosen_prior
-                odds *= 1 / (total * len(rows))
-                np.multiply(odds @ states, prior[:, None], out=gradient[name][options])
-                pull[tokens] += odds.T @ (vectors * prior[:, None])
-            return probability
-
-        everything, bounds = slice(0, len(rows)), classes.bounds.tolist()
-        of_class = softmax("to_class", classes.class_frequency, slice(None), everything, sort_key[rows].astype(np.intp))
-        within = [
-            softmax("to_entry", classes.frequency, slice(low, high), slice(start, stop), entry[start:stop] - low)
-            for low, high, start, stop in zip(bounds, bounds[1:], cuts, cuts[1:])
-            if start < stop
+        states, entry = hidden.reshape(len(order), -1).take(rows, axis=0), targets.take(rows)
+
+        own_class, bounds = sort_key.take(rows).astype(np.intp), classes.bounds.tolist()
+        levels = [
+            ("to_class", classes.class_frequency, own_class, _blocks([0, len(rows)], [0, class_count])),
+            ("to_entry", classes.frequency, entry, _blocks(cuts, bounds)),
         ]
-        scores = np.zeros(len(targets))
-        scores[rows] = np.log(of_class * np.concatenate(within, dtype=np.float64)) + classes.log_share[entry]
-        if learns:
-            back = np.empty_like(order)
-            back[order] = np.arange(len(order))
-            pull = pull.take(back, axis=0)
-        return scores, pull
+        probability = np.ones(len(rows))
+        pull = np.zeros((len(order), states.shape[1]), states.dtype) if learns else None
+        for name, prior, answers, blocks in levels:
+            gradients = (gradient[name], pull) if learns else None
+            probability *= _softmax(states, answers, self.weights[name], prior, blocks, gradients)
+
+        scores = np.zeros(targets.shape)
+        scores.ravel()[rows] = np.log(probability) + classes.log_share.take(entry)
+        if not learns:
+            return scores, None
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return scores, pull.take(back, axis=0).reshape(hidden.shape)
+
+
+def _blocks(token_bounds: list[int], option_bounds: list[int]) -> list[tuple[int, int, int, int]]:
+    """Runs of tokens, each with the run of options that it chooses from, of the size of one matrix product."""
+    blocks = []
+    for first, last, low, high in zip(token_bounds, token_bounds[1:], option_bounds, option_bounds[1:]):
+        step = max(LOGITS_PER_PRODUCT // (high - low), 1)
+        blocks += [(start, min(start + step, last), low, high) for start in range(first, last, step)]
+    return blocks
+
+
+def _softmax(
+    states: np.ndarray,
+    answers: np.ndarray,
+    vectors: np.ndarray,
+    prior: np.ndarray,
+    blocks: list[tuple[int, int, int, int]],
+    gradients: tuple[np.ndarray, np.ndarray] | None,
+) -> np.ndarray:
+    """The probability of each state's answer among the options of its block.
+
+    The logits of many blocks lie in one array, so only the products are made block by block. The cleared
+    gradient of the vectors is filled, and that of the states is added to.
+    """
+    starts, stops, lows, highs = np.array(blocks).T
+    columns, probability = np.multiply(vectors.T, TO_BASE_TWO, order="C"), np.empty(len(states), states.dtype)
+    weighted = vectors * prior[:, None] if gradients else None
+    for run in runs((stops - starts) * (highs - lows), LOGITS_AT_ONCE):
+        first, sizes = blocks[run.start][0], (stops - starts)[run]
+        tokens, places = slice(first, first + sizes.sum()), offsets_of(np.repeat((highs - lows)[run], sizes))
+        odds, totals, parts = np.empty(places[-1], states.dtype), np.empty(sizes.sum(), states.dtype), []
+        for start, stop, low, high in blocks[run]:
+            matrix = odds[places[start - first] : places[stop - first]].reshape(stop - start, high - low)
+            np.matmul(states[start:stop], columns[:, low:high], out=matrix)
+            parts.append((matrix, slice(start - first, stop - first), slice(low, high)))
+        np.exp2(odds, out=odds)
+        for matrix, some, options in parts:
+            np.matmul(matrix, prior[options], out=totals[some])
+        cells = places[:-1] + answers[tokens] - np.repeat(lows[run], sizes)
+        picked, certain = odds.take(cells), totals / prior.take(answers[tokens])
+        probability[tokens] = picked / certain
+
+        if gradients:
+            odds[cells] = picked - certain
+            scale = np.repeat(1 / len(states) / totals, states.shape[1]).reshape(len(totals), -1)
+            scaled, pull = states[tokens] * scale, np.empty_like(scale)
+            for matrix, some, options in parts:
+                gradients[0][options] += matrix.T @ scaled[some]
+                np.matmul(matrix, weighted[options], out=pull[some])
+            gradients[1][tokens] += np.multiply(pull, scale, out=pull)
+    if gradients:
+        gradients[0][:] *= prior[:, None]
+    return probability
+
+
+def _by_token(windows: np.ndarray) -> np.ndarray:
+    return windows.reshape(-1, windows.shape[-1])

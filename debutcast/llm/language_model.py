@@ -25,6 +25,8 @@ from debutcast.llm.batches import (
     binary_array,
     flat_bytes,
     list_array,
+    numbered,
+    offsets_of,
     per_value,
     runs,
     sizes_of,
@@ -46,6 +48,9 @@ REPLICA_TOKENS = 1 << 17
 # Batches have up to this many windows, and fewer where a replica would otherwise take under so many steps.
 BATCH_WINDOWS, FEWEST_STEPS = 256, 128
 
+# The windows that are scored at a time.
+SCORED_WINDOWS = 1024
+
 # Replicas are averaged in slices of this many weights.
 SLICE_WEIGHTS = 1024
 
@@ -91,11 +96,12 @@ def subword_ids(subwords: Subwords) -> Column:
     """``ids``: the packed ids of ``text`` and then the end token, which is the first id past the vocabulary."""
 
     def make_kernel() -> Kernel:
-        encode = subwords.encoder(end_id=subwords.size)
+        encoder = subwords.encoder(end_id=subwords.size)
 
         def kernel(texts: pa.Array) -> pa.Array:
-            joined = split_words(pc.ascii_lower(texts)).joined()
-            ids = encode(pc.binary_join_element_wise("", joined, pc.if_else(pc.equal(joined, ""), "", " ")))
+            words = split_words(pc.ascii_lower(texts))
+            distinct, number = numbered(words.values)
+            ids = encoder.of_words(pc.binary_join_element_wise("", distinct, " "), number, offsets_of(words.per_text))
             return binary_array(ids.flatten().to_numpy().astype(_id_type(subwords.size + 1)), ids.offsets.to_numpy())
 
         return kernel
@@ -124,13 +130,13 @@ def log10_probability(encoded: DataFrame, model: AttentionModel, settings: Model
         def kernel(ids: pa.Array) -> pa.Array:
             tokens, lengths = _entries(network, ids)
             windows = Windows.over(lengths, settings.context, settings.overlap)
+            # Windows that begin with an overlap share their batches, in which it then costs no predictions.
+            order = np.argsort(windows.first, kind="stable")
             sums = [
-                network.log_probabilities(
-                    *windows.batch(tokens, slice(at, at + BATCH_WINDOWS), settings.context)
-                ).sum(1)
-                for at in range(0, len(windows.row), BATCH_WINDOWS)
+                network.log_probabilities(*windows.batch(tokens, chosen, settings.context)).sum(axis=1)
+                for chosen in np.array_split(order, math.ceil(len(order) / SCORED_WINDOWS))
             ]
-            return pa.array(np.bincount(windows.row, np.concatenate(sums)) / math.log(10))
+            return pa.array(np.bincount(windows.row[order], np.concatenate(sums)) / math.log(10))
 
         return kernel
 

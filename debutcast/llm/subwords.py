@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from debutcast.llm.batches import binary_array, flat_bytes, is_first_of_run, list_array, offsets_of, sizes_of
+from debutcast.llm.batches import binary_array, flat_bytes, is_first_of_run, list_array, numbered, offsets_of
 
 # How byte-level vocabularies of the GPT-2 family split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,42 +61,51 @@ class Subwords:
         self.size = _checked_size(json.loads(content)) if self._is_json else len(content.splitlines())
         self._content = spark.sparkContext.broadcast(content)
 
-    def encoder(self, end_id: int) -> Callable[[pa.Array], pa.Array]:
-        """For a task: a function from texts to lists of the ids that the tokenizer gives them, then ``end_id``.
-
-        No token reaches across the start of a space that something visible follows. Texts are cut
-        into words there, and words can be joined there in any other order.
-        """
-        backend = (_json_backend if self._is_json else _rank_backend)(self._content.value)
-        is_visible = np.arange(256) > ord(" ")
-        is_visible[list(_WIDE_SPACE_LEADS + backend.special_leads)] = False
-
-        def begins_word(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-            begins = np.zeros(len(data) + 1, dtype=bool)
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            begins[spaces] = is_visible[data[spaces + 1]]
-            begins[offsets[1:] - 1] = False
-            return begins
-
-        def encode_words(words: pa.Array) -> pa.Array:
-            data, offsets = flat_bytes(words)
-            is_long = np.append(np.diff(offsets) > CALL_BYTES, False)
-            calls = offsets[~begins_word(data, offsets)[offsets] | is_first_of_run(offsets // CALL_BYTES) | is_long]
-            strings = (joined.decode() for joined in binary_array(data, calls).to_pylist())
-            ids = np.fromiter(chain.from_iterable(map(backend.encode, strings)), np.uint32)
-            return list_array(ids, np.searchsorted(offsets_of(backend.widths[ids]), offsets))
-
-        def encode(texts: pa.Array) -> pa.Array:
-            data, offsets = flat_bytes(texts)
-            begins = begins_word(data, offsets)
-            begins[offsets] = True
-            cuts = np.flatnonzero(begins)
-            words = binary_array(data, cuts).dictionary_encode()
-            ids = encode_words(words.dictionary).take(words.indices)
-            bounds = offsets_of(sizes_of(ids))[np.searchsorted(cuts, offsets)]
-            return list_array(np.insert(ids.flatten().to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds)))
-
-        return encode
+    def encoder(self, end_id: int) -> Encoder:
+        """The tokenizer for one task."""
+        return Encoder((_json_backend if self._is_json else _rank_backend)(self._content.value), end_id)
+
+
+class Encoder:
+    """Turns texts into lists of the ids that the tokenizer gives them, then ``end_id``.
+
+    No token reaches across the start of a space that something visible follows. Texts are cut
+    into words there, and words can be joined there in any other order.
+    """
+
+    def __init__(self, backend: _Backend, end_id: int):
+        self._backend, self._end_id = backend, end_id
+        self._is_visible = np.arange(256) > ord(" ")
+        self._is_visible[list(_WIDE_SPACE_LEADS + backend.special_leads)] = False
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(texts)
+        begins = self._begins_word(data, offsets)
+        begins[offsets] = True
+        cuts = np.flatnonzero(begins)
+        return self.of_words(*numbered(binary_array(data, cuts)), np.searchsorted(cuts, offsets))
+
+    def of_words(self, distinct: pa.Array, number: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The lists for texts that are given as the ``number`` of each word, and their ``offsets`` in those."""
+        ids = self._encode_each(distinct).take(number)
+        bounds = ids.offsets.to_numpy()[offsets]
+        ended = np.insert(ids.flatten().to_numpy(), bounds[1:], self._end_id)
+        return list_array(ended, bounds + np.arange(len(bounds)))
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(words)
+        is_long = np.append(np.diff(offsets) > CALL_BYTES, False)
+        calls = offsets[~self._begins_word(data, offsets)[offsets] | is_first_of_run(offsets // CALL_BYTES) | is_long]
+        strings = (joined.decode() for joined in binary_array(data, calls).to_pylist())
+        ids = np.fromiter(chain.from_iterable(map(self._backend.encode, strings)), np.uint32)
+        return list_array(ids, np.searchsorted(offsets_of(self._backend.widths[ids]), offsets))
+
+    def _begins_word(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        begins = np.zeros(len(data) + 1, dtype=bool)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        begins[spaces] = self._is_visible[data[spaces + 1]]
+        begins[offsets[1:] - 1] = False
+        return begins
 
 
 def _checked_size(definition: dict) -> int:
@@ -134,7 +143,9 @@ def _rank_backend(content: bytes) -> _Backend:
 
     def encode(text: str) -> list[int]:
         """The library's pattern matcher overflows on one huge word, so that is encoded part by part."""
-        parts = (text[start : start + 2 * CALL_BYTES] for start in range(0, len(text), 2 * CALL_BYTES))
-        return list(chain.from_iterable(map(encoding.encode_ordinary, parts)))
+        ids = []
+        for start in range(0, len(text), 2 * CALL_BYTES):
+            ids += encoding.encode_ordinary(text[start : start + 2 * CALL_BYTES])
+        return ids
 
     return _Backend(encode, np.array([len(token) for token in sorted(ranks, key=ranks.get)]), b"")

@@ -99,9 +99,8 @@ def test_averaged_replicas_learn_what_only_attention_can_see(spark, subwords, mo
 
 def test_odd_rows_each_get_a_finite_score(spark, subwords):
     rows = [(1, "Same  Words"), (2, "\nsame words "), (3, "\u00a0" * 1_200_000), *odd_rows()]
-    scores = attention_scores(documents(spark, rows), F.col("doc_id") > 904, subwords).select(
-        "key.id", "n_subwords", "score"
-    ).collect()
+    scores = attention_scores(documents(spark, rows), F.col("doc_id") > 904, subwords)
+    scores = scores.select("key.id", "n_subwords", "score").collect()
     by_id = {row[0]: row[1:] for row in scores}
     assert len(scores) == len(rows) and all(-math.inf < row.score < 0 for row in scores)
     assert by_id[1] == pytest.approx(by_id[2]) and by_id[900] == pytest.approx(by_id[902]) and by_id[900][0] == 1
