@@ -120,9 +120,9 @@ class LanguageIdentifier:
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         is_judged = np.asarray(pc.match_substring_regex(texts, r"\pL")) & bool(self.models)
-        entropies, chars = self.cross_entropies(texts) if self.models else (
-            np.zeros((len(texts), 1)), np.ones(len(texts))
-        )
+        entropies, chars = np.zeros((len(texts), 1)), np.ones(len(texts))
+        if self.models:
+            entropies, chars = self.cross_entropies(texts)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         is_accepted = is_judged & (_excess(lowest, np.append(self.usual, 0)[best], chars) <= self.tolerance)
         names = pa.array([*self.languages, UNDETERMINED])

@@ -77,9 +77,9 @@ def near_copy_groups(docs: DataFrame, settings: SimHashSettings = SimHashSetting
         )
         firsts = distinct.join(linked, "fingerprint", "left_anti").unionByName(leaders.drop("component"))
         return lookup(rows, firsts, "fingerprint").select(
-            *rows.columns, F.col("first.doc_id").alias("component_id"), (
-                F.col("key") == F.col("first.key")
-            ).alias("kept")
+            *rows.columns,
+            F.col("first.doc_id").alias("component_id"),
+            (F.col("key") == F.col("first.key")).alias("kept"),
         )
 
     return materialize_result(docs.sparkSession, group)

@@ -86,9 +86,8 @@ def test_the_gradient_is_that_of_the_loss(labeller):
         for step in (1, -2):
             weights[name][:] += step * direction
             losses.append(np.logaddexp(0, np.where(labels, -1, 1) * network.logits(features)).mean())
-        assert (losses[0] - losses[1]) / 2 == pytest.approx(
-            (gradient[name] * direction).sum(), rel=1e-2, abs=1e-14
-        ), name
+        predicted = (gradient[name] * direction).sum()
+        assert (losses[0] - losses[1]) / 2 == pytest.approx(predicted, rel=1e-2, abs=1e-14), name
 
 
 def test_pages_beyond_the_sample_give_exactly_their_articles(pages, labeller):
