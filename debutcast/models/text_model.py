@@ -59,9 +59,8 @@ class TextModel:
         def embedding(texts: pa.Array, rare: pa.Array) -> pa.Array:
             found, row, term, weight = _weighted_entries(*known_terms(texts, rare, common.value))
             axes = as_matrix(found["vector"], dimensions).T
-            return as_lists(
-                unit_length(np.stack([np.bincount(row, weight * axis[term], len(texts)) for axis in axes], 1))
-            )
+            sums = [np.bincount(row, weight * axis[term], len(texts)) for axis in axes]
+            return as_lists(unit_length(np.stack(sums, axis=1)))
 
         vector = F.when(has_tokens("description"), embedding("description", "rare"))
         return self.vocabulary.with_rare_terms(products).withColumn("embedding", vector).drop("description", "rare")

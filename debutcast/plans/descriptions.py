@@ -133,9 +133,8 @@ def semantic_pair_similarity(spark: SparkSession, data_dir: str, *, encoder_dir:
     product is unknown or the model can make nothing of its description.
     """
     inputs = Warehouse(spark, data_dir)
-    model = saved_encoder(spark, encoder_dir) if encoder_dir else TextModel.fit(
-        inputs.read_spread("product_catalog"), passes=2
-    )
+    catalog = inputs.read_spread("product_catalog")
+    model = saved_encoder(spark, encoder_dir) if encoder_dir else TextModel.fit(catalog, passes=2)
     pairs = scored = inputs.read("analog_matches").select(QUERY, MATCH).distinct()
     for side, products in zip((QUERY, MATCH), _queries_and_candidates(inputs)):
         matched = products.toDF(side, "description").join(pairs.select(side).distinct(), side, "left_semi")

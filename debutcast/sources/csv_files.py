@@ -55,10 +55,9 @@ def check_csv_files(
     """
     if line_breaks is None:
         line_breaks = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-    headings = file_schema(table).names if by_position else spark.read.csv(
-        path, **_DIALECT, multiLine=line_breaks
-    ).columns
-    return _checked(spark.read.options(multiLine=line_breaks, enforceSchema=by_position), path, table, headings)
+    reader = spark.read.options(**_DIALECT, multiLine=line_breaks)
+    headings = file_schema(table).names if by_position else reader.csv(path).columns
+    return _checked(reader.options(enforceSchema=by_position), path, table, headings)
 
 
 def check_arriving_csv_files(

@@ -28,9 +28,8 @@ def launches_with_forerunners(spark, data_dir, count):
         if len(earlier) >= count:
             nearest = earlier[:count]
             overlaps = [len(words[item] & words[other]) / max(len(words[item] | words[other]), 1) for other in nearest]
-            yield item, curves[item]["first_step"], curves[item]["units"], [
-                curves[one]["units"] for one in nearest
-            ], overlaps
+            sold = [curves[other]["units"] for other in nearest]
+            yield item, curves[item]["first_step"], curves[item]["units"], sold, overlaps
 
 
 def launch_months(data_dir):
