@@ -7,6 +7,7 @@ the planned slot that its rank among the pieces of its length points to.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -32,6 +33,9 @@ from debutcast.session import materialize, shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 
+# Pieces are ranked in about this many shards per shuffle partition, so that the partitions fill evenly.
+SHARDS_PER_PARTITION = 32
+
 
 class Slots(NamedTuple):
     """Places for pieces of one ``length``, from ``first_rank`` on.
@@ -86,7 +90,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     slots = spark.createDataFrame(pa.table(dict(zip(Slots._fields, plan.T))))
 
     place = F.col("rank") - F.col("first_rank")
-    ranked = _ranked_within_length(rows.select("length", F.struct("*").alias("row")))
+    ranked = _ranked_within_length(rows.select("length", F.struct("*").alias("row")), histogram)
     return (
         ranked.join(F.broadcast(slots), "length")
         .where((place >= 0) & (place < F.col("sequences") * F.col("each")))
@@ -131,13 +135,18 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
     return plan
 
 
-def _ranked_within_length(rows: DataFrame) -> DataFrame:
-    """Add ``rank``, from 0. Each length is numbered in shards, since most pieces may have the same one."""
-    content = F.xxhash64(F.to_json("row"))
-    sharded = rows.withColumn("content", content).withColumn(
-        "shard", F.pmod("content", F.lit(shuffle_partitions(rows.sparkSession)))
+def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add ``rank``, from 0. Most pieces may have one length, so each gets shards by its share of pieces and tokens."""
+    pieces = np.bincount(list(histogram) or [1], list(histogram.values()) or [1])
+    tokens, wanted = pieces * np.arange(len(pieces)), SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shards = np.ceil(wanted * (pieces / pieces.sum() + tokens / tokens.sum()) / 2).astype(int)
+    shards_of_length = F.from_json(F.lit(json.dumps(shards.tolist())), "array<int>")[F.col("length").cast("int")]
+    sharded = rows.withColumn("content", F.xxhash64(F.to_json("row"))).withColumn(
+        "shard", F.pmod("content", shards_of_length)
     )
+
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     firsts = sharded.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
     in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("content"))
-    return sharded.join(firsts, ["length", "shard"]).withColumn("rank", F.col("before") + in_shard - 1)
+    # There is one row per shard: at most the wanted number, and one more for each length.
+    return sharded.join(F.broadcast(firsts), ["length", "shard"]).withColumn("rank", F.col("before") + in_shard - 1)
