@@ -36,8 +36,8 @@ MAX_CELLS = 65_536
 TRAINING_ROWS_PER_CELL = 128
 TRAINING_PASSES = 2
 
-# Fewer pairs than this are the work of one task on one pair of blocks, and are scanned without an index.
-PAIRS_WORTH_AN_INDEX = 1 << 30
+# Below this many pairs, a scan is over before an index could be built and queries routed.
+PAIRS_WORTH_AN_INDEX = 1 << 35
 
 # Neighbouring cells with about this many members together share their zones.
 REGION_ROWS = 8192
