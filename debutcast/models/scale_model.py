@@ -37,6 +37,10 @@ LAUNCH_WINDOW_WEEKS = 9
 # How each entry of ``levels`` begins, and the feature that it describes.
 LEVEL_FEATURES = {**{name: name for name in TEXT_FEATURES}, "window": "launch_abs_week"}
 
+# A number counts in full up to this share of its training range beyond either end, in logarithms. So a
+# launch in more doors than ever is forecast higher, while a mistyped figure cannot run away with a prediction.
+EXTRAPOLATION = 0.5
+
 # Keeps predictions finite, and the spread of a range above zero.
 MAX_LOG_UNITS = 700.0
 MIN_SPREAD = 0.01
@@ -93,10 +97,9 @@ class TrainingSet:
         self.means = [mean or 0.0 for _, mean, _ in ranges]
         self._units = f"{sold_share!r}D * exp(least(log_units, {MAX_LOG_UNITS}))"
 
-        # Nulls take the mean, and no value leaves the range that training has seen.
         numbers = [
-            f"least(greatest(coalesce({value}, {mean or 0.0!r}D), {low or 0.0!r}D), {high or 0.0!r}D) AS log_{name}"
-            for name, value, (low, mean, high) in zip(NUMERIC_FEATURES, _LOGS, ranges)
+            f"{_filled_and_bounded(value, *(figure or 0.0 for figure in seen))} AS log_{name}"
+            for name, value, seen in zip(NUMERIC_FEATURES, _LOGS, ranges)
         ]
         self._preparation = [
             SQLTransformer(statement=f"SELECT *, {', '.join(numbers)}, {_LEVELS} AS levels FROM __THIS__"),
@@ -223,6 +226,12 @@ def _effects(training: TrainingSet, slopes: list[float]) -> Iterator[tuple[str,
             yield name, or_zero(F.get("rare_effects", position))
 
 
+def _filled_and_bounded(value: str, low: float, mean: float, high: float) -> str:
+    """SQL for a value that is the ``mean`` in place of null, and within ``EXTRAPOLATION`` of the range seen."""
+    margin = EXTRAPOLATION * (high - low)
+    return f"least(greatest(coalesce({value}, {mean!r}D), {low - margin!r}D), {high + margin!r}D)"
+
+
 def _regress(prepared: DataFrame, target: Column, output: str, settings: Settings) -> LinearRegressionModel:
     estimator = LinearRegression(
         featuresCol="x",

@@ -45,6 +45,14 @@ def test_the_saved_model_beats_the_median_on_held_out_items(spark, sample_dir, t
         assert 0 < units < train[LABEL].max()
 
 
+def test_more_doors_than_ever_sell_more_but_a_mistyped_number_is_bounded(spark, tmp_path):
+    past = [{"item_id": f"P{doors}", "door_count": doors, LABEL: 10 * doors} for doors in range(101, 400)]
+    planned = [{"item_id": "wide", "door_count": 600}, {"item_id": "mistyped", "door_count": 6_000_000}]
+    items = scale.train_scale_model(spark, deliver(tmp_path, scale_features=past + planned))
+    predicted = dict(tuples(items, "item_id", "predicted_units"))
+    assert [predicted["wide"], predicted["mistyped"]] == pytest.approx([6000, 8000], rel=0.1)
+
+
 def test_holdout_labels_change_no_prediction(spark, awkward_dir, tmp_path):
     changed = with_first_fold_inflated(awkward_dir, tmp_path)
     assert_same_rows(*(scale.train_scale_model(spark, folder).drop(LABEL) for folder in (awkward_dir, changed)))
