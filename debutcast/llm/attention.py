@@ -8,8 +8,8 @@ class and then the token within it (Mikolov et al., 2011), both as corrections t
 
 from __future__ import annotations
 
-import math
 from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -19,13 +19,12 @@ import numpy as np
 from debutcast.llm.batches import is_first_of_run, offsets_of, owners, ranges, runs
 from debutcast.llm.optimizer import Weights
 
-# Logits are taken to base two, whose powers are faster, and kept within what single precision can add up.
-TO_BASE_TWO = 1 / math.log(2)
-LARGEST_EXPONENT = 40 * TO_BASE_TWO
+# Logits are kept within what single precision can add up.
+LARGEST_EXPONENT = 40
 
 # The windows that pass the attention layer at a time, the logits of one matrix product, and those held at a time.
 WINDOWS_AT_ONCE = 64
-LOGITS_PER_PRODUCT, LOGITS_AT_ONCE = 1 << 15, 1 << 19
+LOGITS_PER_PRODUCT, LOGITS_AT_ONCE = 1 << 15, 1 << 17
 
 
 @dataclass(frozen=True)
@@ -98,6 +97,7 @@ class _Activations(NamedTuple):
 
     embedded: np.ndarray
     keys: np.ndarray
+    queries: np.ndarray
     attention: np.ndarray
     totals: np.ndarray
     attended: np.ndarray
@@ -105,53 +105,75 @@ class _Activations(NamedTuple):
 
 
 class _Layer:
-    """Masked attention and the hidden layer on top, for the positions that have a row in ``mask``."""
+    """Masked attention and the hidden layer on top, for the positions of ``inputs`` that have a row in ``mask``.
 
-    def __init__(self, weights: Weights, mask: np.ndarray):
-        self._embedding, self._query, self._own, self._attended = (
-            weights[name] for name in ("embedding", "query", "own", "attended")
-        )
-        self.width, self._mask, self._asking = len(self._query), mask, np.s_[:, -len(mask) :]
-        self._ones = np.ones((mask.shape[1], self.width), mask.dtype)
-
-    def forward(self, inputs: np.ndarray, hidden: np.ndarray) -> _Activations:
-        """Fill ``hidden`` for these windows."""
-        embedded = self._embedding.take(inputs, axis=0)
-        own, keys = embedded[self._asking], np.ascontiguousarray(embedded.mT)
-        attention = own @ (TO_BASE_TWO * self._query) @ keys
-        if max(attention.max(), -attention.min()) > LARGEST_EXPONENT:
+    What depends on a token alone is computed once for each distinct entry of the batch, in both directions.
+    """
+
+    def __init__(self, weights: Weights, inputs: np.ndarray, mask: np.ndarray):
+        self._weights, self._mask, self._asking = weights, mask, np.s_[:, -len(mask) :]
+        uses = np.bincount(inputs.ravel())
+        self._entries = np.flatnonzero(uses)
+        self._uses, self._inputs = uses[self._entries], (np.cumsum(uses > 0) - 1).take(inputs)
+        self._embedded = weights["embedding"].take(self._entries, axis=0)
+        self._queries, self._own = self._embedded @ weights["query"], self._embedded @ weights["own"]
+        self.width = self._embedded.shape[1]
+        self._per_position, self._per_feature = np.ones(mask.shape[1], mask.dtype), np.ones(self.width, mask.dtype)
+
+    def forward(self, part: slice, hidden: np.ndarray) -> _Activations:
+        """Fill this ``part`` of the windows' ``hidden`` values."""
+        embedded, asking = self._embedded.take(self._inputs[part], axis=0), self._inputs[part][self._asking]
+        queries, keys = self._queries.take(asking, axis=0), np.ascontiguousarray(embedded.mT)
+        attention = queries @ keys
+        if self._may_overflow:
             attention.clip(-LARGEST_EXPONENT, LARGEST_EXPONENT, out=attention)
-        np.exp2(attention, out=attention)
+        np.exp(attention, out=attention)
         attention *= self._mask
-        totals, attended = attention @ self._ones, attention @ embedded
+        totals, attended = _projected(attention, self._per_position), attention @ embedded
         attended /= totals
-        summed = own @ self._own
-        summed += attended @ self._attended
-        return _Activations(embedded, keys, attention, totals, attended, np.tanh(summed, out=hidden))
-
-    def backward(self, inputs: np.ndarray, seen: _Activations, to_hidden: np.ndarray, gradient: Weights) -> np.ndarray:
-        """Add these windows' part to ``gradient``, and return that of the attention logits, summed over them."""
-        own, to_summed = seen.embedded[self._asking], to_hidden * (1 - np.square(seen.hidden))
-        to_attended = to_summed @ self._attended.T.copy()
-        to_attended /= seen.totals
-        to_logits = to_attended @ seen.keys
-        to_logits -= (to_attended * seen.attended) @ self._ones.reshape(self.width, -1)
-        to_logits *= seen.attention
-        to_queries = to_logits @ seen.embedded
-        gradient["own"][:] += _by_token(own).T @ _by_token(to_summed)
-        gradient["attended"][:] += _by_token(seen.attended).T @ _by_token(to_summed)
-        gradient["query"][:] += _by_token(own).T @ _by_token(to_queries)
-
-        to_embedded = seen.attention.mT @ to_attended
-        to_embedded += to_logits.mT @ (own @ self._query)
-        to_embedded[self._asking] += to_summed @ self._own.T.copy()
-        to_embedded[self._asking] += to_queries @ self._query.T.copy()
-        np.add.at(gradient["embedding"].ravel(), self._cells.take(inputs, axis=0).ravel(), to_embedded.ravel())
-        return to_logits.sum(axis=0)
+        summed = _projected(attended, self._weights["attended"])
+        summed += self._own.take(asking, axis=0)
+        return _Activations(embedded, keys, queries, attention, totals, attended, np.tanh(summed, out=hidden[part]))
+
+    def backward(self, passes: Iterable[tuple[slice, _Activations]], to_hidden: np.ndarray, gradient: Weights) -> None:
+        """Fill the layer's part of a cleared ``gradient`` from all forward passes; ``to_hidden`` is used up."""
+        to_embedded, to_queries = np.empty((*self._inputs.shape, self.width), to_hidden.dtype), np.empty_like(to_hidden)
+        to_mask = np.zeros_like(self._mask)
+        for part, seen in passes:
+            to_summed = to_hidden[part]
+            to_summed *= 1 - np.square(seen.hidden)
+            gradient["attended"][:] += _by_token(seen.attended).T @ _by_token(to_summed)
+            to_attended = _projected(to_summed, self._weights["attended"].T)
+            to_attended /= seen.totals
+            np.matmul(seen.attention.mT, to_attended, out=to_embedded[part])
+            to_logits = to_attended @ seen.keys
+            to_logits -= _projected(np.multiply(to_attended, seen.attended, out=to_attended), self._per_feature)
+            to_logits *= seen.attention
+            to_mask += to_logits.sum(axis=0)
+            to_embedded[part] += to_logits.mT @ seen.queries
+            np.matmul(to_logits, seen.embedded, out=to_queries[part])
+
+        gradient["recency"][:] = np.bincount(abs(_distances(*to_mask.shape)).ravel(), to_mask.ravel())
+        to_embedded, to_own, to_queries = self._per_entry(to_embedded, to_hidden, to_queries)
+        for name, pull in (("own", to_own), ("query", to_queries)):
+            gradient[name][:] = self._embedded.T @ pull
+            to_embedded += pull @ self._weights[name].T
+        gradient["embedding"][self._entries] = to_embedded
 
     @cached_property
-    def _cells(self) -> np.ndarray:
-        return np.arange(self._embedding.size).reshape(self._embedding.shape)
+    def _may_overflow(self) -> bool:
+        """No attention logit exceeds the product of the longest query and the longest key."""
+        query, key = ((np.square(vectors) @ self._per_feature).max() for vectors in (self._queries, self._embedded))
+        return query * key > LARGEST_EXPONENT**2
+
+    def _per_entry(self, *pulls: np.ndarray) -> Iterator[np.ndarray]:
+        """Each array of vectors for the windows' last positions, summed by the entry at that position."""
+        # Narrow integers sort in linear time.
+        order = np.argsort(self._inputs.astype(np.min_scalar_type(len(self._entries))), axis=None, kind="stable")
+        for pull in pulls:
+            if skipped := self._inputs.shape[1] - pull.shape[1]:
+                pull = np.pad(pull, ((0, 0), (skipped, 0), (0, 0)))
+            yield np.add.reduceat(_by_token(pull).take(order, axis=0), offsets_of(self._uses)[:-1])
 
 
 @dataclass(frozen=True)
@@ -185,25 +207,24 @@ class AttentionModel:
         """
         # Positions before the first counted one are only attended to.
         context, skipped = inputs.shape[1], counted.any(axis=0).argmax()
-        distance = np.arange(skipped, context)[:, None] - np.arange(context)
+        distance = _distances(context - skipped, context)
         mask = np.exp(self.weights["recency"])[distance] * (distance >= 0)
-        layer = _Layer(self.weights, mask)
+        layer = _Layer(self.weights, inputs, mask)
         hidden = np.empty((len(inputs), len(mask), layer.width), mask.dtype)
         parts = [slice(start, start + WINDOWS_AT_ONCE) for start in range(0, len(inputs), WINDOWS_AT_ONCE)]
         # Activations are kept only if the way back needs them.
-        kept = deque((layer.forward(inputs[part], hidden[part]) for part in parts), 0 if gradient is None else None)
+        kept = deque(((part, layer.forward(part, hidden)) for part in parts), 0 if gradient is None else None)
 
         scores = np.zeros(inputs.shape)
         scores[:, skipped:], to_hidden = self._predict(hidden, targets[:, skipped:], counted[:, skipped:], gradient)
-        for part, activations in zip(parts, kept):
-            to_logits = layer.backward(inputs[part], activations, to_hidden[part], gradient)
-            gradient["recency"][:] += np.bincount(abs(distance).ravel(), to_logits.ravel())
+        if gradient is not None:
+            layer.backward(kept, to_hidden, gradient)
         return scores
 
     def limit_logits(self) -> None:
         """Keep every output logit within ``LARGEST_EXPONENT``; hidden values lie between -1 and 1."""
         for name in ("to_class", "to_entry"):
-            bound = LARGEST_EXPONENT / TO_BASE_TWO / self.weights[name].shape[1]
+            bound = LARGEST_EXPONENT / self.weights[name].shape[1]
             self.weights[name].clip(-bound, bound, out=self.weights[name])
 
     def _predict(
@@ -260,7 +281,7 @@ def _softmax(
     gradient of the vectors is filled, and that of the states is added to.
     """
     starts, stops, lows, highs = np.array(blocks).T
-    columns, probability = np.multiply(vectors.T, TO_BASE_TWO, order="C"), np.empty(len(states), states.dtype)
+    columns, probability = np.ascontiguousarray(vectors.T), np.empty(len(states), states.dtype)
     weighted = vectors * prior[:, None] if gradients else None
     for run in runs((stops - starts) * (highs - lows), LOGITS_AT_ONCE):
         first, sizes = blocks[run.start][0], (stops - starts)[run]
@@ -270,7 +291,7 @@ def _softmax(
             matrix = odds[places[start - first] : places[stop - first]].reshape(stop - start, high - low)
             np.matmul(states[start:stop], columns[:, low:high], out=matrix)
             parts.append((matrix, slice(start - first, stop - first), slice(low, high)))
-        np.exp2(odds, out=odds)
+        np.exp(odds, out=odds)
         for matrix, some, options in parts:
             np.matmul(matrix, prior[options], out=totals[some])
         cells = places[:-1] + answers[tokens] - np.repeat(lows[run], sizes)
@@ -292,3 +313,13 @@ def _softmax(
 
 def _by_token(windows: np.ndarray) -> np.ndarray:
     return windows.reshape(-1, windows.shape[-1])
+
+
+def _projected(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Every token's vector times a matrix, as one product and not one per window."""
+    return (_by_token(windows) @ np.ascontiguousarray(matrix)).reshape(*windows.shape[:-1], -1)
+
+
+def _distances(asking: int, context: int) -> np.ndarray:
+    """How far each of a window's last ``asking`` positions lies after each of its positions."""
+    return np.arange(context - asking, context)[:, None] - np.arange(context)
