@@ -25,17 +25,17 @@ from debutcast.llm.batches import (
     binary_array,
     flat_bytes,
     list_array,
-    numbered,
     offsets_of,
     per_value,
     runs,
     sizes_of,
-    split_words,
+    struct_array,
 )
 from debutcast.llm.documents import document_key, text_of
 from debutcast.llm.optimizer import Adam
 from debutcast.llm.shared_model import SharedModel
 from debutcast.llm.subwords import ENCODED_BYTES, Subwords
+from debutcast.llm.word_model import TALLY, LoweredWords, WordModel
 from debutcast.session import materialize, materialize_result
 
 # The share of the documents and the learning rate of each phase. The first is short, since
@@ -75,7 +75,7 @@ class ModelSettings:
 def attention_scores(
     docs: DataFrame, is_training: Column, subwords: Subwords, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
-    """Per row: its ``key``, ``n_subwords`` and ``score``, the log10 probability of its subwords and end token.
+    """Per row: the ``word_scores``, ``n_subwords``, and ``score``: the log10 probability of the subwords and end token.
 
     The model learns from all rows where ``is_training`` holds, repeats included; without any it gives
     all ids the same probability. It reads a text as its words with A to Z in lower case, each after one
@@ -83,32 +83,16 @@ def attention_scores(
     """
 
     def score() -> DataFrame:
-        encoded = docs.select(document_key().alias("key"), is_true(is_training).alias("learned"), subword_ids(subwords))
-        encoded = materialize(encoded, "zstd")
-        model = train(encoded.where("learned"), subwords.size + 1, settings)
-        tokens = (F.length("ids") / _id_type(subwords.size + 1).itemsize).cast("bigint")
-        return encoded.select("key", tokens.alias("n_subwords"), log10_probability(encoded, model, settings))
+        baseline, id_count = WordModel(docs.where(is_training)), subwords.size + 1
+        encoded = materialize(_encoded(docs, is_training, subwords, baseline), "zstd")
+        model = train(encoded.where("learned"), id_count, settings)
+        tokens = (F.length("ids") / _id_type(id_count).itemsize).cast("bigint").alias("n_subwords")
+        scored = encoded.select("*", tokens, log10_probability(encoded, model, settings))
+        return baseline.scores(scored.drop("learned", "ids"))
 
     return materialize_result(docs.sparkSession, score)
 
 
-def subword_ids(subwords: Subwords) -> Column:
-    """``ids``: the packed ids of ``text`` and then the end token, which is the first id past the vocabulary."""
-
-    def make_kernel() -> Kernel:
-        encoder = subwords.encoder(end_id=subwords.size)
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            words = split_words(pc.ascii_lower(texts))
-            distinct, number = numbered(words.values)
-            ids = encoder.of_words(pc.binary_join_element_wise("", distinct, " "), number, offsets_of(words.per_text))
-            return binary_array(ids.flatten().to_numpy().astype(_id_type(subwords.size + 1)), ids.offsets.to_numpy())
-
-        return kernel
-
-    return per_value(make_kernel, "binary", text_of(), ENCODED_BYTES).alias("ids")
-
-
 def train(encoded: DataFrame, id_count: int, settings: ModelSettings) -> AttentionModel:
     """Learn from stored rows of ``key`` and ``ids``. The model's size is bounded by the vocabulary's."""
     counts = _id_counts(encoded, id_count)
@@ -143,6 +127,34 @@ def log10_probability(encoded: DataFrame, model: AttentionModel, settings: Model
     return per_value(make_kernel, "double", F.col("ids")).alias("score")
 
 
+def _encoded(docs: DataFrame, is_training: Column, subwords: Subwords, baseline: WordModel) -> DataFrame:
+    """What both models need of each text, from one reading: the baseline's tally, and the packed subword ``ids``.
+
+    They close with the end token, which is the first id past the vocabulary.
+    """
+    tally, id_type = baseline.tallier(), _id_type(subwords.size + 1)
+
+    def make_kernel() -> Kernel:
+        encoder = subwords.encoder(end_id=subwords.size)
+
+        def kernel(texts: pa.Array) -> pa.Array:
+            words, distinct, number = lowered = LoweredWords.of(texts)
+            ids = encoder.of_words(pc.binary_join_element_wise("", distinct, " "), number, offsets_of(words.per_text))
+            packed = binary_array(ids.flatten().to_numpy().astype(id_type), ids.offsets.to_numpy())
+            return struct_array(ids=packed, tally=tally(lowered))
+
+        return kernel
+
+    rows = docs.select(
+        "doc_id",
+        document_key().alias("key"),
+        F.monotonically_increasing_id().alias("row"),
+        is_true(is_training).alias("learned"),
+        per_value(make_kernel, f"ids binary, tally {TALLY}", text_of(), ENCODED_BYTES).alias("read"),
+    )
+    return rows.select("doc_id", "key", "row", "learned", "read.ids", "read.tally.*")
+
+
 def _train_phase(
     model: AttentionModel, encoded: DataFrame, tokens: float, rate: float, settings: ModelSettings
 ) -> AttentionModel:

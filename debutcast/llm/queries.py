@@ -17,8 +17,6 @@ from debutcast.llm.repeated_spans import repeated_spans
 from debutcast.llm.sentence_pieces import SentencePieces
 from debutcast.llm.simhash import near_copy_groups
 from debutcast.llm.subwords import Subwords, tokenizer_path
-from debutcast.llm.word_model import word_scores
-from debutcast.operators.joins import lookup
 from debutcast.session import scratch_folder
 from debutcast.sources.warehouse import Warehouse
 
@@ -79,9 +77,8 @@ def language_model_scores(spark: SparkSession, data_dir: str, *, tokenizer_dir:
     """Score all documents by word frequencies and by an attention model, both learned without the second fold."""
     docs, held_out = _documents(spark, data_dir), _in_fold(1)
     subwords = Subwords(spark, tokenizer_path(SCORING_VOCABULARY, tokenizer_dir))
-    base = word_scores(docs, ~held_out)
-    scored = lookup(base, attention_scores(docs, ~held_out, subwords).dropDuplicates(["key"]), "key")
-    return scored.select("doc_id", held_out.alias("held_out"), *base.columns[2:], "score", "n_subwords")
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]
+    return attention_scores(docs, ~held_out, subwords).select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

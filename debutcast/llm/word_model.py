@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.measures import or_zero, total
-from debutcast.llm.batches import list_array, numbered, offsets_of, per_value, runs, sizes_of, split_words, struct_array
+from debutcast.llm.batches import (
+    Words,
+    list_array,
+    numbered,
+    offsets_of,
+    per_value,
+    runs,
+    sizes_of,
+    split_words,
+    struct_array,
+)
 from debutcast.llm.documents import document_key, text_of
 from debutcast.operators.joins import lookup
 from debutcast.operators.ordering import most_frequent
@@ -21,8 +32,11 @@ from debutcast.session import materialize, materialize_result
 # What is added to every count.
 SMOOTHING = 0.5
 
-# The frequent words, which are the skewed keys, are broadcast if they are no longer than this.
-COMMON_WORD_BYTES = 32
+# Up to so many frequent words, which are the skewed keys, are broadcast if they are no longer than this.
+COMMON_WORDS, COMMON_WORD_BYTES = 1 << 19, 32
+
+# A text's tokens, the number and gain of its common words, and its rare ones, which are yet to be looked up.
+TALLY = "struct<n_tokens: bigint, known: bigint, gain: double, rare: array<string>>"
 
 # The longer the run, the more of its words are repeats.
 COUNTED_BYTES = 4 << 20
@@ -31,41 +45,87 @@ COUNTED_BYTES = 4 << 20
 _END = ""
 
 
-def word_scores(docs: DataFrame, is_training: Column, common_words: int = 1 << 19) -> DataFrame:
-    """Per row: ``doc_id``, ``key``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+class LoweredWords(NamedTuple):
+    """Some texts' ``words`` with A to Z in lower case, the ``distinct`` ones, and each word's ``number`` there."""
 
-    Tokens are the words with A to Z in lower case, and one end token; null text has only that. The
-    score is their log10 probability by the smoothed counts of all rows where ``is_training`` holds,
-    with one more count for all unknown words. Up to ``common_words`` counts are broadcast and the
-    others joined, so the vocabulary may be of any size.
+    words: Words
+    distinct: pa.Array
+    number: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> LoweredWords:
+        """Split a run of texts."""
+        words = split_words(pc.ascii_lower(texts))
+        return cls(words, *numbered(words.values))
+
+
+class WordModel:
+    """The smoothed counts of all tokens of the ``training`` documents, with one more count for all unknown words.
+
+    Up to ``common_words`` counts are broadcast and the others joined, so the vocabulary may be of any size.
     """
 
-    def score() -> DataFrame:
-        counts = materialize(word_counts(docs.where(is_training)))
+    def __init__(self, training: DataFrame, common_words: int = COMMON_WORDS):
+        self._counts = counts = materialize(word_counts(training))
         ends = total(F.when(F.col("word") == _END, F.col("count")))
-        tokens, distinct, documents = counts.agg(total("count"), F.count("*"), ends).first()
-        short = counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-        common = _common_part(docs, most_frequent(short, "count", common_words).toArrow())
-
-        rows = docs.select("doc_id", document_key().alias("key"), F.monotonically_increasing_id().alias("row"), common)
-        rows = materialize(rows.select("doc_id", "key", "row", "common.*"))
+        self._tokens, self._distinct, self._documents = counts.agg(total("count"), F.count("*"), ends).first()
+        common = most_frequent(counts.where(F.octet_length("word") <= COMMON_WORD_BYTES), "count", common_words)
+        self._common = training.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+
+    def tallier(self) -> Callable[[LoweredWords], pa.Array]:
+        """The function with which a task gives each text its ``TALLY``."""
+        shared = self._common
+
+        def tally(lowered: LoweredWords) -> pa.Array:
+            (words, distinct, number), table = lowered, shared.value
+            # Looking the table up in the run hashes only the run's words.
+            found = pc.index_in(table["word"], distinct).fill_null(len(distinct)).to_numpy()
+            counts = np.bincount(found, table["count"].to_numpy(), len(distinct))
+            gains = np.log10(1 + counts / SMOOTHING)[number]
+            rare = np.flatnonzero(gains == 0)
+            rare_per_text = np.bincount(words.row[rare], minlength=len(words.per_text))
+            return struct_array(
+                n_tokens=words.per_text + 1,
+                known=words.per_text - rare_per_text,
+                gain=np.bincount(words.row, gains, len(words.per_text)).astype(np.float64),
+                rare=list_array(words.values.take(rare), offsets_of(rare_per_text)),
+            )
+
+        return tally
+
+    def scores(self, tallied: DataFrame) -> DataFrame:
+        """Replace the stored fields of a ``TALLY`` and a unique ``row`` by the four figures of ``word_scores``."""
         rare = (
-            lookup(rows.select("row", F.explode("rare").alias("word")), counts, "word")
+            lookup(tallied.select("row", F.explode("rare").alias("word")), self._counts, "word")
             .groupBy("row")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("rare_gain"))
         )
         # Every token is first scored as unknown, and a known one gains on that.
-        unknown = math.log10(SMOOTHING / (tokens + SMOOTHING * (distinct + 1)))
-        gain = F.col("gain") + or_zero("rare_gain") + math.log10(1 + documents / SMOOTHING)
-        return rows.join(rare, "row", "left").select(
-            "doc_id",
-            "key",
+        unknown = math.log10(SMOOTHING / (self._tokens + SMOOTHING * (self._distinct + 1)))
+        gain = F.col("gain") + or_zero("rare_gain") + math.log10(1 + self._documents / SMOOTHING)
+        return tallied.join(rare, "row", "left").select(
+            *tallied.drop("row", "n_tokens", "known", "gain", "rare").columns,
             "n_tokens",
-            (F.col("known") + or_zero("rare_known") + int(documents > 0)).alias("n_known"),
-            F.lit(tokens).cast("bigint").alias("train_tokens"),
+            (F.col("known") + or_zero("rare_known") + int(self._documents > 0)).alias("n_known"),
+            F.lit(self._tokens).cast("bigint").alias("train_tokens"),
             (F.col("n_tokens") * unknown + gain).alias("base_score"),
         )
 
+
+def word_scores(docs: DataFrame, is_training: Column, common_words: int = COMMON_WORDS) -> DataFrame:
+    """Per row: ``doc_id``, ``key``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
+
+    Tokens are the words with A to Z in lower case, and one end token; null text has only that. The
+    score is their log10 probability by the ``WordModel`` of all rows where ``is_training`` holds.
+    """
+
+    def score() -> DataFrame:
+        model = WordModel(docs.where(is_training), common_words)
+        tally, row = model.tallier(), F.monotonically_increasing_id().alias("row")
+        tallies = per_value(lambda: lambda texts: tally(LoweredWords.of(texts)), TALLY, text_of(), COUNTED_BYTES)
+        tallied = docs.select("doc_id", document_key().alias("key"), row, tallies.alias("tally"))
+        return model.scores(materialize(tallied.select("doc_id", "key", "row", "tally.*")))
+
     return materialize_result(docs.sparkSession, score)
 
 
@@ -82,26 +142,3 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     partial = docs.select(text_of().alias("text")).mapInArrow(count, "word string, count bigint")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
-
-
-def _common_part(docs: DataFrame, common: pa.Table) -> Column:
-    """``common``: a text's ``n_tokens``, the number and ``gain`` of its common words, and its ``rare`` ones."""
-    shared = docs.sparkSession.sparkContext.broadcast(common.combine_chunks())
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        words, table = split_words(pc.ascii_lower(texts)), shared.value
-        distinct, number = numbered(words.values)
-        # Looking the table up in the run hashes only the run's words.
-        found = pc.index_in(table["word"], distinct).fill_null(len(distinct)).to_numpy()
-        counts = np.bincount(found, table["count"].to_numpy(), len(distinct))
-        gains = np.log10(1 + counts / SMOOTHING)[number]
-        rare = np.bincount(words.row[gains == 0], minlength=len(texts))
-        return struct_array(
-            n_tokens=words.per_text + 1,
-            known=words.per_text - rare,
-            gain=np.bincount(words.row, gains, len(texts)).astype(np.float64),
-            rare=list_array(words.values.filter(gains == 0), offsets_of(rare)),
-        )
-
-    kind = "n_tokens bigint, known bigint, gain double, rare array<string>"
-    return per_value(lambda: kernel, kind, text_of(), COUNTED_BYTES).alias("common")

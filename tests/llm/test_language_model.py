@@ -14,7 +14,7 @@ from debutcast.llm.attention import AttentionModel, Windows
 from debutcast.llm.language_model import attention_scores
 from debutcast.llm.subwords import Subwords, tokenizer_path
 from debutcast.llm.word_model import word_scores
-from tests.llm.corpus import documents, nulls_last, odd_rows, prose, words_of
+from tests.llm.corpus import bag, documents, nulls_last, odd_rows, prose, words_of
 
 CONTEXT = 6
 
@@ -45,9 +45,41 @@ def test_a_token_sees_what_is_before_it_and_nothing_after(model):
     assert np.isclose(first, second).tolist() == [True] * 3 + [False] * 3
 
 
-def test_the_gradient_is_that_of_the_loss(model):
+def token_by_token(model, before, target):
+    """The log probability of one entry after those ``before`` it, written out without batches or masks."""
+    weights, classes = model.weights, model.classes
+    embedded = weights["embedding"][before]
+    attention = np.exp(embedded @ (embedded[-1] @ weights["query"]) + weights["recency"][: len(before)][::-1])
+    hidden = np.tanh(embedded[-1] @ weights["own"] + attention / attention.sum() @ embedded @ weights["attended"])
+    own_class = classes.class_of[target]
+    by_class = classes.class_frequency * np.exp(weights["to_class"] @ hidden)
+    by_entry = classes.frequency * np.exp(weights["to_entry"] @ hidden) * (classes.class_of == own_class)
+    probability = by_class[own_class] / by_class.sum() * by_entry[target] / by_entry.sum()
+    return math.log(probability) + classes.log_share[target]
+
+
+@pytest.mark.parametrize("overlap", [0, 2])
+def test_batched_windows_equal_scoring_token_by_token(model, overlap):
+    inputs, targets = np.random.default_rng(2).integers(2, 10, (2, 150, CONTEXT))
+    scores = model.log_probabilities(inputs, targets, np.tile(np.arange(CONTEXT) >= overlap, (150, 1)))
+    for (window, at), score in np.ndenumerate(scores):
+        expected = token_by_token(model, inputs[window, : at + 1], targets[window, at]) if at >= overlap else 0
+        assert score == pytest.approx(expected, 1e-6)
+
+
+def test_huge_attention_logits_leave_the_scores_finite(model):
+    single = replace(model, weights=model.weights.holding(model.weights.flat.astype(np.float32)))
+    single.weights["query"][:] *= 1e4
+    inputs = np.random.default_rng(3).integers(0, 10, (7, CONTEXT))
+    assert np.isfinite(single.log_probabilities(inputs, inputs, np.ones_like(inputs, dtype=bool))).all()
+
+
+@pytest.mark.parametrize("overlap", [0, 2])
+def test_the_gradient_is_that_of_the_loss(model, overlap, monkeypatch):
+    monkeypatch.setattr("debutcast.llm.attention.WINDOWS_AT_ONCE", 3)
     rng = np.random.default_rng(1)
     batch = rng.integers(0, 10, (7, CONTEXT)), rng.integers(0, 10, (7, CONTEXT)), rng.random((7, CONTEXT)) < 0.8
+    batch[2][:, :overlap] = False
     flat, gradient = model.weights.flat, model.weights.holding(np.zeros_like(model.weights.flat))
     before = model.log_probabilities(*batch, gradient).sum()
     for at in range(len(flat)):
@@ -106,6 +138,12 @@ def test_odd_rows_each_get_a_finite_score(spark, subwords):
     assert by_id[1] == pytest.approx(by_id[2]) and by_id[900] == pytest.approx(by_id[902]) and by_id[900][0] == 1
 
 
+def test_the_baseline_beside_the_model_is_that_of_the_word_scores(spark, subwords):
+    docs, is_training = documents(spark, odd_rows()), F.col("doc_id") > 905
+    alone = word_scores(docs, is_training)
+    assert bag(attention_scores(docs, is_training, subwords).select(alone.columns)) == bag(alone)
+
+
 def test_without_training_rows_all_tokens_are_equally_likely(spark, subwords):
     docs = documents(spark, [(1, "a b")])
     assert attention_scores(docs, F.lit(False), subwords).first().score == pytest.approx(
