@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -60,16 +60,22 @@ def as_matches(found: DataFrame, *columns: Column) -> DataFrame:
 
 
 def stored_catalog_index(
-    inputs: Warehouse, outputs: Warehouse, k: int, dimensions: int, cells: int | None = None
+    inputs: Warehouse, outputs: Warehouse, k: int, dimensions: int, cells: int | None = None, within: Sequence[str] = ()
 ) -> VectorIndex:
-    """The ``catalog_index`` for top-``k`` searches, exact or not; it is built again only when its inputs change."""
-    source = inputs.fingerprint(["product_catalog", "product_embeddings"], dimensions, k, cells)
-    index = VectorIndex.load(outputs, "catalog_index", source)
-    if index is not None:
+    """The ``catalog_index`` for top-``k`` searches, exact or not, brought up to date if its inputs have changed.
+
+    Searches ``within`` groups have an index of their own, whose name ends in those columns.
+    """
+    name, settings = "_".join(["catalog_index", *within]), inputs.fingerprint([], dimensions, k, cells)
+    source = f"{settings}_{inputs.fingerprint(['product_catalog', 'product_embeddings'])}"
+    if index := VectorIndex.load(outputs, name, source):
         return index
     vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
-    candidates = materialize(first_copies(candidate_vectors(inputs.read("product_catalog"), vectors), k, "vector"))
-    return VectorIndex.build(candidates, cells).save(outputs, "catalog_index", source)
+    candidates = candidate_vectors(inputs.read("product_catalog"), vectors, *within)
+    candidates = materialize(first_copies(candidates, k, "vector", *within))
+    outdated = VectorIndex.load(outputs, name, settings)
+    index = outdated.synced(candidates, cells) if outdated else VectorIndex.build(candidates, cells)
+    return index.save(outputs, name, source)
 
 
 def nearest_products(
@@ -87,9 +93,15 @@ def nearest_products(
     return as_matches(nearest(queries, candidates, k, recall=recall, index=index))
 
 
-def nearest_in_subcategory(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def nearest_in_subcategory(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    recall: float = 1.0,
+    index: Callable[[], VectorIndex] | None = None,
+) -> DataFrame:
     """Each query's ``k`` closest candidates of its subcategory and positive cosine, with blend ratios."""
-    found = as_matches(nearest(queries, candidates, k, SUBCATEGORY)).drop("match_rank")
+    found = as_matches(nearest(queries, candidates, k, SUBCATEGORY, recall=recall, index=index)).drop("match_rank")
     return with_blend_ratio(materialize(found.where(F.col("match_score") > 0)), "match_score")
 
 
@@ -132,9 +144,13 @@ def nearest_under_hints(
 
 
 def closest_cluster(
-    new_products: DataFrame, catalog: DataFrame, vectors: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS
+    new_products: DataFrame,
+    catalog: DataFrame,
+    vectors: DataFrame,
+    dimensions: int = EMBEDDING_DIMENSIONS,
+    recall: float = 1.0,
 ) -> DataFrame:
-    """The like-cluster whose mean direction is closest to each new product."""
+    """The like-cluster whose mean direction is closest to each new product, or to about ``recall`` of them."""
     members = catalog.select("product_id", F.col("like_cluster").alias("candidate_id")).dropna()
     queries, centres = side_by_side(
         vectors.sparkSession,
@@ -142,7 +158,7 @@ def closest_cluster(
         lambda: materialize(mean_directions(members.join(vectors, "product_id"), "candidate_id", dimensions)),
     )
     return (
-        nearest(queries.drop("intended_like_cluster"), centres, 1, decimals=COSINE_DECIMALS)
+        nearest(queries.drop("intended_like_cluster"), centres, 1, decimals=COSINE_DECIMALS, recall=recall)
         .join(queries.drop("vector"), "query_id")
         .select("query_id", "candidate_id", "score", is_true(F.col("candidate_id") == F.col("intended_like_cluster")))
         .toDF("new_product_id", "suggested_cluster", "cluster_score", "as_intended")

@@ -14,9 +14,9 @@ from debutcast.operators.joins import lookup
 from debutcast.session import materialize_all
 
 
-def first_copies(candidates: DataFrame, k: int, content: str) -> DataFrame:
-    """The candidates that can be in any top ``k``: equal ones tie, and ties go to the smaller id."""
-    in_order = Window.partitionBy(F.xxhash64(content), content).orderBy("candidate_id")
+def first_copies(candidates: DataFrame, k: int, content: str, *within: str) -> DataFrame:
+    """The candidates that can be in any top ``k`` of their group: equal ones tie, and ties go to the smaller id."""
+    in_order = Window.partitionBy(F.xxhash64(content), content, *within).orderBy("candidate_id")
     return candidates.withColumn("copy", F.row_number().over(in_order)).where(F.col("copy") <= k).drop("copy")
 
 

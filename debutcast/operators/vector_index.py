@@ -140,7 +140,7 @@ class VectorIndex:
         if not size:
             return cls(placed(candidates, np.empty((0, 0))), np.empty((0, 0)))
 
-        cells = min(cells or math.isqrt(size), MAX_CELLS)
+        cells = _cell_count(size, cells)
         share = TRAINING_ROWS_PER_CELL * cells / size
         training = candidates if share >= 1 else materialize(candidates.sample(share, seed=0).hint("rebalance"))
         centres = unit_rows(training.orderBy(F.xxhash64("candidate_id")).limit(cells).toArrow()["vector"])
@@ -148,6 +148,20 @@ class VectorIndex:
             centres = _moved_centres(training, centres)
         return cls(placed(candidates, centres), centres)
 
+    def synced(self, candidates: DataFrame, cells: int | None = None) -> VectorIndex:
+        """The index of these stored candidates, for which only the new and changed ones are placed.
+
+        Old centres make no exact search wrong, only slower. They are learned again when half of the
+        candidates have changed, or when their number calls for over twice as many cells.
+        """
+        same = [F.col(f"member.{name}").eqNullSafe(F.col(f"candidate.{name}")) for name in candidates.columns]
+        members, current = self.members.alias("member"), candidates.alias("candidate")
+        changed, size = materialize(current.join(members, same, "left_anti")), candidates.count()
+        if 2 * changed.count() >= size or 2 * len(self.centres) < _cell_count(size, cells):
+            return self.build(candidates, cells)
+        unchanged = members.join(current, same, "left_semi")
+        return replace(self, members=unchanged.unionByName(placed(changed, self.centres)))
+
     def materialized(self) -> VectorIndex:
         """The index, kept for this application only."""
         return replace(self, members=materialize(self.members))
@@ -284,6 +298,10 @@ class VectorIndex:
         return routes.withColumn(place, F.explode(place))
 
 
+def _cell_count(size: int, wanted: int | None = None) -> int:
+    return min(wanted or math.isqrt(size), size, MAX_CELLS)
+
+
 def _is_worth_an_index(queries: DataFrame, candidates: DataFrame, within: Sequence[str] = ()) -> bool:
     size, searches = side_by_side(queries.sparkSession, candidates.count, queries.count)
     pairs = size * searches
@@ -293,7 +311,7 @@ def _is_worth_an_index(queries: DataFrame, candidates: DataFrame, within: Sequen
         )
         pairs = groups.agg(total(F.col("searches").cast("double") * F.col("count"))).first()[0]
     # Building compares every candidate with every centre.
-    return pairs - size * min(math.isqrt(size), MAX_CELLS) >= PAIRS_WORTH_AN_INDEX
+    return pairs - size * _cell_count(size) >= PAIRS_WORTH_AN_INDEX
 
 
 def _regions(centres: np.ndarray, count: int) -> np.ndarray:

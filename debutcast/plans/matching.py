@@ -68,7 +68,7 @@ def nearest_analogs_approximate(
 
     About ``recall`` of the true nearest are found, as measured on ``tuning_queries`` of the products.
     The index has at most ``cells`` cells, by default the root of the catalog's size. It is stored as
-    ``catalog_index`` and used again for as long as the catalog, the embeddings and the options stay the same.
+    ``catalog_index`` and used again; when the catalog or the embeddings change, only the changed vectors are placed.
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     new_products, _, vectors = _products_and_vectors(inputs, dimensions)
@@ -102,9 +102,15 @@ def nearest_analogs_with_hints(
     return analog_search.nearest_under_hints(new_products, catalog, vectors, matches, recall)
 
 
-def suggest_like_cluster(spark: SparkSession, data_dir: str, *, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
-    """Suggest the closest like-cluster for each new product, and say whether the planner chose it."""
-    return analog_search.closest_cluster(*_products_and_vectors(Warehouse(spark, data_dir), dimensions), dimensions)
+def suggest_like_cluster(
+    spark: SparkSession, data_dir: str, *, recall: float = 1.0, dimensions: int = EMBEDDING_DIMENSIONS
+) -> DataFrame:
+    """Suggest the closest like-cluster for each new product, and say whether the planner chose it.
+
+    The search is exact unless a ``recall`` below 1 trades some closest clusters for speed.
+    """
+    new_products, catalog, vectors = _products_and_vectors(Warehouse(spark, data_dir), dimensions)
+    return analog_search.closest_cluster(new_products, catalog, vectors, dimensions, recall)
 
 
 def blend_ratios_from_scores(spark: SparkSession, data_dir: str) -> DataFrame:

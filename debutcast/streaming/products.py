@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from debutcast.operators.analog_search import (
     as_candidates,
     as_queries,
     nearest_in_subcategory,
+    stored_catalog_index,
     usable_vectors,
 )
 from debutcast.operators.changes import latest, merge_edits
@@ -45,22 +48,25 @@ def stream_new_product_matches(
     out_dir: str | None = None,
     *,
     matches: int = 3,
+    recall: float = 1.0,
     dimensions: int = EMBEDDING_DIMENSIONS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Match submitted products within their subcategory and add them to ``submitted_blend_ratios``.
 
     Rows are added by product, so a replayed batch, or a product that is submitted again,
-    replaces its earlier matches instead of doubling them.
+    replaces its earlier matches instead of doubling them. The search is exact unless a ``recall``
+    below 1 trades some true matches for speed. Batches that need an index share one stored index.
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     vectors = usable_vectors(inputs.read("product_embeddings"), dimensions)
     stored = outputs.table("submitted_blend_ratios", [QUERY])
     candidates = as_candidates(inputs.read("product_catalog"), vectors, *SUBCATEGORY)
+    index = cache(partial(stored_catalog_index, inputs, outputs, matches, dimensions, within=SUBCATEGORY))
 
     def match(batch: DataFrame) -> None:
         products = latest(batch, ["new_product_id"], SUBCATEGORY)
-        found = nearest_in_subcategory(as_queries(products, vectors, *SUBCATEGORY), candidates, matches)
+        found = nearest_in_subcategory(as_queries(products, vectors, *SUBCATEGORY), candidates, matches, recall, index)
         stored.merge(found, touched=products.withColumnRenamed("new_product_id", QUERY))
 
     submitted = inputs.stream("new_products", files_per_batch).select("new_product_id", *SUBCATEGORY)

@@ -177,3 +177,39 @@ def test_the_stored_index_is_reused_until_the_catalog_changes(spark, tmp_path):
     assert len(outputs.table("catalog_index_members").versions()) == 1
     deliver(tmp_path / "in", product_catalog=[{"product_id": "near"}])
     assert search() == [(1, "near"), (2, "far")]
+
+
+def test_a_stored_index_follows_changed_embeddings_without_new_centres(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_index, "PAIRS_WORTH_AN_INDEX", float("-inf"))
+    generator, outputs = np.random.default_rng(3), Warehouse(spark, tmp_path / "out")
+
+    def vectors(*products):
+        return {product: generator.normal(size=32).tolist() for product in products}
+
+    def centres_after_search(folder, embeddings):
+        data_dir = deliver(
+            tmp_path / folder,
+            new_products=[{"new_product_id": product} for product in embeddings if product[0] == "N"],
+            product_catalog=[{"product_id": product} for product in embeddings if product[0] == "P"],
+            product_embeddings=[{"product_id": product, "embedding": vector} for product, vector in embeddings.items()],
+        )
+        found = create_blend_ratios(spark, data_dir, outputs.root)
+        assert_same_rows(found, run_sql(STATEMENTS["create_blend_ratios"], data_dir))
+        members = tuples(outputs.read("catalog_index_members"), "candidate_id")
+        assert members == sorted((product,) for product in embeddings if product[0] == "P")
+        return vector_index.load_centres(outputs.table("catalog_index_cells"))
+
+    before = vectors("N1", "N2", *(f"P{number}" for number in range(50)))
+    edited = {**before, "P1": before["N1"], "P50": before["N2"]}
+    del edited["P0"]
+    centres = pytest.approx(centres_after_search("before", before), abs=1e-12)
+    assert centres_after_search("edited", edited) == centres
+    assert centres_after_search("other_model", vectors(*edited)) != centres
+
+
+@pytest.mark.parametrize("job", ["suggest_like_cluster", "stream_new_product_matches"])
+def test_a_recall_below_one_keeps_nearly_all_exact_answers(spark, sample_dir, job):
+    exact = run_sql(STATEMENTS[job], sample_dir)
+    pair = exact.column_names[:2]
+    found = tuples(JOBS[job](spark, sample_dir, recall=0.98), *pair)
+    assert len(set(found) & set(tuples(exact, *pair))) >= 0.9 * exact.num_rows
