@@ -145,8 +145,11 @@ def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> Data
         "shard", F.pmod("content", shards_of_length)
     )
 
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    firsts = sharded.groupBy("length", "shard").count().select("length", "shard", before.alias("before"))
-    in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("content"))
     # There is one row per shard: at most the wanted number, and one more for each length.
+    sizes = sharded.groupBy("length", "shard").count().toArrow()
+    sizes = sizes.sort_by([("length", "ascending"), ("shard", "ascending")])
+    lengths, passed = sizes["length"].to_numpy(), offsets_of(sizes["count"].to_numpy())
+    before = pa.array(passed[:-1] - passed[np.searchsorted(lengths, lengths)])
+    firsts = rows.sparkSession.createDataFrame(sizes.drop_columns("count").append_column("before", before))
+    in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("content"))
     return sharded.join(F.broadcast(firsts), ["length", "shard"]).withColumn("rank", F.col("before") + in_shard - 1)
