@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from debutcast.functions.sparse_vectors import block_products, pack, sparse_dot
-from debutcast.operators.blocks import best_cells, compare_blocks, contenders, pair_table, row_chunks, top_k
+from debutcast.operators.blocks import best_cells, best_pairs, compare_blocks, contenders, pair_table, row_chunks, top_k
 from debutcast.operators.copies import among_distinct
 from debutcast.operators.joins import lookup
 from debutcast.operators.term_vectors import Vocabulary, WeightedTerms, term_statistics
@@ -203,6 +203,9 @@ def _scan(queries: DataFrame, candidates: DataFrame, k: int, within: Sequence[st
             parts.append((rows + chunk.start, close[places], scores[rows, places]))
         return pair_table(query_block, candidate_block, parts, "score")
 
+    def combine(pairs: pa.Table) -> pa.Table:
+        return best_pairs(pairs, k, pairs["score"].to_numpy().round(DECIMALS))
+
     schema = "query_id string, candidate_id string, score double"
     sides = queries.select("query_id", "vector", *within), candidates.select("candidate_id", "vector", *within)
-    return compare_blocks(*sides, kernel, schema, BLOCK_ROWS, within)
+    return compare_blocks(*sides, kernel, combine, schema, BLOCK_ROWS, within)
