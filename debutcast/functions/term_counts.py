@@ -6,6 +6,7 @@ is handed the descriptions themselves, and tokens are never stored or shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Counting takes many times a text's size in memory, so a task works on about this many bytes at a time.
+TEXT_BYTES_AT_ONCE = 1 << 19
+
 _BLANK_SEPARATORS = bytes(byte if chr(byte) in ascii_lowercase + digits else ord(" ") for byte in range(256))
 
 
@@ -38,6 +42,14 @@ class TermCounts(NamedTuple):
         return pc.index_in(self.terms, known).fill_null(-1).to_numpy()[self.term]
 
 
+def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, cut between rows after about every ``TEXT_BYTES_AT_ONCE`` of ``description``."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["description"]).fill_null(0).to_numpy()
+        _, starts, counts = np.unique(sizes.cumsum() // TEXT_BYTES_AT_ONCE, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, counts)
+
+
 def count_terms(texts: pa.Array) -> TermCounts:
     """Count the same tokens as ``functions.text.tokens`` finds."""
     spaced = [(text or "").lower().encode().translate(_BLANK_SEPARATORS) for text in texts.to_pylist()]

@@ -19,7 +19,7 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.functions.term_counts import TermCounts
+from debutcast.functions.term_counts import TermCounts, portions
 from debutcast.functions.text import has_tokens
 from debutcast.functions.vectors import as_lists, as_matrix, unit_length, vector_sum
 from debutcast.operators.term_vectors import Vocabulary, known_terms, term_statistics
@@ -55,13 +55,19 @@ class TextModel:
         """
         common, dimensions = self.vocabulary.common, self.dimensions
 
-        @F.arrow_udf("array<double>")
-        def embedding(texts: pa.Array, rare: pa.Array) -> pa.Array:
-            found, row, term, weight = _weighted_entries(*known_terms(texts, rare, common.value))
+        def embedded(batch: pa.RecordBatch) -> pa.Array:
+            found, row, term, weight = _weighted_entries(
+                *known_terms(batch["description"], batch["rare"], common.value)
+            )
             axes = as_matrix(found["vector"], dimensions).T
-            sums = [np.bincount(row, weight * axis[term], len(texts)) for axis in axes]
+            sums = [np.bincount(row, weight * axis[term], batch.num_rows) for axis in axes]
             return as_lists(unit_length(np.stack(sums, axis=1)))
 
+        @F.arrow_udf("array<double>")
+        def embedding(texts: pa.Array, rare: pa.Array) -> pa.Array:
+            batch = pa.record_batch({"description": texts, "rare": rare})
+            return pa.concat_arrays([embedded(portion) for portion in portions([batch])])
+
         vector = F.when(has_tokens("description"), embedding("description", "rare"))
         return self.vocabulary.with_rare_terms(products).withColumn("embedding", vector).drop("description", "rare")
 
@@ -84,7 +90,7 @@ def _times_cooccurrence(vocabulary: Vocabulary, products: DataFrame, dimensions:
     common = vocabulary.common
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found, row, term, weight = _weighted_entries(
                 *known_terms(batch["description"], batch["rare"], common.value)
             )

@@ -50,8 +50,9 @@ class DescriptionIndex:
         def to_entries(upserts: DataFrame) -> DataFrame:
             products, same_text = upserts.select("product_id", "title", "description"), ["product_id", "description"]
             stored = materialize(self._entries.read(only=products.select("product_id")).drop("title"))
-            encoded = placed(self._encoded(products.join(stored, same_text, "left_anti")), load_centres(self._cells))
-            return products.join(stored, same_text).unionByName(encoded)
+            # Encoding and placing in one stage would keep two Python workers alive for every task.
+            encoded = materialize(self._encoded(products.join(stored, same_text, "left_anti")))
+            return products.join(stored, same_text).unionByName(placed(encoded, load_centres(self._cells)))
 
         merge_edits(self._entries, self._applied, edits, to_entries)
 

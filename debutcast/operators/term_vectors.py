@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.functions.term_counts import TermCounts, count_terms
+from debutcast.functions.term_counts import TermCounts, count_terms, portions
 from debutcast.functions.text import has_tokens
 from debutcast.operators.joins import lookup
 from debutcast.operators.ordering import most_frequent
@@ -31,7 +31,7 @@ def term_statistics(products: DataFrame) -> DataFrame:
     """
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             counted = count_terms(batch["description"])
             yield pa.record_batch({"term": counted.terms, "texts": np.bincount(counted.term)})
 
@@ -50,7 +50,7 @@ def known_terms(texts: pa.Array, rare: pa.Array, common: pa.Table) -> tuple[Term
     """In a task: the texts' terms, and for each its row of the vocabulary, all null if it has none."""
     counted = count_terms(texts)
     needed = common.filter(pc.is_in(common["term"], counted.terms))
-    known = pa.concat_tables([needed, pa.table(rare.flatten())], promote_options="default")
+    known = pa.concat_tables([needed, pa.Table.from_struct_array(rare.flatten())], promote_options="default")
     return counted, known.take(pc.index_in(counted.terms, known["term"]))
 
 
@@ -125,9 +125,9 @@ class Vocabulary:
             return texts.withColumn("rare", nothing)
 
         def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counted = count_terms(batch["description"])
-                missed = counted.numbers_among(common.value["term"]) < 0
+            for batch in portions(batches):
+                counted, shared = count_terms(batch["description"]), common.value["term"]
+                missed = counted.numbers_among(shared.filter(pc.is_in(shared, counted.terms))) < 0
                 owners, terms = batch["_text"].take(counted.row[missed]), counted.terms.take(counted.term[missed])
                 yield pa.record_batch({"_text": owners, "term": terms})
 
