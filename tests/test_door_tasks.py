@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, deliver, tuples
 DOOR_JOBS = [
     "door_rate_quantiles_approximate",
     "stockout_lost_units",
+    "promo_lift",
 ]
 
 
