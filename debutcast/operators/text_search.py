@@ -14,7 +14,7 @@ parts. Candidates are banded by that length, and only the bands that can reach t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from debutcast.functions.sparse_vectors import block_products, pack, sparse_dot
-from debutcast.operators.blocks import best_cells, best_pairs, compare_blocks, contenders, pair_table, row_chunks, top_k
+from debutcast.operators.blocks import (
+    Reach,
+    best_cells,
+    best_pairs,
+    compare_blocks,
+    contenders,
+    pair_table,
+    row_chunks,
+    top_k,
+)
 from debutcast.operators.copies import among_distinct
 from debutcast.operators.joins import lookup
 from debutcast.operators.term_vectors import Vocabulary, WeightedTerms, term_statistics
@@ -37,6 +46,9 @@ PAIRS_WORTH_AN_INDEX = 15 * 10**8
 # Following one posting costs about as much as scanning this many pairs.
 SCANNED_PER_JOINED_PAIR = 1000
 
+# A joined pair takes disk and a scanned one does not, so a query with more postings than this is always scanned.
+MOST_POSTINGS = 512
+
 # A floor comes from the query's rarest terms, those with a tail of at least this length, and
 # the strongest postings of each.
 SEED_TAIL = 0.75
@@ -110,26 +122,33 @@ def _vectors(vocabulary: Vocabulary, products: DataFrame, id_column: str, rare_i
 
 def _pruned_search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     floors = materialize(_floors(queries, candidates, k).where(F.col("floor") >= LOWEST_FLOOR))
-    pairs, crowded = _reachable_pairs(queries, candidates, floors, candidates.count() // SCANNED_PER_JOINED_PAIR)
+    budget = min(candidates.count() // SCANNED_PER_JOINED_PAIR, MOST_POSTINGS)
+    pairs, crowded = _reachable_pairs(queries, candidates, floors, budget)
     unanswered = materialize(queries.join(floors.join(crowded, "query_id", "left_anti"), "query_id", "left_anti"))
-    return _best(_score(pairs, queries, candidates).unionByName(_banded_search(unanswered, candidates, k)), k)
+    pairs = pairs.unionByName(_rare_pairs(unanswered, candidates))
+    found = materialize(_best(_score(pairs, queries, candidates), k))
+    scanned = _banded_scan(unanswered.join(_kth_score(found, k), "query_id", "left"), candidates, k)
+    return _best(found.drop("rank").unionByName(scanned.join(found, ["query_id", "candidate_id"], "left_anti")), k)
 
 
-def _banded_search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Scored pairs that include each query's best: those of its rare terms, and of the bands that can beat them."""
+def _rare_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs that share a rare term."""
     postings = _entries(candidates).where("is_rare").select("term", "candidate_id")
-    pairs = lookup(_entries(queries).where("is_rare"), postings, "term").select("query_id", "candidate_id").distinct()
-    found = materialize(_best(_score(pairs, queries, candidates), k))
+    return lookup(_entries(queries).where("is_rare"), postings, "term").select("query_id", "candidate_id").distinct()
+
+
+def _banded_scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's best pairs in the bands where frequent terms alone can reach its ``floor``, if it has one."""
+
+    def reach(block: pa.Table) -> Callable[[int], np.ndarray]:
+        lowest_bands = block["lowest"].to_numpy()
+        return lambda band: lowest_bands <= band
 
     lowest = F.greatest(F.ceil(F.try_divide("floor", "frequent") * BANDS), F.lit(1))
-    routed = (
-        queries.join(_kth_score(found, k), "query_id", "left")
-        .where((F.col("frequent") > 0) & (lowest <= BANDS))
-        .withColumn("band", F.explode(F.sequence(lowest, F.lit(BANDS))))
-    )
-    banded = candidates.withColumn("band", F.least(F.ceil(F.col("frequent") * BANDS), F.lit(BANDS)))
-    scanned = _scan(routed, banded, k, ["band"]).join(found, ["query_id", "candidate_id"], "left_anti")
-    return found.drop("rank").unionByName(scanned)
+    hopeful = queries.where((F.col("frequent") > 0) & (lowest <= BANDS))
+    hopeful = materialize(hopeful.select("query_id", "vector", lowest.alias("lowest")))
+    own_band = F.least(F.ceil(F.col("frequent") * BANDS), F.lit(BANDS))
+    return _scan(hopeful, candidates.withColumn("zone", own_band), k, reach)
 
 
 def _entries(vectors: DataFrame) -> DataFrame:
@@ -191,7 +210,7 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, k, F.when(is_match, F.round("score", DECIMALS))).where(is_match)
 
 
-def _scan(queries: DataFrame, candidates: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
+def _scan(queries: DataFrame, candidates: DataFrame, k: int, reach: Reach | None = None) -> DataFrame:
     def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         candidate_block = candidate_block.sort_by("candidate_id")
         scores_of, parts = block_products(query_block["vector"], candidate_block["vector"]), []
@@ -207,5 +226,5 @@ def _scan(queries: DataFrame, candidates: DataFrame, k: int, within: Sequence[st
         return best_pairs(pairs, k, pairs["score"].to_numpy().round(DECIMALS))
 
     schema = "query_id string, candidate_id string, score double"
-    sides = queries.select("query_id", "vector", *within), candidates.select("candidate_id", "vector", *within)
-    return compare_blocks(*sides, kernel, combine, schema, BLOCK_ROWS, within)
+    sides = (side.drop("rarest", "frequent") for side in (queries, candidates))
+    return compare_blocks(*sides, kernel, combine, schema, BLOCK_ROWS, reach=reach)

@@ -12,6 +12,7 @@ PRODUCTS = 240
 
 SEARCHING_JOBS = [
     "match_rank_audit",
+    "forecast_from_descriptions",
 ]
 
 
