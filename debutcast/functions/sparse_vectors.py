@@ -1,7 +1,8 @@
-"""Sparse vectors packed into a binary column, and their dot products inside tasks.
+"""Term vectors packed into binary values, and their cosines inside tasks.
 
 Spark copies an array column element by element at every shuffle and on the way to Python, but a
 binary value in one piece. That makes a join or scan of term vectors several times cheaper.
+Every task knows the idf of the common terms, so such a term and its count take only four bytes.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,12 @@ from pyspark.sql import functions as F
 DENSE_SHARE = 1 / 500
 DENSE_TERMS = 768
 
-_ENTRY = np.dtype([("term", "<i8"), ("weight", "<f8")])
+PACKED_TYPE = "struct<short: binary, full: binary>"
+
+# A short entry has its term's number in so many low bits, and the count in the others.
+_TERM_BITS = 18
+_SHORT_ENTRY = np.dtype("<u4")
+_FULL_ENTRY = np.dtype([("term", "<i8"), ("weight", "<f8")])
 
 
 class _Entries(NamedTuple):
@@ -29,19 +36,30 @@ class _Entries(NamedTuple):
     weight: np.ndarray
 
 
-def pack(offsets: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> pa.Array:
-    """One vector for each run of numbered terms and their weights between two offsets."""
-    entries = np.empty(len(terms), _ENTRY)
-    entries["term"], entries["weight"] = terms, weights
-    return pa.array([entries[start:end].tobytes() for start, end in zip(offsets, offsets[1:])], pa.binary())
+def pack(offsets: np.ndarray, terms: np.ndarray, counts: np.ndarray, idfs: np.ndarray, common_terms: int) -> pa.Array:
+    """One vector for each run of numbered terms between two offsets.
+
+    A number below ``common_terms`` is the term's row in the table of common terms.
+    """
+
+    def runs(entries: np.ndarray, chosen: np.ndarray) -> pa.Array:
+        ends = np.searchsorted(chosen, offsets)
+        return pa.array([entries[start:end].tobytes() for start, end in zip(ends, ends[1:])], pa.binary())
 
+    is_short = (terms < min(common_terms, 1 << _TERM_BITS)) & (counts < 1 << (32 - _TERM_BITS))
+    short, full = np.flatnonzero(is_short), np.flatnonzero(~is_short)
+    short_entries = (counts[short] << _TERM_BITS | terms[short]).astype(_SHORT_ENTRY)
+    full_entries = np.empty(len(full), _FULL_ENTRY)
+    full_entries["term"], full_entries["weight"] = terms[full], counts[full] * idfs[full]
+    return pa.StructArray.from_arrays([runs(short_entries, short), runs(full_entries, full)], ["short", "full"])
 
-def sparse_dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product of two packed vectors."""
+
+def sparse_dot(left: Column | str, right: Column | str, common: Broadcast[pa.Table]) -> Column:
+    """The dot product of two packed vectors, each scaled to length 1; ``common`` has the common terms' ``idf``."""
 
     @F.arrow_udf("double")
     def products(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        ours, theirs, terms = _unpack(lefts, rights)
+        ours, theirs, terms = _unpack(lefts, rights, common.value)
         cells = (side.row * terms + side.term for side in (ours, theirs))
         _, here, there = np.intersect1d(*cells, assume_unique=True, return_indices=True)
         return pa.array(np.bincount(ours.row[here], ours.weight[here] * theirs.weight[there], len(lefts)), pa.float64())
@@ -49,9 +67,9 @@ def sparse_dot(left: Column | str, right: Column | str) -> Column:
     return products(left, right)
 
 
-def block_products(lefts: pa.ChunkedArray, rights: pa.ChunkedArray) -> Callable[[slice], np.ndarray]:
+def block_products(lefts: pa.ChunkedArray, rights: pa.ChunkedArray, common: pa.Table) -> Callable[[slice], np.ndarray]:
     """A function from a run of the left vectors to their dot products with all the right ones."""
-    ours, theirs, terms = _unpack(lefts, rights)
+    ours, theirs, terms = _unpack(lefts, rights, common)
     postings = np.bincount(theirs.term, minlength=terms)
     shares = np.bincount(ours.term) * postings / (len(lefts) * len(rights))
     frequent = np.argsort(-shares)[: min(DENSE_TERMS, np.count_nonzero(shares >= DENSE_SHARE))]
@@ -82,19 +100,30 @@ def block_products(lefts: pa.ChunkedArray, rights: pa.ChunkedArray) -> Callable[
     return products_of
 
 
-def _unpack(lefts: pa.Array | pa.ChunkedArray, rights: pa.Array | pa.ChunkedArray) -> tuple[_Entries, _Entries, int]:
+def _unpack(
+    lefts: pa.Array | pa.ChunkedArray, rights: pa.Array | pa.ChunkedArray, common: pa.Table
+) -> tuple[_Entries, _Entries, int]:
     """The entries of both sides whose terms occur on the left, numbered from 0, and how many terms do."""
 
+    def part(vectors: pa.Array | pa.ChunkedArray, name: str, entry: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        values = pc.struct_field(vectors, name)
+        rows = np.repeat(np.arange(len(values)), pc.binary_length(values).to_numpy() // entry.itemsize)
+        return rows, np.frombuffer(b"".join(values.to_pylist()), entry)
+
     def unpacked(vectors: pa.Array | pa.ChunkedArray) -> _Entries:
-        entries = np.frombuffer(b"".join(vectors.to_pylist()), _ENTRY)
-        rows = np.repeat(np.arange(len(vectors)), pc.binary_length(vectors).to_numpy() // _ENTRY.itemsize)
-        return _Entries(rows, entries["term"], entries["weight"])
+        short_rows, short = part(vectors, "short", _SHORT_ENTRY)
+        full_rows, full = part(vectors, "full", _FULL_ENTRY)
+        counts, numbers = np.divmod(short, 1 << _TERM_BITS)
+        rows, raw = np.append(short_rows, full_rows), np.append(counts * idfs[numbers], full["weight"])
+        weights, order = raw / np.sqrt(np.bincount(rows, raw * raw))[rows], np.argsort(rows, kind="stable")
+        return _Entries(rows[order], np.append(numbers, full["term"])[order], weights[order])
 
     def renumbered(side: _Entries) -> _Entries:
         numbers = pc.index_in(side.term, terms).fill_null(-1).to_numpy()
         known = numbers >= 0
         return _Entries(side.row[known], numbers[known], side.weight[known])
 
+    idfs = common["idf"].to_numpy()
     ours, theirs = unpacked(lefts), unpacked(rights)
     terms = pc.unique(ours.term)
     return renumbered(ours), renumbered(theirs), len(terms)

@@ -18,10 +18,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from debutcast.functions.sparse_vectors import block_products, pack, sparse_dot
+from debutcast.functions.sparse_vectors import PACKED_TYPE, block_products, pack, sparse_dot
 from debutcast.operators.blocks import (
     Reach,
     best_cells,
@@ -84,10 +85,10 @@ def nearest_texts(queries: DataFrame, candidates: DataFrame, k: int) -> DataFram
         return materialize_all(*(_vectors(vocabulary, *side, rare_idf) for side in zip(sides, ids)))
 
     def through_postings(*sides: DataFrame) -> DataFrame:
-        return _pruned_search(*vectors(*sides), k)
+        return _pruned_search(*vectors(*sides), k, vocabulary.common)
 
     if searches * catalog_size < PAIRS_WORTH_AN_INDEX:
-        return _best(_scan(*vectors(queries, candidates), k), k)
+        return _best(_scan(*vectors(queries, candidates), k, vocabulary.common), k)
     return among_distinct(through_postings, queries, candidates, k, "description")
 
 
@@ -96,6 +97,7 @@ def _vectors(vocabulary: Vocabulary, products: DataFrame, id_column: str, rare_i
 
     That length and the terms' tails are upper bounds.
     """
+    common = vocabulary.common
 
     def to_rows(batch: WeightedTerms) -> pa.RecordBatch:
         # Equally frequent terms keep their alphabetical order, so all products agree on one order.
@@ -112,22 +114,24 @@ def _vectors(vocabulary: Vocabulary, products: DataFrame, id_column: str, rare_i
         fields = {"term": term, "weight": weight, "tail": tail, "is_rare": is_rare}
         entries = pa.StructArray.from_arrays([values[listed] for values in fields.values()], list(fields))
         rarest = pa.ListArray.from_arrays(np.searchsorted(listed, offsets).astype(np.int32), entries)
-        vector = pack(offsets, term, weight)
+        place, common_terms = batch.counted.numbers_among(common.value["term"])[order], common.value.num_rows
+        number = np.where(place >= 0, place, common_terms + term)
+        vector = pack(offsets, number, batch.counted.count[order], batch.idf[order], common_terms)
         return pa.record_batch({id_column: batch.ids, "vector": vector, "rarest": rarest, "frequent": frequent})
 
     entry = "struct<term: bigint, weight: double, tail: double, is_rare: boolean>"
-    schema = f"{id_column} string, vector binary, rarest array<{entry}>, frequent double"
+    schema = f"{id_column} string, vector {PACKED_TYPE}, rarest array<{entry}>, frequent double"
     return vocabulary.map_weights(products, id_column, to_rows, schema)
 
 
-def _pruned_search(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    floors = materialize(_floors(queries, candidates, k).where(F.col("floor") >= LOWEST_FLOOR))
+def _pruned_search(queries: DataFrame, candidates: DataFrame, k: int, common: Broadcast[pa.Table]) -> DataFrame:
+    floors = materialize(_floors(queries, candidates, k, common).where(F.col("floor") >= LOWEST_FLOOR))
     budget = min(candidates.count() // SCANNED_PER_JOINED_PAIR, MOST_POSTINGS)
     pairs, crowded = _reachable_pairs(queries, candidates, floors, budget)
     unanswered = materialize(queries.join(floors.join(crowded, "query_id", "left_anti"), "query_id", "left_anti"))
     pairs = pairs.unionByName(_rare_pairs(unanswered, candidates))
-    found = materialize(_best(_score(pairs, queries, candidates), k))
-    scanned = _banded_scan(unanswered.join(_kth_score(found, k), "query_id", "left"), candidates, k)
+    found = materialize(_best(_score(pairs, queries, candidates, common), k))
+    scanned = _banded_scan(unanswered.join(_kth_score(found, k), "query_id", "left"), candidates, k, common)
     return _best(found.drop("rank").unionByName(scanned.join(found, ["query_id", "candidate_id"], "left_anti")), k)
 
 
@@ -137,7 +141,7 @@ def _rare_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     return lookup(_entries(queries).where("is_rare"), postings, "term").select("query_id", "candidate_id").distinct()
 
 
-def _banded_scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _banded_scan(queries: DataFrame, candidates: DataFrame, k: int, common: Broadcast[pa.Table]) -> DataFrame:
     """Each query's best pairs in the bands where frequent terms alone can reach its ``floor``, if it has one."""
 
     def reach(block: pa.Table) -> Callable[[int], np.ndarray]:
@@ -148,7 +152,7 @@ def _banded_scan(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
     hopeful = queries.where((F.col("frequent") > 0) & (lowest <= BANDS))
     hopeful = materialize(hopeful.select("query_id", "vector", lowest.alias("lowest")))
     own_band = F.least(F.ceil(F.col("frequent") * BANDS), F.lit(BANDS))
-    return _scan(hopeful, candidates.withColumn("zone", own_band), k, reach)
+    return _scan(hopeful, candidates.withColumn("zone", own_band), k, common, reach)
 
 
 def _entries(vectors: DataFrame) -> DataFrame:
@@ -160,7 +164,7 @@ def _kth_score(ranked: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") == k).select("query_id", (F.col("score") - 2 * 10.0**-DECIMALS).alias("floor"))
 
 
-def _floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _floors(queries: DataFrame, candidates: DataFrame, k: int, common: Broadcast[pa.Table]) -> DataFrame:
     """A score that ``k`` candidates reach, for the queries whose rarest terms find that many."""
     is_seed = F.col("tail") >= SEED_TAIL
     strongest_first = Window.partitionBy("term").orderBy(F.desc("weight"), "candidate_id")
@@ -173,7 +177,7 @@ def _floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     )
     seeds = lookup(_entries(queries).where(is_seed), strongest, "term")
     pairs = seeds.select("query_id", "candidate_id").distinct()
-    return _kth_score(_best(_score(pairs, queries, candidates), k), k)
+    return _kth_score(_best(_score(pairs, queries, candidates, common), k), k)
 
 
 def _reachable_pairs(
@@ -199,10 +203,10 @@ def _reachable_pairs(
     return lookup(followed, postings, key).select("query_id", "candidate_id").distinct(), crowded
 
 
-def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+def _score(pairs: DataFrame, queries: DataFrame, candidates: DataFrame, common: Broadcast[pa.Table]) -> DataFrame:
     pairs = lookup(pairs, candidates.select("candidate_id", F.col("vector").alias("theirs")), "candidate_id")
     pairs = lookup(pairs, queries.select("query_id", "vector"), "query_id")
-    return pairs.select("query_id", "candidate_id", sparse_dot("vector", "theirs").alias("score"))
+    return pairs.select("query_id", "candidate_id", sparse_dot("vector", "theirs", common).alias("score"))
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
@@ -210,10 +214,12 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, k, F.when(is_match, F.round("score", DECIMALS))).where(is_match)
 
 
-def _scan(queries: DataFrame, candidates: DataFrame, k: int, reach: Reach | None = None) -> DataFrame:
+def _scan(
+    queries: DataFrame, candidates: DataFrame, k: int, common: Broadcast[pa.Table], reach: Reach | None = None
+) -> DataFrame:
     def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         candidate_block = candidate_block.sort_by("candidate_id")
-        scores_of, parts = block_products(query_block["vector"], candidate_block["vector"]), []
+        scores_of, parts = block_products(query_block["vector"], candidate_block["vector"], common.value), []
         for chunk in row_chunks(query_block.num_rows, candidate_block.num_rows):
             scores = scores_of(chunk)
             close = contenders(scores, k, 2 * 10.0**-DECIMALS, np.finfo(float).tiny)
