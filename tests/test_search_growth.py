@@ -86,3 +86,15 @@ def test_large_groups_are_searched_exactly_with_few_copies(spark, shuffled_rows,
     monkeypatch.setattr(blocks, "MAX_COPIES", float("inf"))
     monkeypatch.setattr(vector_scan, "BLOCK_ROWS", 1000)
     assert_same_rows(found, vector_scan.nearest_within(queries, candidates, 3, ["shelf"]))
+
+
+def test_the_stored_index_is_searched_exactly_with_few_copies(spark, scattered_dir, shuffled_rows, tmp_path):
+    entries = tuples(JOBS["sync_vector_index"](spark, scattered_dir, str(tmp_path)), "product_id", "embedding")
+    found = JOBS["search_stored_index"](spark, scattered_dir, index_dir=str(tmp_path))
+    rows = tuples(found, "query_product_id", "match_rank", "match_score", "query_embedding")
+    assert len(rows) == 3 * PRODUCTS
+    assert 0 < max(shuffled_rows) <= 3 * 2 * PRODUCTS
+
+    catalog = np.array([vector / np.linalg.norm(vector) for _, vector in entries])
+    for _, rank, score, vector in rows:
+        assert score == pytest.approx(np.sort(catalog @ vector)[-rank] / np.linalg.norm(vector), abs=1e-9)
