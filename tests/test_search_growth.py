@@ -14,6 +14,7 @@ SEARCHING_JOBS = [
     "match_rank_audit",
     "forecast_from_descriptions",
     "nearest_analogs_by_text",
+    "refresh_forecasts_after_changes",
 ]
 
 
