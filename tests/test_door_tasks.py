@@ -13,6 +13,7 @@ DOOR_JOBS = [
     "door_rate_quantiles_approximate",
     "stockout_lost_units",
     "promo_lift",
+    "weekly_to_monthly_actuals",
 ]
 
 
