@@ -2,18 +2,20 @@
 
 See Leskovec, Rajaraman and Ullman, "Mining of Massive Datasets", chapter 3. Texts that meet
 in a bucket by chance are told apart inside the join by a bitmap of their tokens, which never
-rejects a true pair (Sandes, Teodoro and Melo, "Bitmap filter", 2017).
+rejects a true pair (Sandes, Teodoro and Melo, "Bitmap filter", 2017). Most buckets of a candidate
+hold no query at all; a Bloom filter of the queries' buckets drops those before they are stored or shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pandas.util import hash_array
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from debutcast.functions.term_counts import count_terms
 from debutcast.functions.text import has_tokens, jaccard
 from debutcast.functions.vectors import as_lists
 from debutcast.operators.joins import lookup, salted_join
-from debutcast.session import materialize, side_by_side
+from debutcast.session import materialize, materialize_all
 
 # The chance of missing a pair right at the threshold; closer pairs are missed less often.
 MISS_RATE = 0.02
@@ -34,6 +36,12 @@ CHANCE_PAIRS_PER_BAND = 50
 
 BITMAP_WORDS = 4
 
+# The filter has so many bits for each bucket of a query, and is put together from segments of so many bytes.
+# It is broadcast, so its size has a bound: 34 MB. A fuller filter drops fewer buckets and loses no pair.
+FILTER_BITS_PER_BUCKET = 16
+SEGMENT_BYTES = 1 << 16
+MAX_SEGMENTS = 512
+
 
 def overlapping_texts(
     queries: DataFrame, candidates: DataFrame, threshold: float, miss_rate: float = MISS_RATE
@@ -48,11 +56,10 @@ def overlapping_texts(
     if not 0 < miss_rate < 1:
         raise ValueError("the miss rate must lie between 0 and 1")
     layout = band_layout(threshold, min(queries.count(), candidates.count()), miss_rate)
-    (query_owners, query_sets), (candidate_owners, candidate_sets) = side_by_side(
-        queries.sparkSession,
-        partial(_distinct_sets, queries, "query", layout),
-        partial(_distinct_sets, candidates, "candidate", layout),
-    )
+    query_texts, candidate_texts = materialize_all(_token_sets(queries, "query"), _token_sets(candidates, "candidate"))
+    query_owners, query_sets = _distinct_sets(query_texts, "query", layout)
+    wanted = _bucket_filter(query_sets, bands=layout[0])
+    candidate_owners, candidate_sets = _distinct_sets(candidate_texts, "candidate", layout, wanted)
 
     # Each differing bit stands for a token that only one of the two sets has.
     differing = sum(F.bit_count(F.expr(f"query_bits{word} ^ candidate_bits{word}")) for word in range(BITMAP_WORDS))
@@ -86,8 +93,8 @@ def band_layout(threshold: float, texts: int, miss_rate: float = MISS_RATE) -> t
     return bands(hashes), hashes
 
 
-def _distinct_sets(products: DataFrame, side: str, layout: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
-    """Which product has which token set, and each set once with its ``buckets`` and ``bits``."""
+def _token_sets(products: DataFrame, side: str) -> DataFrame:
+    """Each product that has tokens, with the distinct ones in order as ``text``."""
 
     @F.arrow_udf("string")
     def sorted_tokens(texts: pa.Array) -> pa.Array:
@@ -95,12 +102,50 @@ def _distinct_sets(products: DataFrame, side: str, layout: tuple[int, int]) -> t
         return pc.binary_join(counted.per_text(counted.terms.take(counted.term)), " ")
 
     described = products.where(has_tokens("description"))
-    texts = materialize(described.select(f"{side}_id", sorted_tokens("description").alias("text")))
+    return described.select(f"{side}_id", sorted_tokens("description").alias("text"))
+
+
+def _distinct_sets(
+    texts: DataFrame, side: str, layout: tuple[int, int], wanted: Broadcast[np.ndarray] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Which product has which token set, and each set once with its ``bits`` and its ``wanted`` ``buckets``."""
     digest = F.unhex(F.md5("text")).alias(f"{side}_set")
-    sets = texts.select("text").distinct().select(digest, "text", _sketch("text", *layout).alias("sketch"))
+    sets = texts.select("text").distinct().select(digest, "text", _sketch("text", *layout, wanted).alias("sketch"))
     return texts.select(digest, f"{side}_id"), materialize(sets.select(f"{side}_set", "text", "sketch.*"))
 
 
+def _bucket_filter(sets: DataFrame, bands: int) -> Broadcast[np.ndarray]:
+    """Bytes in which the bit of every bucket of the stored sets is set."""
+    segments = min(sets.count() * bands * FILTER_BITS_PER_BUCKET // (8 * SEGMENT_BYTES) + 1, MAX_SEGMENTS)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros((segments, SEGMENT_BYTES), dtype=np.uint8)
+        for batch in batches:
+            np.bitwise_or.at(marks.ravel(), *_filter_bits(batch["buckets"].flatten().to_numpy(), marks.size))
+        for segment in np.flatnonzero(marks.any(axis=1)):
+            yield pa.record_batch({"segment": [segment], "marks": [marks[segment].tobytes()]})
+
+    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = {}
+        for batch in batches:
+            for segment, part in zip(batch["segment"].to_pylist(), batch["marks"]):
+                marks[segment] = marks.get(segment, 0) | np.frombuffer(part.as_py(), np.uint8)
+        for segment, whole in marks.items():
+            yield pa.record_batch({"segment": [segment], "marks": [whole.tobytes()]})
+
+    schema, bloom = "segment bigint, marks binary", np.zeros((segments, SEGMENT_BYTES), dtype=np.uint8)
+    parts = sets.select("buckets").mapInArrow(marked, schema)
+    for number, content in parts.repartition("segment").mapInArrow(united, schema).collect():
+        bloom[number] = np.frombuffer(content, np.uint8)
+    return sets.sparkSession.sparkContext.broadcast(bloom.ravel())
+
+
+def _filter_bits(buckets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's byte in a filter of this size, and the mask of its bit."""
+    mixed = ((buckets.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> 32).astype(np.uint32)
+    return (mixed >> 3) % size, 1 << (mixed & 7).astype(np.uint8)
+
+
 def _postings(sets: DataFrame, side: str) -> DataFrame:
     bits = [F.col("bits")[word].alias(f"{side}_bits{word}") for word in range(BITMAP_WORDS)]
     described = sets.select(f"{side}_set", F.col("size").alias(f"{side}_size"), *bits, "buckets")
@@ -111,8 +156,8 @@ def _words(text: str) -> Column:
     return F.split(text, " ")
 
 
-def _sketch(text: str, bands: int, hashes: int) -> Column:
-    """A token set's ``size``, its bucket in every band and the words of its bitmap."""
+def _sketch(text: str, bands: int, hashes: int, wanted: Broadcast[np.ndarray] | None) -> Column:
+    """A token set's ``size``, its bucket in every band unless that is not ``wanted``, and the words of its bitmap."""
     multipliers = np.random.default_rng(0).integers(1 << 32, size=(bands, hashes), dtype=np.uint32) | 1
 
     @F.arrow_udf("size int, buckets array<bigint>, bits array<bigint>")
@@ -121,13 +166,18 @@ def _sketch(text: str, bands: int, hashes: int) -> Column:
         values = hash_array(counted.terms.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)[counted.term]
         starts, low_halves = counted.offsets[:-1], values.astype(np.uint32)
         buckets = np.zeros((bands, len(texts)), dtype=np.int64)
-        for bucket, band in zip(buckets, multipliers):
+        kept = np.ones(buckets.shape, dtype=bool)
+        for bucket, is_kept, band in zip(buckets, kept, multipliers):
             for multiplier in band:
                 bucket += np.minimum.reduceat(low_halves * multiplier, starts)
                 bucket *= multiplier
+            if wanted:
+                byte, mask = _filter_bits(bucket, len(wanted.value))
+                is_kept[:] = wanted.value[byte] & mask
+        listed = pa.ListArray.from_arrays(np.append(0, kept.sum(axis=0).cumsum()).astype(np.int32), buckets.T[kept.T])
         word_of, bit_of = np.divmod((values >> 32) % (64 * BITMAP_WORDS), 64)
         bits = [np.bitwise_xor.reduceat((word_of == word) << bit_of, starts) for word in range(BITMAP_WORDS)]
-        parts = np.diff(counted.offsets), as_lists(buckets.T), as_lists(np.stack(bits, axis=1))
+        parts = np.diff(counted.offsets), listed, as_lists(np.stack(bits, axis=1))
         return pa.StructArray.from_arrays(parts, ["size", "buckets", "bits"])
 
     return sketch(text)
