@@ -145,7 +145,7 @@ def lost_units(door_sales: DataFrame) -> DataFrame:
         return _door_weeks(reports, "out_of_stock").withColumn("baseline", baseline)
 
     return (
-        per_key(sales_reports(door_sales), ITEM_IN_DOOR, weeks_with_baseline)
+        per_key(sales_reports(door_sales), ITEM_IN_DOOR, weeks_with_baseline, "report_id")
         .groupBy("item_id")
         .agg(
             F.count("*").alias("door_weeks"),

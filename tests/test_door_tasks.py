@@ -17,6 +17,10 @@ DOOR_JOBS = [
     "weekly_to_period_actuals",
 ]
 
+BEST_SELLER_JOBS = [
+    "stockout_lost_units",
+]
+
 
 @pytest.fixture(scope="module")
 def reports_dir(tmp_path_factory):
@@ -53,3 +57,43 @@ def test_more_reports_make_more_tasks_and_the_same_rows(spark, reports_dir, conf
     assert_same_rows(JOBS[job](spark, reports_dir), expected)
     assert expected.num_rows > 0 and sum(task_rows) == 6600
     assert max(task_rows) <= 2 * 400
+
+
+@pytest.fixture(scope="module")
+def best_seller_dir(tmp_path_factory):
+    """Five of six reports are of one item in one door."""
+    reports = [
+        {
+            "report_id": number,
+            "item_id": "P0" if number % 6 else f"P{number % 499}",
+            "door_id": 1,
+            "week_date": date(2025, 1, 6) + timedelta(weeks=number % 41),
+            "units": number % 17,
+            "on_promo": number % 41 < 9,
+            "out_of_stock": number % 41 > 35,
+            "received_at": datetime(2025, 12, 1),
+        }
+        for number in range(6000)
+    ]
+    catalog = [{"product_id": f"P{number}", "subcategory": f"S{number % 3}"} for number in range(499)]
+    folder = tmp_path_factory.mktemp("best_seller")
+    return deliver(folder, weekly_door_sales=reports + reports[::10], product_catalog=catalog)
+
+
+@pytest.mark.parametrize("job", BEST_SELLER_JOBS)
+def test_a_best_seller_is_dealt_into_bounded_tasks_too(spark, best_seller_dir, configure, monkeypatch, job):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    expected = JOBS[job](spark, best_seller_dir).toArrow()
+    task_rows, distinct = [], door_sales._distinct
+
+    def counted(reports, *columns):
+        once = distinct(reports, *columns)
+        task_rows.extend(size for _, size in tuples(once.groupBy(F.spark_partition_id()).count()))
+        return once
+
+    monkeypatch.setattr(door_sales, "_distinct", counted)
+    for name, value in {"ROWS_PER_TASK": 400, "SAMPLED_SHARE": 0.5, "FREQUENT_ROWS": 20}.items():
+        monkeypatch.setattr(joins, name, value)
+    assert_same_rows(JOBS[job](spark, best_seller_dir), expected)
+    assert expected.num_rows > 0 and sum(task_rows) == 6000
+    assert max(task_rows) <= 2 * 400
