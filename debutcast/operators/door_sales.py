@@ -21,7 +21,7 @@ from debutcast.functions.calendar import (
 )
 from debutcast.functions.measures import is_true, or_zero, over_positive, total
 from debutcast.operators.actuals import first_steps
-from debutcast.operators.joins import per_key
+from debutcast.operators.joins import per_key, sized_join
 from debutcast.operators.ordering import value_at, value_positions
 from debutcast.session import materialize
 
@@ -123,11 +123,9 @@ def promotion_lift(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
             .dropna(subset=["promo_units", "baseline_units"])
         )
 
+    items = per_key(sales_reports(door_sales), ITEM_IN_DOOR, promotions_of, "report_id").groupBy("item_id").agg(*sums)
     return (
-        per_key(sales_reports(door_sales), ITEM_IN_DOOR, promotions_of)
-        .groupBy("item_id")
-        .agg(*sums)
-        .join(_subcategories(catalog), "item_id")
+        sized_join(items, _subcategories(catalog), "item_id", 2 * catalog.count())
         .groupBy("category", "subcategory")
         .agg(*sums)
         .withColumn("lift", over_positive(F.col("promo_units"), F.col("baseline_units")))

@@ -19,6 +19,7 @@ DOOR_JOBS = [
 
 BEST_SELLER_JOBS = [
     "stockout_lost_units",
+    "promo_lift",
 ]
 
 
@@ -97,3 +98,13 @@ def test_a_best_seller_is_dealt_into_bounded_tasks_too(spark, best_seller_dir, c
     assert_same_rows(JOBS[job](spark, best_seller_dir), expected)
     assert expected.num_rows > 0 and sum(task_rows) == 6000
     assert max(task_rows) <= 2 * 400
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_sized_join_gives_the_rows_of_a_plain_one_in_bounded_tasks(spark, configure, monkeypatch, how):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 400)
+    left, right = spark.range(3000), spark.range(500, 3500).withColumn("twice", 2 * F.col("id"))
+    joined = joins.sized_join(left, right, "id", 6000, how)
+    assert_same_rows(joined, left.join(right, "id", how))
+    assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) <= 400
