@@ -19,7 +19,7 @@ from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debutcast.functions.term_counts import TermCounts, portions
+from debutcast.functions.term_counts import TermCounts
 from debutcast.functions.text import has_tokens
 from debutcast.functions.vectors import as_lists, as_matrix, unit_length, vector_sum
 from debutcast.operators.term_vectors import Vocabulary, known_terms, term_statistics
@@ -55,21 +55,16 @@ class TextModel:
         """
         common, dimensions = self.vocabulary.common, self.dimensions
 
-        def embedded(batch: pa.RecordBatch) -> pa.Array:
-            found, row, term, weight = _weighted_entries(
-                *known_terms(batch["description"], batch["rare"], common.value)
-            )
+        def embedded(batch: pa.RecordBatch, rare: pa.Table) -> pa.Table:
+            found, row, term, weight = _weighted_entries(*known_terms(batch["description"], rare, common.value))
             axes = as_matrix(found["vector"], dimensions).T
             sums = [np.bincount(row, weight * axis[term], batch.num_rows) for axis in axes]
-            return as_lists(unit_length(np.stack(sums, axis=1)))
+            return pa.table(batch).append_column("embedding", as_lists(unit_length(np.stack(sums, axis=1))))
 
-        @F.arrow_udf("array<double>")
-        def embedding(texts: pa.Array, rare: pa.Array) -> pa.Array:
-            batch = pa.record_batch({"description": texts, "rare": rare})
-            return pa.concat_arrays([embedded(portion) for portion in portions([batch])])
-
-        vector = F.when(has_tokens("description"), embedding("description", "rare"))
-        return self.vocabulary.with_rare_terms(products).withColumn("embedding", vector).drop("description", "rare")
+        texts = products.drop("embedding")
+        schema = texts.withColumn("embedding", F.lit(None).cast("array<double>")).schema
+        vector = F.when(has_tokens("description"), F.col("embedding"))
+        return self.vocabulary.map_texts(texts, embedded, schema).withColumn("embedding", vector).drop("description")
 
 
 def learn_terms(products: DataFrame, dimensions: int = DIMENSIONS, passes: int = 1) -> DataFrame:
@@ -89,19 +84,16 @@ def _times_cooccurrence(vocabulary: Vocabulary, products: DataFrame, dimensions:
     """Multiply the terms' vectors, pseudo-random ones if they have none yet, by their co-occurrence matrix."""
     common = vocabulary.common
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            found, row, term, weight = _weighted_entries(
-                *known_terms(batch["description"], batch["rare"], common.value)
-            )
-            vectors = _vectors_so_far(found, dimensions)
-            sums = [np.bincount(term, weight * np.bincount(row, weight * axis[term])[row]) for axis in vectors.T]
-            summed = as_lists(np.stack(sums, axis=1, dtype=np.float64))
-            yield from found.select(["term", "document_frequency", "idf"]).append_column("vector", summed).to_batches()
+    def partial_sums(batch: pa.RecordBatch, rare: pa.Table) -> pa.Table:
+        found, row, term, weight = _weighted_entries(*known_terms(batch["description"], rare, common.value))
+        vectors = _vectors_so_far(found, dimensions)
+        sums = [np.bincount(term, weight * np.bincount(row, weight * axis[term])[row]) for axis in vectors.T]
+        summed = as_lists(np.stack(sums, axis=1, dtype=np.float64))
+        return found.select(["term", "document_frequency", "idf"]).append_column("vector", summed)
 
+    schema = "term string, document_frequency bigint, idf double, vector array<double>"
     return (
-        vocabulary.with_rare_terms(products.select("description"))
-        .mapInArrow(partial_sums, "term string, document_frequency bigint, idf double, vector array<double>")
+        vocabulary.map_texts(products.select("description"), partial_sums, schema)
         .groupBy("term", "document_frequency", "idf")
         .agg(vector_sum("vector", dimensions).alias("vector"))
     )

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from debutcast.functions.key_filter import possibly_among
 from debutcast.functions.text import has_tokens
 from debutcast.models.text_model import TextModel, learn_terms
 from debutcast.operators.analog_search import COSINE_DECIMALS, as_matches
@@ -39,7 +40,7 @@ class DescriptionIndex:
         if self.exists():
             raise FileExistsError(f"there is an index at {self._entries.path} already")
         self._terms.overwrite(learn_terms(catalog))
-        vectors = materialize(self._encoded(catalog.select("product_id", "title", "description")))
+        vectors = materialize(self._encoded(catalog.select("product_id", "title", "description")), "zstd")
         index = VectorIndex.build(vectors.withColumnRenamed("product_id", "candidate_id"))
         save_centres(self._cells, index.centres)
         self._entries.overwrite(index.members.withColumnRenamed("candidate_id", "product_id"))
@@ -49,7 +50,7 @@ class DescriptionIndex:
 
         def to_entries(upserts: DataFrame) -> DataFrame:
             products, same_text = upserts.select("product_id", "title", "description"), ["product_id", "description"]
-            stored = materialize(self._entries.read(only=products.select("product_id")).drop("title"))
+            stored = materialize(possibly_among(self.entries(), products.select("product_id")).drop("title"))
             # Encoding and placing in one stage would keep two Python workers alive for every task.
             encoded = materialize(self._encoded(products.join(stored, same_text, "left_anti")))
             return products.join(stored, same_text).unionByName(placed(encoded, load_centres(self._cells)))
@@ -76,9 +77,9 @@ class DescriptionIndex:
         products = entries.select(
             F.col("candidate_id").alias(MATCH), "title", "description", F.col("vector").alias("matched_embedding")
         )
-        described = lookup(
-            lookup(materialize(as_matches(found)), products, MATCH), queries.toDF(QUERY, "query_embedding"), QUERY
-        )
+        pairs = materialize(as_matches(found))
+        matched = possibly_among(products, pairs.select(MATCH))
+        described = lookup(lookup(pairs, matched, MATCH), queries.toDF(QUERY, "query_embedding"), QUERY)
         return described.select(
             QUERY, "match_rank", MATCH, "title", "description", "match_score", "query_embedding", "matched_embedding"
         )

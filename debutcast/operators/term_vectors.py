@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,17 +12,27 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from debutcast.functions.measures import total
 from debutcast.functions.term_counts import TermCounts, count_terms, portions
 from debutcast.functions.text import has_tokens
 from debutcast.operators.joins import lookup
 from debutcast.operators.ordering import most_frequent
+from debutcast.session import materialize
 
 # The most frequent terms are broadcast, at most this many of at most this length: under 16 MB.
 # All others are joined, so neither bound changes a result.
 COMMON_TERMS = 1 << 18
 COMMON_TERM_LENGTH = 40
 
+# Texts meet the rows of their rare terms in shards of about this many bytes, and a task takes about this many shards.
+SHARD_BYTES = 1 << 20
+SHARDS_PER_TASK = 32
+
+# Makes result rows from a portion of texts and the vocabulary's rows of their rare terms.
+TextMap = Callable[[pa.RecordBatch, pa.Table], pa.Table]
+
 
 def term_statistics(products: DataFrame) -> DataFrame:
     """Per term: its ``document_frequency`` among the ``documents`` with any term, and its ``idf``.
@@ -46,11 +56,11 @@ def term_statistics(products: DataFrame) -> DataFrame:
     )
 
 
-def known_terms(texts: pa.Array, rare: pa.Array, common: pa.Table) -> tuple[TermCounts, pa.Table]:
+def known_terms(texts: pa.Array, rare: pa.Table, common: pa.Table) -> tuple[TermCounts, pa.Table]:
     """In a task: the texts' terms, and for each its row of the vocabulary, all null if it has none."""
     counted = count_terms(texts)
     needed = common.filter(pc.is_in(common["term"], counted.terms))
-    known = pa.concat_tables([needed, pa.Table.from_struct_array(rare.flatten())], promote_options="default")
+    known = pa.concat_tables([needed, rare], promote_options="default")
     return counted, known.take(pc.index_in(counted.terms, known["term"]))
 
 
@@ -108,7 +118,8 @@ class Vocabulary:
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                counted, found = known_terms(batch["description"], batch["rare"], common.value)
+                rare = pa.Table.from_struct_array(batch["rare"].flatten())
+                counted, found = known_terms(batch["description"], rare, common.value)
                 term_id, idf = (found[name].fill_null(0).to_numpy()[counted.term] for name in ("term_id", "idf"))
                 raw = counted.count * idf
                 lengths = np.sqrt(np.bincount(counted.row, raw * raw))
@@ -126,10 +137,8 @@ class Vocabulary:
 
         def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in portions(batches):
-                counted, shared = count_terms(batch["description"]), common.value["term"]
-                missed = counted.numbers_among(shared.filter(pc.is_in(shared, counted.terms))) < 0
-                owners, terms = batch["_text"].take(counted.row[missed]), counted.terms.take(counted.term[missed])
-                yield pa.record_batch({"_text": owners, "term": terms})
+                rows, terms = _uncommon_terms(batch["description"], common.value)
+                yield pa.record_batch({"_text": batch["_text"].take(rows), "term": terms})
 
         keyed = texts.withColumn("_text", F.unhex(F.sha2("description", 256)))
         wanted = keyed.select("_text", "description").mapInArrow(uncommon, "_text binary, term string").distinct()
@@ -139,3 +148,63 @@ class Vocabulary:
             .agg(F.collect_list(F.struct(*self.statistics.columns)).alias("rare"))
         )
         return lookup(keyed, rare, "_text", "left").withColumn("rare", F.coalesce("rare", nothing)).drop("_text")
+
+    def map_texts(self, texts: DataFrame, to_rows: TextMap, schema: StructType | str) -> DataFrame:
+        """The rows that ``to_rows`` makes of each portion of the texts.
+
+        This is for work that takes or makes a whole vector per term. ``with_rare_terms`` would copy it for
+        every text; here texts that share a rare term mostly share a shard, which receives the term once.
+        """
+        common = self.common
+
+        def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in portions(batches):
+                yield from to_rows(batch, common.value.schema.empty_table()).to_batches()
+
+        def mapped_shard(shard: pa.Table, rare: pa.Table) -> pa.Table:
+            batches, terms = shard.drop_columns("_shard").to_batches(), rare.drop_columns("_reader")
+            return pa.concat_tables(to_rows(batch, terms) for batch in portions(batches))
+
+        if self.is_all_common:
+            return texts.mapInArrow(mapped, schema)
+        sharded, tasks = self._sharded(texts)
+        wanted = sharded.select(F.col("_shard").alias("_reader"), F.explode("_rare").alias("term")).distinct()
+        rare = lookup(wanted, self.statistics, "term").repartition(tasks, "_reader").groupBy("_reader")
+        shards = sharded.select(*texts.columns, "_shard").repartition(tasks, "_shard").groupBy("_shard")
+        return shards.cogroup(rare).applyInArrow(mapped_shard, schema)
+
+    def _sharded(self, texts: DataFrame) -> tuple[DataFrame, int]:
+        """The texts with their ``_rare`` terms and ``_shard``, and the number of tasks for them.
+
+        A text follows its rare term of the smallest hash. Texts without one, and those that would
+        overfill a shard together, are dealt out evenly.
+        """
+        common, cores = self.common, texts.sparkSession.sparkContext.defaultParallelism
+
+        @F.arrow_udf("array<string>")
+        def uncommon(descriptions: pa.Array) -> pa.Array:
+            lists = []
+            for batch in portions([pa.record_batch({"description": descriptions})]):
+                rows, terms = _uncommon_terms(batch["description"], common.value)
+                offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+                lists.append(pa.ListArray.from_arrays(offsets, terms))
+            return pa.concat_arrays(lists)
+
+        # Even a row without text takes room.
+        size = F.greatest(F.octet_length("description"), F.lit(64))
+        marks = {"_rare": uncommon("description"), "_row": F.monotonically_increasing_id(), "_bytes": size}
+        anchor = F.coalesce(F.array_min(F.transform("_rare", lambda term: F.xxhash64(term))), "_row")
+        listed = materialize(texts.withColumns(marks).withColumn("_anchor", anchor), "zstd")
+        anchors = listed.groupBy("_anchor").agg(F.sum("_bytes").alias("_crowd"))
+        crowded = materialize(anchors.where(F.col("_crowd") > SHARD_BYTES))
+        shards = listed.agg(total("_bytes")).first()[0] // SHARD_BYTES + 1
+        place = F.when(F.col("_crowd").isNull(), F.col("_anchor")).otherwise(F.col("_row"))
+        sharded = lookup(listed, crowded, "_anchor", "left").withColumn("_shard", F.pmod(F.xxhash64(place), shards))
+        return sharded, max(shards // SHARDS_PER_TASK + 1, min(shards, cores))
+
+
+def _uncommon_terms(texts: pa.Array, common: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    """In a task: the row and the term of each of the texts' entries that is not ``common``, ordered by row."""
+    counted, shared = count_terms(texts), common["term"]
+    missed = counted.numbers_among(shared.filter(pc.is_in(shared, counted.terms))) < 0
+    return counted.row[missed], counted.terms.take(counted.term[missed])
