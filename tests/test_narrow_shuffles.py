@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from debutcast.functions import key_filter
 from debutcast.models.text_model import TextModel, learn_terms
-from debutcast.operators import term_vectors
+from debutcast.operators import copies, matches, term_vectors
 from debutcast.session import materialize
 from debutcast.sources import tables
 from tests.helpers import assert_same_rows, tuples
@@ -66,3 +66,23 @@ def test_a_read_joins_only_the_rows_that_merges_have_touched(spark, tmp_path, mo
     joined = rows_passed(tables.Table, "_newest", 1)
     assert_same_rows(tables.Table(spark, str(tmp_path)).read(), rows.where("value >= 20").union(changed))
     assert 0 < max(joined) < 50
+
+
+def test_only_matched_products_bring_their_texts_to_the_join(spark, rows_passed):
+    name, text = F.col("id").cast("string"), F.concat(F.lit("sock "), "id").alias("description")
+    catalog = spark.range(2000).select(name.alias("product_id"), name.alias("title"), text)
+    new_products = spark.range(1).select(name.alias("new_product_id"), text)
+    found = spark.range(3).select(F.lit("0").alias(matches.QUERY), name.alias(matches.MATCH))
+    joined = rows_passed(matches, "lookup", 1)
+    scored = matches.with_similarity(found, new_products, catalog)
+    assert tuples(scored) == [("0", "0", 1.0), ("0", "1", 1 / 3), ("0", "2", 1 / 3)]
+    assert 0 < max(joined) < 10
+
+
+def test_only_vectors_with_many_copies_are_ranked(spark, rows_passed):
+    vector = F.array(F.greatest(F.floor(F.col("id") / 2), F.lit(9))).alias("vector")
+    candidates = spark.range(2000).select(F.col("id").alias("candidate_id"), vector)
+    expected = copies.first_copies(candidates, 3, "vector")
+    ranked = rows_passed(copies, "first_copies", 0)
+    assert_same_rows(copies.stored_first_copies(candidates, 3, "vector"), expected)
+    assert 20 <= max(ranked) < 30
