@@ -63,9 +63,9 @@ def weekly_curves(door_sales: DataFrame, items: DataFrame, weeks: int) -> DataFr
 def first_months(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each item's six earliest months with reports; a week counts in the month of its Monday."""
     titles = catalog.select(F.col("product_id").alias("item_id"), "title")
+    months = _first_buckets(door_sales, F.trunc("week", "month"))
     return (
-        _first_buckets(door_sales, F.trunc("week", "month"))
-        .join(titles, "item_id", "left")
+        sized_join(months, titles, "item_id", (HORIZON + 1) * catalog.count(), "left")
         .withColumnsRenamed({"bucket": "month_start", "units": "units_actual_month"})
         .select("item_id", "title", "month_start", "units_actual_month", "promo_weeks", "oos_weeks")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from debutcast.jobs import JOBS
 from debutcast.operators import door_sales, joins
+from debutcast.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, deliver, tuples
 
 DOOR_JOBS = [
@@ -108,3 +109,14 @@ def test_a_sized_join_gives_the_rows_of_a_plain_one_in_bounded_tasks(spark, conf
     joined = joins.sized_join(left, right, "id", 6000, how)
     assert_same_rows(joined, left.join(right, "id", how))
     assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) <= 400
+
+
+def test_months_get_their_titles_in_bounded_tasks(spark, best_seller_dir, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inputs = [Warehouse(spark, best_seller_dir).read(name) for name in ("weekly_door_sales", "product_catalog")]
+    expected = door_sales.first_months(*inputs).toArrow()
+    for name, value in {"ROWS_PER_TASK": 200, "SAMPLED_SHARE": 0.5, "FREQUENT_ROWS": 20}.items():
+        monkeypatch.setattr(joins, name, value)
+    months = door_sales.first_months(*inputs).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(months.drop_columns("task"), expected)
+    assert max(months["task"].value_counts().field("counts").to_pylist()) <= 200 < expected.num_rows / 2
