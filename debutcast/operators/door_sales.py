@@ -53,7 +53,7 @@ def weekly_curves(door_sales: DataFrame, items: DataFrame, weeks: int) -> DataFr
 
     summed = F.aggregate("units", F.lit(0).cast("bigint"), lambda so_far, units: so_far + or_zero(units))
     return (
-        per_key(sales_reports(door_sales), ITEM, curves_of)
+        per_key(sales_reports(door_sales), ITEM, curves_of, "report_id")
         .withColumn("total", summed)
         .where((F.col("last_step") - F.col("first_step") >= weeks - 1) & (F.col("total") > 0))
         .withColumn("units", F.transform("units", or_zero))
@@ -95,7 +95,9 @@ def door_rate_quantiles(door_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     launches = sales_reports(door_sales).groupBy("item_id").agg(F.min("week").alias("first_week"))
     items = materialize(launches.join(_subcategories(catalog), "item_id"))
     groups = ["category", "subcategory", "week_no"]
-    door_weeks = per_key(sales_reports(door_sales), ITEM, lambda reports: _door_weeks(reports).join(items, "item_id"))
+    door_weeks = per_key(
+        sales_reports(door_sales), ITEM, lambda reports: _door_weeks(reports).join(items, "item_id"), "report_id"
+    )
     observations = door_weeks.withColumn("week_no", (F.datediff("week", "first_week") / 7).cast("int"))
     quantiles = [
         value_at("units", F.ceil(F.col("group_size") * level / 100) - 1).alias(f"units_p{level}")
@@ -190,7 +192,7 @@ def _first_buckets(door_sales: DataFrame, bucket: Column) -> DataFrame:
             .where(F.col("position") <= HORIZON)
         )
 
-    return per_key(sales_reports(door_sales), ITEM, buckets_of)
+    return per_key(sales_reports(door_sales), ITEM, buckets_of, "report_id")
 
 
 def _subcategories(catalog: DataFrame) -> DataFrame:
