@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from debutcast.functions import key_filter
 from debutcast.models.text_model import TextModel, learn_terms
-from debutcast.operators import copies, matches, term_vectors
+from debutcast.operators import copies, matches, signatures, term_vectors
 from debutcast.session import materialize
 from debutcast.sources import tables
-from tests.helpers import assert_same_rows, tuples
+from debutcast.sources.warehouse import Warehouse
+from tests.helpers import assert_same_rows, deliver, launch, match, tuples
 
 
 @pytest.fixture
@@ -86,3 +87,12 @@ def test_only_vectors_with_many_copies_are_ranked(spark, rows_passed):
     ranked = rows_passed(copies, "first_copies", 0)
     assert_same_rows(copies.stored_first_copies(candidates, 3, "vector"), expected)
     assert 20 <= max(ranked) < 30
+
+
+def test_only_the_sales_of_matched_items_are_made_into_curves(spark, tmp_path, rows_passed):
+    sales = [row for number in range(300) for row in launch(f"P{number}", 2025, 1, [number] * 6)]
+    inputs = Warehouse(spark, deliver(tmp_path, monthly_actuals=sales, analog_matches=[match("N", "P7", 0.5)]))
+    grouped = rows_passed(signatures, "monthly_curves", 0)
+    found = signatures.monthly_signatures(inputs.read("analog_matches"), inputs.read("monthly_actuals"))
+    assert tuples(found, "normalized_month", "scale_units") == [(month, 42.0) for month in range(6)]
+    assert 6 <= max(grouped) < 30
