@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,11 +40,11 @@ def create_blend_ratios(
     an index, it stores ``catalog_index`` or uses the stored one.
     """
     inputs, outputs = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
+    indexer = analog_search.catalog_indexer(inputs, outputs, matches, dimensions)
     new_products, catalog, vectors = _products_and_vectors(inputs, dimensions)
 
     def store_ratios() -> DataFrame:
-        index = partial(analog_search.stored_catalog_index, inputs, outputs, matches, dimensions)
-        found = analog_search.nearest_products(new_products, catalog, vectors, matches, recall, index)
+        found = analog_search.nearest_products(new_products, catalog, vectors, matches, recall, indexer)
         return outputs.write("lookup_blend_ratios", blend_lookup(found, new_products, catalog))
 
     ratios, _ = side_by_side(spark, store_ratios, lambda: outputs.write("new_products", new_products))

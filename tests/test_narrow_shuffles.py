@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from debutcast.functions import key_filter
 from debutcast.models.text_model import TextModel, learn_terms
-from debutcast.operators import copies, matches, signatures, term_vectors
+from debutcast.operators import analog_search, copies, matches, signatures, term_vectors, vector_index
+from debutcast.plans.matching import create_blend_ratios
 from debutcast.session import materialize
 from debutcast.sources import tables
 from debutcast.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, deliver, launch, match, tuples
+from tests.helpers import STATEMENTS, assert_same_rows, deliver, launch, match, run_sql, tuples
 
 
 @pytest.fixture
@@ -96,3 +97,10 @@ def test_only_the_sales_of_matched_items_are_made_into_curves(spark, tmp_path, r
     found = signatures.monthly_signatures(inputs.read("analog_matches"), inputs.read("monthly_actuals"))
     assert tuples(found, "normalized_month", "scale_units") == [(month, 42.0) for month in range(6)]
     assert 6 <= max(grouped) < 30
+
+
+def test_the_index_is_built_from_the_vectors_that_the_search_has_stored(spark, awkward_dir, monkeypatch, rows_passed):
+    monkeypatch.setattr(vector_index, "PAIRS_WORTH_AN_INDEX", float("-inf"))
+    joins = rows_passed(analog_search, "candidate_vectors", 0)
+    assert_same_rows(create_blend_ratios(spark, awkward_dir), run_sql(STATEMENTS["create_blend_ratios"], awkward_dir))
+    assert len(joins) == 1
