@@ -8,23 +8,26 @@ class and then the token within it (Mikolov et al., 2011), both as corrections t
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
-from debutcast.llm.batches import is_first_of_run, offsets_of, owners, ranges, runs
+from debutcast.llm.batches import is_first_of_run, offsets_of, owners, ranges
 from debutcast.llm.optimizer import Weights
 
 # Logits are kept within what single precision can add up.
 LARGEST_EXPONENT = 40
 
-# The windows that pass the attention layer at a time, the logits of one matrix product, and those held at a time.
+# The windows that pass the attention layer at a time, and the logits of one matrix product.
 WINDOWS_AT_ONCE = 64
-LOGITS_PER_PRODUCT, LOGITS_AT_ONCE = 1 << 15, 1 << 17
+LOGITS_PER_PRODUCT = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,47 @@ class TokenClasses:
             np.add.reduceat(frequency, bounds[:-1]).astype(np.float32),
         )
 
+    @cached_property
+    def options(self) -> _Options:
+        """What the tokens of each class choose from: all classes, and then the entries of their own."""
+        count = len(self.class_frequency)
+        lists = [np.r_[:count, count + low : count + high] for low, high in pairwise(self.bounds)]
+        rows, bounds = np.concatenate(lists), offsets_of(count + np.diff(self.bounds)).tolist()
+        return _Options(
+            rows,
+            np.log(np.append(self.class_frequency, self.frequency), dtype=np.float64),
+            np.stack([rows < count, rows >= count]).astype(np.float32),
+            [slice(*pair) for pair in pairwise(bounds)],
+            ranges(count, np.diff(self.bounds)),
+        )
+
+
+class _Options(NamedTuple):
+    """The options of one class after another, as ``rows`` of all classes followed by all entries.
+
+    Those have a ``log_prior``, and ``levels`` marks the options of either softmax. A class has one of
+    the ``lists`` of options, and an entry has a ``place`` in that of its class.
+    """
+
+    rows: np.ndarray
+    log_prior: np.ndarray
+    levels: np.ndarray
+    lists: list[slice]
+    place: np.ndarray
+
+
+class _Exponential(NamedTuple):
+    """``exp(x)`` is ``power(scale * x)``."""
+
+    power: np.ufunc
+    scale: float
+
+    @classmethod
+    def fastest(cls) -> _Exponential:
+        """Powers of two take half the time where numpy has vector code for them, and far more elsewhere."""
+        target = opt_func_info("^exp2$").get("exp2", {}).get("ff", {}).get("current", "baseline")
+        return cls(np.exp, 1.0) if target.startswith("baseline") else cls(np.exp2, 1 / math.log(2))
+
 
 class Windows(NamedTuple):
     """Windows over the tokens of consecutive documents.
@@ -93,72 +137,85 @@ class Windows(NamedTuple):
 
 
 class _Activations(NamedTuple):
-    """What the attention layer computed for some windows; ``attention`` is not yet divided by its ``totals``."""
+    """What the attention layer computed for some windows.
+
+    ``attention`` and ``attended`` are not yet divided by the ``totals``; ``mixed``, their share in ``hidden``, is.
+    """
 
     embedded: np.ndarray
     keys: np.ndarray
-    queries: np.ndarray
     attention: np.ndarray
     totals: np.ndarray
     attended: np.ndarray
+    mixed: np.ndarray
     hidden: np.ndarray
 
 
 class _Layer:
     """Masked attention and the hidden layer on top, for the positions of ``inputs`` that have a row in ``mask``.
 
-    What depends on a token alone is computed once for each distinct entry of the batch, in both directions.
+    What depends on a token alone is computed once for each distinct entry of the batch.
     """
 
-    def __init__(self, weights: Weights, inputs: np.ndarray, mask: np.ndarray):
-        self._weights, self._mask, self._asking = weights, mask, np.s_[:, -len(mask) :]
+    def __init__(self, weights: Weights, inputs: np.ndarray, mask: np.ndarray, exponential: _Exponential):
+        self._weights, self._mask, self._power = weights, mask, exponential.power
+        self._largest = LARGEST_EXPONENT * exponential.scale
         uses = np.bincount(inputs.ravel())
         self._entries = np.flatnonzero(uses)
         self._uses, self._inputs = uses[self._entries], (np.cumsum(uses > 0) - 1).take(inputs)
+        self._asking = np.ascontiguousarray(self._inputs[:, -len(mask) :])
         self._embedded = weights["embedding"].take(self._entries, axis=0)
         self._queries, self._own = self._embedded @ weights["query"], self._embedded @ weights["own"]
-        self.width = self._embedded.shape[1]
+        self._scaled_queries, self.width = self._queries * exponential.scale, self._embedded.shape[1]
         self._per_position, self._per_feature = np.ones(mask.shape[1], mask.dtype), np.ones(self.width, mask.dtype)
 
     def forward(self, part: slice, hidden: np.ndarray) -> _Activations:
         """Fill this ``part`` of the windows' ``hidden`` values."""
-        embedded, asking = self._embedded.take(self._inputs[part], axis=0), self._inputs[part][self._asking]
-        queries, keys = self._queries.take(asking, axis=0), np.ascontiguousarray(embedded.mT)
-        attention = queries @ keys
+        embedded, asking = self._embedded.take(self._inputs[part], axis=0), self._asking[part]
+        # On the way back, a last feature of -1 lets the product with the keys subtract a number from each row.
+        keys = np.empty((len(embedded), self.width + 1, embedded.shape[1]), embedded.dtype)
+        keys[:, :-1], keys[:, -1] = embedded.mT, -1
+        attention = self._scaled_queries.take(asking, axis=0) @ keys[:, :-1]
         if self._may_overflow:
-            attention.clip(-LARGEST_EXPONENT, LARGEST_EXPONENT, out=attention)
-        np.exp(attention, out=attention)
+            attention.clip(-self._largest, self._largest, out=attention)
+        self._power(attention, out=attention)
         attention *= self._mask
-        totals, attended = _projected(attention, self._per_position), attention @ embedded
-        attended /= totals
-        summed = _projected(attended, self._weights["attended"])
-        summed += self._own.take(asking, axis=0)
-        return _Activations(embedded, keys, queries, attention, totals, attended, np.tanh(summed, out=hidden[part]))
+        totals, attended = self._for_each_feature(_by_token(attention) @ self._per_position), attention @ embedded
+        mixed = _by_token(attended) @ self._weights["attended"]
+        mixed /= totals
+        summed = self._own.take(asking.ravel(), axis=0)
+        summed += mixed
+        states = np.tanh(summed, out=_by_token(hidden[part]))
+        return _Activations(embedded, keys, attention, totals, attended, mixed, states)
 
     def backward(self, passes: Iterable[tuple[slice, _Activations]], to_hidden: np.ndarray, gradient: Weights) -> None:
-        """Fill the layer's part of a cleared ``gradient`` from all forward passes; ``to_hidden`` is used up."""
-        to_embedded, to_queries = np.empty((*self._inputs.shape, self.width), to_hidden.dtype), np.empty_like(to_hidden)
-        to_mask = np.zeros_like(self._mask)
+        """Fill the layer's part of a cleared ``gradient``; the forward passes and ``to_hidden`` are used up."""
+        to_embedded, to_mask = np.empty((*self._inputs.shape, self.width), to_hidden.dtype), np.zeros_like(self._mask)
+        back = {name: np.ascontiguousarray(self._weights[name].T) for name in ("attended", "own", "query")}
+        asking = np.s_[:, -len(to_mask) :]
         for part, seen in passes:
-            to_summed = to_hidden[part]
-            to_summed *= 1 - np.square(seen.hidden)
-            gradient["attended"][:] += _by_token(seen.attended).T @ _by_token(to_summed)
-            to_attended = _projected(to_summed, self._weights["attended"].T)
-            to_attended /= seen.totals
-            np.matmul(seen.attention.mT, to_attended, out=to_embedded[part])
+            to_summed, slope = _by_token(to_hidden[part]), np.square(seen.hidden, out=seen.hidden)
+            to_summed *= np.subtract(1, slope, out=slope)
+            to_mixed = np.divide(to_summed, seen.totals, out=slope)
+            gradient["attended"][:] += _by_token(seen.attended).T @ to_mixed
+            to_attended = np.empty((*seen.attended.shape[:2], self.width + 1), to_hidden.dtype)
+            np.matmul(to_mixed, back["attended"], out=_by_token(to_attended)[:, :-1])
+            _by_token(to_attended)[:, -1] = np.multiply(to_mixed, seen.mixed, out=to_mixed) @ self._per_feature
             to_logits = to_attended @ seen.keys
-            to_logits -= _projected(np.multiply(to_attended, seen.attended, out=to_attended), self._per_feature)
             to_logits *= seen.attention
             to_mask += to_logits.sum(axis=0)
-            to_embedded[part] += to_logits.mT @ seen.queries
-            np.matmul(to_logits, seen.embedded, out=to_queries[part])
+            to_inputs = np.matmul(seen.attention.mT, to_attended[..., :-1], out=to_embedded[part])
+            to_inputs += to_logits.mT @ self._queries.take(self._asking[part], axis=0)
+            for name, pull in (("own", to_summed), ("query", _by_token(to_logits @ seen.embedded))):
+                gradient[name][:] += _by_token(seen.embedded[asking]).T @ pull
+                to_inputs[asking] += (pull @ back[name]).reshape(seen.attended.shape)
 
         gradient["recency"][:] = np.bincount(abs(_distances(*to_mask.shape)).ravel(), to_mask.ravel())
-        to_embedded, to_own, to_queries = self._per_entry(to_embedded, to_hidden, to_queries)
-        for name, pull in (("own", to_own), ("query", to_queries)):
-            gradient[name][:] = self._embedded.T @ pull
-            to_embedded += pull @ self._weights[name].T
-        gradient["embedding"][self._entries] = to_embedded
+        gradient["embedding"][self._entries] = self._per_entry(to_embedded)
+
+    def _for_each_feature(self, values: np.ndarray) -> np.ndarray:
+        """Each token's value in all its features; an outer product is faster than broadcasting over short rows."""
+        return np.dot(values[:, None], self._per_feature[None])
 
     @cached_property
     def _may_overflow(self) -> bool:
@@ -166,14 +223,14 @@ class _Layer:
         query, key = ((np.square(vectors) @ self._per_feature).max() for vectors in (self._queries, self._embedded))
         return query * key > LARGEST_EXPONENT**2
 
-    def _per_entry(self, *pulls: np.ndarray) -> Iterator[np.ndarray]:
-        """Each array of vectors for the windows' last positions, summed by the entry at that position."""
+    def _per_entry(self, pull: np.ndarray) -> np.ndarray:
+        """The vectors of all positions, summed by the entry at that position."""
         # Narrow integers sort in linear time.
         order = np.argsort(self._inputs.astype(np.min_scalar_type(len(self._entries))), axis=None, kind="stable")
-        for pull in pulls:
-            if skipped := self._inputs.shape[1] - pull.shape[1]:
-                pull = np.pad(pull, ((0, 0), (skipped, 0), (0, 0)))
-            yield np.add.reduceat(_by_token(pull).take(order, axis=0), offsets_of(self._uses)[:-1])
+        # ``reduceat`` walks one column at a time, and a complex column holds two features.
+        column_type = pull.dtype if self.width % 2 else np.result_type(pull, np.complex64)
+        ordered = _by_token(pull).take(order, axis=0).view(column_type)
+        return np.add.reduceat(ordered, offsets_of(self._uses)[:-1]).view(pull.dtype)
 
 
 @dataclass(frozen=True)
@@ -209,7 +266,7 @@ class AttentionModel:
         context, skipped = inputs.shape[1], counted.any(axis=0).argmax()
         distance = _distances(context - skipped, context)
         mask = np.exp(self.weights["recency"])[distance] * (distance >= 0)
-        layer = _Layer(self.weights, inputs, mask)
+        layer = _Layer(self.weights, inputs, mask, self._exponential)
         hidden = np.empty((len(inputs), len(mask), layer.width), mask.dtype)
         parts = [slice(start, start + WINDOWS_AT_ONCE) for start in range(0, len(inputs), WINDOWS_AT_ONCE)]
         # Activations are kept only if the way back needs them.
@@ -219,6 +276,7 @@ class AttentionModel:
         scores[:, skipped:], to_hidden = self._predict(hidden, targets[:, skipped:], counted[:, skipped:], gradient)
         if gradient is not None:
             layer.backward(kept, to_hidden, gradient)
+            gradient.flat[:] /= int(np.count_nonzero(counted))
         return scores
 
     def limit_logits(self) -> None:
@@ -227,99 +285,80 @@ class AttentionModel:
             bound = LARGEST_EXPONENT / self.weights[name].shape[1]
             self.weights[name].clip(-bound, bound, out=self.weights[name])
 
+    @cached_property
+    def _exponential(self) -> _Exponential:
+        return _Exponential.fastest()
+
     def _predict(
         self, hidden: np.ndarray, targets: np.ndarray, counted: np.ndarray, gradient: Weights | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log probabilities and the gradient of ``hidden``. Tokens of one class are handled together."""
-        classes, learns, class_count = self.classes, gradient is not None, len(self.classes.class_frequency)
-        sort_key = np.where(counted, classes.class_of.take(targets), class_count).ravel()
+        class_count = len(self.classes.class_frequency)
+        sort_key = np.where(counted, self.classes.class_of.take(targets), class_count).ravel()
         order = np.argsort(sort_key, kind="stable")
         cuts = np.searchsorted(sort_key, np.arange(class_count + 1, dtype=sort_key.dtype), sorter=order).tolist()
-        rows = order[: cuts[-1]]
-        states, entry = hidden.reshape(len(order), -1).take(rows, axis=0), targets.take(rows)
-
-        own_class, bounds = sort_key.take(rows).astype(np.intp), classes.bounds.tolist()
-        levels = [
-            ("to_class", classes.class_frequency, own_class, _blocks([0, len(rows)], [0, class_count])),
-            ("to_entry", classes.frequency, entry, _blocks(cuts, bounds)),
-        ]
-        probability = np.ones(len(rows))
-        pull = np.zeros((len(order), states.shape[1]), states.dtype) if learns else None
-        for name, prior, answers, blocks in levels:
-            gradients = (gradient[name], pull) if learns else None
-            probability *= _softmax(states, answers, self.weights[name], prior, blocks, gradients)
-
-        scores = np.zeros(targets.shape)
-        scores.ravel()[rows] = np.log(probability) + classes.log_share.take(entry)
-        if not learns:
+        rows, scores = order[: cuts[-1]], np.zeros(targets.shape)
+        scores.ravel()[rows], pull = self._softmaxes(_by_token(hidden), rows, targets.take(rows), cuts, gradient)
+        if gradient is None:
             return scores, None
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
+        back = np.full(len(order), len(rows))
+        back[rows] = np.arange(len(rows))
         return scores, pull.take(back, axis=0).reshape(hidden.shape)
 
+    def _softmaxes(
+        self, hidden: np.ndarray, rows: np.ndarray, entry: np.ndarray, cuts: list[int], gradient: Weights | None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log probability of the ``entry`` after each of these ``rows``, whose classes change at ``cuts``.
 
-def _blocks(token_bounds: list[int], option_bounds: list[int]) -> list[tuple[int, int, int, int]]:
-    """Runs of tokens, each with the run of options that it chooses from, of the size of one matrix product."""
-    blocks = []
-    for first, last, low, high in zip(token_bounds, token_bounds[1:], option_bounds, option_bounds[1:]):
-        step = max(LOGITS_PER_PRODUCT // (high - low), 1)
-        blocks += [(start, min(start + step, last), low, high) for start in range(first, last, step)]
-    return blocks
-
-
-def _softmax(
-    states: np.ndarray,
-    answers: np.ndarray,
-    vectors: np.ndarray,
-    prior: np.ndarray,
-    blocks: list[tuple[int, int, int, int]],
-    gradients: tuple[np.ndarray, np.ndarray] | None,
-) -> np.ndarray:
-    """The probability of each state's answer among the options of its block.
-
-    The logits of many blocks lie in one array, so only the products are made block by block. The cleared
-    gradient of the vectors is filled, and that of the states is added to.
-    """
-    starts, stops, lows, highs = np.array(blocks).T
-    columns, probability = np.ascontiguousarray(vectors.T), np.empty(len(states), states.dtype)
-    weighted = vectors * prior[:, None] if gradients else None
-    for run in runs((stops - starts) * (highs - lows), LOGITS_AT_ONCE):
-        first, sizes = blocks[run.start][0], (stops - starts)[run]
-        tokens, places = slice(first, first + sizes.sum()), offsets_of(np.repeat((highs - lows)[run], sizes))
-        odds, totals, parts = np.empty(places[-1], states.dtype), np.empty(sizes.sum(), states.dtype), []
-        for start, stop, low, high in blocks[run]:
-            matrix = odds[places[start - first] : places[stop - first]].reshape(stop - start, high - low)
-            np.matmul(states[start:stop], columns[:, low:high], out=matrix)
-            parts.append((matrix, slice(start - first, stop - first), slice(low, high)))
-        np.exp(odds, out=odds)
-        for matrix, some, options in parts:
-            np.matmul(matrix, prior[options], out=totals[some])
-        cells = places[:-1] + answers[tokens] - np.repeat(lows[run], sizes)
-        picked, certain = odds.take(cells), totals / prior.take(answers[tokens])
-        probability[tokens] = picked / certain
-
-        if gradients:
-            odds[cells] = picked - certain
-            scale = np.repeat(1 / len(states) / totals, states.shape[1]).reshape(len(totals), -1)
-            scaled, pull = states[tokens] * scale, np.empty_like(scale)
-            for matrix, some, options in parts:
-                gradients[0][options] += matrix.T @ scaled[some]
-                np.matmul(matrix, weighted[options], out=pull[some])
-            gradients[1][tokens] += np.multiply(pull, scale, out=pull)
-    if gradients:
-        gradients[0][:] *= prior[:, None]
-    return probability
+        One product gives the logits of both softmaxes for a block of tokens, and the block is finished while it
+        is in the processor's cache. With a ``gradient``, the rows' own one follows, and then a row of zeros.
+        """
+        options, count, (power, scale) = self.classes.options, len(cuts) - 1, self._exponential
+        # The prior is a last feature of each option, which meets a feature of 1 in each state.
+        vectors = np.empty((len(options.log_prior), hidden.shape[1] + 1), hidden.dtype)
+        np.concatenate([self.weights["to_class"], self.weights["to_entry"]], out=vectors[:, :-1])
+        vectors[:, -1] = options.log_prior
+        vectors = vectors.take(options.rows, axis=0)
+        scaled, places, counting = vectors * scale, options.place.take(entry), np.arange(len(rows))
+        picked, totals = np.empty((2, 2, len(rows)), hidden.dtype)
+        if gradient is not None:
+            to_class, to_entry = gradient["to_class"], gradient["to_entry"]
+            pull = np.empty((len(rows) + 1, hidden.shape[1]), hidden.dtype)
+            pull[-1] = 0
+        for own, tokens, choices in _blocks(cuts, options.lists):
+            states = hidden.take(rows[tokens], axis=0)
+            columns = np.empty((vectors.shape[1], len(states)), hidden.dtype)
+            columns[:-1], columns[-1] = states.T, 1
+            odds = scaled[choices] @ columns
+            sums = np.matmul(options.levels[:, choices], power(odds, out=odds), out=totals[:, tokens])
+            cells = places[tokens] * len(states) + counting[: len(states)]
+            picked[0, tokens], picked[1, tokens] = odds[own], odds.take(cells)
+            if gradient is not None:
+                odds[own] -= sums[0]
+                odds.ravel()[cells] = picked[1, tokens] - sums[1]
+                odds[:count] /= sums[0]
+                odds[count:] /= sums[1]
+                to_vectors = odds @ states
+                to_class += to_vectors[:count]
+                to_entry[self.classes.bounds[own] : self.classes.bounds[own + 1]] += to_vectors[count:]
+                np.matmul(odds.T, vectors[choices, :-1], out=pull[tokens])
+
+        shares = np.divide(picked, totals, dtype=np.float64)
+        return np.log(shares[0] * shares[1]) + self.classes.log_share.take(entry), None if gradient is None else pull
+
+
+def _blocks(token_bounds: list[int], option_lists: list[slice]) -> Iterator[tuple[int, slice, slice]]:
+    """Runs of tokens of the size of one matrix product, each between its class and the options of that."""
+    for own, ((first, last), options) in enumerate(zip(pairwise(token_bounds), option_lists)):
+        step = max(LOGITS_PER_PRODUCT // (options.stop - options.start), 1)
+        for start in range(first, last, step):
+            yield own, slice(start, min(start + step, last)), options
 
 
 def _by_token(windows: np.ndarray) -> np.ndarray:
     return windows.reshape(-1, windows.shape[-1])
 
 
-def _projected(windows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """Every token's vector times a matrix, as one product and not one per window."""
-    return (_by_token(windows) @ np.ascontiguousarray(matrix)).reshape(*windows.shape[:-1], -1)
-
-
 def _distances(asking: int, context: int) -> np.ndarray:
     """How far each of a window's last ``asking`` positions lies after each of its positions."""
     return np.arange(context - asking, context)[:, None] - np.arange(context)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from debutcast.llm.batches import (
     binary_array,
     flat_bytes,
     list_array,
-    offsets_of,
     per_value,
     runs,
     sizes_of,
@@ -34,9 +34,9 @@ from debutcast.llm.batches import (
 from debutcast.llm.documents import document_key, text_of
 from debutcast.llm.optimizer import Adam
 from debutcast.llm.shared_model import SharedModel
-from debutcast.llm.subwords import ENCODED_BYTES, Subwords
+from debutcast.llm.subwords import ENCODED_BYTES, Encoder, Subwords
 from debutcast.llm.word_model import TALLY, LoweredWords, WordModel
-from debutcast.session import materialize, materialize_result
+from debutcast.session import hashing_small_joins, materialize, materialize_result
 
 # The share of the documents and the learning rate of each phase. The first is short, since
 # replicas can only be averaged well once they have learned the same features.
@@ -83,14 +83,15 @@ def attention_scores(
     """
 
     def score() -> DataFrame:
-        baseline, id_count = WordModel(docs.where(is_training)), subwords.size + 1
-        encoded = materialize(_encoded(docs, is_training, subwords, baseline), "zstd")
+        baseline, id_count = WordModel(docs.where(is_training), per_word=[_word_ids(subwords)]), subwords.size + 1
+        encoded = materialize(_encoded(docs, is_training, subwords, baseline))
         model = train(encoded.where("learned"), id_count, settings)
         tokens = (F.length("ids") / _id_type(id_count).itemsize).cast("bigint").alias("n_subwords")
         scored = encoded.select("*", tokens, log10_probability(encoded, model, settings))
         return baseline.scores(scored.drop("learned", "ids"))
 
-    return materialize_result(docs.sparkSession, score)
+    with hashing_small_joins(docs.sparkSession):
+        return materialize_result(docs.sparkSession, score)
 
 
 def train(encoded: DataFrame, id_count: int, settings: ModelSettings) -> AttentionModel:
@@ -127,21 +128,42 @@ def log10_probability(encoded: DataFrame, model: AttentionModel, settings: Model
     return per_value(make_kernel, "double", F.col("ids")).alias("score")
 
 
+def _word_ids(subwords: Subwords) -> Column:
+    """The subword ``ids`` of the column ``word``."""
+    id_type = _id_type(subwords.size + 1)
+
+    def make_kernel() -> Kernel:
+        return partial(_packed_words, subwords.encoder(end_id=subwords.size), id_type)
+
+    return per_value(make_kernel, "binary", F.col("word")).alias("ids")
+
+
+def _packed_words(encoder: Encoder, id_type: np.dtype, words: pa.Array) -> pa.Array:
+    """The packed ids of each word after one space."""
+    ids = encoder.encode_each(pc.binary_join_element_wise("", words.cast(pa.string()), " "))
+    return binary_array(ids.flatten().to_numpy().astype(id_type), ids.offsets.to_numpy())
+
+
 def _encoded(docs: DataFrame, is_training: Column, subwords: Subwords, baseline: WordModel) -> DataFrame:
     """What both models need of each text, from one reading: the baseline's tally, and the packed subword ``ids``.
 
-    They close with the end token, which is the first id past the vocabulary.
+    They close with the end token, which is the first id past the vocabulary. The baseline's common words
+    bring their ids along, so only rare words go through the tokenizer.
     """
-    tally, id_type = baseline.tallier(), _id_type(subwords.size + 1)
+    common, id_type = baseline.common, _id_type(subwords.size + 1)
 
     def make_kernel() -> Kernel:
-        encoder = subwords.encoder(end_id=subwords.size)
+        encoder, end = subwords.encoder(end_id=subwords.size), pa.array([id_type.type(subwords.size).tobytes()])
 
         def kernel(texts: pa.Array) -> pa.Array:
-            words, distinct, number = lowered = LoweredWords.of(texts)
-            ids = encoder.of_words(pc.binary_join_element_wise("", distinct, " "), number, offsets_of(words.per_text))
-            packed = binary_array(ids.flatten().to_numpy().astype(id_type), ids.offsets.to_numpy())
-            return struct_array(ids=packed, tally=tally(lowered))
+            lowered = LoweredWords.of(texts, common.value)
+            known, offsets = lowered.common["ids"].cast(pa.binary()), lowered.offsets
+            is_rare = known.is_null().combine_chunks()
+            rare = _packed_words(encoder, id_type, lowered.distinct.filter(is_rare))
+            spelled = pa.concat_arrays([pc.replace_with_mask(known.combine_chunks(), is_rare, rare), end])
+            data, bounds = flat_bytes(spelled.take(np.insert(lowered.number, offsets[1:], len(known))))
+            packed = binary_array(data, bounds[offsets + np.arange(len(offsets))])
+            return struct_array(ids=packed, tally=lowered.tally())
 
         return kernel
 
@@ -213,7 +235,7 @@ def _id_counts(encoded: DataFrame, id_count: int) -> np.ndarray:
 def _entries(model: AttentionModel, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The model's entries for some documents' packed ids, and the documents' lengths."""
     (data, offsets), kind = flat_bytes(ids), _id_type(len(model.classes.entry_of))
-    return model.classes.entry_of[data.view(kind)].astype(np.intp), np.diff(offsets) // kind.itemsize
+    return model.classes.entry_of.astype(np.intp).take(data.view(kind)), np.diff(offsets) // kind.itemsize
 
 
 def _id_type(id_count: int) -> np.dtype:

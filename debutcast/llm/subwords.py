@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import base64
+import binascii
 import json
 import os
 from collections.abc import Callable
@@ -83,16 +83,14 @@ class Encoder:
         begins = self._begins_word(data, offsets)
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
-        return self.of_words(*numbered(binary_array(data, cuts)), np.searchsorted(cuts, offsets))
-
-    def of_words(self, distinct: pa.Array, number: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The lists for texts that are given as the ``number`` of each word, and their ``offsets`` in those."""
-        ids = self._encode_each(distinct).take(number)
-        bounds = ids.offsets.to_numpy()[offsets]
+        distinct, number = numbered(binary_array(data, cuts))
+        ids = self.encode_each(distinct).take(number)
+        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         ended = np.insert(ids.flatten().to_numpy(), bounds[1:], self._end_id)
         return list_array(ended, bounds + np.arange(len(bounds)))
 
-    def _encode_each(self, words: pa.Array) -> pa.Array:
+    def encode_each(self, words: pa.Array) -> pa.Array:
+        """The list of ids of each word, which does not depend on the other words."""
         data, offsets = flat_bytes(words)
         is_long = np.append(np.diff(offsets) > CALL_BYTES, False)
         calls = offsets[~self._begins_word(data, offsets)[offsets] | is_first_of_run(offsets // CALL_BYTES) | is_long]
@@ -138,7 +136,8 @@ def _json_backend(content: bytes) -> _Backend:
 def _rank_backend(content: bytes) -> _Backend:
     import tiktoken
 
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+    fields = content.split()
+    ranks = dict(zip(map(binascii.a2b_base64, fields[::2]), map(int, fields[1::2]), strict=True))
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> list[int]:

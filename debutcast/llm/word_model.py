@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from debutcast.functions.measures import or_zero, total
 from debutcast.llm.batches import (
-    Words,
+    binary_array,
+    flat_bytes,
     list_array,
-    numbered,
-    offsets_of,
     per_value,
     runs,
     sizes_of,
-    split_words,
     struct_array,
 )
 from debutcast.llm.documents import document_key, text_of
@@ -46,52 +44,59 @@ _END = ""
 
 
 class LoweredWords(NamedTuple):
-    """Some texts' ``words`` with A to Z in lower case, the ``distinct`` ones, and each word's ``number`` there."""
+    """Some texts' ``distinct`` words with A to Z in lower case, each word's ``number`` there, and texts' ``offsets``.
+
+    ``common`` has a row for each distinct word: what is known of a common one, and nulls for a rare one.
+    """
 
-    words: Words
     distinct: pa.Array
     number: np.ndarray
+    offsets: np.ndarray
+    common: pa.Table
 
     @classmethod
-    def of(cls, texts: pa.Array) -> LoweredWords:
-        """Split a run of texts."""
-        words = split_words(pc.ascii_lower(texts))
-        return cls(words, *numbered(words.values))
+    def of(cls, texts: pa.Array, common: pa.Table) -> LoweredWords:
+        """Split a run of texts, and find its words in a ``WordModel``'s table of the ``common`` ones."""
+        pieces, offsets = _spaced_pieces(texts)
+        words, encoded = np.flatnonzero(pc.binary_length(pieces).to_numpy() > 1), pc.dictionary_encode(pieces)
+        distinct, number = _unspaced(encoded.dictionary), encoded.indices.to_numpy().take(words)
+        # Looking the table up in the run hashes only the run's words.
+        found = pc.index_in(common["word"].cast(pa.string()), distinct).fill_null(len(distinct)).to_numpy()
+        rows = np.full(len(distinct) + 1, -1)
+        rows[found] = np.arange(len(found))
+        known = common.drop_columns("word").take(pa.array(rows, mask=rows < 0)[:-1])
+        return cls(distinct, number, np.searchsorted(words, offsets), known)
+
+    def tally(self) -> pa.Array:
+        """Each text's ``TALLY``."""
+        counts, per_text = self.common["count"].fill_null(0).to_numpy(), np.diff(self.offsets)
+        gains, summed = np.log10(1 + counts / SMOOTHING).take(self.number), np.zeros(len(per_text))
+        summed[per_text > 0] = np.add.reduceat(gains, self.offsets[:-1][per_text > 0])
+        rare = np.flatnonzero(gains == 0)
+        rare_offsets = np.searchsorted(rare, self.offsets)
+        return struct_array(
+            n_tokens=per_text + 1,
+            known=per_text - np.diff(rare_offsets),
+            gain=summed,
+            rare=list_array(self.distinct.take(self.number[rare]), rare_offsets),
+        )
 
 
 class WordModel:
     """The smoothed counts of all tokens of the ``training`` documents, with one more count for all unknown words.
 
     Up to ``common_words`` counts are broadcast and the others joined, so the vocabulary may be of any size.
+    The broadcast table, ``common``, also has the columns ``per_word``, which are computed from its ``word``.
     """
 
-    def __init__(self, training: DataFrame, common_words: int = COMMON_WORDS):
+    def __init__(self, training: DataFrame, common_words: int = COMMON_WORDS, per_word: Sequence[Column] = ()):
         self._counts = counts = materialize(word_counts(training))
         ends = total(F.when(F.col("word") == _END, F.col("count")))
         self._tokens, self._distinct, self._documents = counts.agg(total("count"), F.count("*"), ends).first()
         common = most_frequent(counts.where(F.octet_length("word") <= COMMON_WORD_BYTES), "count", common_words)
-        self._common = training.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
-
-    def tallier(self) -> Callable[[LoweredWords], pa.Array]:
-        """The function with which a task gives each text its ``TALLY``."""
-        shared = self._common
-
-        def tally(lowered: LoweredWords) -> pa.Array:
-            (words, distinct, number), table = lowered, shared.value
-            # Looking the table up in the run hashes only the run's words.
-            found = pc.index_in(table["word"], distinct).fill_null(len(distinct)).to_numpy()
-            counts = np.bincount(found, table["count"].to_numpy(), len(distinct))
-            gains = np.log10(1 + counts / SMOOTHING)[number]
-            rare = np.flatnonzero(gains == 0)
-            rare_per_text = np.bincount(words.row[rare], minlength=len(words.per_text))
-            return struct_array(
-                n_tokens=words.per_text + 1,
-                known=words.per_text - rare_per_text,
-                gain=np.bincount(words.row, gains, len(words.per_text)).astype(np.float64),
-                rare=list_array(words.values.take(rare), offsets_of(rare_per_text)),
-            )
-
-        return tally
+        self.common = training.sparkSession.sparkContext.broadcast(
+            common.select("*", *per_word).toArrow().combine_chunks()
+        )
 
     def scores(self, tallied: DataFrame) -> DataFrame:
         """Replace the stored fields of a ``TALLY`` and a unique ``row`` by the four figures of ``word_scores``."""
@@ -121,8 +126,10 @@ def word_scores(docs: DataFrame, is_training: Column, common_words: int = COMMON
 
     def score() -> DataFrame:
         model = WordModel(docs.where(is_training), common_words)
-        tally, row = model.tallier(), F.monotonically_increasing_id().alias("row")
-        tallies = per_value(lambda: lambda texts: tally(LoweredWords.of(texts)), TALLY, text_of(), COUNTED_BYTES)
+        common, row = model.common, F.monotonically_increasing_id().alias("row")
+        tallies = per_value(
+            lambda: lambda texts: LoweredWords.of(texts, common.value).tally(), TALLY, text_of(), COUNTED_BYTES
+        )
         tallied = docs.select("doc_id", document_key().alias("key"), row, tallies.alias("tally"))
         return model.scores(materialize(tallied.select("doc_id", "key", "row", "tally.*")))
 
@@ -134,11 +141,28 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [pa.table({"values": [_END], "counts": [len(batch)]})]
+            parts = [pa.table({"values": [f" {_END}".encode()], "counts": [len(batch)]})]
             for run in runs(sizes_of(batch["text"]), COUNTED_BYTES):
-                parts.append(pa.table(pc.value_counts(split_words(pc.ascii_lower(batch["text"][run])).values)))
+                counted = pa.table(pc.value_counts(_spaced_pieces(batch["text"][run])[0]))
+                parts.append(counted.filter(pc.not_equal(counted["values"], b" ")))
             summed = pa.concat_tables(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            yield from summed.rename_columns(["word", "count"]).to_batches()
+            yield from pa.table({"word": _unspaced(summed["values"]), "count": summed["counts_sum"]}).to_batches()
 
     partial = docs.select(text_of().alias("text")).mapInArrow(count, "word string, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    # Each batch has summed its words already, which leaves little to combine before the shuffle.
+    return partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _spaced_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts with A to Z in lower case, in pieces of one space and a word or none, and their offsets in those.
+
+    Since the white space stays, the pieces are only offsets into the texts, and no word is copied on its own.
+    """
+    data, offsets = flat_bytes(pc.ascii_lower(pc.binary_join_element_wise("", texts.cast(pa.string()), " ")))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    cuts = np.append(np.flatnonzero(is_space), len(data))
+    return binary_array(np.maximum(data, is_space.view(np.uint8) * ord(" ")), cuts), np.searchsorted(cuts, offsets)
+
+
+def _unspaced(pieces: pa.Array) -> pa.Array:
+    return pc.binary_replace_slice(pieces, 0, 1, b"").cast(pa.string(), safe=False)

@@ -1,19 +1,21 @@
 from __future__ import annotations
 
+import copy
 import math
 import random
 from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from debutcast.llm import language_model
 from debutcast.llm.attention import AttentionModel, Windows
 from debutcast.llm.language_model import attention_scores
-from debutcast.llm.subwords import Subwords, tokenizer_path
-from debutcast.llm.word_model import word_scores
+from debutcast.llm.subwords import Encoder, Subwords, tokenizer_path
+from debutcast.llm.word_model import WordModel, word_counts, word_scores
 from tests.llm.corpus import bag, documents, nulls_last, odd_rows, prose, words_of
 
 CONTEXT = 6
@@ -150,3 +152,54 @@ def test_without_training_rows_all_tokens_are_equally_likely(spark, subwords):
         -3 * math.log10(subwords.size + 1)
     )
     assert word_scores(docs, F.lit(False)).first()[2:] == (3, 0, 0, 0.0)
+
+
+def test_a_common_word_goes_through_the_tokenizer_once(spark, subwords, monkeypatch):
+    seen, original = spark.sparkContext.accumulator(0), copy.copy(subwords)
+
+    def counting_encoder(end_id):
+        backend = original.encoder(end_id)._backend
+
+        def encode(text):
+            seen.add(text.count("zebra"))
+            return backend.encode(text)
+
+        return Encoder(backend._replace(encode=encode), end_id)
+
+    monkeypatch.setattr(subwords, "encoder", counting_encoder)
+    docs = documents(spark, [(number, f"A zebra has {number} stripes") for number in range(12)]).repartition(4)
+    assert attention_scores(docs, F.col("doc_id") < 8, subwords).count() == 12
+    assert seen.value == 1
+
+
+@pytest.mark.parametrize("common_words", [1 << 19, 20, 0])
+def test_common_and_rare_words_get_the_ids_of_the_whole_text(spark, subwords, common_words):
+    texts = [prose(1, 40), None, prose(2, 40) + " " + "long" * 20, " \t", "NAÏVE\x0b\x1c \u00a0x  it's\r\n", ""]
+    docs, is_training = documents(spark, list(enumerate(texts))), F.col("doc_id") > 0
+    baseline = WordModel(docs.where(is_training), common_words, [language_model._word_ids(subwords)])
+    found = language_model._encoded(docs, is_training, subwords, baseline).select("doc_id", "ids").collect()
+    spaced = pa.array(["".join(f" {word}" for word in words_of(text, lower=True)) for text in texts])
+    expected = subwords.encoder(subwords.size)(spaced).to_pylist()
+    assert [np.frombuffer(ids, np.uint16).tolist() for _, ids in sorted(found)] == expected
+
+
+def test_only_ascii_white_space_parts_words(spark):
+    text = "x".join(map(chr, range(256)))
+    counts = word_counts(documents(spark, [(1, text), (2, None), (3, "  ")])).collect()
+    assert dict(counts) == {**Counter(words_of(text, lower=True)), "": 3}
+
+
+@pytest.mark.parametrize("target", ["baseline(SSE SSE2)", "AVX512_SKX"])
+def test_neither_the_processor_nor_the_blocks_change_scores_and_gradients(target, monkeypatch):
+    monkeypatch.setattr("debutcast.llm.attention.opt_func_info", lambda _: {"exp2": {"ff": {"current": target}}})
+    monkeypatch.setattr("debutcast.llm.attention.LOGITS_PER_PRODUCT", 20)
+    rng, blank = np.random.default_rng(4), AttentionModel.untrained(np.arange(1, 11), width=4, context=CONTEXT)
+    model = replace(blank, weights=blank.weights.holding(rng.normal(0, 0.5, len(blank.weights.flat))))
+    (inputs, targets), counted = rng.integers(0, 10, (2, 7, CONTEXT)), np.ones((7, CONTEXT), dtype=bool)
+    flat, gradient = model.weights.flat, model.weights.holding(np.zeros_like(model.weights.flat))
+    scores = model.log_probabilities(inputs, targets, counted, gradient)
+    for (window, at), score in np.ndenumerate(scores):
+        assert score == pytest.approx(token_by_token(model, inputs[window, : at + 1], targets[window, at]), 1e-6)
+    flat += (nudge := rng.normal(0, 1e-7, len(flat)))
+    change = (scores - model.log_probabilities(inputs, targets, counted)).mean()
+    assert change == pytest.approx(gradient.flat @ nudge, 1e-4)
