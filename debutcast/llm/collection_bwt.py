@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from debutcast.llm.batches import offsets_of
+from debutcast.llm.batches import is_first_of_run, offsets_of
 from debutcast.llm.task_files import resolve
 
 # One suffix: where it starts, the length of the prefix that it has in ``common`` with the suffix
@@ -31,6 +31,7 @@ LONGEST_STRING = np.iinfo(np.int16).max - 1
 # A block is grouped by symbol through 32-bit keys: the symbol, the entry's place, and a bit for "new".
 LARGEST_BLOCK = 1 << 23
 _SYMBOL_SHIFT = 24
+_FIRST_KEYS = np.arange(ALPHABET, dtype=np.uint32) << _SYMBOL_SHIFT
 
 
 class Tape:
@@ -41,7 +42,7 @@ class Tape:
 
     def __init__(self, folder: str, block_entries: int):
         self._file_system, self._folder = resolve(folder)
-        self._block_entries = min(block_entries, LARGEST_BLOCK)
+        self.block_entries = min(block_entries, LARGEST_BLOCK)
         self._buffer = np.empty(0, ENTRY)
         self._file: str | None = None
 
@@ -51,12 +52,12 @@ class Tape:
             yield self._buffer
             return
         with self._file_system.open_input_stream(self._file) as file:
-            while block := file.read(self._block_entries * ENTRY.itemsize):
+            while block := file.read(self.block_entries * ENTRY.itemsize):
                 yield np.frombuffer(block, ENTRY)
 
     def rewrite(self, blocks: Iterable[np.ndarray], entries: int) -> None:
         """Replace the content with so many ``entries``, which may be computed from it as they are written."""
-        if entries <= self._block_entries:
+        if entries <= self.block_entries:
             (self._buffer,) = blocks
             return
         successor = f"{self._folder}/{uuid.uuid4().hex}.bwt"
@@ -86,10 +87,10 @@ def build_index(data: np.ndarray, offsets: np.ndarray, tape: Tape) -> None:
     ends = offsets[1:][np.argsort(-lengths, kind="stable")]
     joined_by_column = np.cumsum(np.bincount(lengths)[::-1])[::-1]
     suffixes = places = np.empty(0, np.int64)
-    entries = 0
+    entries, place_bits = 0, np.arange(0, 2 * min(len(data) + len(lengths), tape.block_entries), 2, dtype=np.uint32)
     for column in range(lengths.max(), -1, -1):
         joined = joined_by_column[column]
-        step = _extend(tape, places, joined)
+        step = _extend(tape, places, joined, place_bits)
         joining = np.arange(len(places), joined)
         places = np.concatenate([joining, step.places])
         suffixes = np.concatenate([ends[joining], step.suffixes])
@@ -111,7 +112,7 @@ class _Step(NamedTuple):
     common: np.ndarray
 
 
-def _extend(tape: Tape, newest: np.ndarray, empty_suffixes: int) -> _Step:
+def _extend(tape: Tape, newest: np.ndarray, empty_suffixes: int, place_bits: np.ndarray) -> _Step:
     """Find in one scan where the suffixes at the places ``newest`` go once their symbol is put in front.
 
     Two suffixes that begin with the same symbol are neighbours if no other entry between their
@@ -126,25 +127,22 @@ def _extend(tape: Tape, newest: np.ndarray, empty_suffixes: int) -> _Step:
     for block in tape.blocks():
         if before:
             least_since = _least_since_last(least_since, *before)
-        common = np.append(block["common"], np.int16(LONGEST_STRING))
-        keys = np.left_shift(block["symbol"], _SYMBOL_SHIFT, dtype=np.uint32)
-        keys |= np.arange(0, 2 * len(block), 2, dtype=np.uint32)
-        keys[newest[slice(*newest.searchsorted([start, start + len(block)]))] - start] |= 1
+        common, keys = _common_and_keys(block, place_bits)
+        new = newest[slice(*newest.searchsorted([start, start + len(block)]))] - start
+        keys[new] = new_keys = keys[new] | 1
         keys.sort()
-        firsts = np.append(keys.searchsorted(np.arange(ALPHABET, dtype=np.uint32) << _SYMBOL_SHIFT), len(block))
+        firsts, slots = np.append(keys.searchsorted(_FIRST_KEYS), len(block)), keys.searchsorted(np.sort(new_keys))
 
-        is_revised = np.zeros(len(block) + 1, dtype=bool)
-        is_new = (keys.astype(np.uint8) & 1).view(bool)
-        np.logical_or(is_new[1:], is_new[:-1], out=is_revised[1:-1])
-        # A symbol's first entry may follow a new one of an earlier block, so it is always revised.
-        is_revised[firsts] = True
-        slots = np.flatnonzero(is_revised[:-1])
+        # A symbol's first entry may follow a new one of an earlier block, so it is revised too.
+        slots = np.sort(np.concatenate([slots, slots + 1, firsts if before else firsts[-1:]]))
+        slots = slots[is_first_of_run(slots)][:-1]
 
-        at, symbol = _place(keys[slots]), (keys[slots] >> _SYMBOL_SHIFT).astype(np.intp)
+        revised = keys[slots]
+        at, symbol = _place(revised), (revised >> _SYMBOL_SHIFT).astype(np.intp)
         rank = slots - firsts[symbol]
         shared = _range_minima(common, np.where(rank > 0, _place(keys[slots - 1]) + 1, 0), at + 1)
         shared = np.where(rank > 0, shared, np.minimum(shared, least_since[symbol])) + 1
-        found.append((symbol, seen[symbol] + rank, shared, is_new[slots], block["suffix"][at]))
+        found.append((symbol, seen[symbol] + rank, shared, (revised & 1) > 0, block["suffix"][at]))
         seen += firsts[1:] - firsts[:-1]
         start, before = start + len(block), (common, keys, firsts)
 
@@ -155,6 +153,15 @@ def _extend(tape: Tape, newest: np.ndarray, empty_suffixes: int) -> _Step:
     return _Step(places[new], suffixes[new].astype(np.int64) - 1, places[ascending], shared[ascending])
 
 
+def _common_and_keys(block: np.ndarray, place_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A block's common prefixes with a longest one after them, and its keys, from one reading of the entries."""
+    upper_halves = np.append(block.view("<u4")[1::2], np.uint32(LONGEST_STRING))
+    common, keys = upper_halves.astype(np.int16), upper_halves[:-1]
+    keys &= _FIRST_KEYS[-1]
+    keys |= place_bits[: len(block)]
+    return common, keys
+
+
 def _place(keys: np.ndarray) -> np.ndarray:
     return ((keys >> 1) & (LARGEST_BLOCK - 1)).astype(np.intp)
 
@@ -168,8 +175,8 @@ def _least_since_last(earlier: np.ndarray, common: np.ndarray, keys: np.ndarray,
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     # ``reduceat`` also reduces the gaps between ranges, which are empty when the starts descend.
     descending = np.argsort(-starts)
-    bounds = np.stack([starts[descending], stops[descending]], axis=1).ravel()
-    minima = np.empty(len(starts), values.dtype)
+    bounds, minima = np.empty(2 * len(starts), np.intp), np.empty(len(starts), values.dtype)
+    bounds[::2], bounds[1::2] = starts[descending], stops[descending]
     minima[descending] = np.minimum.reduceat(values, bounds)[::2]
     return minima
 

@@ -6,10 +6,11 @@ of windows with one anchor, and passages are dealt out by anchor. That divides t
 array into independent parts of bounded size, each built by ``collection_bwt``. A window is repeated
 if its suffix shares ``min_bytes`` with a neighbour there. Hashes only route; they never decide.
 
-Three things keep the parts small without losing a match. A passage whose anchor occurs nowhere else
+Four things keep the parts small without losing a match. A passage whose anchor occurs nowhere else
 has nothing to match. Equal passages, whose suffixes would all be neighbours, are merged first and
 count as repeated throughout. The passages of a crowded anchor are divided again by longer strings,
-in the end by whole windows.
+in the end by whole windows. And a passage is indexed without the windows at its ends that hold a
+short string which its part has only once.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from debutcast.llm.batches import (
     RUN_BYTES,
+    binary_array,
     flat_bytes,
     is_first_of_run,
     offsets_of,
@@ -198,13 +200,13 @@ def _anchored_runs(
 def _indexed_spans(passages: DataFrame, settings: SpanSettings) -> DataFrame:
     """``passage``, ``start`` and ``stop`` of each run of repeated windows."""
     spark = passages.sparkSession
-    folder = full_uri(spark, scratch_folder(spark))
+    folder, width = full_uri(spark, scratch_folder(spark)), settings.anchor_widths()[0]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "anchor"):
-            firsts = np.append(np.flatnonzero(is_first_of_run(batch["anchor"].to_numpy())), len(batch))
-            for anchors in runs(np.diff(offsets_of(sizes_of(batch["bytes"]))[firsts]), settings.collection_bytes):
-                collection = batch[firsts[anchors.start] : firsts[anchors.stop]]
+            parts = _collections(batch, settings.collection_bytes)
+            trimmed = pa.concat_batches([_trimmed(part, width, settings.min_bytes) for part in parts])
+            for collection in _collections(trimmed, settings.collection_bytes):
                 with closing(Tape(folder, settings.block_entries)) as tape:
                     yield _collection_spans(collection, tape, settings.min_bytes)
 
@@ -212,6 +214,34 @@ def _indexed_spans(passages: DataFrame, settings: SpanSettings) -> DataFrame:
     return dealt.mapInArrow(search, "passage binary, start int, stop int")
 
 
+def _collections(passages: pa.RecordBatch, collection_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Passages that are sorted by anchor, in runs of whole anchors."""
+    firsts = np.append(np.flatnonzero(is_first_of_run(passages["anchor"].to_numpy())), len(passages))
+    for anchors in runs(np.diff(offsets_of(sizes_of(passages["bytes"]))[firsts]), collection_bytes):
+        yield passages[firsts[anchors.start] : firsts[anchors.stop]]
+
+
+def _trimmed(passages: pa.RecordBatch, width: int, min_bytes: int) -> pa.RecordBatch:
+    """Each passage from the first to the last window that may repeat, if it has one, and the ``shift`` of that.
+
+    A window may repeat if all its strings of ``width`` bytes do. Whether it does is left to the index.
+    """
+    data, offsets = flat_bytes(passages["bytes"])
+    hashes = window_hashes(data, width)
+    order, recurs = np.argsort(hashes), np.empty(len(hashes), dtype=bool)
+    is_first = is_first_of_run(hashes[order])
+    recurs[order] = ~(is_first & np.append(is_first[1:], True))
+    windows = np.flatnonzero(window_minima(recurs, min_bytes - width + 1))
+
+    first, last = np.searchsorted(windows, offsets[:-1]), np.searchsorted(windows, offsets[1:] - min_bytes + 1) - 1
+    row = np.flatnonzero(first <= last)
+    starts = windows[first[row]]
+    sizes = windows[last[row]] + min_bytes - starts
+    kept = {name: passages[name].take(row) for name in ("anchor", "passage")}
+    stretches = binary_array(data[ranges(starts, sizes)], offsets_of(sizes))
+    return pa.record_batch({**kept, "shift": starts - offsets[row], "bytes": stretches})
+
+
 def _collection_spans(collection: pa.RecordBatch, tape: Tape, min_bytes: int) -> pa.RecordBatch:
     data, offsets = flat_bytes(collection["bytes"])
     build_index(data, offsets, tape)
@@ -226,7 +256,8 @@ def _collection_spans(collection: pa.RecordBatch, tape: Tape, min_bytes: int) ->
     continues[offsets] = False
     starts, stops = np.flatnonzero(is_repeated & ~continues), np.flatnonzero(is_repeated[:-1] & ~continues[1:]) + 1
     row = np.searchsorted(offsets, starts, side="right") - 1
-    bounds = {"start": starts - offsets[row], "stop": stops + min_bytes - 1 - offsets[row]}
+    origins = offsets[row] - collection["shift"].to_numpy()[row]
+    bounds = {"start": starts - origins, "stop": stops + min_bytes - 1 - origins}
     return pa.record_batch(
         {"passage": collection["passage"].take(row), **{name: at.astype(np.int32) for name, at in bounds.items()}}
     )

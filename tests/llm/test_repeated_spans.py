@@ -12,7 +12,7 @@ import pytest
 
 from debutcast.llm.batches import flat_bytes
 from debutcast.llm.collection_bwt import Tape, build_index
-from debutcast.llm.repeated_spans import SpanSettings, repeated_spans, without_repeated_spans
+from debutcast.llm.repeated_spans import SpanSettings, _trimmed, repeated_spans, without_repeated_spans
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
@@ -95,3 +95,37 @@ def test_cut_documents_stay_valid_text_and_keep_their_other_columns(spark):
 
 def test_an_empty_table_has_no_spans(spark):
     assert not found(spark, [], SpanSettings())
+
+
+def test_only_stretches_that_may_repeat_are_indexed(spark, monkeypatch):
+    indexed = spark.sparkContext.accumulator(0)
+
+    def counting_index(data, offsets, tape):
+        indexed.add(len(data))
+        build_index(data, offsets, tape)
+
+    monkeypatch.setattr("debutcast.llm.repeated_spans.build_index", counting_index)
+    rng = random.Random(2)
+    phrase, repeat = rng.randbytes(95).hex(), rng.randbytes(100).hex()
+    rows = [
+        *((number, f"{mark}{phrase}{mark}{rng.randbytes(20).hex()}") for number, mark in enumerate("ghijklmnop")),
+        (10, f"<{repeat}>"),
+        (11, f"[{repeat}]"),
+    ]
+    assert found(spark, rows, SpanSettings()) == bag(by_counting_windows(rows, 200))
+    assert indexed.value == 2 * len(repeat)
+
+
+@pytest.mark.parametrize(("width", "min_bytes"), [(1, 1), (1, 3), (3, 6), (5, 8)])
+def test_trimming_loses_no_repeated_window(width, min_bytes):
+    def repeats(texts):
+        seen = Counter(text[at : at + min_bytes] for text in texts for at in range(len(text) - min_bytes + 1))
+        return {window: count for window, count in seen.items() if count > 1}
+
+    for seed in range(100):
+        rng = random.Random(seed)
+        texts = [bytes(rng.choices(b"ab\x00", k=min_bytes + rng.randint(0, 12))) for _ in range(rng.randint(1, 12))]
+        passages = pa.record_batch({"anchor": [0] * len(texts), "passage": texts, "bytes": texts})
+        trimmed = _trimmed(passages, width, min_bytes).to_pylist()
+        assert repeats(row["bytes"] for row in trimmed) == repeats(texts)
+        assert all(row["passage"].startswith(row["bytes"], row["shift"]) for row in trimmed)
