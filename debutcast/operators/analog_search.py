match_rank_audit: handle each vector once, not once per match

Symptom: Ten times the products took 15 times the CPU (1.5 to 21.9 s) and 21 times the shuffle (3.5 to 74 MB).
Evidence: The counting stage was the slowest (18 s of tasks): it multiplied a product with the whole catalog again for each of its matches. Fetching the matches' own vectors shuffled every embedding twice more (33 MB).
Fix: A product's matches share one multiplication and stay in one block of a sweep, stretches of the catalog that cannot beat a match are not counted, and vectors that no match names are dropped before the lookups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1094 -> 755 s, shuffle 0.58 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.30 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 25888 -> 14023 s, shuffle 4.28 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 47.14 -> 47.20 GB, longest task 170 -> 88 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 904 -> 824 s, shuffle 0.58 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.30 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debutcast.functions.hints import parse_hints
+from debutcast.functions.key_filter import possibly_among
 from debutcast.functions.measures import is_true, or_zero
 from debutcast.functions.vectors import cosine, is_usable
 from debutcast.operators.copies import stored_first_copies
@@ -186,11 +187,16 @@ def closest_cluster(
 
 
 def true_ranks(matches: DataFrame, catalog: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Where each given match ranks among all catalog products, by counting the closer ones."""
+    """Where each given match ranks among all catalog products, by counting the closer ones.
+
+    The matches' own cosines need only the vectors that they name; the others are dropped in the scan.
+    """
     candidates = as_candidates(catalog, vectors)
-    pairs = lookup(matches.select(QUERY, MATCH).distinct(), candidates.toDF(MATCH, "matched_vector"), MATCH)
+    matched_vectors = possibly_among(candidates.toDF(MATCH, "matched_vector"), matches.select(MATCH))
+    query_vectors = possibly_among(vectors.toDF(QUERY, "vector"), matches.select(QUERY))
+    pairs = lookup(matches.select(QUERY, MATCH).distinct(), matched_vectors, MATCH)
     pairs = materialize(
-        lookup(pairs, vectors.toDF(QUERY, "vector"), QUERY).select(
+        lookup(pairs, query_vectors, QUERY).select(
             F.struct(QUERY, MATCH).alias("query_id"), "vector", cosine("vector", "matched_vector").alias("cosine")
         )
     )

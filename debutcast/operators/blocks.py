@@ -69,6 +69,7 @@ def compare_blocks(
     block_rows: int,
     within: Sequence[str] = (),
     reach: Reach | None = None,
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """Run ``kernel`` on each block of queries and block of candidates that agree on ``within``.
 
@@ -79,15 +80,16 @@ def compare_blocks(
 
     Shuffling a block once per partner takes disk in proportion to the pairs. Beyond ``MAX_COPIES``,
     and where ``reach`` picks the queries for each ``zone``, the queries sweep stored blocks instead.
+    A sweep keeps queries that agree on ``alike`` together as far as they fit, for a kernel that shares their work.
     """
     if reach:
-        return _sweep(queries, candidates, kernel, combine, schema, block_rows, list(within), reach)
+        return _sweep(queries, candidates, kernel, combine, schema, block_rows, list(within), alike, reach)
     if within:
         grid = _grid_per_group(queries, candidates, block_rows, list(within))
     else:
         grid = _one_grid(queries, candidates, block_rows)
     if grid.copies > MAX_COPIES:
-        return _sweep(queries, candidates, kernel, combine, schema, block_rows, list(within))
+        return _sweep(queries, candidates, kernel, combine, schema, block_rows, list(within), alike)
     queries, candidates, tasks, _ = grid
 
     def blocks(rows: DataFrame, own: str, other: str) -> GroupedData:
@@ -209,6 +211,7 @@ def _sweep(
     schema: str,
     block_rows: int,
     within: list[str],
+    alike: Sequence[str],
     reach: Reach | None = None,
 ) -> DataFrame:
     """Compare all blocks without copying any: a task keeps one of queries and reads a stripe of the stored others."""
@@ -240,7 +243,7 @@ def _sweep(
 
     stripes = max(STRIPES, math.ceil(STRIPES * spark.sparkContext.defaultParallelism / across))
     stored = materialize(_packed(candidates, down, [*zoned, F.xxhash64("candidate_id")], "candidates"))
-    held = _packed(queries, across, [*within, F.xxhash64("query_id")], "queries")
+    held = _packed(queries, across, [*within, *map(F.xxhash64, alike), F.xxhash64("query_id")], "queries")
     held = held.withColumn("number", F.spark_partition_id())
     return stored.coalesce(stripes).crossJoin(held.hint("shuffle_replicate_nl")).mapInArrow(run, schema)
 

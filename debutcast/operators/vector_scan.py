@@ -28,6 +28,9 @@ from debutcast.operators.blocks import (
 # The vectors of one side that a task holds at a time.
 BLOCK_ROWS = 32_768
 
+# A count takes this many candidates at a time, and skips the queries whose floor none of them reaches.
+STRETCH_ROWS = 2048
+
 # A floor that every cosine reaches.
 NO_FLOOR = -2.0
 
@@ -90,26 +93,17 @@ def nearest_within(
 def count_above_floor(
     queries: DataFrame, candidates: DataFrame, within: Sequence[str] = (), reach: Reach | None = None
 ) -> DataFrame:
-    """Per query that has any: the number of candidates ``closer`` than its cosine ``floor``."""
+    """Per query that has any: the number of candidates ``closer`` than its cosine ``floor``.
+
+    Queries of a block that have the same vector share its cosines, whatever their floors.
+    """
 
     def kernel(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
-        left, floors = unit_rows(query_block["vector"]), _floors(query_block)
+        left, vector_of = _distinct_rows(unit_rows(query_block["vector"]))
         right, copy_of = _distinct_rows(unit_rows(candidate_block["vector"]))
-        rough_left, rough_right = left.astype(np.float32), right.T.astype(np.float32)
-        copies, slack = np.bincount(copy_of), _rough_slack(left)
-        repeated = np.flatnonzero(copies > 1)
-
-        closer = np.zeros(len(left), dtype=np.int64)
-        for chunk in row_chunks(len(left), len(right)):
-            rough, limits = rough_left[chunk] @ rough_right, floors[chunk]
-            surely, maybe = (rough > (limits + margin).astype(np.float32)[:, None] for margin in (slack, -slack))
-            rows, columns = np.divmod(np.flatnonzero(maybe ^ surely), len(right))
-            confirmed = (left[chunk][rows] * right[columns]).sum(axis=1) > limits[rows]
-            closer[chunk] = (
-                np.fromiter(map(np.count_nonzero, surely), np.int64)
-                + surely[:, repeated] @ (copies[repeated] - 1)
-                + np.bincount(rows, copies[columns] * confirmed, len(limits))
-            )
+        floors, copies = _floors(query_block), np.bincount(copy_of)
+        stretches = (slice(start, start + STRETCH_ROWS) for start in range(0, len(right), STRETCH_ROWS))
+        closer = sum(_count_above(left, vector_of, floors, right[stretch], copies[stretch]) for stretch in stretches)
         return pa.table({"query_id": query_block["query_id"], "closer": closer}).filter(closer > 0)
 
     def combine(counts: pa.Table) -> pa.Table:
@@ -117,10 +111,33 @@ def count_above_floor(
         return pa.table({"query_id": sums["query_id"], "closer": sums["closer_sum"]})
 
     schema = f"query_id {queries.schema['query_id'].dataType.simpleString()}, closer bigint"
-    counts = compare_blocks(queries, candidates, kernel, combine, schema, BLOCK_ROWS, within, reach)
+    counts = compare_blocks(queries, candidates, kernel, combine, schema, BLOCK_ROWS, within, reach, ["vector"])
     return counts.groupBy("query_id").agg(F.sum("closer").alias("closer"))
 
 
+def _count_above(
+    left: np.ndarray, vector_of: np.ndarray, floors: np.ndarray, right: np.ndarray, copies: np.ndarray
+) -> np.ndarray:
+    """Per floor: the ``copies`` of the right rows whose product with its row, ``left[vector_of]``, exceeds it."""
+    rough_left, rough_right, slack = left.astype(np.float32), right.T.astype(np.float32), _rough_slack(left)
+    by_vector, repeated = np.argsort(vector_of), np.flatnonzero(copies > 1)
+
+    closer = np.zeros(len(floors), dtype=np.int64)
+    for chunk in row_chunks(len(floors), len(right)):
+        queries = by_vector[chunk]
+        vectors, row_of = np.unique(vector_of[queries], return_inverse=True)
+        rough = rough_left[vectors] @ rough_right
+        is_reached = rough.max(axis=1)[row_of] > floors[queries] - slack
+        queries, rough = queries[is_reached], rough[row_of[is_reached]]
+        limits = floors[queries]
+        above, maybe = (rough > (limits + margin).astype(np.float32)[:, None] for margin in (slack, -slack))
+        rows, columns = np.divmod(np.flatnonzero(maybe ^ above), len(right))
+        above[rows, columns] = (left[vector_of[queries[rows]]] * right[columns]).sum(axis=1) > limits[rows]
+        further_copies = above[:, repeated] @ (copies[repeated] - 1)
+        closer[queries] = np.fromiter(map(np.count_nonzero, above), np.int64) + further_copies
+    return closer
+
+
 def _floors(queries: pa.Table) -> np.ndarray:
     return queries["floor"].to_numpy() if "floor" in queries.column_names else np.full(queries.num_rows, NO_FLOOR)
 
