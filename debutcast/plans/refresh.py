@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debutcast.operators.actuals import MONTH_KEY, loaded_since
-from debutcast.operators.analog_search import nearest_products, usable_vectors
+from debutcast.operators.analog_search import as_queries, nearest_products, usable_vectors
 from debutcast.operators.changes import EDIT_ORDER, merge_edits, merge_latest, newer_than_stored
 from debutcast.operators.forecasts import PRODUCT, forecast_moves, monthly_forecast
 from debutcast.operators.matches import QUERY, open_to_change, with_similarity
@@ -34,9 +36,8 @@ def refresh_forecasts_after_changes(
     """
     plan = _StoredPlan(Warehouse(spark, data_dir), Warehouse(spark, out_dir), matches, dimensions)
     with scratch_scope(spark):
-        if not plan.exists():
-            plan.start(since)
-        plan.refresh()
+        loads = plan.new_loads() if plan.exists() else plan.start(since)
+        plan.refresh(loads)
     return plan.moves()
 
 
@@ -60,13 +61,19 @@ class _StoredPlan:
     def exists(self) -> bool:
         return self._baseline.exists()
 
-    def start(self, since: str) -> None:
-        """Forecast all products; tables that other jobs have stored in the folder are taken as they are."""
+    def start(self, since: str) -> DataFrame:
+        """Forecast all products; tables that other jobs have stored in the folder are taken as they are.
+
+        Returns the ``new_loads``, which can only be among those that the start leaves out.
+        """
+        later = self._inputs.read_incoming("monthly_actuals").where(loaded_since(since))
+        # These are newer than all that is merged below, so they are compared only with what was stored before.
+        new_loads = newer_than_stored(self._actuals, later, ["loaded_at"])
 
         def match() -> DataFrame:
             if not self._catalog.exists():
                 self._catalog.overwrite(self._inputs.read("product_catalog"))
-            return self._matches.overwrite(self._search(self._products))
+            return self._matches.overwrite(self._search(self._products, self._queries))
 
         def load() -> None:
             merge_latest(
@@ -80,13 +87,17 @@ class _StoredPlan:
         signatures = self._signatures.overwrite(monthly_signatures(matches, self._actuals.read()))
         self._forecasts.overwrite(monthly_forecast(signatures, self._products))
         self._mark(self._matches.version(), self._forecasts.version(), is_finished=False)
+        return new_loads
 
-    def refresh(self) -> None:
+    def new_loads(self) -> DataFrame:
+        """The last load of each item and month, unless a finished refresh has seen it."""
+        return newer_than_stored(self._applied_loads, self._inputs.read_incoming("monthly_actuals"), ["loaded_at"])
+
+    def refresh(self, new_loads: DataFrame) -> None:
         """Apply the edits and loads that no finished refresh has seen, and follow the list of new products."""
         spark = self._inputs.spark
         edits, loads = materialize_all(
-            newer_than_stored(self._applied_edits, self._inputs.read("catalog_edits"), EDIT_ORDER),
-            newer_than_stored(self._applied_loads, self._inputs.read_incoming("monthly_actuals"), ["loaded_at"]),
+            newer_than_stored(self._applied_edits, self._inputs.read("catalog_edits"), EDIT_ORDER), new_loads
         )
         *versions, is_finished = self._baseline.read().first()
         if is_finished:
@@ -112,23 +123,31 @@ class _StoredPlan:
         before, after = self._forecasts.read(as_of=forecasts), self._forecasts.read()
         return forecast_moves(before, after, self._matches.read(as_of=matches), self._matches.read())
 
+    @cached_property
+    def _queries(self) -> DataFrame:
+        """The new products that have a vector, stored once for all searches of a run."""
+        return as_queries(self._products, self._vectors)
+
     def _rematch(self, edits: DataFrame, baseline: int) -> DataFrame:
         """Merge the edits; search anew for, and return, the products whose ``baseline`` matches they can change."""
         applied = self._outputs.table("product_catalog_applied_edits", ["product_id"])
+        survivors = edits.where(~F.col("is_delete"))
         _, challengers = side_by_side(
             self._inputs.spark,
             lambda: merge_edits(self._catalog, applied, edits, lambda rows: rows.select(*CATALOG_COLUMNS)),
-            lambda: materialize(nearest_products(self._products, edits.where(~F.col("is_delete")), self._vectors, 1)),
+            lambda: materialize(nearest_products(self._products, survivors, self._vectors, 1, queries=self._queries)),
         )
         before = self._matches.read(as_of=baseline)
         due = open_to_change(before, edits, challengers, self._count).union(self._come_or_gone(before))
         due = materialize(due.distinct())
-        self._matches.merge(self._search(self._products.join(due.toDF(PRODUCT), PRODUCT, "left_semi")), touched=due)
+        products = self._products.join(due.toDF(PRODUCT), PRODUCT, "left_semi")
+        queries = materialize(self._queries.join(due.toDF("query_id"), "query_id", "left_semi"))
+        self._matches.merge(self._search(products, queries), touched=due)
         return due
 
     def _come_or_gone(self, matches: DataFrame) -> DataFrame:
         """The new products that have a vector but no matches, and the matched ones that are no longer planned."""
-        planned = self._products.join(self._vectors.toDF(PRODUCT, "vector"), PRODUCT).select(PRODUCT)
+        planned = self._queries.select("query_id")
         return matches.select(QUERY).distinct().union(planned).groupBy(QUERY).count().where("count = 1").select(QUERY)
 
     def _reforecast(self, due: DataFrame) -> None:
@@ -136,9 +155,10 @@ class _StoredPlan:
         self._signatures.merge(signatures, touched=due)
         self._forecasts.merge(monthly_forecast(signatures, self._products), touched=due.toDF(PRODUCT))
 
-    def _search(self, products: DataFrame) -> DataFrame:
+    def _search(self, products: DataFrame, queries: DataFrame) -> DataFrame:
         catalog = self._outputs.read("product_catalog")
-        return with_similarity(nearest_products(products, catalog, self._vectors, self._count), products, catalog)
+        found = nearest_products(products, catalog, self._vectors, self._count, queries=queries)
+        return with_similarity(found, products, catalog)
 
     def _mark(self, matches: int, forecasts: int, is_finished: bool) -> None:
         row = self._inputs.spark.range(1, numPartitions=1).select(*map(F.lit, (matches, forecasts, is_finished)))

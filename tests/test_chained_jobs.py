@@ -1,8 +1,10 @@
 """Jobs that build on each other's tables in one folder, with default options. The files are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from debutcast.jobs import JOBS
 from debutcast.plans import refresh
@@ -139,3 +141,32 @@ def test_a_refresh_that_stops_halfway_is_finished_by_the_next(spark, three_lines
         refresh_forecasts_after_changes(spark, three_lines, str(tmp_path / "out"))
     resumed = refresh_forecasts_after_changes(spark, three_lines, str(tmp_path / "out"))
     assert_same_rows(resumed, run_sql(STATEMENTS["refresh_forecasts_after_changes"], three_lines))
+
+
+def test_a_first_refresh_does_not_read_again_what_it_has(spark, three_lines, configure, monkeypatch, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    refresh_forecasts_after_changes(spark, three_lines, matches=1)
+    scanned = re.findall(r"InMemoryFileIndex\(\d+ paths\)\[([^,\]]+)", capsys.readouterr().out)
+    expected = {"product_embeddings.parquet": 4, "monthly_actuals.parquet": 2, "applied_loads/v000001-full": 0}
+    assert {table: sum(path.endswith(table) for path in scanned) for table in expected} == expected
+
+
+def test_a_first_refresh_ignores_repeats_and_loads_that_the_folder_has_overtaken(spark, three_lines, tmp_path):
+    outputs = Warehouse(spark, tmp_path / "out")
+    newest = launch("old boot", 2025, 1, [50], loaded_at=datetime(2026, 6, 1))
+    JOBS["upsert_monthly_actuals"](spark, deliver(tmp_path / "other", monthly_actuals=newest), outputs.root, batches=1)
+    odd = [*launch("old sock", 2025, 1, [99], loaded_at=None), *launch(None, 2025, 1, [None], loaded_at=LATE)]
+    deliver(tmp_path / "in", monthly_actuals=2 * launch("old sock", 2025, 1, [20], loaded_at=LATE) + odd)
+
+    moves = refresh_forecasts_after_changes(spark, three_lines, outputs.root, matches=1)
+    expected = [("new boot", 50, 50, False), ("new hat", 10, None, True), ("new sock", 10, 20, False)]
+    assert first_months(moves) == expected
+    _, merge = outputs.table("refreshed_signatures").versions()
+    assert set(tuples(spark.read.parquet(merge.path), "query_product_id")) == {("new hat",), ("new sock",)}
